@@ -1,0 +1,259 @@
+"""The commands. Each reads what its options name and hands it to a job."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
+
+from wardlake.cli.options import INPUT_OPTIONS, Invocation
+from wardlake.operators.checks import Check
+from wardlake.operators.deidentify import PROFILES
+from wardlake.operators.patient_lines import reconcile_files, recover_second_records
+from wardlake.operators.patient_rows import well_formed_rows
+from wardlake.plans import consent, deliveries, erasure, gold, ingest, maintenance, quality, silver, views
+from wardlake.plans.refresh import Refresh
+from wardlake.queries.index import QUERIES
+from wardlake.rules import FULL_PHI_AUDIT, PHI_AUDIT, SILVER_RULES
+from wardlake.sources.inputs import read_access_log, read_lines, read_numbered_lines, read_stored
+from wardlake.sources.lake import new_run_id
+from wardlake.streaming.index import STREAMS
+from wardlake.streaming.job import read_landing
+
+Action = Callable[[Invocation], None]
+
+
+@dataclass(frozen=True)
+class Command:
+    run: Action
+    required: list[str]
+    optional: list[str]
+
+
+COMMANDS: dict[str, Command] = {}
+
+
+def command(required: str, optional: str = "") -> Callable[[Action], Action]:
+    """Offer a function as a command with the given options, whose names are separated by spaces."""
+
+    def register(run: Action) -> Action:
+        reads_inputs = INPUT_OPTIONS.keys() & required.split()
+        format_options = ["format", "multi-line"] if reads_inputs else []
+        COMMANDS[run.__name__.replace("_", "-")] = Command(run, required.split(), optional.split() + format_options)
+        return run
+
+    return register
+
+
+@command("patients encounters erasure-requests lake", "run-id warn-only stop-after")
+def refresh(call: Invocation) -> None:
+    """Run the lakehouse from the raw extracts to silver, checks, consent, views and gold."""
+    inputs = [call.read(name) for name in ("patients", "encounters", "erasure-requests")]
+    Refresh(*inputs, call.lake, call.args.run_id or new_run_id(), call.args.warn_only).run(call.args.stop_after)
+
+
+@command("lines lake", "run-id")
+def load_patients(call: Invocation) -> None:
+    """Load patient CSV files into a columnar table, and quarantine lines with too many fields."""
+    ingest.load_patient_lines(read_lines(call.spark, call.args.lines), call.lake, call.args.run_id)
+
+
+@command("lines lake")
+def reconcile_lines(call: Invocation) -> None:
+    """Account for every line of patient CSV files, and rescue the complete records in glued lines."""
+    lines = read_numbered_lines(call.spark, call.args.lines)
+    call.lake.audit("file_reconciliation").replace(reconcile_files(lines))
+    call.lake.restricted("recovered_patients").replace(recover_second_records(lines))
+
+
+@command("encounters lake", "run-id")
+def load_encounters(call: Invocation) -> None:
+    """Load raw encounters into a typed table with one current row per encounter."""
+    ingest.load_typed_encounters(call.read("encounters"), call.lake, call.args.run_id)
+
+
+@command("logs lake", "storage-source")
+def load_access_log(call: Invocation) -> None:
+    """Flatten the audit log files into a table of storage events."""
+    ingest.load_storage_events(read_access_log(call.spark, call.args.logs), call.lake, call.args.storage_source)
+
+
+@command("patients encounters conditions claims lake")
+def crawl(call: Invocation) -> None:
+    """Infer the column types of the raw extracts and store them as the catalog."""
+    options = ("patients", "encounters", "conditions", "claims")
+    ingest.crawl_tables({INPUT_OPTIONS[option]: call.read(option) for option in options}, call.lake)
+
+
+@command("patients lake")
+def profile(call: Invocation) -> None:
+    """Profile every column of the patient extract, to find those that identify people."""
+    quality.profile_patients(call.read("patients"), call.lake)
+
+
+@command("patients lake", "erasure-requests profile run-id")
+def deidentify_patients(call: Invocation) -> None:
+    """Replace the silver patient table with the de-identified extract."""
+    chosen = PROFILES[call.args.profile]
+    silver.publish_patients(call.read("patients"), call.lake, chosen, call.read("erasure-requests"), call.args.run_id)
+
+
+@command("encounters lake", "run-id")
+def deidentify_encounters(call: Invocation) -> None:
+    """Replace the silver encounter table, using the tokens of the silver patients."""
+    silver.publish_encounters(call.read("encounters"), call.lake, call.args.run_id)
+
+
+@command("encounters conditions claims lake", "run-id")
+def tokenize_tables(call: Invocation) -> None:
+    """Write copies of the clinical tables with the silver patients' tokens in place of patient ids."""
+    tables = {name: call.read(name) for name in ("encounters", "conditions", "claims")}
+    silver.tokenize_tables(tables, call.lake, call.args.run_id)
+
+
+@command("table lake", "examples")
+def check_rules(call: Invocation) -> None:
+    """Run the quality rules of silver on a table. Fails unless all succeed."""
+    _enforce(call, SILVER_RULES, "quality_rules")
+
+
+@command("table lake", "all-identifiers examples")
+def audit(call: Invocation) -> None:
+    """Audit a table for protected health information and write a report. Fails if any check does."""
+    _enforce(call, FULL_PHI_AUDIT if call.args.all_identifiers else PHI_AUDIT, "phi_audit")
+
+
+def _enforce(call: Invocation, checks: Sequence[Check], suite: str) -> None:
+    source = call.args.table
+    rows = read_stored(call.spark, source)
+    quality.check_table(rows, checks, call.lake, suite=suite, source=source, examples=call.args.examples).enforce()
+
+
+@command("logs", "day storage-source")
+def check_trail(call: Invocation) -> None:
+    """Verify that storage access was logged on a day, by default today in UTC, and show the latest events."""
+    files = read_access_log(call.spark, call.args.logs, call.args.day or datetime.now(UTC).date())
+    quality.check_trail(files, call.args.storage_source).latest.show(truncate=False)
+
+
+@command("source database")
+def create_views(call: Invocation) -> None:
+    """Create the role views over a plain Parquet table in the catalog."""
+    for role in views.ROLE_COLUMNS:
+        views.create_role_view(call.spark, role, views.relation_at(call.spark, call.args.source), call.args.database)
+
+
+@command("lake", "erasure-share")
+def consent_dimension(call: Invocation) -> None:
+    """Create or replace the consent dimension of the silver patients."""
+    patients, dimension = call.lake.silver("patients"), call.lake.silver("dim_patient_consent")
+    consent.publish_dimension(patients, dimension, call.args.erasure_share)
+
+
+@command("patients consent-events erasure-requests lake", "run-id")
+def merge_consent(call: Invocation) -> None:
+    """Merge consent events and erasure requests into the consent register."""
+    consent.register_patients(well_formed_rows(call.read("patients")), call.lake)
+    events, requests = call.read("consent-events"), call.read("erasure-requests")
+    consent.merge_consent(events, requests, call.lake, call.args.run_id or new_run_id())
+
+
+@command("encounters lake")
+def readmission_summary(call: Invocation) -> None:
+    """Replace the gold summary of 30-day readmissions per demographic group."""
+    gold.publish_readmission_summary(call.read("encounters"), call.lake)
+
+
+@command("patients encounters consent-events erasure-requests lake")
+def consented_summary(call: Invocation) -> None:
+    """Replace the gold readmission rates of the patients who have not opted out."""
+    patients, encounters = well_formed_rows(call.read("patients")), call.read("encounters")
+    events, requests = call.read("consent-events"), call.read("erasure-requests")
+    gold.publish_consented_summary(encounters, patients, events, requests, call.lake)
+
+
+@command("encounters lake", "day")
+def monthly_readmissions(call: Invocation) -> None:
+    """Bring the monthly gold counts up to the encounters that landed by a day, by default all."""
+    gold.update_monthly_counts(call.read("encounters"), call.lake.gold("monthly_readmissions"), call.args.day)
+
+
+@command("updates lake", "patients erasure-requests")
+def apply_deliveries(call: Invocation) -> None:
+    """Merge new deliveries into the restricted patient table, which may start from a base extract."""
+    if call.args.patients:
+        deliveries.start_patient_table(well_formed_rows(call.read("patients")), call.lake)
+    deliveries.apply_deliveries(call.read("updates"), call.lake, call.read("erasure-requests"))
+
+
+@command("updates lake")
+def publish_deliveries(call: Invocation) -> None:
+    """Merge the deliveries that pass the quality rules into silver, and hold back the others."""
+    verdicts = deliveries.publish_checked_deliveries(call.read("updates"), call.lake)
+    verdicts.orderBy("delivered_on", ascending=False).show(truncate=False)
+
+
+@command("table erasure-requests", "retention-days")
+def erase(call: Invocation) -> None:
+    """Erase the requested ids from one table."""
+    erasure.erase_requested(call.table, call.read("erasure-requests"), call.retention)
+
+
+@command("erasure-requests lake", "retention-days run-id")
+def erase_everywhere(call: Invocation) -> None:
+    """Erase the requesting patients from every table of the lake, and log what was removed."""
+    erasure.erase_everywhere(call.read("erasure-requests"), call.lake, call.retention, call.args.run_id)
+
+
+@command("source table")
+def migrate(call: Invocation) -> None:
+    """Copy a plain Parquet table into a versioned one."""
+    maintenance.migrate_table(call.args.source, call.table)
+
+
+@command("table")
+def history(call: Invocation) -> None:
+    """List a table's commits."""
+    for version in call.table.history():
+        print(version.number, version.committed_at, version.change.operation, version.change.summary, sep="\t")
+
+
+@command("table output", "version day")
+def export(call: Invocation) -> None:
+    """Write a table as plain Parquet: its current version, or the one with a given number or day."""
+    number = call.table.version_on(call.args.day) if call.args.day else call.args.version
+    call.table.read(number).write.parquet(call.args.output)
+
+
+@command("table")
+def compact(call: Invocation) -> None:
+    """Rewrite a table's current rows into one folder."""
+    call.table.compact()
+
+
+@command("table retention-days")
+def expire(call: Invocation) -> None:
+    """Make superseded versions unreadable, and list the folders that may now be removed."""
+    for folder in maintenance.expire_superseded(call.table, call.retention):
+        print(folder)
+
+
+@command("job landing lake", "every")
+def stream(call: Invocation) -> None:
+    """Process the files that have landed since the job last ran, or keep doing so."""
+    define_job, inputs = STREAMS[call.args.job]
+    job = define_job(*(read_landing(call.spark, f"{call.args.landing}/{name}", name) for name in inputs), call.lake)
+    if call.args.every:
+        job.start(processingTime=call.args.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
+@command("name data", "output")
+def query(call: Invocation) -> None:
+    """Run a ready-made query, and write its result or show its first rows."""
+    result = QUERIES[call.args.name](call.spark, call.args.data)
+    if call.args.output:
+        result.write.parquet(call.args.output)
+    else:
+        result.show(truncate=False)
