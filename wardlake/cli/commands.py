@@ -9,16 +9,18 @@ from datetime import UTC, datetime
 from wardlake.cli.options import INPUT_OPTIONS, Invocation
 from wardlake.operators.checks import Check
 from wardlake.operators.deidentify import PROFILES
+from wardlake.operators.erasure_scope import whole_person_requests
+from wardlake.operators.free_text import redact_descriptions
 from wardlake.operators.patient_lines import reconcile_files, recover_second_records
 from wardlake.operators.patient_rows import well_formed_rows
 from wardlake.plans import consent, deliveries, erasure, gold, ingest, maintenance, quality, silver, views
 from wardlake.plans.refresh import Refresh
 from wardlake.queries.index import QUERIES
-from wardlake.rules import FULL_PHI_AUDIT, PHI_AUDIT, SILVER_RULES
-from wardlake.sources.inputs import read_access_log, read_lines, read_numbered_lines, read_stored
+from wardlake.rules import AUDITS, SILVER_RULES
+from wardlake.sources.catalog import publish_to_catalog
+from wardlake.sources.inputs import read_access_log, read_landing, read_lines, read_numbered_lines, read_stored
 from wardlake.sources.lake import new_run_id
 from wardlake.streaming.index import STREAMS
-from wardlake.streaming.job import read_landing
 
 Action = Callable[[Invocation], None]
 
@@ -104,10 +106,20 @@ def deidentify_encounters(call: Invocation) -> None:
     silver.publish_encounters(call.read("encounters"), call.lake, call.args.run_id)
 
 
-@command("encounters conditions claims lake", "run-id")
+@command("encounters lake", "run-id")
+def shift_dates(call: Invocation) -> None:
+    """Replace the table of encounters whose dates are shifted by a secret number of days per patient."""
+    silver.publish_shifted_encounters(call.read("encounters"), call.lake, call.args.run_id)
+
+
+@command("encounters conditions claims lake", "patients run-id")
 def tokenize_tables(call: Invocation) -> None:
-    """Write copies of the clinical tables with the silver patients' tokens in place of patient ids."""
+    """Copy the clinical tables with tokens for patient ids; given the extract, also redact their free text."""
     tables = {name: call.read(name) for name in ("encounters", "conditions", "claims")}
+    if call.args.patients:
+        patients = well_formed_rows(call.read("patients"))
+        for name in ("encounters", "conditions"):
+            tables[name] = redact_descriptions(tables[name], patients).drop("redacted")
     silver.tokenize_tables(tables, call.lake, call.args.run_id)
 
 
@@ -117,10 +129,10 @@ def check_rules(call: Invocation) -> None:
     _enforce(call, SILVER_RULES, "quality_rules")
 
 
-@command("table lake", "all-identifiers examples")
+@command("table lake", "checks examples")
 def audit(call: Invocation) -> None:
     """Audit a table for protected health information and write a report. Fails if any check does."""
-    _enforce(call, FULL_PHI_AUDIT if call.args.all_identifiers else PHI_AUDIT, "phi_audit")
+    _enforce(call, AUDITS[call.args.checks], "phi_audit")
 
 
 def _enforce(call: Invocation, checks: Sequence[Check], suite: str) -> None:
@@ -136,11 +148,17 @@ def check_trail(call: Invocation) -> None:
     quality.check_trail(files, call.args.storage_source).latest.show(truncate=False)
 
 
-@command("source database")
+@command("table catalog-table", "provider version")
+def publish_table(call: Invocation) -> None:
+    """Create or replace a catalog table as a copy of a lake table."""
+    publish_to_catalog(call.table, call.args.catalog_table, call.args.provider, call.args.version)
+
+
+@command("catalog-table database")
 def create_views(call: Invocation) -> None:
-    """Create the role views over a plain Parquet table in the catalog."""
+    """Create the role views over the silver patients, once these are published as a catalog table."""
     for role in views.ROLE_COLUMNS:
-        views.create_role_view(call.spark, role, views.relation_at(call.spark, call.args.source), call.args.database)
+        views.create_role_view(call.spark, role, call.args.catalog_table, call.args.database)
 
 
 @command("lake", "erasure-share")
@@ -199,10 +217,13 @@ def erase(call: Invocation) -> None:
     erasure.erase_requested(call.table, call.read("erasure-requests"), call.retention)
 
 
-@command("erasure-requests lake", "retention-days run-id")
+@command("erasure-requests lake", "patients retention-days run-id")
 def erase_everywhere(call: Invocation) -> None:
-    """Erase the requesting patients from every table of the lake, and log what was removed."""
-    erasure.erase_everywhere(call.read("erasure-requests"), call.lake, call.retention, call.args.run_id)
+    """Erase the requesting patients from the whole lake; given the extract, also under their other ids."""
+    requests = call.read("erasure-requests")
+    if call.args.patients:
+        requests = whole_person_requests(requests, well_formed_rows(call.read("patients")))
+    erasure.erase_everywhere(requests, call.lake, call.retention, call.args.run_id)
 
 
 @command("source table")
@@ -242,7 +263,8 @@ def expire(call: Invocation) -> None:
 def stream(call: Invocation) -> None:
     """Process the files that have landed since the job last ran, or keep doing so."""
     define_job, inputs = STREAMS[call.args.job]
-    job = define_job(*(read_landing(call.spark, f"{call.args.landing}/{name}", name) for name in inputs), call.lake)
+    streams = [read_landing(call.spark, f"{call.args.landing}/{name}", name, call.args.as_delivered) for name in inputs]
+    job = define_job(*streams, call.lake)
     if call.args.every:
         job.start(processingTime=call.args.every).awaitTermination()
     else:

@@ -26,7 +26,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Returns 0 if the job succeeded, and 1 if it refused to go on, for instance over a failed check."""
+    """Returns 0 if the job succeeded, 1 if it refused to go on, as over a failed check, and 2 if it broke."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logger.setLevel(logging.INFO)
@@ -35,5 +35,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except LakeError as error:
         logger.error("%s failed: %s", args.job_name, error)
         return 1
+    except Exception:
+        logger.exception("%s failed", args.job_name)
+        return 2
     logger.info("%s succeeded", args.job_name)
     return 0

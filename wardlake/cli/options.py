@@ -13,7 +13,8 @@ from wardlake.operators.access_log import STORAGE_SOURCE
 from wardlake.operators.deidentify import PROFILES
 from wardlake.plans.refresh import STAGES
 from wardlake.queries.index import QUERIES
-from wardlake.sources.inputs import FILE_FORMATS, read_input
+from wardlake.rules import AUDITS
+from wardlake.sources.inputs import INPUT_FORMATS, read_input
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import Table
 from wardlake.streaming.index import STREAMS
@@ -30,8 +31,8 @@ INPUT_OPTIONS = {
 }
 
 OPTIONS = {
-    **{option: {"metavar": "PATH", "help": f"files of {name}"} for option, name in INPUT_OPTIONS.items()},
-    "format": {"choices": FILE_FORMATS, "default": "parquet", "help": "format of the input files"},
+    **{option: {"metavar": "SOURCE", "help": f"files or table of {name}"} for option, name in INPUT_OPTIONS.items()},
+    "format": {"choices": INPUT_FORMATS, "default": "parquet", "help": "inputs are such files, or catalog tables"},
     "multi-line": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "lines": {"metavar": "PATH", "help": "patient CSV files, to be read line by line"},
     "logs": {"metavar": "PATH", "help": "folder above the yyyy/MM/dd folders of gzipped audit logs"},
@@ -44,7 +45,9 @@ OPTIONS = {
     "profile": {"choices": PROFILES, "default": "standard", "help": "how far to de-identify"},
     "erasure-share": {"type": float, "default": 0.0, "help": "share of rows to mark for an erasure rehearsal"},
     "database": {"help": "catalog database that keeps the views"},
-    "all-identifiers": {"action": "store_true", "help": "also look for maiden, drivers and address"},
+    "catalog-table": {"metavar": "NAME", "help": "name of a table in the catalog"},
+    "provider": {"default": "parquet", "help": "table format of the catalog table, such as iceberg"},
+    "checks": {"choices": AUDITS, "default": "core", "help": "how thorough the audit is"},
     "examples": {"type": int, "default": 0, "help": "offending values to report for each failed check"},
     "day": {"type": date.fromisoformat, "help": "a day as yyyy-mm-dd"},
     "version": {"type": int, "help": "number of a table version"},
@@ -53,6 +56,7 @@ OPTIONS = {
     "stop-after": {"choices": STAGES, "default": STAGES[-1], "help": "last stage to run"},
     "job": {"choices": STREAMS, "help": "the streaming job"},
     "landing": {"metavar": "PATH", "help": "folder with one subfolder of Parquet files per input"},
+    "as-delivered": {"action": "store_true", "help": "CSV and gzipped JSON files land instead of Parquet"},
     "every": {"metavar": "INTERVAL", "help": "keep running with this trigger interval, e.g. '5 minutes'"},
     "name": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
     "data": {"metavar": "PATH", "help": "folder of input tables, each as NAME.parquet"},

@@ -19,7 +19,7 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted_fields, _unquoted)).otherwise(F.split(line, ","))
 
 
-def field_at(fields: Column, index: Column | int) -> Column:
+def field_at(fields: Column, index: int) -> Column:
     """The field at a zero-based ``index``; null if it is empty or the line is too short."""
     return F.nullif(F.get(fields, index), F.lit(""))
 

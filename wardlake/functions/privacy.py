@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardlake.functions.dates import utc_date
 from wardlake.functions.numbers import round_down
 from wardlake.functions.parsing import read_date
 from wardlake.functions.text import matches_whole
@@ -12,6 +13,17 @@ from wardlake.functions.text import matches_whole
 ZIP_PREFIX_LENGTH = 3
 BIRTH_BUCKET_YEARS = 5
 
+# Earlier birth years would show an age above 89, so the strict profile pools them in this bucket.
+OLDEST_BUCKET = 1935
+
+# The three-digit zip areas of at most 20,000 people, as listed in the HHS guidance on de-identification.
+SPARSE_ZIP_AREAS = (
+    "036", "059", "063", "102", "203", "556", "692", "790", "821",
+    "823", "830", "831", "878", "879", "884", "890", "893",
+)
+
+MAX_SHIFT_DAYS = 365
+
 
 def zip_prefix(zip_text: Column | str) -> Column:
     """The first three characters of a zip, whatever they are."""
@@ -27,3 +39,8 @@ def valid_zip_prefix(zip_text: Column | str) -> Column:
 def birth_year_bucket(birthdate_text: Column | str) -> Column:
     """The first year of the five-year span in which a patient was born; null for an unreadable date."""
     return round_down(F.year(read_date(birthdate_text)), BIRTH_BUCKET_YEARS)
+
+
+def shifted_date(time: Column | str, secret: Column | str) -> Column:
+    """The UTC date of ``time``, moved back by 1 to 365 days. Equal secrets give equal shifts."""
+    return F.date_sub(utc_date(time), (F.pmod(F.xxhash64(secret), F.lit(MAX_SHIFT_DAYS)) + 1).cast("int"))

@@ -9,7 +9,7 @@ from wardlake.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_date
 from wardlake.functions.parsing import read_time
 from wardlake.operators.access_log import ACCESS_DENIED, LAKE_BUCKET, storage_records, without_redeliveries
 from wardlake.operators.access_reports import holds_phi
-from wardlake.operators.frames import named, record, with_parsed
+from wardlake.operators.frames import compute_once, named, record
 from wardlake.operators.skew import HotKeys, salted_join
 from wardlake.operators.timeline import Reach, total, with_running
 from wardlake.session import materialize, materialize_counting
@@ -37,7 +37,7 @@ def _measures() -> dict[str, Column]:
 def daily_behaviour(files: DataFrame) -> DataFrame:
     """What each principal did with storage on each UTC ``day`` on which they were active."""
     fields = ["principal", "time", "bucket", "object_key", "error_code", "source_ip", "bytes_out"]
-    events = with_parsed(without_redeliveries(storage_records(files), fields), time=read_time("time"))
+    events = compute_once(without_redeliveries(storage_records(files), fields), time=read_time("time"))
     active = events.dropna(subset=["principal", "time"])
     return active.groupBy("principal", utc_date("time").alias("day")).agg(*named(_measures()))
 

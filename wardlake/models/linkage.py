@@ -8,26 +8,33 @@ and the records that match under a convincing pattern are simply those that shar
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import read_date
-from wardlake.operators.frames import record
+from wardlake.operators.frames import compute_once
 from wardlake.operators.identity import cluster_by_shared_keys, with_singletons
-from wardlake.operators.skew import salted_join
-from wardlake.session import materialize
+from wardlake.operators.key_set import KeySet
+from wardlake.operators.skew import HotKeys, salted_join
+from wardlake.session import materialize, materialize_counting
 
 # Each field's keys from weakest to strongest. Agreeing in a key implies agreeing in those before it.
-FIELD_KEYS = (
-    ("first_outline", "first"),
-    ("last_outline", "last"),
-    ("birthdate",),
-    ("city", "address"),
-)
-_PATTERN_SHAPE = tuple(len(keys) + 1 for keys in FIELD_KEYS)
+FIELD_KEYS = {
+    "first_name": ("first_outline", "first"),
+    "last_name": ("last_outline", "last"),
+    "birth": ("birthdate",),
+    "home": ("city", "address"),
+}
+
+# The level of agreement in each field: 0 for none, else the number of the strongest equal key.
+Pattern = tuple[int, ...]
+_PATTERN_SHAPE = tuple(len(keys) + 1 for keys in FIELD_KEYS.values())
+_PATTERN_KEY = ("pattern", *FIELD_KEYS)
 _EM_STEPS = 200
 
 
@@ -37,40 +44,64 @@ def link_patients(records: DataFrame, min_probability: float = 0.9) -> DataFrame
     An id may have several records, such as one per address it has had, and any of them may link it.
     """
     keyed = materialize(comparison_keys(records).distinct())
-    probability = match_probabilities(pattern_counts(keyed))
+    convincing = convincing_patterns(match_probabilities(pattern_counts(keyed)), min_probability)
+
+    # Records that meet a pattern also meet every weaker one, so the weakest patterns find all links.
+    weakest = {
+        pattern: probability
+        for pattern, probability in convincing.items()
+        if not any(other != pattern and np.less_equal(other, pattern).all() for other in convincing)
+    }
+    clusters = materialize(cluster_by_shared_keys(_pattern_keys(keyed, weakest), _PATTERN_KEY))
+
+    # How good a link is needs all patterns, but only for the few records that have one.
+    linked, counts = materialize_counting(KeySet(clusters.select("id")).matching(keyed))
+    candidates = _pattern_keys(linked, convincing)
+    shared = candidates.groupBy(*_PATTERN_KEY).agg((F.min("id") != F.max("id")).alias("shared")).where("shared")
+    hot = HotKeys.find(candidates, _PATTERN_KEY, counts["rows"])
+    links = salted_join(candidates, shared, _PATTERN_KEY, "left_semi", hot)
+    evidence = links.groupBy("id").agg(F.max("probability").alias("match_probability"))
+    return with_singletons(clusters, keyed).join(evidence, "id", "left")
+
+
+def convincing_patterns(probability: np.ndarray, min_probability: float) -> dict[Pattern, float]:
+    """The patterns whose keys two records need only share to be one person with ``min_probability``."""
     # Sharing a pattern's keys is only as convincing as the least convincing pattern that includes it.
     for axis in range(probability.ndim):
         probability = np.flip(np.minimum.accumulate(np.flip(probability, axis), axis), axis)
-
-    rules = [
-        record(keys=F.array(*_keys_of(pattern)), rule=F.lit(number), probability=F.lit(float(probability[pattern])))
-        for number, pattern in enumerate(np.ndindex(_PATTERN_SHAPE))
+    return {
+        pattern: float(probability[pattern])
+        for pattern in np.ndindex(_PATTERN_SHAPE)
         if _is_specific(pattern) and probability[pattern] >= min_probability
-    ]
-    candidates = keyed.select(
-        "id", F.inline(F.array(*rules).cast("array<struct<keys: array<bigint>, rule: int, probability: double>>"))
-    ).where(F.forall("keys", lambda key: key.isNotNull()))
-    shared = candidates.groupBy("rule", "keys").agg((F.min("id") != F.max("id")).alias("shared")).where("shared")
-    links = materialize(salted_join(candidates, shared, ["rule", "keys"], "left_semi"))
+    }
 
-    evidence = links.groupBy("id").agg(F.max("probability").alias("match_probability"))
-    return with_singletons(cluster_by_shared_keys(links, ["rule", "keys"]), keyed).join(evidence, "id", "left")
+
+def _pattern_keys(keyed: DataFrame, patterns: Mapping[Pattern, float]) -> DataFrame:
+    """Each record's ``id`` once for every pattern whose keys it has, with those and the ``probability``."""
+    entries = []
+    for number, (pattern, probability) in enumerate(patterns.items()):
+        keys = [names[level - 1] if level else "0L" for names, level in zip(FIELD_KEYS.values(), pattern, strict=True)]
+        fields = ", ".join(f"{key} AS {field}" for key, field in zip(keys, FIELD_KEYS, strict=True))
+        entries.append(f"struct({number}L AS pattern, {fields}, {probability}D AS probability)")
+    entry_type = f"struct<{', '.join(f'{name}: bigint' for name in _PATTERN_KEY)}, probability: double>"
+    return keyed.selectExpr("id", f"inline(CAST(array({', '.join(entries)}) AS array<{entry_type}>))").dropna()
 
 
 def comparison_keys(records: DataFrame) -> DataFrame:
     """Each record's ``id`` and hashed ``FIELD_KEYS``. A missing value has a null key, which equals none."""
-    first, last, city, address = (_letters_and_digits(name) for name in ("first", "last", "city", "address"))
-    keys = {
-        "first_outline": _outline(first),
-        "first": first,
-        "last_outline": _outline(last),
-        "last": last,
-        "birthdate": read_date("birthdate"),
-        "city": city,
-        "address": F.concat(city, F.lit(" "), address),
-    }
-    hashed = (F.when(key.isNotNull(), F.xxhash64(key)).alias(name) for name, key in keys.items())
-    return records.dropna(subset="id").select("id", *hashed)
+    plain = compute_once(
+        records.dropna(subset="id"),
+        birthdate=read_date("birthdate"),
+        **{name: _letters_and_digits(name) for name in ("first", "last", "city", "address")},
+    )
+    values = compute_once(
+        plain,
+        first_outline=_outline(F.col("first")),
+        last_outline=_outline(F.col("last")),
+        address=F.concat("city", F.lit(" "), "address"),
+    )
+    keys = chain.from_iterable(FIELD_KEYS.values())
+    return values.select("id", *(F.when(F.isnotnull(key), F.xxhash64(key)).alias(key) for key in keys))
 
 
 def _letters_and_digits(column: str) -> Column:
@@ -83,11 +114,7 @@ def _outline(name: Column) -> Column:
     return F.array_sort(F.array_distinct(F.split(consonants, "")))
 
 
-def _keys_of(pattern: tuple[int, ...]) -> list[str]:
-    return [keys[level - 1] for keys, level in zip(FIELD_KEYS, pattern, strict=True) if level]
-
-
-def _is_specific(pattern: tuple[int, ...]) -> bool:
+def _is_specific(pattern: Pattern) -> bool:
     """A household shares its last name and address, so a link needs a first name or birthdate besides."""
     first_name, _, birthdate, _ = pattern
     return bool(first_name or birthdate) and np.count_nonzero(pattern) >= 2
@@ -99,19 +126,15 @@ def pattern_counts(keyed: DataFrame) -> np.ndarray:
     The array has one axis per field, indexed by the level of agreement, with 0 for none.
     """
     one_each = keyed.groupBy("id").agg(F.max(F.struct(*keyed.columns[1:])).alias("keys")).select("keys.*")
-    groups = []
-    for pattern in np.ndindex(_PATTERN_SHAPE):
-        keys = ["0", *_keys_of(pattern)]
-        groups.append(f"if({' AND '.join(f'{key} IS NOT NULL' for key in keys)}, xxhash64({', '.join(keys)}), NULL)")
+    groups = one_each.withColumns({"pattern": F.lit(0), "group": F.lit(0)})
+    for keys in FIELD_KEYS.values():
+        levels = F.posexplode(F.array(F.lit(0), *keys)).alias("level", "key")
+        extended = {"pattern": F.col("pattern") * (len(keys) + 1) + F.col("level"), "group": F.xxhash64("group", "key")}
+        groups = groups.select("*", levels).dropna(subset="key").withColumns(extended).drop("level", "key")
     size = F.col("count").cast("decimal(18, 0)")
-    ordered_pairs = (
-        one_each.selectExpr(f"posexplode(array({', '.join(groups)})) AS (pattern, group)")
-        .dropna()
-        .groupBy("pattern", "group")
-        .count()
-        .groupBy("pattern")
-        .agg(F.sum(size * (size - 1)))
-    )
+    sizes = groups.groupBy("pattern", "group").count().where(F.col("count") > 1)
+    ordered_pairs = sizes.groupBy("pattern").agg(F.sum(size * (size - 1)))
+
     counts = np.zeros(_PATTERN_SHAPE, dtype=object)
     for pattern, pairs in ordered_pairs.collect():
         counts.flat[pattern] = int(pairs) // 2

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import or_empty
-from wardlake.operators.frames import with_parsed
+from wardlake.operators.frames import compute_once
 
 LOG_FILE_SUFFIX = ".json.gz"
 STORAGE_SOURCE = "storage.cloud.example"
@@ -60,7 +60,7 @@ def log_documents(files: DataFrame) -> DataFrame:
     """
     one_by_one = F.transform(_records("string"), lambda text: F.from_json(text, RECORD_SCHEMA))
     records = F.coalesce(_records(RECORD_SCHEMA), one_by_one)
-    return with_parsed(log_files(files), records=records).select("file_path", "log_date", "records")
+    return compute_once(log_files(files), records=records).select("file_path", "log_date", "records")
 
 
 def _records(element_type: str) -> Column:

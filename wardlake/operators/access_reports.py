@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_date
@@ -22,7 +22,7 @@ from wardlake.operators.access_log import (
     storage_records,
     without_redeliveries,
 )
-from wardlake.operators.frames import with_parsed
+from wardlake.operators.frames import compute_once
 from wardlake.operators.graph import nearest_origins
 from wardlake.operators.skew import HotKeys, salted_join
 from wardlake.session import materialize_counting
@@ -118,7 +118,7 @@ def denied_actions(files: DataFrame) -> DataFrame:
     denied = F.col("error_code").isNotNull()
     # Stored, so that the JSON is parsed once. Successes need no identity, as only their earliest counts.
     attempts, counts = materialize_counting(
-        with_parsed(relevant, at=read_time("time"))
+        compute_once(relevant, at=read_time("time"))
         .where(F.col("at").isNotNull())
         .select(
             *(or_empty(name).alias(name) for name in action),

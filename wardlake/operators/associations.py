@@ -1,6 +1,7 @@
 """How much one categorical column reveals about another column, on a scale from 0 to 1.
 
-A column that reveals a withheld one, as the city does the zip, undoes the withholding.
+A column that reveals a withheld one, as the city does the zip, undoes the withholding. Rows are first
+counted by their combination of categories, and only those counts are spread over the pairs of columns.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import finite
-from wardlake.operators.frames import literal_rows, record
+from wardlake.operators.frames import aggregate_to_rows, literal_rows, record
 
 # Weaker strengths are rounding noise, and are reported as zero.
 _NOISE = 1e-7
@@ -41,9 +42,11 @@ def _uncertainty(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     count, row_count = F.col("count"), F.sum("count")
     entropy = F.when(F.count("*") > 1, F.log(row_count) - F.sum(count * F.log(count)) / row_count).otherwise(0.0)
     joint = (
-        rows.selectExpr(f"stack({pair_count}, {cells}) AS (a, b, value_a, value_b)")
-        .groupBy("a", "b", "value_a", "value_b")
+        rows.groupBy(*categories)
         .count()
+        .selectExpr("count", f"stack({pair_count}, {cells}) AS (a, b, value_a, value_b)")
+        .groupBy("a", "b", "value_a", "value_b")
+        .agg(row_count.alias("count"))
         .groupBy("a", "b")
         .agg(row_count.alias("row_count"), entropy.alias("entropy"))
     )
@@ -57,16 +60,17 @@ def _uncertainty(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
 
 def _correlation_ratio(rows: DataFrame, categories: Sequence[str], amounts: Sequence[str]) -> DataFrame:
     """The root of the share of an amount's squared deviations that lies between categories."""
-    values = (
-        rows.select(*categories, *(finite(F.col(name)).alias(name) for name in amounts))
-        .unpivot(list(categories), list(amounts), "target_column", "amount")
-        .dropna(subset="amount")
+    numbers = rows.select(*categories, *(finite(F.col(name)).alias(name) for name in amounts))
+    overall = aggregate_to_rows(
+        numbers, [record(target_column=F.lit(name), mean=F.avg(name), variance=F.var_pop(name)) for name in amounts]
     )
-    overall = values.groupBy("target_column").agg(F.avg("amount").alias("mean"), F.var_pop("amount").alias("variance"))
+    sums = [record(target_column=F.lit(name), size=F.count(name), total=F.sum(name)) for name in amounts]
     groups = (
-        values.unpivot(["target_column", "amount"], list(categories), "given_column", "category")
+        aggregate_to_rows(numbers, sums, by=categories)
+        .where(F.col("size") > 0)
+        .unpivot(["target_column", "size", "total"], list(categories), "given_column", "category")
         .groupBy(*_PAIR, "category")
-        .agg(F.count("*").alias("size"), F.avg("amount").alias("group_mean"))
+        .agg(F.sum("size").alias("size"), (F.sum("total") / F.sum("size")).alias("group_mean"))
     )
     between = F.sum(F.col("size") * (F.col("group_mean") - F.col("mean")) ** 2)
     # The broadcast holds one row per amount column.

@@ -2,66 +2,68 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import matches_whole
-from wardlake.operators.frames import literal_rows, text_columns, union_all
+from wardlake.operators.frames import literal_rows, named, text_columns, union_all
 
-# The shape of a value of each type. A leading zero makes digits text, which keeps zips whole.
+# The shape of a value of each type, with the least and greatest length that it can have. A leading zero
+# makes digits text, which keeps zips whole.
 _INTEGER = r"-?(?:0|[1-9]\d{0,17})"
 VALUE_SHAPES = {
-    "bigint": _INTEGER,
-    "double": _INTEGER + r"\.\d+",
-    "date": r"\d{4}-\d\d-\d\d",
-    "timestamp": r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)?",
+    "bigint": (_INTEGER, 1, 19),
+    "date": (r"\d{4}-\d\d-\d\d", 10, 10),
+    "timestamp": (r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)?", 19, 25),
+    "double": (_INTEGER + r"\.\d+", 3, math.inf),
 }
+INFERRED_TYPES = ("bigint", "double", "date", "timestamp", "string")
 _COLUMN = ["table_name", "column_name"]
 
 
-def text_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every text cell of the tables as ``table_name``, ``column_name``, ``value`` and ``is_cell``.
+def count_text_cells(tables: Mapping[str, DataFrame], conditions: Mapping[str, Column], **derived: Column) -> DataFrame:
+    """For each text column of the tables, the number of cells whose ``value`` meets each named condition.
 
-    Each column also gets one null row with ``is_cell`` false, so that empty tables show up in reports.
+    The conditions may share ``derived`` columns. All tables are scanned once, in one job, and nothing
+    but the counts is shuffled. The columns of an empty table get counts of zero.
     """
-    spark = next(iter(tables.values())).sparkSession
-    columns = [(table, column, False) for table, rows in tables.items() for column in text_columns(rows)]
-    cells = (
-        rows.unpivot([], text_columns(rows), "column_name", "value").withColumns(
-            {"table_name": F.lit(table), "is_cell": F.lit(True)}
-        )
-        for table, rows in tables.items()
-        if text_columns(rows)
+    columns, cells = [], []
+    for table, rows in tables.items():
+        if names := text_columns(rows):
+            exploded = rows.select(F.posexplode(F.array(*names)).alias("column_no", "value"))
+            cells.append(exploded.withColumn("column_no", F.col("column_no") + len(columns)))
+            columns += [(number, table, name) for number, name in enumerate(names, len(columns))]
+    counts = (
+        union_all(cells)
+        .select("*", *named(derived))
+        .groupBy("column_no")
+        .agg(*(F.count(F.when(condition, 1)).alias(name) for name, condition in conditions.items()))
     )
-    return union_all([*cells, literal_rows(spark, columns, "table_name string, column_name string, is_cell boolean")])
+    every_column = literal_rows(counts.sparkSession, columns, "column_no int, table_name string, column_name string")
+    return every_column.join(counts, "column_no", "left").drop("column_no").fillna(0)
 
 
 def infer_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count the values of each text column by shape. Conflicting shapes give the type ``choice``."""
-    types = [*VALUE_SHAPES, "string"]
-    counts = (
-        text_cells(tables)
-        .withColumn("shape", F.when(F.col("is_cell"), _shape(F.col("value"))))
-        .groupBy(*_COLUMN)
-        .agg(*(F.count_if(F.col("shape") == name).alias(f"{name}_count") for name in ("null", *types)))
-    )
-    present = F.array_compact(F.array(*(F.when(F.col(f"{name}_count") > 0, name) for name in types)))
+    shapes = {f"{name}_count": F.col("shape") == name for name in ("null", *INFERRED_TYPES)}
+    present = F.array_compact(F.array(*(F.when(F.col(f"{name}_count") > 0, name) for name in INFERRED_TYPES)))
     inferred = (
         F.when(F.size(present) == 0, "string")
         .when(F.size(present) == 1, F.get(present, 0))
         .when(present == F.lit(["bigint", "double"]), "double")
         .otherwise("choice")
     )
-    return counts.withColumn("inferred_type", inferred)
+    return count_text_cells(tables, shapes, shape=_shape(F.col("value"))).withColumn("inferred_type", inferred)
 
 
 def _shape(value: Column) -> Column:
-    # Most cells are plain text, which one cheap test rules out before the four exact ones.
-    shape = F.when(value.isNull(), "null").when(~matches_whole(value, r"[-+\d.:TZ]++"), "string")
-    for name, pattern in VALUE_SHAPES.items():
-        shape = shape.when(matches_whole(value, pattern), name)
+    # The first character and the length settle most cells without running a pattern.
+    shape = F.when(value.isNull(), "null").when(~value.between("-", ":"), "string")
+    for name, (pattern, shortest, longest) in VALUE_SHAPES.items():
+        shape = shape.when(F.octet_length(value).between(shortest, longest) & matches_whole(value, pattern), name)
     return shape.otherwise("string")
 
 

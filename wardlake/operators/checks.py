@@ -12,17 +12,21 @@ from pyspark.sql import functions as F
 from wardlake.functions.numbers import percent
 from wardlake.operators.frames import aggregate_to_rows, record, top_per_group
 
-# The figures in the outcome of a check. Those that don't apply to a check are null.
-FIGURES = {
+# What a check may measure. Measures that don't apply to a check are null.
+MEASURES = {
     "observed": "double",
     "element_count": "bigint",
     "missing_count": "bigint",
-    "missing_percent": "double",
     "checked_count": "bigint",
     "unexpected_count": "bigint",
-    "unexpected_percent": "double",
-    "unexpected_percent_total": "double",
 }
+# Percentages in the outcome of a check, each with the two measures that it relates.
+PERCENTAGES = {
+    "missing_percent": ("missing_count", "element_count"),
+    "unexpected_percent": ("unexpected_count", "checked_count"),
+    "unexpected_percent_total": ("unexpected_count", "element_count"),
+}
+FIGURES = (*MEASURES, *PERCENTAGES)
 
 
 class Check(Protocol):
@@ -31,7 +35,7 @@ class Check(Protocol):
     name: str
 
     def outcome(self, columns: Sequence[str]) -> dict[str, Column]:
-        """Aggregates for ``success`` and some ``FIGURES``, given the table's lower-case column names."""
+        """Aggregates for ``success`` and some ``MEASURES``, given the table's lower-case column names."""
 
 
 @dataclass(frozen=True)
@@ -62,19 +66,16 @@ class RowCheck:
         checked, unexpected = F.count(self.holds), F.count_if(~self.holds)
         share = F.try_divide(checked - unexpected, checked)
         enough = unexpected == 0 if self.share_above is None else share > self.share_above
-        figures = {
+        measures = {
             "success": F.when(checked == 0, not self.needs_rows).otherwise(enough),
             "observed": share,
             "element_count": F.count("*"),
             "checked_count": checked,
             "unexpected_count": unexpected,
-            "unexpected_percent": percent(unexpected, checked),
-            "unexpected_percent_total": percent(unexpected, F.count("*")),
         }
         if self.column:
-            missing = F.count_if(F.col(self.column).isNull())
-            figures.update(missing_count=missing, missing_percent=percent(missing, F.count("*")))
-        return figures
+            measures["missing_count"] = F.count("*") - F.count(self.column)
+        return measures
 
 
 @dataclass(frozen=True)
@@ -124,12 +125,13 @@ def matches(name: str, column: str, pattern: str) -> RowCheck:
 def run_checks(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
     """One row per check, and per group of ``by``, with ``check_name``, ``success`` and the ``FIGURES``."""
     columns = [name.lower() for name in rows.columns]
-    outcomes = []
-    for check in checks:
-        outcome = check.outcome(columns)
-        figures = {name: outcome.get(name, F.lit(None)).cast(type_) for name, type_ in FIGURES.items()}
-        outcomes.append(record(check_name=F.lit(check.name), success=outcome["success"], **figures))
-    return aggregate_to_rows(rows, outcomes, by)
+    unmeasured = dict.fromkeys(("success", *MEASURES), F.lit(None))
+    outcomes = [record(check_name=F.lit(check.name), **unmeasured | check.outcome(columns)) for check in checks]
+    return (
+        aggregate_to_rows(rows, outcomes, by)
+        .withColumns({name: F.col(name).cast(data_type) for name, data_type in MEASURES.items()})
+        .withColumns({name: percent(F.col(part), F.col(whole)) for name, (part, whole) in PERCENTAGES.items()})
+    )
 
 
 def failure_examples(rows: DataFrame, checks: Sequence[RowCheck], limit: int = 20) -> DataFrame:

@@ -14,27 +14,29 @@ from wardlake.operators.timeline import Reach, largest, smallest, with_running
 TIMELY_HOURS = 720
 VISIT_KEY = ("patient", "encounter")
 CLAIM_KEY = ("claim_id", *VISIT_KEY, "billed_at")
+MATCH_SCHEMA = (
+    "claim_id string, patient string, encounter string, billed_at timestamp, "
+    "match_status string, encounter_start timestamp"
+)
+
+
+def visit_entries(claims: DataFrame, encounters: DataFrame) -> DataFrame:
+    """The ``CLAIM_KEY`` of each raw claim with an id, and ``VISIT_KEY`` and ``start`` of each encounter."""
+    billed_at, start = (read_time(name).alias(name) for name in ("billed_at", "start"))
+    return union_all(
+        [
+            claims.dropna(subset="id").select(F.col("id").alias("claim_id"), *VISIT_KEY, billed_at),
+            encounters.select("patient", F.col("id").alias("encounter"), start).dropna(subset=VISIT_KEY),
+        ]
+    )
 
 
-def typed_claims(claims: DataFrame) -> DataFrame:
-    """The ``CLAIM_KEY`` of each raw claim that has an id."""
-    billed_at = read_time("billed_at").alias("billed_at")
-    return claims.dropna(subset="id").select(F.col("id").alias("claim_id"), *VISIT_KEY, billed_at)
-
-
-def encounter_starts(encounters: DataFrame) -> DataFrame:
-    """The ``VISIT_KEY`` and ``start`` of each raw encounter that a claim could refer to."""
-    start = read_time("start").alias("start")
-    return encounters.select("patient", F.col("id").alias("encounter"), start).dropna(subset=VISIT_KEY)
-
-
-def match_claims(claims: DataFrame, starts: DataFrame) -> DataFrame:
-    """Add ``match_status``, and the earliest ``encounter_start`` within 720 hours before the bill.
+def match_claims(entries: DataFrame, hot: HotKeys) -> DataFrame:
+    """Each distinct claim among :func:`visit_entries`, with its ``match_status`` and ``encounter_start``.
 
-    Claims and starts are not paired. They share a timeline per visit, on which each claim looks ahead
-    from the opening of its period to the nearest start.
+    The latter is the earliest start within 720 hours before the bill. Claims and starts are not paired.
+    They share a timeline per visit, on which each claim looks ahead from the opening of its period.
     """
-    entries = union_all([claims, starts])
     is_claim = F.col("claim_id").isNotNull()
     opening = F.unix_micros("billed_at") - TIMELY_HOURS * SECONDS_PER_HOUR * 1_000_000
     ahead = -F.when(is_claim, opening).otherwise(F.unix_micros("start"))
@@ -43,7 +45,8 @@ def match_claims(claims: DataFrame, starts: DataFrame) -> DataFrame:
     is_timely = F.col("nearest") <= F.col("billed_at")
     status = F.when(is_timely, "matched").when(F.col("has_encounter"), "untimely").otherwise("no_encounter")
     return (
-        with_running(entries, HotKeys.find(entries, VISIT_KEY), ahead, seen)
+        with_running(entries, hot, ahead, seen)
         .where(is_claim)
         .select(*CLAIM_KEY, status.alias("match_status"), F.when(is_timely, F.col("nearest")).alias("encounter_start"))
+        .distinct()
     )

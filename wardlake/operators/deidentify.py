@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import days_between, utc_date
 from wardlake.functions.parsing import read_number
-from wardlake.functions.privacy import birth_year_bucket, valid_zip_prefix, zip_prefix
+from wardlake.functions.privacy import OLDEST_BUCKET, birth_year_bucket, shifted_date, valid_zip_prefix, zip_prefix
 from wardlake.operators.encounters import with_times
 from wardlake.operators.patient_rows import resolve_types
 from wardlake.operators.skew import salted_join
@@ -40,7 +40,7 @@ class Profile:
 
 
 STANDARD = Profile(DIRECT_IDENTIFIERS, zip_prefix)
-STRICT = Profile(DIRECT_IDENTIFIERS + LOCAL_GEOGRAPHY, valid_zip_prefix, oldest_bucket=1935)
+STRICT = Profile(DIRECT_IDENTIFIERS + LOCAL_GEOGRAPHY, valid_zip_prefix, OLDEST_BUCKET)
 PROFILES = {"standard": STANDARD, "strict": STRICT}
 
 
@@ -71,6 +71,15 @@ def generalize_encounters(encounters: DataFrame) -> DataFrame:
     )
 
 
+def shift_encounter_dates(encounters: DataFrame, secret: str) -> DataFrame:
+    """Put ``start_date`` and ``stop_date`` in the place of the times, shifted by the column ``secret``.
+
+    With one secret per patient, no true date remains, but the days between their encounters do.
+    """
+    dates = {f"{name}_date": shifted_date(name, secret) for name in ("start", "stop")}
+    return with_times(encounters).withColumns(dates).drop("start", "stop", secret)
+
+
 def with_demographics(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """Each encounter with the generalised demographics of every row of its patient, who is not named."""
     visits = encounters.select("patient", F.col("id").alias("encounter_id"), "encounterclass")

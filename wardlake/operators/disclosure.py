@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.numbers import round_down
 from wardlake.functions.text import folded, or_empty
-from wardlake.operators.frames import record, top_per_group, union_all
+from wardlake.operators.frames import named, record, top_per_group, union_all
+from wardlake.operators.key_set import KeySet
 from wardlake.operators.skew import HotKeys, salted_join
 from wardlake.schemas import QUASI_IDENTIFIERS
 from wardlake.session import materialize, materialize_counting
@@ -93,19 +96,20 @@ def links_to_source(release: DataFrame, patients: DataFrame) -> DataFrame:
     link, subject = ["link_kind", "value"], ["release_id", "link_kind"]
     sources = _link_values(patients).withColumnRenamed("id", "source_id")
     released = _link_values(release).withColumnRenamed("id", "release_id")
-    holders = sources.groupBy(*link).agg(F.count("*").alias("holders"))
-    links, counts = materialize_counting(salted_join(released, holders, link))
-
+    holders = sources.groupBy(*link).agg(F.count_distinct("source_id").alias("holders"))
+    links, counts = materialize_counting(salted_join(released, holders, link).distinct())
     widest = links.groupBy(*subject).agg(
         F.max(F.struct("holders", "value")).alias("widest"), F.count("*").alias("values")
     )
-    other_values = salted_join(
-        links, widest.where(F.col("values") > 1), subject, hot=HotKeys.find(links, subject, counts["rows"])
-    ).where(F.col("value") != F.col("widest.value"))
+
+    hot = HotKeys.find(links, subject, counts["rows"])
+    several = materialize(salted_join(links, widest.where(F.col("values") > 1), subject, hot=hot))
+    involved, counts = materialize_counting(KeySet(several.select(*link)).matching(sources).distinct())
+    other_values = several.where(F.col("value") != F.col("widest.value"))
     further = (
-        salted_join(sources, other_values, link)
+        salted_join(involved, other_values, link, hot=HotKeys.find(involved, link, counts["rows"]))
         .select(*subject, "source_id", "widest.value")
-        .join(sources, [*link, "source_id"], "left_anti")
+        .join(involved, [*link, "source_id"], "left_anti")
         .groupBy(*subject)
         .agg(F.count_distinct("source_id").alias("further"))
     )
@@ -116,11 +120,68 @@ def links_to_source(release: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def _link_values(rows: DataFrame) -> DataFrame:
-    """Each id's distinct normalised values by ``link_kind``. A value is a list: an address has a city."""
+    """Each id's normalised values by ``link_kind``. A value is a list: an address has a city."""
     parts = {"id": ["id"], "drivers": ["drivers"], "address": ["address", "city"]}
     links = [
         record(link_kind=F.lit(kind), value=F.array(*(or_empty(folded(name)) for name in columns)))
         for kind, columns in parts.items()
     ]
     values = rows.where(F.col("id").isNotNull()).select("id", F.inline(F.array(*links)))
-    return values.where(~F.array_contains("value", "")).distinct()
+    return values.where(~F.array_contains("value", ""))
+
+
+def diagnosis_exposure(patients: DataFrame, conditions: DataFrame) -> DataFrame:
+    """For each class of look-alike generalised patients, the diagnosis that most of them share.
+
+    A large class hides who is who, but not what they have if they all have the same. ``top_share`` is
+    the chance of being right in guessing ``top_code`` for someone who is known to be in the class.
+    """
+    members = (
+        patients.dropna(subset="id")
+        .groupBy(F.col("id").alias("patient"))
+        .agg(F.min(F.struct(*QUASI_IDENTIFIERS)).alias("description"))
+    )
+    # Each member also counts once without a code, which gives the size of their class.
+    diagnosed = conditions.select("patient", "code").dropna().distinct().join(members, "patient")
+    counts = union_all([diagnosed, members]).groupBy("description", "code").count()
+
+    code, count = F.col("code"), F.col("count")
+    size = F.max(F.when(code.isNull(), count))
+    top = F.min(F.when(code.isNotNull(), F.struct(-count, code, count)))
+    figures = {
+        "patients": size,
+        "diagnoses": F.count(code),
+        "top_code": top["code"],
+        "top_share": F.zeroifnull(top["count"]) / size,
+    }
+    return counts.groupBy("description").agg(*named(figures)).select("description.*", *figures)
+
+
+def recoverable_cells(subtotals: DataFrame, attributes: Sequence[str], figures: Sequence[str]) -> DataFrame:
+    """The suppressed cells of a table of subtotals that one subtraction brings back, with their figures.
+
+    That is the case where a cell is the only hidden part of a published total. ``ways`` counts those
+    totals. The table has ``suppressed``, and a ``level_no`` with one bit for each omitted attribute.
+    """
+    level, hidden, is_total = F.col("level_no"), F.col("suppressed"), F.col("is_total")
+    sums = []
+    for place, split_by in enumerate(attributes):
+        bit = 1 << (len(attributes) - 1 - place)
+        others = F.array(*(F.col(name).cast("string") for name in attributes if name != split_by))
+        total = record(split_by=F.lit(split_by), level_no=level.bitwiseOR(bit), others=others)
+        sums.append(record(total=total, is_total=level.bitwiseAND(bit) != 0))
+
+    remainders = {name: F.sum(F.when(is_total, F.col(name)).otherwise(-F.col(name))) for name in figures}
+    return (
+        subtotals.select("*", F.inline(F.array(*sums)))
+        .groupBy("total")
+        .agg(
+            F.count_if(hidden).alias("hidden"),
+            F.min(F.when(hidden & ~is_total, F.struct(level, *attributes))).alias("cell"),
+            *named(remainders),
+        )
+        .where((F.col("hidden") == 1) & F.col("cell").isNotNull())
+        .groupBy("cell", *figures)
+        .agg(F.count("*").alias("ways"))
+        .select("cell.*", *figures, "ways")
+    )

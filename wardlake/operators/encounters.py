@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import utc_date
 from wardlake.functions.parsing import read_number, read_time
 from wardlake.functions.text import folded
-from wardlake.operators.frames import with_parsed
+from wardlake.operators.frames import compute_once
 
 # Decides which row of an encounter is current: the latest to land, then any fixed order.
 _PRECEDENCE = ("loaded_on", "stop", "start", "patient", "encounterclass", "total_claim_cost")
@@ -16,7 +16,7 @@ _PRECEDENCE = ("loaded_on", "stop", "start", "patient", "encounterclass", "total
 
 def with_times(encounters: DataFrame) -> DataFrame:
     """Read ``start`` and ``stop`` as times; unreadable ones become null."""
-    return with_parsed(encounters, start=read_time("start"), stop=read_time("stop"))
+    return compute_once(encounters, start=read_time("start"), stop=read_time("stop"))
 
 
 def encounter_class() -> Column:
@@ -30,7 +30,14 @@ def stays(encounters: DataFrame, *keep: Column | str) -> DataFrame:
     return with_times(known).where(F.col("start") <= F.col("stop"))
 
 
-def rejection_reason(start: Column, stop: Column) -> Column:
+def rejected_encounters(encounters: DataFrame, reason: str) -> DataFrame:
+    """The rows that cannot be loaded, still as text, with the column ``reason`` added."""
+    timed = compute_once(encounters, _start=read_time("start"), _stop=read_time("stop"))
+    why = _rejection_reason(F.col("_start"), F.col("_stop"))
+    return timed.select(*encounters.columns, why.alias(reason)).dropna(subset=reason)
+
+
+def _rejection_reason(start: Column, stop: Column) -> Column:
     """Why an encounter with these times cannot be loaded; null if it can. An open stay is fine."""
     return (
         F.when(F.col("id").isNull(), "missing_id")
@@ -44,7 +51,7 @@ def current_encounters(encounters: DataFrame) -> DataFrame:
     """One typed row per loadable encounter id, with the number of ``versions`` that competed for it."""
     accepted = (
         with_times(encounters)
-        .where(rejection_reason(F.col("start"), F.col("stop")).isNull())
+        .where(_rejection_reason(F.col("start"), F.col("stop")).isNull())
         .withColumns({"encounterclass": encounter_class(), "total_claim_cost": read_number("total_claim_cost")})
     )
     return (

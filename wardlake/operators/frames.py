@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
+from wardlake.session import concurrently
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its name."""
@@ -22,7 +24,7 @@ def record(**fields: Column) -> Column:
     return F.struct(*named(fields))
 
 
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that are costly to compute, evaluating each once per row.
 
     Spark copies the expression of an ordinary column into every filter that mentions it. It cannot do
@@ -42,6 +44,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def per_table(tables: Mapping[str, DataFrame], report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same report on each of the tables, prepared side by side, with a leading ``table_name``."""
+    spark = next(iter(tables.values())).sparkSession
+    reports = concurrently(spark, *(partial(report, rows) for rows in tables.values()))
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), "*") for name, rows in zip(tables, reports, strict=True)
+    )
+
+
 def text_columns(rows: DataFrame) -> list[str]:
     """Names of the string columns."""
     return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]

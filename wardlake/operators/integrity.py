@@ -13,6 +13,7 @@ from wardlake.functions.parsing import read_date, read_number
 from wardlake.functions.text import names_where
 from wardlake.operators.encounters import with_times
 from wardlake.operators.frames import aggregate_to_rows, record, union_all
+from wardlake.operators.key_set import KeySet
 from wardlake.operators.skew import HotKeys, salted_join
 
 
@@ -78,21 +79,22 @@ def broken_references(
 def repeated_keys(rows: DataFrame, key: str = "id", ignore: Sequence[str] = ()) -> DataFrame:
     """Each repeated ``key`` with its ``copies``, distinct ``versions`` and ``differing_columns``.
 
-    Values are compared by their 64-bit hashes, so long texts stay out of both shuffles. Only values
-    under the same key and column are ever compared, which leaves a collision no realistic chance.
+    The keys are counted on their own first, so that whole rows are compared only where a key repeats.
     """
     compared = [name for name in rows.columns if name != key and name not in ignore]
-    hashed = rows.where(F.col(key).isNotNull()).select(key, *(F.xxhash64(name).alias(name) for name in compared))
+    repeated = KeySet(rows.groupBy(key).count().where(F.col("count") > 1).select(key))
+    # Inside a struct, null is a value that ``min`` and ``max`` do not skip.
+    differs = {name: F.expr(f"min(struct(`{name}`)) != max(struct(`{name}`))") for name in compared}
     return (
-        hashed.groupBy(key, *compared)
+        repeated.matching(rows)
+        .groupBy(key, *compared)
         .agg(F.count("*").alias("copies"))
         .groupBy(key)
         .agg(
             F.sum("copies").alias("copies"),
             F.count("*").alias("versions"),
-            names_where({name: F.min(name) != F.max(name) for name in compared}).alias("differing_columns"),
+            names_where(differs).alias("differing_columns"),
         )
-        .where(F.col("copies") > 1)
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from wardlake.operators.skew import salted_join
 from wardlake.session import materialize_counting
@@ -17,22 +18,35 @@ class KeySet:
     """The distinct rows of ``keys`` that hold no null, computed once and measured.
 
     A set that is small enough is broadcast, so that the filtered table is only scanned. Beyond
-    ``spark.wardlake.keySet.maxBroadcastBytes`` it takes a salted shuffle join.
+    ``spark.wardlake.keySet.maxBroadcastBytes`` it takes a salted shuffle join. Either way the range
+    of a whole-number key, such as a day, reaches the scan, which skips the files outside it.
     """
 
     def __init__(self, keys: DataFrame) -> None:
-        size = F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ENTRY))
-        self.keys, measured = materialize_counting(keys.dropna().distinct(), size=size)
+        ranged = [field.name for field in keys.schema if isinstance(field.dataType, IntegralType)]
+        self.keys, measured = materialize_counting(
+            keys.dropna().distinct(),
+            size=F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ENTRY)),
+            **{f"lowest_{name}": F.min(name) for name in ranged},
+            **{f"highest_{name}": F.max(name) for name in ranged},
+        )
         limit = keys.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES))
+        self.count: int = measured["rows"]
         self._is_small = measured["size"] <= int(limit)
+        self._ranges = {name: (measured[f"lowest_{name}"], measured[f"highest_{name}"]) for name in ranged}
 
     def matching(self, rows: DataFrame, *columns: str) -> DataFrame:
         """The rows whose ``columns``, by default those named like the keys, hold a key of the set."""
+        if not self.count:
+            return rows.limit(0)
+        for key, column in zip(self.keys.columns, columns or self.keys.columns, strict=True):
+            if key in self._ranges:
+                rows = rows.where(F.col(column).between(*self._ranges[key]))
         return self._filter(rows, columns, "left_semi")
 
     def others(self, rows: DataFrame, *columns: str) -> DataFrame:
         """All rows that :meth:`matching` leaves out, including those with a null key."""
-        return self._filter(rows, columns, "left_anti")
+        return self._filter(rows, columns, "left_anti") if self.count else rows
 
     def _filter(self, rows: DataFrame, columns: tuple[str, ...], how: str) -> DataFrame:
         keys = self.keys.toDF(*(columns or self.keys.columns))

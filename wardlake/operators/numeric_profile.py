@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import finite
-from wardlake.operators.frames import aggregate_to_rows, literal_rows, record, union_all
+from wardlake.operators.frames import literal_rows, record, union_all
 from wardlake.operators.quantiles import exact_quantile, with_ranks
 
 PROFILE_PERCENTILES = (5, 25, 50, 75, 95)
@@ -68,15 +68,15 @@ def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataF
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each pair of columns, over the rows that have both values."""
+    names = list(combinations(columns, 2))
+    every_pair = literal_rows(rows.sparkSession, names, "column_a string, column_b string")
+    pairs = [record(column_a=F.lit(a), column_b=F.lit(b), a=F.col(a), b=F.col(b)) for a, b in names]
+    values = rows.select(*(finite(F.col(name)).alias(name) for name in columns)).select(F.inline(F.array(*pairs)))
 
-    def pair(a: str, b: str) -> Column:
-        coefficient = F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b)) * F.sqrt(F.regr_syy(a, b)))
-        return record(
-            column_a=F.lit(a),
-            column_b=F.lit(b),
-            pair_count=F.regr_count(a, b),
-            correlation=F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient),
-        )
-
-    numbers = rows.select(*(finite(F.col(name)).alias(name) for name in columns))
-    return aggregate_to_rows(numbers, [pair(a, b) for a, b in combinations(columns, 2)])
+    coefficient = F.try_divide(F.regr_sxy("a", "b"), F.sqrt(F.regr_sxx("a", "b")) * F.sqrt(F.regr_syy("a", "b")))
+    bounded = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
+    return (
+        union_all([values, every_pair])
+        .groupBy("column_a", "column_b")
+        .agg(F.regr_count("a", "b").alias("pair_count"), bounded.alias("correlation"))
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.csv_fields import csv_fields, field_at
 from wardlake.functions.text import UUID_LENGTH, UUID_PATTERN, matches_whole
-from wardlake.operators.frames import with_parsed
+from wardlake.operators.frames import compute_once
 from wardlake.schemas import PATIENT_COLUMNS
 
 LINE_KINDS = ("blank", "header", "short", "complete", "overflow")
@@ -24,7 +24,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(width == _WIDTH, "complete")
         .otherwise("overflow")
     )
-    return with_parsed(lines, fields=csv_fields(F.col("line_text"))).withColumn("kind", kind)
+    return compute_once(lines, fields=csv_fields(F.col("line_text"))).withColumn("kind", kind)
 
 
 def patient_records(lines: DataFrame, *keep: str) -> DataFrame:
@@ -59,22 +59,15 @@ def recover_second_records(lines: DataFrame) -> DataFrame:
     Its id shares a field with the end of the broken record, and can be cut off that field as long as
     it is a UUID. ``broken_id`` names the record that the source has to send again.
     """
-    fields = F.col("fields")
-    first = F.size(fields) - _WIDTH
-    glued_id = F.right(F.get(fields, first), F.lit(UUID_LENGTH))
-    values = [glued_id, *(field_at(fields, first + offset) for offset in range(1, _WIDTH))]
-    return (
-        classify_lines(lines)
-        .where(F.col("kind") == "overflow")
-        .withColumn("recovered", matches_whole(glued_id, f"(?i){UUID_PATTERN}"))
-        .select(
-            "line_id",
-            F.size(fields).alias("field_count"),
-            field_at(fields, 0).alias("broken_id"),
-            "recovered",
-            *(
-                F.when(F.col("recovered"), value).alias(name)
-                for name, value in zip(PATIENT_COLUMNS, values, strict=True)
-            ),
-        )
+    fields, second = F.col("fields"), F.col("second")
+    glued_id = F.right(F.element_at(fields, -_WIDTH), F.lit(UUID_LENGTH))
+    recovered = matches_whole(glued_id, f"(?i){UUID_PATTERN}")
+    overflowing = classify_lines(lines).where(F.col("kind") == "overflow")
+    return compute_once(overflowing, second=F.when(recovered, F.slice(fields, -_WIDTH, _WIDTH))).select(
+        "line_id",
+        F.size(fields).alias("field_count"),
+        field_at(fields, 0).alias("broken_id"),
+        second.isNotNull().alias("recovered"),
+        F.when(second.isNotNull(), glued_id).alias("id"),
+        *(field_at(second, index).alias(name) for index, name in enumerate(PATIENT_COLUMNS[1:], 1)),
     )

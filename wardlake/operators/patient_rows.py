@@ -44,14 +44,15 @@ def resolve_types(rows: DataFrame, types: Mapping[str, str], losses: str | None
     A column may be text, or a struct with one field for each type that its values came in. Unreadable
     values become null; the optional column ``losses`` names the columns in which that happened.
     """
-    texts = {name: _as_text(rows, name) for name in types}
+    texts = {name: as_text(rows, name) for name in types}
     resolved = {name: READERS[data_type](texts[name]) for name, data_type in types.items()}
     if losses:
         resolved[losses] = names_where({name: texts[name].isNotNull() & resolved[name].isNull() for name in types})
     return rows.withColumns(resolved)
 
 
-def _as_text(rows: DataFrame, name: str) -> Column:
+def as_text(rows: DataFrame, name: str) -> Column:
+    """A column as text. Of a struct with one field per type, the field that is filled counts."""
     data_type = rows.schema[name].dataType
     if isinstance(data_type, StructType):
         return F.coalesce(*(F.col(name)[choice].cast("string") for choice in data_type.names))

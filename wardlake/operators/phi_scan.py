@@ -1,4 +1,4 @@
-"""Looking for identifiers: by column name, by the look of values, and by a patient's own values.
+"""Looking for identifiers in any table: by the names of its columns, and by the look of its values.
 
 The reports hold counts only, never the text that was found.
 """
@@ -7,39 +7,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.text import folded
-from wardlake.operators.catalog import text_cells
-from wardlake.operators.frames import literal_rows, record, union_all
-from wardlake.operators.skew import HotKeys, salted_join
+from wardlake.operators.catalog import count_text_cells
+from wardlake.operators.frames import literal_rows
 from wardlake.operators.text_profile import value_counts
 from wardlake.schemas import DIRECT_IDENTIFIERS
-from wardlake.session import materialize_counting
 
-# What identifiers look like, each with a character that every match contains.
+# What identifiers look like.
 IDENTIFIER_PATTERNS = {
-    "ssn": ("[0-9]{3}-[0-9]{2}-[0-9]{4}", "-"),
-    "phone": ("[0-9]{3}-[0-9]{3}-[0-9]{4}", "-"),
-    "licence": ("D[0-9]{8}", "D"),
-    "date": ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "-"),
-    # One character before the @ finds the same values as a whole name would, in linear time.
-    "email": (r"[A-Za-z0-9._-]@[A-Za-z0-9-]++\.[A-Za-z]", "@"),
+    "ssn": "[0-9]{3}-[0-9]{2}-[0-9]{4}",
+    "phone": "[0-9]{3}-[0-9]{3}-[0-9]{4}",
+    "licence": "D[0-9]{8}",
+    "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    # Tried only from the start of a name, which keeps the search linear in long words.
+    "email": r"(?:\G|(?<![A-Za-z0-9._-]))[A-Za-z0-9._-]++@[A-Za-z0-9-]++\.[A-Za-z]+",
 }
 
-# Up to this many values of a patient are searched one after the other; more go through a join.
-MAX_LISTED_VALUES = 100
 
-
-def identifier_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each table and direct identifier: is there such a column, and how much does it hold?"""
-    return union_all(
-        _identifier_columns(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
-    )
-
-
-def _identifier_columns(rows: DataFrame) -> DataFrame:
+def identifier_columns(rows: DataFrame) -> DataFrame:
+    """For each direct identifier: does the table have such a column, and how much does that hold?"""
     present = [name for name in DIRECT_IDENTIFIERS if name in map(str.lower, rows.columns)]
     counts = literal_rows(
         rows.sparkSession,
@@ -49,87 +37,32 @@ def _identifier_columns(rows: DataFrame) -> DataFrame:
     if present:
         texts = rows.select(*(F.col(name).cast("string").alias(name) for name in present))
         counts = counts.unionByName(value_counts(texts, present).dropna())
-    return counts.groupBy(F.col("column_name").alias("identifier")).agg(
-        F.col("column_name").isin(present).alias("present"),
-        F.lit(rows.count()).cast("bigint").alias("row_count"),
-        F.sum("occurrences").alias("filled_rows"),
-        F.count("column_value").alias("distinct_values"),
+    totals = counts.groupBy(F.col("column_name").alias("identifier")).agg(
+        F.sum("occurrences").alias("filled_rows"), F.count("column_value").alias("distinct_values")
+    )
+    return totals.select(
+        "identifier",
+        F.col("identifier").isin(present).alias("present"),
+        rows.select(F.count("*")).scalar().alias("row_count"),
+        "filled_rows",
+        "distinct_values",
     )
 
 
 def pattern_hits(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each text column and identifier pattern, how many values contain a match."""
     value = F.col("value")
-    hits = [
-        record(pattern=F.lit(name), hit_rows=F.count_if(value.contains(marker) & value.rlike(pattern)))
-        for name, (pattern, marker) in IDENTIFIER_PATTERNS.items()
-    ]
+    hits = {name: _may_match(name, value) & value.rlike(pattern) for name, pattern in IDENTIFIER_PATTERNS.items()}
     return (
-        text_cells(tables)
-        .groupBy("table_name", "column_name")
-        .agg(F.count(value).alias("filled_rows"), F.array(*hits).alias("hits"))
-        .select("*", F.inline("hits"))
+        count_text_cells(tables, {"filled_rows": value.isNotNull(), **hits})
+        .unpivot(["table_name", "column_name", "filled_rows"], list(hits), "pattern", "hit_rows")
         .select("table_name", "column_name", "pattern", "filled_rows", "hit_rows")
         .withColumn("hit_rate", F.try_divide("hit_rows", "filled_rows"))
     )
 
 
-def own_value_leaks(patients: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the rows whose ``description`` contains an identifier of their own ``patient``, by kind."""
-    values = _identifier_values(patients)
-    texts = union_all(
-        rows.select(F.lit(name).alias("table_name"), "patient", F.lower("description").alias("text"))
-        for name, rows in tables.items()
-    )
-    hot = HotKeys.find(texts, ["patient"])
-    texts = texts.dropna().groupBy(*texts.columns).agg(F.count("*").alias("rows"))
-
-    crowded, counts = materialize_counting(
-        values.groupBy("patient")
-        .agg(F.count("*").alias("values"), F.collect_set(F.octet_length("value")).alias("lengths"))
-        .where(F.col("values") > MAX_LISTED_VALUES)
-    )
-    if counts["rows"]:
-        few, many = (salted_join(values, crowded, ["patient"], how) for how in ("left_anti", "left_semi"))
-        leaks = _search_each_value(texts, few, hot).unionByName(_look_up_substrings(texts, many, crowded, hot))
-    else:
-        leaks = _search_each_value(texts, values, hot)
-    return leaks.groupBy("table_name", "patient", "kind").agg(F.sum("rows").alias("leaking_rows"))
-
-
-def _identifier_values(patients: DataFrame) -> DataFrame:
-    named = patients.withColumns({"patient": F.col("id"), "name": F.concat("first", F.lit(" "), "last")})
-    return (
-        named.unpivot("patient", ["ssn", "drivers", "address", "birthdate", "name"], "kind", "value")
-        .withColumn("value", folded("value"))
-        .where(F.col("patient").isNotNull() & (F.col("value") != ""))
-        .distinct()
-    )
-
-
-def _search_each_value(texts: DataFrame, values: DataFrame, hot: HotKeys) -> DataFrame:
-    """Each text with each ``kind`` that it leaks, searching it for its patient's values in turn."""
-    listed = values.groupBy("patient").agg(F.collect_list(F.struct("kind", "value")).alias("values"))
-    found = F.filter("values", lambda entry: F.col("text").contains(entry["value"]))
-    kinds = F.explode(F.array_distinct(found["kind"])).alias("kind")
-    return salted_join(texts, listed, ["patient"], hot=hot).select(*texts.columns, kinds)
-
-
-def _look_up_substrings(texts: DataFrame, values: DataFrame, lengths: DataFrame, hot: HotKeys) -> DataFrame:
-    """The same for ids that many people share, where pairing all texts with all values would not end.
-
-    Every substring that has the length of one of the id's values is looked up among them, so the work
-    grows with the texts and not with the number of values. Cutting bytes needs no scan for an offset.
-    """
-    content, length = F.col("content"), F.col("length")
-    starts = F.sequence(F.lit(1), F.octet_length(content) - length + 1)
-    pieces = (
-        salted_join(texts, lengths.select("patient", "lengths"), ["patient"], hot=hot)
-        .withColumns({"content": F.col("text").cast("binary"), "text": F.sha2("text", 256)})
-        .withColumn("length", F.explode("lengths"))
-        .where(length <= F.octet_length(content))
-        .withColumn("start", F.explode(starts))
-        .select(*texts.columns, F.substring(content, F.col("start"), length).alias("value"))
-    )
-    wanted = values.withColumn("value", F.col("value").cast("binary"))
-    return salted_join(pieces, wanted, ["patient", "value"]).select(*texts.columns, "kind").distinct()
+def _may_match(pattern_name: str, value: Column) -> Column:
+    """A cheap test that every match passes. The patterns of dashed digits share theirs, so it runs once."""
+    if marker := {"licence": "D", "email": "@"}.get(pattern_name):
+        return value.contains(marker)
+    return value.contains("-") & value.rlike("-[0-9]{2,3}-")

@@ -12,7 +12,7 @@ from wardlake.functions.dates import trailing_months, utc_date, utc_day, utc_mon
 from wardlake.functions.numbers import percent, sum_where
 from wardlake.functions.parsing import read_number, read_time
 from wardlake.operators.encounters import encounter_class, stays
-from wardlake.operators.frames import with_parsed
+from wardlake.operators.frames import compute_once
 from wardlake.operators.intervals import chain_intervals
 from wardlake.operators.readmission import (
     READMISSION_DAYS,
@@ -197,7 +197,7 @@ def cost_by_payer(encounters: DataFrame, claims: DataFrame) -> DataFrame:
         .select(*visit, F.lit(True).alias("readmitted"))
         .distinct()
     )
-    billed = with_parsed(
+    billed = compute_once(
         claims.drop("status").distinct(),
         amount=read_number("amount"),
         billed_year=F.year(utc_date(read_time("billed_at"))),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import trailing_months, utc_month
 from wardlake.functions.parsing import read_number, read_time
 from wardlake.operators.encounters import encounter_class
-from wardlake.operators.frames import aggregate_to_rows, record, text_columns, with_parsed
+from wardlake.operators.frames import aggregate_to_rows, compute_once, record, text_columns
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -60,7 +60,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01
 
 def cost_quantiles(encounters: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95, 99)) -> DataFrame:
     """Estimated percentiles of the claim cost for each encounter class."""
-    costs = with_parsed(encounters, cost=read_number("total_claim_cost")).dropna(subset="cost")
+    costs = compute_once(encounters, cost=read_number("total_claim_cost")).dropna(subset="cost")
     estimates = F.percentile_approx("cost", [p / 100 for p in percentiles], round(1 / _RANK_ERROR))
     return (
         costs.groupBy(encounter_class())
@@ -72,7 +72,7 @@ def cost_quantiles(encounters: DataFrame, percentiles: Sequence[int] = (5, 25, 5
 
 def active_patients(encounters: DataFrame) -> DataFrame:
     """Each organization's estimated distinct patients per month, and in the trailing twelve months."""
-    visits = with_parsed(encounters, start=read_time("start")).dropna(subset=["organization", "patient", "start"])
+    visits = compute_once(encounters, start=read_time("start")).dropna(subset=["organization", "patient", "start"])
     year = F.hll_union_agg("patients").over(trailing_months("organization", "start_month", 12))
     return (
         visits.groupBy("organization", utc_month("start").alias("start_month"))

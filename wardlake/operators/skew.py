@@ -23,6 +23,7 @@ MAX_PIECES = 4_096
 # A key right at the threshold is drawn this often, which measures it to about a tenth.
 _DRAWS_AT_THRESHOLD = 100
 _SALT = "_salt"
+_SALTED_COLUMNS = 3
 
 
 @dataclass(frozen=True)
@@ -82,10 +83,11 @@ class HotKeys:
 def salt(rows: DataFrame, pieces: int) -> Column:
     """A number below ``pieces`` that spreads even exact copies of a row.
 
-    It depends on the row's content and its input partition but not on row order, so a task that is
-    run again after a lost executor sends every row where it went before.
+    It depends on the row's input partition and content but not on row order, so a task that is run
+    again after a lost executor sends every row where it went before. Only the leading columns enter
+    it, which leaves Spark free not to read the others.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(pieces)).cast("int")
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns[:_SALTED_COLUMNS]), F.lit(pieces)).cast("int")
 
 
 def salted_join(

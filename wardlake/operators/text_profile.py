@@ -14,8 +14,11 @@ from wardlake.operators.frames import literal_rows, text_columns, top_per_group,
 
 def value_counts(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The ``occurrences`` of each ``column_value``, null included, per ``column_name`` and group."""
-    cells = rows.unpivot(list(by), list(columns), "column_name", "column_value")
-    return cells.groupBy(*by, "column_name", "column_value").agg(F.count("*").alias("occurrences"))
+    # Columns travel through the shuffle as numbers, which are cheaper to hash and to send than names.
+    cells = rows.select(*by, F.posexplode(F.array(*columns)).alias("column_no", "column_value"))
+    counts = cells.groupBy(*cells.columns).agg(F.count("*").alias("occurrences"))
+    column_name = F.get(F.lit(list(columns)), F.col("column_no")).alias("column_name")
+    return counts.select(*by, column_name, "column_value", "occurrences")
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardlake.operators.frames import compute_once
 from wardlake.operators.skew import HotKeys, salt
 from wardlake.session import materialize
 
@@ -152,10 +153,11 @@ def _on_cut() -> Column:
 
 def _sliced(rows: DataFrame, hot: HotKeys) -> DataFrame:
     """Number the slices of hot keys in order: even between cuts, odd on a cut. Other keys get slice 0."""
+    point, below = F.col("_point"), F.col("_below")
+    rows = rows.withColumn("_point", F.when(hot.is_hot, F.struct(F.xxhash64(*hot.columns), _POSITION)))
     hot_rows = sum(hot.sizes.values())
     pieces = hot.pieces(hot_rows)
-    most_cuts = 4 * pieces
-    point = F.struct(F.xxhash64(*hot.columns).alias("key"), _POSITION)
+    most_cuts = 2 * pieces
 
     # Stored, because every later pass over the rows must see the very same cuts.
     cuts = materialize(
@@ -167,20 +169,20 @@ def _sliced(rows: DataFrame, hot: HotKeys) -> DataFrame:
     ).scalar()
 
     # Binary search for the number of cuts below each hot row.
-    below = F.col("_below")
-    rows = rows.withColumn("_below", F.when(hot.is_hot, 0))
+    rows = rows.withColumn("_below", F.when(point.isNotNull(), 0))
     for bit in reversed(range(most_cuts.bit_length())):
         step = 1 << bit
-        passed = F.get(cuts, below + step - 1) < point
-        rows = rows.withColumn("_below", below + F.when(passed, step).otherwise(0))
+        passed = F.get(cuts, below.bitwiseOR(step - 1)) < point
+        rows = rows.withColumn("_below", F.when(passed, below.bitwiseOR(step)).otherwise(below))
     on_cut = F.when(F.get(cuts, below) == point, 1).otherwise(0)
-    return rows.withColumn(_SLICE, F.zeroifnull(2 * below + on_cut)).drop("_below")
+    # As an ordinary column, the whole search would be unrolled into any filter on it, tripling with each step.
+    return compute_once(rows, **{_SLICE: F.zeroifnull(2 * below + on_cut)}).drop("_point", "_below")
 
 
 def _with_carry(rows: DataFrame, slices: DataFrame, hot: HotKeys) -> DataFrame:
     """Attach each slice's summary as the struct ``_carry``.
 
-    The broadcast is bounded: one row per hot key plus two per cut, under 34,000 rows in all.
+    The broadcast is bounded: one row per hot key plus two per cut, under 18,000 rows in all.
     """
     address = F.struct(*hot.columns, _SLICE)
     summaries = slices.select(address.alias("_address"), F.struct("*").alias("_carry"))

@@ -45,10 +45,13 @@ class Crosswalk:
         if found := sorted(row.fault for row in faults.distinct().collect()):
             raise VerificationError(f"the crosswalk {' and '.join(found)}")
 
+    def lookup(self, id_column: str, token_column: str) -> DataFrame:
+        """All ids and their tokens, under the given names."""
+        return self.table.read().select(F.col("source_id").alias(id_column), F.col("token").alias(token_column))
+
     def tokenize(self, rows: DataFrame, column: str, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
         """Put tokens in ``column``. Rows without one are left out, or get null if ``how`` is ``left``."""
-        tokens = self.table.read().select(F.col("source_id").alias(column), F.col("token").alias("_token"))
-        joined = salted_join(rows, tokens, [column], how, hot)
+        joined = salted_join(rows, self.lookup(column, "_token"), [column], how, hot)
         return joined.withColumn(column, F.col("_token")).select(*rows.columns)
 
     def tokenize_patients(self, patients: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -58,5 +61,7 @@ class Crosswalk:
     def rows_without_token(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` is null or unknown. Unknown ids are few, so this rarely shuffles rows."""
         ids = rows.select(F.col(column).alias("source_id")).distinct()
-        unknown = KeySet(ids.join(self.table.read(), "source_id", "left_anti"))
-        return unknown.matching(rows, column).union(rows.where(F.col(column).isNull()))
+        unknown = ids.join(self.table.read(), "source_id", "left_anti")
+        # Inside an array, null is a key like any other.
+        keys = KeySet(unknown.select(F.array("source_id").alias("_key")))
+        return keys.matching(rows.withColumn("_key", F.array(column))).drop("_key")

@@ -2,79 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import logging
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.errors import VerificationError
-from wardlake.functions.csv_fields import csv_fields
 from wardlake.functions.text import UUID_LENGTH
 from wardlake.operators.frames import union_all
 from wardlake.operators.key_set import KeySet
-from wardlake.operators.patient_rows import overflow_columns
 from wardlake.plans.crosswalk import Crosswalk
+from wardlake.plans.holdings import BY_SOURCE_ID, BY_TOKEN, CROSSWALK, GluedFields, existing, unregistered
 from wardlake.plans.maintenance import expire_superseded
-from wardlake.schemas import PATIENT_COLUMNS
 from wardlake.session import concurrently
 from wardlake.sources.commit_log import Change
 from wardlake.sources.lake import Lake, new_run_id
 from wardlake.sources.table import Table
 
-# Gives the fields of rows in which records ran together, so that an id may be at the end of any of them.
-GluedFields = Callable[[DataFrame], Column]
-
-
-def _row_fields(rows: DataFrame) -> Column:
-    return F.array(*PATIENT_COLUMNS, *overflow_columns(rows.columns))
-
-
-def _line_fields(rows: DataFrame) -> Column:
-    return csv_fields(F.col("line_text"))
-
-
-@dataclass(frozen=True)
-class Holding:
-    """A lake table with rows about patients, and ``where`` in a row their ids are.
-
-    A table with a ``figure`` is reported under that name on the erasure certificate.
-    """
-
-    zone: str
-    name: str
-    where: str | GluedFields
-    figure: str | None = None
-
-
-BY_SOURCE_ID = (
-    Holding("restricted", "raw_patients", "id", "patient_rows"),
-    Holding("quarantine", "patients", _row_fields, "quarantine_rows"),
-    Holding("restricted", "patient_updates", "id", "update_rows"),
-    Holding("restricted", "raw_encounters", "patient", "encounter_rows"),
-    Holding("restricted", "raw_conditions", "patient", "condition_rows"),
-    Holding("restricted", "raw_claims", "patient", "claim_rows"),
-    Holding("restricted", "consent_events", "patient", "consent_rows"),
-    *(Holding("restricted", name, "id") for name in ("patients", "live_patients", "consent")),
-    *(
-        Holding("restricted", name, "patient")
-        for name in ("encounters", "stays", "stay_days", "readmission_counts", "encounter_starts", "claim_matches")
-    ),
-    Holding("quarantine", "patient_lines", _line_fields),
-    Holding("quarantine", "held_deliveries", "id"),
-    *(
-        Holding("quarantine", name, "patient")
-        for name in ("encounters", "rejected_encounters", "conditions", "claims", "consent_events")
-    ),
-)
-BY_TOKEN = (
-    Holding("silver", "patients", "id"),
-    Holding("silver", "dim_patient_consent", "id"),
-    Holding("silver", "encounters", "patient_token"),
-    *(Holding("restricted", f"tokenized_{name}", "patient") for name in ("encounters", "conditions", "claims")),
-)
+logger = logging.getLogger(__name__)
 
 
 def erase_from(table: Table, ids: KeySet, where: str | GluedFields = "id") -> int:
@@ -114,27 +61,29 @@ def erase_everywhere(
     last, because a resumed run needs it to find the tokens.
     """
     run_id = run_id or new_run_id()
+    if unknown := unregistered(lake):
+        logger.warning("erasure does not cover these tables, which must be rebuilt or checked by hand: %s", unknown)
+
+    requests, crosswalk = requests.select("id", "requested_on"), Crosswalk(lake)
+    if crosswalk.table.current():
+        by_token = requests.withColumnRenamed("id", "token").distinct().join(crosswalk.lookup("id", "token"), "token")
+        requests = requests.unionByName(by_token.drop("token"))
     ids = KeySet(requests.select("id"))
-    plans = lake.restricted("erasure_plans")
-    certificate = _certificate(requests, ids, lake)
-    planned = plans.rows_added_by([plans.append(certificate, Change("plan", run_id))]).select(*certificate.columns)
 
-    crosswalk = Crosswalk(lake).table
-    tokens = ids
-    if crosswalk.current():
-        tokens = KeySet(ids.keys.union(ids.matching(crosswalk.read(), "source_id").select("token")))
+    plans, certificate = lake.restricted("erasure_plans"), _certificate(requests, ids, lake)
+    planned = plans.rows_added_by([plans.append(certificate, Change("plan", run_id))]).select(*certificate.columns)
 
     def erase(table: Table, keys: KeySet, where: str | GluedFields) -> None:
         erase_from(table, keys, where)
         expire_superseded(table, retention)
 
-    concurrently(
-        lake.spark,
-        *(partial(erase, table, ids, holding.where) for holding, table in _existing(lake, BY_SOURCE_ID)),
-        *(partial(erase, table, tokens, holding.where) for holding, table in _existing(lake, BY_TOKEN)),
-    )
-    if crosswalk.current():
-        erase(crosswalk, tokens, "token")
+    steps = [partial(erase, table, ids, holding.where) for holding, table in existing(lake, BY_SOURCE_ID)]
+    if tokenized := existing(lake, BY_TOKEN):
+        tokens = _with_tokens(ids, crosswalk)
+        steps += [partial(erase, table, tokens, holding.where) for holding, table in tokenized]
+    concurrently(lake.spark, *steps)
+    if crosswalk.table.current():
+        erase(crosswalk.table, ids, CROSSWALK.where)
 
     entries = planned.withColumns({"run_id": F.lit(run_id), "erased_at": F.current_timestamp()})
     log = lake.restricted("erasure_log")
@@ -145,16 +94,17 @@ def _certificate(requests: DataFrame, ids: KeySet, lake: Lake) -> DataFrame:
     certified = [holding for holding in BY_SOURCE_ID if holding.figure]
     found = (
         ids.matching(_ids_in(table.read(), holding.where)).withColumn("figure", F.lit(holding.figure))
-        for holding, table in _existing(lake, certified)
+        for holding, table in existing(lake, certified)
     )
     requested = requests.select("id", "requested_on", F.lit(None).cast("string").alias("figure"))
     counts = [F.count_if(F.col("figure") == holding.figure).alias(holding.figure) for holding in certified]
     return union_all([requested, *found]).groupBy("id").agg(F.min("requested_on").alias("requested_on"), *counts)
 
 
-def _existing(lake: Lake, holdings: Sequence[Holding]) -> list[tuple[Holding, Table]]:
-    tables = ((holding, lake.table(holding.zone, holding.name)) for holding in holdings)
-    return [(holding, table) for holding, table in tables if table.current()]
+def _with_tokens(ids: KeySet, crosswalk: Crosswalk) -> KeySet:
+    if not crosswalk.table.current():
+        return ids
+    return KeySet(ids.keys.union(ids.matching(crosswalk.lookup("id", "token")).select("token")))
 
 
 def _ids_in(rows: DataFrame, where: str | GluedFields, *keep: str) -> DataFrame:

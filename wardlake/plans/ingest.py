@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardlake.errors import VerificationError
-from wardlake.functions.parsing import read_time
 from wardlake.operators.access_log import STORAGE_SOURCE, invalid_files, storage_events
 from wardlake.operators.catalog import infer_types
-from wardlake.operators.encounters import current_encounters, rejection_reason
-from wardlake.operators.frames import literal_rows, with_parsed
+from wardlake.operators.encounters import current_encounters, rejected_encounters
+from wardlake.operators.frames import literal_rows
 from wardlake.operators.patient_lines import overflow_lines, patient_records
 from wardlake.plans.silver import MALFORMED_REASON
 from wardlake.session import concurrently, materialize
 from wardlake.sources.commit_log import Change, Version
-from wardlake.sources.lake import Lake, new_run_id
+from wardlake.sources.lake import REASON, Lake, new_run_id
 
 
 def quarantine_overflow_lines(lines: DataFrame, lake: Lake, run_id: str) -> int:
@@ -44,10 +43,9 @@ def load_typed_encounters(encounters: DataFrame, lake: Lake, run_id: str | None
     The version is committed only if every input row was kept, superseded or quarantined.
     """
     run_id = run_id or new_run_id()
-    reason = rejection_reason(read_time("start"), read_time("stop"))
-    rejected = with_parsed(encounters, reason=reason).dropna(subset="reason").drop("reason")
+    rejected = rejected_encounters(encounters, REASON)
     input_rows, rejected_rows = concurrently(
-        lake.spark, encounters.count, partial(lake.set_aside, "rejected_encounters", rejected, reason, run_id)
+        lake.spark, encounters.count, partial(lake.set_aside, "rejected_encounters", rejected, F.col(REASON), run_id)
     )
 
     # Observed after the last shuffle, where a stage that is run again cannot count rows twice.

@@ -60,9 +60,9 @@ def check_table(
     results = stored.collect()
     failed = tuple(result.check_name for result in results if not result.success)
     details = {r.check_name: {name: r[name] for name in FIGURES if r[name] is not None} for r in results}
-    with_values = [c for c in checks if isinstance(c, RowCheck) and c.column and details[c.name].get("unexpected_count")]
-    if examples and with_values:
-        for example in failure_examples(rows, with_values, examples).orderBy("example_no").collect():
+    violated = [c for c in checks if isinstance(c, RowCheck) and c.column and details[c.name].get("unexpected_count")]
+    if examples and violated:
+        for example in failure_examples(rows, violated, examples).orderBy("example_no").collect():
             details[example.check_name].setdefault("partial_unexpected_list", []).append(example.bad_value)
 
     report = lake.root / "audit" / "reports" / f"{suite}_{run_id}.json"
@@ -80,7 +80,8 @@ def check_table(
                 ],
             }
         )
-    logger.info("%s: %d of %d checks passed", suite, len(results) - len(failed), len(results))
+    level = logging.WARNING if failed else logging.INFO
+    logger.log(level, "%s: %d of %d checks passed; see %s", suite, len(results) - len(failed), len(results), report.path)
     return CheckReport(stored, failed, report.path)
 
 

@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.errors import VerificationError
-from wardlake.operators.deidentify import STANDARD, Profile, generalize_encounters, generalize_patients
+from wardlake.operators.deidentify import (
+    STANDARD,
+    Profile,
+    generalize_encounters,
+    generalize_patients,
+    shift_encounter_dates,
+)
 from wardlake.operators.frames import union_all
 from wardlake.operators.key_set import KeySet
 from wardlake.operators.patient_rows import malformed_rows, well_formed_rows
-from wardlake.operators.skew import HotKeys
+from wardlake.operators.skew import HotKeys, salted_join
 from wardlake.plans.crosswalk import Crosswalk
 from wardlake.session import concurrently
 from wardlake.sources.commit_log import Change, Version
@@ -41,16 +47,18 @@ def publish_patients(
     is committed only if every raw row is accounted for; its summary holds that account.
     """
     run_id = run_id or new_run_id()
-    patients, erased_rows = well_formed_rows(extract), 0
+    patients, erased = well_formed_rows(extract), None
     if erasure_requests is not None:
-        erased = KeySet(erasure_requests.select("id"))
-        patients, erased_rows = erased.others(patients), erased.matching(patients).count()
+        requested = KeySet(erasure_requests.select("id"))
+        patients, erased = requested.others(patients), requested.matching(patients)
 
     crosswalk = Crosswalk(lake)
-    raw_rows, quarantine_rows, _ = concurrently(
+    raw_rows, erased_rows, quarantine_rows, hot, _ = concurrently(
         lake.spark,
         extract.count,
+        lambda: 0 if erased is None else erased.count(),
         partial(quarantine_malformed, extract, lake, run_id),
+        partial(HotKeys.find, extract, ["id"]),
         partial(crosswalk.extend, patients.select("id"), run_id),
     )
 
@@ -62,7 +70,7 @@ def publish_patients(
             raise VerificationError(f"{silver_rows} silver rows do not reconcile with {account}")
         return account
 
-    silver = crosswalk.tokenize_patients(generalize_patients(patients, profile))
+    silver = crosswalk.tokenize_patients(generalize_patients(patients, profile), hot)
     return lake.silver("patients").replace(
         silver, Change("deidentify", run_id), properties=SILVER_PROPERTIES, verify=reconcile
     )
@@ -86,6 +94,24 @@ def publish_encounters(encounters: DataFrame, lake: Lake, run_id: str | None = N
     return lake.silver("encounters").replace(silver, Change("deidentify", run_id), properties=SILVER_PROPERTIES)
 
 
+def publish_shifted_encounters(encounters: DataFrame, lake: Lake, run_id: str | None = None) -> Version:
+    """Replace the encounters with shifted dates, on which intervals such as readmissions can be studied.
+
+    Each patient's shift comes from a stored secret of its own, so it stays the same across runs and
+    cannot be worked out from the published token. Shifted dates are more than Safe Harbor allows,
+    which keeps the table in the restricted zone. Patients without a token are left out.
+    """
+    run_id = run_id or new_run_id()
+    tokens, secrets = Crosswalk(lake).lookup("patient", "patient_token"), Crosswalk(lake, "date_shift")
+    secrets.extend(tokens.select("patient"), run_id)
+    visits = encounters.select("patient", "start", "stop", "encounterclass", "code", "reasoncode")
+    keyed = salted_join(visits, tokens.join(secrets.lookup("patient", "secret"), "patient"), ["patient"])
+    shifted = shift_encounter_dates(keyed, "secret").select(
+        "patient_token", "start_date", "stop_date", "encounterclass", "code", "reasoncode"
+    )
+    return lake.restricted("shifted_encounters").replace(shifted, Change("shift_dates", run_id))
+
+
 def tokenized_table(lake: Lake, name: str) -> Table:
     """A tokenised copy still has exact times and free text, so it stays in the restricted zone."""
     return lake.restricted(f"tokenized_{name}")

@@ -21,7 +21,11 @@ from wardlake.sources.lake import Lake
 
 
 def access_trail_check(spark: SparkSession, data_dir: str, day: date = date(2026, 3, 30)) -> DataFrame:
-    """The ten latest storage events in one day's log files, with the numbers of files and events."""
+    """The ten latest storage events in one day's log files, as proof that access is being logged.
+
+    Only that day's folder counts. Events are sorted as text and numbered oldest first; every row also
+    carries the day's numbers of log files and storage events. A silent day gives no rows and a warning.
+    """
     in_day_folder = F.col("file_path").startswith(f"trail-logs/{day:%Y/%m/%d}/")
     status = check_trail(load(spark, data_dir, "access_log_files").where(in_day_folder))
     totals = {"log_files": status.log_files, "storage_events": status.storage_events}
@@ -29,32 +33,56 @@ def access_trail_check(spark: SparkSession, data_dir: str, day: date = date(2026
 
 
 def flatten_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of all storage events, unpacked from the nested log files."""
+    """The table of all storage events, unpacked from the nested log files so that SQL can search them.
+
+    One row per record, redeliveries included, identified by its file and its position there. The table is
+    partitioned by the day of delivery, and unreadable files are listed in a table beside it.
+    """
     lake = Lake.scratch(spark)
     load_storage_events(load(spark, data_dir, "access_log_files"), lake)
     return lake.audit("storage_events").read()
 
 
 def access_trail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, whether the trail was active, damaged or late."""
+    """For every day, whether the trail was active, damaged or late, since a gap may hide an access.
+
+    Counts files, unreadable files, records, storage events, and those that happened before their day of
+    delivery. Days without any file appear with zeros.
+    """
     return trail_coverage(load(spark, data_dir, "access_log_files"))
 
 
 def access_by_principal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who did what in each zone of the lake."""
+    """Who did what in each zone of the lake, for the periodic review of access.
+
+    One row per principal, zone and kind of event, with requests, failures, distinct objects, bytes and the
+    first and last time. A record that was delivered again counts once.
+    """
     return activity_by_principal(load(spark, data_dir, "access_log_files"))
 
 
 def direct_access_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake files that analysts reached although they may use only their view."""
+    """The lake files that analysts reached although they may use only their view.
+
+    One row per analyst and object with a successful request. ``holds_phi`` marks the raw and quarantined
+    objects, where such an access may be a reportable breach.
+    """
     return direct_access(load(spark, data_dir, "access_log_files"))
 
 
 def access_denied_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The denied actions of each principal, and whether they succeeded later."""
+    """The denied actions of each principal, which point to missing permissions or to probing.
+
+    Covers all services. ``resolved_at`` is the first success of the same action after its last denial, and
+    null while it still fails.
+    """
     return denied_actions(load(spark, data_dir, "access_log_files"))
 
 
 def phi_copy_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every object to which identifiable data may have been copied, directly or not."""
+    """Every object to which raw or quarantined data may have been copied, and which erasure must reach too.
+
+    Follows successful copies through chains of any length, whatever their times. ``hops`` is the length of
+    the shortest chain and ``origin`` the object that it starts from.
+    """
     return copy_lineage(load(spark, data_dir, "access_log_files"))

@@ -14,6 +14,7 @@ from wardlake.operators.consent import (
     consent_at_encounters,
     consent_periods,
 )
+from wardlake.operators.erasure_scope import arrivals_after_request, whole_person_requests
 from wardlake.plans.consent import consent_register, merge_consent, publish_dimension, register_patients
 from wardlake.plans.crosswalk import Crosswalk
 from wardlake.plans.erasure import erase_everywhere, erase_requested
@@ -25,7 +26,11 @@ from wardlake.sources.lake import Lake, new_run_id
 
 
 def consent_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The starting consent dimension of the released patients, with a random 5% marked for erasure."""
+    """The starting consent dimension: default consent for every row of the released patients.
+
+    It is written as a versioned table in one commit. A random 5% of rows are marked as having asked for
+    erasure, so that the erasure process can be rehearsed before real requests are fed in.
+    """
     lake = Lake.scratch(spark)
     patients, dimension = lake.silver("patients"), lake.silver("dim_patient_consent")
     patients.borrow(input_path(data_dir, "released_patients"))
@@ -34,7 +39,11 @@ def consent_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_consent_events(spark: SparkSession, data_dir: str, backlog_until: date = date(2025, 1, 1)) -> DataFrame:
-    """Every patient's current consent, after merging the backlog of events and then the newer ones."""
+    """Every patient's current consent, after merging the backlog of events and then the newer ones.
+
+    The event with the latest date decides, however late it arrived; a patient without one keeps the
+    default. Erasure requests set the flag and their earliest date. Unusable events are quarantined.
+    """
     lake = Lake.scratch(spark)
     events, requests = load(spark, data_dir, "consent_events"), load(spark, data_dir, "erasure_requests")
     old_event = F.to_date("received_at") < backlog_until
@@ -47,17 +56,29 @@ def merge_consent_events(spark: SparkSession, data_dir: str, backlog_until: date
 
 
 def consent_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's periods of given and withdrawn consent."""
+    """Each patient's periods of given and withdrawn consent, to show what was allowed when.
+
+    A period lasts from ``valid_from`` up to but not including ``valid_to``, which is null for the current
+    one. An event that repeats the standing answer starts no period.
+    """
     return consent_periods(load(spark, data_dir, "consent_events"))
 
 
 def encounter_consent_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consent that was in force on the day of each encounter."""
+    """The consent that was in force on the day of each encounter.
+
+    The status is ``given`` or ``withdrawn`` by the patient's last event up to that day, ``none`` without
+    such an event, and ``unknown`` if the patient or the day is not known.
+    """
     return consent_at_encounters(load(spark, data_dir, "raw_encounters"), load(spark, data_dir, "consent_events"))
 
 
 def erase_patients(spark: SparkSession, data_dir: str, retention_days: int = 0) -> DataFrame:
-    """The silver patient table after everyone who asked for it has been erased."""
+    """The silver patient table after everyone who asked for it has been erased.
+
+    All deletions are one commit, whose entry in the history records their number. Earlier versions still
+    hold the erased rows, so they expire after ``retention_days``.
+    """
     table = Lake.scratch(spark).silver("patients")
     table.replace(load(spark, data_dir, "released_patients").select(*SILVER_COLUMNS))
     erase_requested(table, load(spark, data_dir, "erasure_requests"), timedelta(days=retention_days))
@@ -65,7 +86,11 @@ def erase_patients(spark: SparkSession, data_dir: str, retention_days: int = 0)
 
 
 def erasure_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The certificate of erasing all requesting patients from a lake that holds copies of the inputs."""
+    """The certificate of erasing all requesting patients from a lake that holds copies of the inputs.
+
+    One row per requested id, with the rows removed from each table. Quarantined rows are searched in every
+    field, since a glued record's id may stand anywhere. The inputs themselves are not touched.
+    """
     lake, patients = Lake.scratch(spark), load_patients(spark, data_dir)
     cloned = ("patient_updates", "raw_encounters", "raw_conditions", "raw_claims", "consent_events")
     concurrently(
@@ -76,3 +101,27 @@ def erasure_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
         *(partial(lake.restricted(name).borrow, input_path(data_dir, name)) for name in cloned),
     )
     return erase_everywhere(load(spark, data_dir, "erasure_requests"), lake)
+
+
+def erasure_scope_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ids that must be erased, given that a person may be registered under several.
+
+    A request names one id, and erasing only that would leave the rest of the person's records behind.
+    ``named`` is false for the ids that only shared identity numbers brought to light.
+    """
+    return whole_person_requests(load(spark, data_dir, "erasure_requests"), load_patients(spark, data_dir))
+
+
+def arrivals_after_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feeds that went on delivering rows about a patient who had asked to be forgotten.
+
+    Such rows bring an erased patient back, so their source has to be told. One row per id and feed, with
+    the number of late rows and the day of the last. Requests without a date are left out.
+    """
+    feeds = {
+        "patient_updates": ("id", "delivered_on"),
+        "raw_encounters": ("patient", "loaded_on"),
+        "consent_events": ("patient", F.to_date("received_at")),
+    }
+    arrivals = {name: load(spark, data_dir, name).select(*columns) for name, columns in feeds.items()}
+    return arrivals_after_request(load(spark, data_dir, "erasure_requests"), arrivals)

@@ -1,5 +1,6 @@
 """The results of the consent and erasure queries, stated in DuckDB SQL."""
 
+from wardlake.queries.privacy_sql import PERSONS
 from wardlake.queries.shared_sql import IS_MALFORMED, PATIENTS, TEXT_FIELDS, TIMED, quoted
 
 _DAILY = """daily AS (
@@ -26,6 +27,17 @@ SELECT v.*,
 FROM visits v ASOF LEFT JOIN daily d ON v.patient = d.patient AND v.encounter_date >= d.consent_date
 """
 
+# All columns of the merged dimension but the time of its last write.
+CURRENT_CONSENT = f"""
+WITH {PATIENTS}, {_DAILY},
+latest AS (SELECT patient AS id, arg_max(consent_given, consent_date) AS given, max(consent_date) AS since
+           FROM daily GROUP BY 1),
+asked AS (SELECT id, true AS requested, min(requested_on) AS erasure_date FROM erasure_requests GROUP BY 1)
+SELECT id, coalesce(given, true) AS consent_given, coalesce(since, DATE '2023-01-01') AS consent_date,
+       coalesce(requested, false) AS erasure_requested, erasure_date
+FROM (SELECT DISTINCT id FROM patients WHERE id IS NOT NULL) LEFT JOIN latest USING (id) LEFT JOIN asked USING (id)
+"""
+
 SURVIVING_PATIENTS = """
 SELECT * EXCLUDE (maiden, drivers, address) FROM released_patients ANTI JOIN erasure_requests USING (id)
 """
@@ -44,3 +56,22 @@ SELECT id, requested_on,
        (SELECT count(*) FROM consent_events WHERE patient = r.id) AS consent_rows
 FROM (SELECT id, min(requested_on) AS requested_on FROM erasure_requests GROUP BY id) r
 """
+
+REQUESTS_PER_PERSON = f"""
+WITH RECURSIVE {PERSONS},
+ids AS (
+    SELECT id, coalesce(person_id, id) AS person_id, requested_on, named IS NOT NULL AS named
+    FROM persons FULL JOIN (
+        SELECT id, min(requested_on) AS requested_on, true AS named FROM erasure_requests GROUP BY id) USING (id))
+SELECT id, person_id, min(requested_on) OVER person AS requested_on, named FROM ids
+WINDOW person AS (PARTITION BY person_id) QUALIFY bool_or(named) OVER person
+"""
+
+LATE_ARRIVALS = """
+SELECT id, table_name, requested_on, count(*) AS late_rows, max(arrived_on) AS last_arrival
+FROM (SELECT 'patient_updates' AS table_name, id, delivered_on AS arrived_on FROM patient_updates
+      UNION ALL SELECT 'raw_encounters', patient, loaded_on FROM raw_encounters
+      UNION ALL SELECT 'consent_events', patient, received_at::DATE FROM consent_events)
+JOIN (SELECT id, min(requested_on) AS requested_on FROM erasure_requests GROUP BY id) USING (id)
+WHERE arrived_on > requested_on GROUP BY ALL
+"""

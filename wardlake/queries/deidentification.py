@@ -5,27 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlake.operators.deidentify import STANDARD, STRICT, Profile, with_demographics
+from wardlake.operators.free_text import redact_descriptions
 from wardlake.plans.crosswalk import Crosswalk
-from wardlake.plans.silver import publish_encounters, publish_patients, rows_per_token, tokenize_tables
+from wardlake.plans.silver import (
+    publish_encounters,
+    publish_patients,
+    publish_shifted_encounters,
+    rows_per_token,
+    tokenize_tables,
+)
 from wardlake.plans.views import create_role_view, relation_at
 from wardlake.sources.inputs import input_path, load, load_patients
 from wardlake.sources.lake import Lake
 
 
 def deidentify_patients(spark: SparkSession, data_dir: str, profile: Profile = STANDARD) -> DataFrame:
-    """The silver patient table: tokens for ids, no direct identifiers, short zips and birth buckets."""
+    """The silver patient table: the extract without anything that identifies a patient directly.
+
+    Names, identity numbers, addresses, coordinates and exact dates are dropped. Ids become random tokens,
+    zips keep three characters, and birthdates become five-year buckets. Rows in which two records ran
+    together are quarantined; all others stay, with null for unreadable numbers.
+    """
     lake = Lake.scratch(spark)
     publish_patients(load(spark, data_dir, "raw_patients"), lake, profile)
     return lake.silver("patients").read()
 
 
 def deidentify_patients_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver patient table without local geography, and with the oldest patients pooled."""
+    """The silver patient table for release outside the organization.
+
+    Unlike the standard one it has no place smaller than a state, keeps the three-digit area of well-formed
+    zips only, and pools everyone born before 1940 in one bucket.
+    """
     return deidentify_patients(spark, data_dir, STRICT)
 
 
 def patient_token_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crosswalk after a run for the extract, one for the updates, and a repeat of the latter."""
+    """The restricted crosswalk after a run for the extract, one for the updates, and a repeat of the latter.
+
+    Each source id gets one random token, which never changes, so tables written at different times keep
+    joining. Every run is followed by a proof of that; the repeat adds nothing.
+    """
     crosswalk = Crosswalk(Lake.scratch(spark))
     updates = load(spark, data_dir, "patient_updates")
     for patients in (load_patients(spark, data_dir), updates, updates):
@@ -35,14 +55,43 @@ def patient_token_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deidentify_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver encounter table, which links to silver patients by their tokens."""
+    """The silver encounter table, which links to silver patients by their tokens.
+
+    Patient and encounter ids become tokens, times become a year and a length of stay, and free text is
+    dropped. Encounters of missing or unknown patients are quarantined.
+    """
     lake = _lake_with_tokens(spark, data_dir)
     publish_encounters(load(spark, data_dir, "raw_encounters"), lake)
     return lake.silver("encounters").read()
 
 
+def date_shifted_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The encounters of known patients, with all dates of a patient moved back by one secret number of days.
+
+    Silver keeps only the year, which is too coarse for studying readmissions. Here no date is true, but the
+    order of a patient's encounters and the days between them are.
+    """
+    lake = _lake_with_tokens(spark, data_dir)
+    publish_shifted_encounters(load(spark, data_dir, "raw_encounters"), lake)
+    return lake.restricted("shifted_encounters").read()
+
+
+def redact_encounter_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every encounter's description with its identifiers masked, so that the rest of the text can be used.
+
+    Masks the patient's own name, address, birthdate and numbers in any case, and whatever looks like a
+    social security, phone or licence number, a date or an e-mail address.
+    """
+    texts = load(spark, data_dir, "raw_encounters").selectExpr("id AS encounter_id", "patient", "description")
+    return redact_descriptions(texts, load_patients(spark, data_dir)).drop("patient")
+
+
 def tokenize_clinical_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's rows in the tokenised clinical tables, as proof that no link was lost."""
+    """Each patient's rows in the tokenised clinical tables, as proof that no link was lost.
+
+    Encounters, conditions and claims are copied with the tokens of one crosswalk in place of patient ids.
+    The counts are taken from those copies, and equal the patient's rows at the source.
+    """
     lake = _lake_with_tokens(spark, data_dir)
     figures = {"encounter_rows": "encounters", "condition_rows": "conditions", "claim_rows": "claims"}
     tokenize_tables({name: load(spark, data_dir, f"raw_{name}") for name in figures.values()}, lake)
@@ -50,17 +99,21 @@ def tokenize_clinical_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encounter_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every encounter of a known patient, with that patient's generalised demographics."""
+    """Every encounter of a known patient, with that patient's generalised demographics.
+
+    A patient with several rows in the extract repeats the encounter for each. The join is salted, since the
+    placeholder for unidentified patients holds a large part of all encounters.
+    """
     return with_demographics(load(spark, data_dir, "raw_encounters"), load_patients(spark, data_dir))
 
 
 def demographics_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The released patients as the analyst role sees them."""
+    """The released patients as analysts see them through ``vw_patient_demographics``: no money, no places."""
     return _through_view(spark, data_dir, "demographics")
 
 
 def financials_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The released patients as the finance role sees them."""
+    """The released patients as finance sees them through ``vw_patient_financials``: amounts only."""
     return _through_view(spark, data_dir, "financials")
 
 

@@ -1,6 +1,52 @@
-"""The results of the de-identification queries that involve no random token, stated in DuckDB SQL."""
+"""The results of the de-identification queries in DuckDB SQL. Source ids stand where tokens will be."""
 
-from wardlake.queries.shared_sql import BIRTH_BUCKET, PATIENTS
+from wardlake.queries.shared_sql import BIRTH_BUCKET, LINE_RECORDS, PATIENTS, TIMED, as_number, as_whole
+
+_AMOUNTS = f"""{as_number("healthcare_expenses")} AS healthcare_expenses,
+    {as_number("healthcare_coverage")} AS healthcare_coverage, {as_whole("income")} AS income"""
+_SILVER = f"""id, marital, race, ethnicity, gender, birthplace, city, state, county, {as_whole("fips")} AS fips,
+    left(zip, 3) AS zip, {_AMOUNTS}, {BIRTH_BUCKET} AS birth_year_bucket"""
+
+GENERALIZED_PATIENTS = f"WITH {PATIENTS} SELECT {_SILVER} FROM patients"
+
+GENERALIZED_LINES = f"WITH {LINE_RECORDS} SELECT {_SILVER} FROM line_records"
+
+STRICTLY_GENERALIZED_PATIENTS = f"""
+WITH {PATIENTS}
+SELECT id, marital, race, ethnicity, gender, state,
+       CASE WHEN regexp_full_match(zip, ' *[0-9]{{5}}(-[0-9]{{4}})? *') THEN left(ltrim(zip), 3) END AS zip, {_AMOUNTS},
+       CASE WHEN {BIRTH_BUCKET} < 1935 THEN 1935 ELSE {BIRTH_BUCKET} END AS birth_year_bucket
+FROM patients
+"""
+
+GENERALIZED_ENCOUNTERS = f"""
+WITH {PATIENTS}, {TIMED}
+SELECT id AS encounter_token, patient AS patient_token, year(start)::INT AS start_year,
+       (stop::DATE - start::DATE)::INT AS stay_days, encounterclass, code, reasoncode,
+       {as_number("total_claim_cost")} AS total_claim_cost
+FROM timed WHERE patient IN (SELECT id FROM patients)
+"""
+
+UNSHIFTED_ENCOUNTERS = f"""
+WITH {PATIENTS}, {TIMED}
+SELECT patient AS patient_token, start::DATE AS start_date, stop::DATE AS stop_date, encounterclass, code, reasoncode
+FROM timed WHERE patient IN (SELECT id FROM patients)
+"""
+
+MINTING_RUNS = f"""
+WITH {PATIENTS}
+SELECT id AS source_id, id AS token, min(run) AS minted_in_run
+FROM (SELECT id, 1 AS run FROM patients UNION ALL SELECT id, 2 FROM patient_updates) WHERE id IS NOT NULL GROUP BY id
+"""
+
+ROWS_PER_PATIENT = f"""
+WITH {PATIENTS}
+SELECT known AS source_id, known AS token,
+       (SELECT count(*) FROM raw_encounters WHERE patient = known) AS encounter_rows,
+       (SELECT count(*) FROM raw_conditions WHERE patient = known) AS condition_rows,
+       (SELECT count(*) FROM raw_claims WHERE patient = known) AS claim_rows
+FROM (SELECT DISTINCT id AS known FROM patients WHERE id IS NOT NULL)
+"""
 
 ENCOUNTER_DEMOGRAPHICS = f"""
 WITH {PATIENTS}

@@ -17,24 +17,40 @@ RAW_TABLES = ("raw_patients", "raw_encounters", "raw_conditions", "raw_claims")
 
 
 def load_patient_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw patient table as loaded from CSV lines, without blank, header and overflowing lines."""
+    """The raw patient table as loaded from CSV lines, so that later jobs read columns instead of text.
+
+    Fields stay untrimmed text, and empty or lacking ones are null. Blank lines and headers are skipped, and
+    lines with more than 28 fields are quarantined in full.
+    """
     lake = Lake.scratch(spark)
     load_patient_lines(load(spark, data_dir, "patient_lines"), lake)
     return lake.restricted("raw_patients").read()
 
 
 def csv_file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of every delivered patient file, accounted for by kind."""
+    """Every line of every delivered patient file, accounted for by kind.
+
+    One row per file. Its blank, header, short, complete and overflowing lines add up to all of them, and
+    the number of the first overflowing line tells the sender where to look.
+    """
     return reconcile_files(load(spark, data_dir, "patient_lines"))
 
 
 def recover_glued_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete patient records that can be rescued from lines in which two ran together."""
+    """The complete patient records that can be rescued from lines in which two ran together.
+
+    One row per overflowing line. The last 28 fields are the second record if their first ends in a UUID.
+    ``broken_id`` names the first record, which the source has to send again.
+    """
     return recover_second_records(load(spark, data_dir, "patient_lines"))
 
 
 def quarantine_malformed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patient quarantine after two runs over the same extract; it keeps a trail of both."""
+    """The patient quarantine after two runs over the same extract.
+
+    It takes the rows with any overflow field, unchanged, with the reason and the time and id of the run.
+    Being an audit trail it is only ever appended to, so each such row appears once per run.
+    """
     lake = Lake.scratch(spark)
     extract = read_input(spark, input_path(data_dir, "raw_patients"), "raw_patients")
     for run_id in ("run_1", "run_2"):
@@ -43,24 +59,40 @@ def quarantine_malformed_patients(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def resolve_patient_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dates and numbers of every patient row, and the columns whose text could not be read."""
+    """The dates and numbers of every patient row, each forced to one type.
+
+    Text that cannot be read becomes null instead of stopping the job, and ``failed_columns`` tells where
+    that happened, so that nothing is lost unnoticed.
+    """
     texts = load(spark, data_dir, "raw_patients").select("id", "zip", *PATIENT_TYPES)
     return resolve_types(texts, PATIENT_TYPES, losses="failed_columns")
 
 
 def load_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed encounter table, in which corrections have replaced their originals."""
+    """The typed encounter table: one row per encounter, partitioned by the month of its start.
+
+    Of several rows with one id, the last to land wins, so corrections replace their originals. Rows without
+    id, patient or start, or that stop before they start, are quarantined with that reason.
+    """
     lake = Lake.scratch(spark)
     load_typed_encounters(load(spark, data_dir, "raw_encounters"), lake)
     return lake.restricted("encounters").read()
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that the values of each raw text column suggest."""
+    """The type that the values of each raw text column suggest, as a crawler would catalogue it.
+
+    Every value is counted by its shape. A column of mixed shapes gets the type ``choice``, which warns that
+    reading it as a single type loses values.
+    """
     return crawl_tables(load_all(spark, data_dir, *RAW_TABLES), Lake.scratch(spark))
 
 
 def catalog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the catalog and the schemas in the stored files disagree."""
+    """Where the catalog and the schemas in the stored files disagree. The files are the truth.
+
+    One row per table and column on either side, with both types and the status ``match``, ``type_differs``,
+    ``only_in_catalog`` or ``only_in_files``.
+    """
     stored = {name: spark.read.parquet(input_path(data_dir, name)) for name in (*RAW_TABLES, "released_patients")}
     return schema_drift(load(spark, data_dir, "catalog_columns"), stored)

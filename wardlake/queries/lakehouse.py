@@ -10,7 +10,11 @@ from wardlake.sources.lake import Lake
 
 
 def lakehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals of a run from raw to gold that is stopped after silver and resumed. Failed checks only warn."""
+    """Totals of a run from raw to gold that is stopped after silver and resumed.
+
+    The run quarantines, de-identifies, checks, and writes the consent dimension, the views and the gold
+    summary; failed checks only warn here. The totals are read back from what it wrote.
+    """
     inputs = [load(spark, data_dir, name) for name in ("raw_patients", "raw_encounters", "erasure_requests")]
     stopped = Refresh(*inputs, Lake.scratch(spark), warn_only=True)
     stopped.run(stop_after="silver")

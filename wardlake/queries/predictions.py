@@ -23,29 +23,47 @@ def readmission_risk_model(
     train_before: date = date(2023, 12, 1),
     score_from: date = date(2024, 1, 1),
 ) -> DataFrame:
-    """The risk of a return for each newer discharge, from a model of the older ones."""
+    """The risk of a return within 30 days for each newer discharge, to direct follow-up care.
+
+    A logistic regression learns from the discharges before ``train_before``, using only what was known on
+    the day. It is saved with its quality measures, and the reloaded model does the scoring.
+    """
     encounters, patients = load(spark, data_dir, "raw_encounters"), load_patients(spark, data_dir)
     folder = Lake.scratch(spark).root / "models" / "return_risk"
     return train_and_score(encounters, patients, folder, train_before, score_from)
 
 
 def expense_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated health expenses of the released patients. Tokens starting with 0, 1 or 2 are held out."""
+    """Estimated health expenses of the released patients, to fill gaps and to spot implausible amounts.
+
+    Tokens that start with 0, 1 or 2 are ``held_out`` from learning, so their rows show how good the
+    estimates are.
+    """
     held_out = F.col("id").rlike("^[012]").eqNullSafe(True)
     estimates = estimate_expenses(load(spark, data_dir, "released_patients"), learn_from=~held_out)
     return estimates.select("id", "healthcare_expenses", held_out.alias("held_out"), "estimated_expenses")
 
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's use of care, and which of five segments it puts them in."""
+    """Each patient's use of care, and which of five segments of like patients it puts them in.
+
+    The segments come from k-means on the logarithms of all, inpatient and emergency stays and days spent.
+    """
     return segment_patients(load(spark, data_dir, "raw_encounters"))
 
 
 def access_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every active day of every principal, ranked by how unusual it is for them."""
+    """Every active day of every principal, ranked for review by how unusual it is for them.
+
+    Each row has the day's measures, an ``anomaly_score``, and the measure that stands out most.
+    """
     return score_days(load(spark, data_dir, "access_log_files"))
 
 
 def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every id of the extract and the updates, the person that it most likely belongs to."""
+    """For every id of the extract and the updates, the person that it most likely belongs to.
+
+    Uses names, birthdates and addresses, and so finds the repeated registrations that share no identity
+    number. ``match_probability`` is that of the id's best link, and null without one.
+    """
     return link_patients(union_all([load_patients(spark, data_dir), load(spark, data_dir, "patient_updates")]))

@@ -4,45 +4,103 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.operators.disclosure import class_sizes, generalize_to_k, links_to_source
+from wardlake.operators.deidentify import generalize_patients
+from wardlake.operators.disclosure import (
+    class_sizes,
+    diagnosis_exposure,
+    generalize_to_k,
+    links_to_source,
+    recoverable_cells,
+)
+from wardlake.operators.frames import per_table
+from wardlake.operators.free_text import own_value_leaks
 from wardlake.operators.identity import identity_clusters
-from wardlake.operators.phi_scan import identifier_columns, own_value_leaks, pattern_hits
-from wardlake.sources.inputs import input_path, load, load_all, load_patients
+from wardlake.operators.phi_scan import identifier_columns, pattern_hits
+from wardlake.queries.readmissions import SUBTOTAL_ATTRIBUTES, readmission_subtotals
+from wardlake.sources.inputs import input_path, load, load_all, load_patients, read_stored
 
 
 def identifier_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the direct identifiers each stored patient table has, and how full they are."""
+    """Which of the 14 direct identifiers each stored patient table has, and how much they expose.
+
+    One row per table and identifier, with its filled rows and distinct values. The list is the one that
+    de-identification drops, so the two cannot drift apart.
+    """
     names = ("raw_patients", "patient_updates", "released_patients")
-    return identifier_columns({name: spark.read.parquet(input_path(data_dir, name)) for name in names})
+    return per_table({name: read_stored(spark, input_path(data_dir, name)) for name in names}, identifier_columns)
 
 
 def phi_pattern_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the values of each text column look like an identifier."""
+    """How often the values of each text column look like an identifier, whatever the column is called.
+
+    One row per column and pattern: social security, phone and licence numbers, dates and e-mail addresses.
+    Values are searched in full, and none is returned.
+    """
     names = ("raw_patients", "released_patients", "raw_encounters", "raw_conditions")
     return pattern_hits(load_all(spark, data_dir, *names))
 
 
 def identifier_value_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patients whose own name, address, birthdate or numbers appear in clinical descriptions."""
+    """The patients whose own name, address, birthdate or numbers appear in clinical descriptions.
+
+    No pattern can find a name, but the extract tells what to look for. One row per table, patient and kind
+    of identifier, with the number of rows that leak it.
+    """
     clinical = load_all(spark, data_dir, "raw_encounters", "raw_conditions")
     return own_value_leaks(load_patients(spark, data_dir), clinical)
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many released patients are unique, or nearly so, in the columns that analysts see."""
+    """How many released patients are unique, or nearly so, in the columns that analysts see.
+
+    Rows that agree in all those columns form a class. One row per class size, with the share of all rows in
+    classes that small. The smallest size is the release's k-anonymity.
+    """
     return class_sizes(load(spark, data_dir, "released_patients"))
 
 
 def generalize_to_k_anonymity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The released patients, with rare ones described so coarsely that at least five look alike."""
+    """The released patients, with rare ones described so coarsely that at least five look alike.
+
+    Level 1 withholds the zip, 2 widens the birth bucket to twenty years, 3 withholds race and ethnicity, 4
+    the state and 5 everything. Each row goes only as far as it must.
+    """
     return generalize_to_k(load(spark, data_dir, "released_patients"))
 
 
+def diagnosis_disclosure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What silver would give away about a patient's diagnoses to someone who knows their demographics.
+
+    One row per class of look-alike patients, with its size, its number of different diagnoses, and the
+    share that has the commonest. At a share of 1, being in the class reveals that diagnosis.
+    """
+    patients = generalize_patients(load_patients(spark, data_dir))
+    return diagnosis_exposure(patients, load(spark, data_dir, "raw_conditions"))
+
+
+def recoverable_suppressed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hidden cells of the readmission subtotals that a reader can work out by one subtraction.
+
+    Hiding a small cell protects nobody if its total and all other parts of that total are published. Each
+    such cell needs a second one hidden beside it before the table is released.
+    """
+    subtotals = readmission_subtotals(spark, data_dir)
+    return recoverable_cells(subtotals, SUBTOTAL_ATTRIBUTES, ["patients", "stays", "readmissions"])
+
+
 def release_linkage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The released ids that lead back to source patients through an untokenised id or a leaked column."""
+    """The released ids that lead back to source patients through an untokenised id or a leaked column.
+
+    One row per released id and kind of link: ``id``, ``drivers``, or ``address`` with its city. A patient
+    is ``identified`` if the link leads to exactly one source id.
+    """
     return links_to_source(load(spark, data_dir, "released_patients"), load_patients(spark, data_dir))
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every patient id, the person that shared identity numbers show it to belong to."""
+    """For every patient id, the person that shared identity numbers show it to belong to.
+
+    Ids that share a social security, licence or passport number are one person, through chains of any
+    length. ``person_id`` is the smallest id of the cluster.
+    """
     return identity_clusters(load_patients(spark, data_dir))

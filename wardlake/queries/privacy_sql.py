@@ -1,6 +1,7 @@
 """The results of the privacy queries, stated in DuckDB SQL."""
 
-from wardlake.queries.shared_sql import PATIENT_FIELDS, PATIENTS, TEXT_FIELDS, union_all
+from wardlake.queries.readmissions_sql import RATES_WITH_SUBTOTALS
+from wardlake.queries.shared_sql import BIRTH_BUCKET, PATIENT_FIELDS, PATIENTS, TEXT_FIELDS, union_all
 
 _IDENTIFIERS = "first middle last maiden ssn passport drivers prefix suffix address lat lon birthdate deathdate"
 _AUDITED = {
@@ -74,6 +75,42 @@ l4 AS (SELECT * REPLACE (4 AS level_no, NULL::VARCHAR AS state) FROM (FROM l3 QU
 UNION ALL SELECT id, 5, NULL, NULL, NULL, NULL, NULL, NULL FROM (FROM l4 QUALIFY {_SIZE} < 5)
 """
 
+DIAGNOSIS_EXPOSURE = f"""
+WITH {PATIENTS},
+people AS (
+    SELECT id, gender, race, ethnicity, state, left(zip, 3) AS area, {BIRTH_BUCKET} AS bucket
+    FROM patients WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY gender NULLS FIRST, race NULLS FIRST,
+        ethnicity NULLS FIRST, state NULLS FIRST, area NULLS FIRST, bucket NULLS FIRST) = 1),
+members AS (SELECT *, dense_rank() OVER (ORDER BY gender, race, ethnicity, state, area, bucket) AS class FROM people),
+codes AS (
+    SELECT class, code, count(DISTINCT id) AS carriers, count(*) OVER (PARTITION BY class) AS diagnoses
+    FROM members JOIN raw_conditions ON id = patient WHERE code IS NOT NULL GROUP BY class, code
+    QUALIFY row_number() OVER (PARTITION BY class ORDER BY carriers DESC, code) = 1)
+SELECT gender, race, ethnicity, state, area AS zip, bucket AS birth_year_bucket, count(*) AS patients,
+       coalesce(max(diagnoses), 0) AS diagnoses, max(code) AS top_code,
+       coalesce(max(carriers), 0) / count(*) AS top_share
+FROM members LEFT JOIN codes USING (class) GROUP BY 1, 2, 3, 4, 5, 6
+"""
+
+_SPLITS = {"gender": 4, "race": 2, "state": 1}
+_REMAINDERS = ", ".join(
+    f"sum(if(o.level_no = c.level_no, -o.{name}, o.{name}))::BIGINT AS {name}"
+    for name in ("patients", "stays", "readmissions")
+)
+_SUBTRACTIONS = union_all(
+    f"""SELECT c.level_no, c.gender, c.race, c.state,
+               {_REMAINDERS}
+        FROM cells c JOIN cells o ON o.level_no IN (c.level_no, c.level_no + {bit})
+            AND {" AND ".join(f"c.{name} IS NOT DISTINCT FROM o.{name}" for name in _SPLITS if name != split)}
+        WHERE c.suppressed AND c.level_no & {bit} = 0
+        GROUP BY 1, 2, 3, 4 HAVING count(*) FILTER (o.suppressed) = 1"""
+    for split, bit in _SPLITS.items()
+)
+RECOVERABLE_CELLS = f"""
+WITH cells AS MATERIALIZED ({RATES_WITH_SUBTOTALS}) SELECT *, count(*) AS ways FROM ({_SUBTRACTIONS}) GROUP BY ALL
+"""
+
 _LINKS = union_all(
     f"""SELECT r.id AS release_id, '{kind}' AS link_kind, p.id AS source_id
         FROM released_patients r JOIN patients p ON """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.sampling import in_sample
 from wardlake.operators.associations import associations
 from wardlake.operators.finance import summarize_finances
-from wardlake.operators.frames import union_all
+from wardlake.operators.frames import per_table
 from wardlake.operators.numeric_profile import correlations, describe_numbers, histograms
 from wardlake.operators.patient_lines import patient_records
 from wardlake.operators.sketches import active_patients, cost_quantiles, distinct_estimates, frequent_values
@@ -24,12 +24,16 @@ DRIFT_COLUMNS = ("marital", "race", "ethnicity", "gender", "state")
 
 
 def patient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of every column of the patient extract, to find those that identify people."""
+    """A profile of every column of the patient extract, to find those that identify people.
+
+    Exact counts of nulls, distinct and unique values, with the top value, the lengths, and the range of
+    whatever reads as a number. It shows raw values, so it is saved in the restricted zone.
+    """
     return profile_patients(load(spark, data_dir, "raw_patients"), Lake.scratch(spark))
 
 
 def profile_first_rows(spark: SparkSession, data_dir: str, sample_rows: int = 5_000) -> DataFrame:
-    """A quick look at a CSV extract: the profile of its first usable lines."""
+    """A quick look at a new CSV extract: nulls, distinct values and top value in its first usable lines."""
     records = patient_records(load(spark, data_dir, "patient_lines"), "line_id")
     return profile_columns(records.orderBy("line_id").limit(sample_rows)).selectExpr(
         "column_name", "row_count AS sample_rows", "null_count", "distinct_count", "top_value", "top_count"
@@ -42,62 +46,80 @@ def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quantiles and moments of the numeric silver columns."""
+    """The distribution of each numeric silver column: extremes, mean, exact quantiles, spread and skew."""
     return describe_numbers(load(spark, data_dir, "released_patients"), NUMERIC_COLUMNS)
 
 
 def profile_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten equal-width bins for each numeric silver column."""
+    """Ten bins of equal width for each numeric silver column, empty ones included, for the profile report."""
     return histograms(load(spark, data_dir, "released_patients"), NUMERIC_COLUMNS)
 
 
 def profile_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The linear correlation of each pair of numeric silver columns."""
+    """Pearson's correlation of each pair of numeric silver columns, over the rows that have both values."""
     return correlations(load(spark, data_dir, "released_patients"), sorted([*NUMERIC_COLUMNS, "fips"]))
 
 
 def profile_category_associations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each categorical silver column reveals about the other columns."""
+    """How much each categorical silver column reveals about the other columns, from 0 to 1.
+
+    The measure is the uncertainty coefficient for another category, and the correlation ratio for an
+    amount. Withholding a column is pointless while a published one reveals it.
+    """
     return associations(load(spark, data_dir, "released_patients"), CATEGORY_COLUMNS, AMOUNT_COLUMNS)
 
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each delivery's demographics are from the base extract's, to catch changes at the source."""
+    """How far each delivery's demographics are from the base extract's, to catch changes at the source.
+
+    One row per delivery and column, with its share of nulls, its values that the base lacks, and a
+    ``distance`` from 0 for equal shares to 1 for nothing in common.
+    """
     updates, base = load(spark, data_dir, "patient_updates"), load_patients(spark, data_dir)
     drift = distribution_drift(updates, base, DRIFT_COLUMNS, "delivered_on")
     return drift.withColumnRenamed("day_rows", "delivery_rows")
 
 
 def financial_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Income, health expenses and coverage by state and birth cohort."""
+    """Expenses, coverage, the covered share and the exact median income, by state and birth cohort."""
     return summarize_finances(load(spark, data_dir, "released_patients"))
 
 
 def stable_patient_sample(spark: SparkSession, data_dir: str, share: float = 0.05) -> DataFrame:
-    """All encounters of a sample of patients that stays the same as the data grows."""
+    """All encounters of a sample of patients, for developing against whole histories.
+
+    Whether a patient is in depends on their id alone, so the sample stays the same as the data grows.
+    """
     sampled = load(spark, data_dir, "raw_encounters").where(in_sample(F.col("patient"), share))
     return sampled.select("id", "patient", "start", "stop", "encounterclass")
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of distinct values in each text column of the large clinical tables."""
+    """The estimated number of distinct values in each text column of the large clinical tables.
+
+    Takes one pass and shuffles no value. Rows and nulls are counted exactly.
+    """
     tables = load_all(spark, data_dir, "raw_encounters", "raw_conditions", "raw_claims")
-    return union_all(
-        distinct_estimates(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
-    )
+    return per_table(tables, distinct_estimates)
 
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the cost of each class of encounter."""
+    """Estimated percentiles of the cost of each class of encounter, within a thousandth of the true rank."""
     return cost_quantiles(load(spark, data_dir, "raw_encounters"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key values that fill a hundredth of the encounter table or more, such as placeholder patients."""
+    """The key values that fill a hundredth of the encounter table or more, such as placeholder patients.
+
+    Such values distort rates and overload joins. Values from half that share on may be listed too.
+    """
     keys = ["patient", "organization", "payer", "reasoncode"]
     return frequent_values(load(spark, data_dir, "raw_encounters"), keys)
 
 
 def approx_active_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each organization's estimated patients per month and per trailing year."""
+    """Each organization's estimated patients per month and per trailing year.
+
+    The yearly figure merges twelve monthly sketches, so a patient who came often counts once.
+    """
     return active_patients(load(spark, data_dir, "raw_encounters"))

@@ -3,38 +3,61 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.operators.checks import Check, failure_examples, run_checks
-from wardlake.operators.frames import union_all
+from wardlake.operators.frames import per_table
 from wardlake.operators.integrity import broken_references, encounters_for_checks, repeated_keys
 from wardlake.plans.quality import check_table
-from wardlake.rules import ENCOUNTER_RULES, PHI_AUDIT, SILVER_RULES, VALUE_RULES
+from wardlake.rules import ENCOUNTER_RULES, PHI_AUDIT, SAFE_HARBOR_AUDIT, SILVER_RULES, VALUE_RULES
 from wardlake.sources.inputs import input_path, load, load_all, load_patients, read_stored
 from wardlake.sources.lake import Lake
 
+_AUDIT_COLUMNS = ("check_name", "success", "element_count", "missing_count", "unexpected_count", "unexpected_percent")
+
 
 def phi_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 17 checks of the released patients for protected health information."""
-    figures = ["element_count", "missing_count", "unexpected_count", "unexpected_percent"]
-    return _check_release(spark, data_dir, PHI_AUDIT, "phi_audit").select("check_name", "success", *figures)
+    """The 17 checks of the released patients for protected health information.
+
+    They ask that identifying columns be absent, zips short, birth years bucketed and ids tokens. The stored
+    files are read, not a catalog's idea of them, and each run leaves a JSON report.
+    """
+    return _check_release(spark, data_dir, PHI_AUDIT, "phi_audit").select(*_AUDIT_COLUMNS)
+
+
+def safe_harbor_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit for protected health information, extended by what else Safe Harbor asks of a patient table.
+
+    A table can pass the 17 checks and still hold licences, addresses, cities, sparsely populated zip areas
+    or ages above 89. These 26 checks look for those too.
+    """
+    return _check_release(spark, data_dir, SAFE_HARBOR_AUDIT, "phi_audit").select(*_AUDIT_COLUMNS)
 
 
 def quality_ruleset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eight rules that gate silver, applied to the released patients."""
+    """The eight rules that gate silver, applied to the released patients.
+
+    ``observed`` is the number of rows or columns, or the share of values that conform. The outcome of each
+    run is stored, and failed rules are logged as a warning.
+    """
     outcomes = _check_release(spark, data_dir, SILVER_RULES, "quality_rules")
     return outcomes.select(F.col("check_name").alias("rule_name"), "observed", "success")
 
 
 def check_failure_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty most frequent offending values of each value rule among the released patients."""
+    """The twenty most frequent offending values of each value rule, which usually give away the cause."""
     return failure_examples(load(spark, data_dir, "released_patients"), VALUE_RULES)
 
 
 def encounter_rule_checks(spark: SparkSession, data_dir: str, more_checks: Sequence[Check] = ()) -> DataFrame:
-    """Checks of raw encounters across their columns and against their patients' lives."""
+    """Checks of raw encounters across their columns and against their patients' lives.
+
+    They find missing ids, unreadable or reversed times, coverage above the cost, and visits before birth or
+    after death. Add one as ``RowCheck(name, condition)`` in ``more_checks``.
+    """
     encounters = encounters_for_checks(load(spark, data_dir, "raw_encounters"), load_patients(spark, data_dir))
     return run_checks(encounters, [*ENCOUNTER_RULES, *more_checks]).selectExpr(
         "check_name", "checked_count AS checked_rows", "unexpected_count AS violations", "success"
@@ -42,21 +65,26 @@ def encounter_rule_checks(spark: SparkSession, data_dir: str, more_checks: Seque
 
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null, orphaned and mismatched references among patients, encounters, conditions and claims."""
-    encounters = load(spark, data_dir, "raw_encounters")
+    """Null, orphaned and mismatched references among patients, encounters, conditions and claims.
+
+    These are the rows that a join would silently lose. A mismatch is a condition or claim whose encounter
+    exists, but belongs to another patient.
+    """
+    patients, encounters = load_patients(spark, data_dir), load(spark, data_dir, "raw_encounters")
     details = load_all(spark, data_dir, "raw_conditions", "raw_claims")
-    to_patients = broken_references(load_patients(spark, data_dir), {"raw_encounters": encounters, **details}, "patient")
+    to_patients = broken_references(patients, {"raw_encounters": encounters, **details}, "patient")
     to_encounters = broken_references(encounters, details, "encounter", owner="patient")
     return to_patients.union(to_encounters).withColumnRenamed("mismatch_rows", "patient_mismatch_rows")
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that occur more than once, and the columns in which their rows conflict."""
+    """The ids that occur more than once, telling harmless repeats from conflicts.
+
+    ``versions`` is 1 for mere copies; otherwise ``differing_columns`` says where the rows disagree. The day
+    of landing is not compared.
+    """
     tables = load_all(spark, data_dir, "raw_patients", "raw_encounters", "raw_claims", "released_patients")
-    return union_all(
-        repeated_keys(rows, ignore=["loaded_on"]).select(F.lit(name).alias("table_name"), "*")
-        for name, rows in tables.items()
-    )
+    return per_table(tables, partial(repeated_keys, ignore=["loaded_on"]))
 
 
 def _check_release(spark: SparkSession, data_dir: str, checks: Sequence[Check], suite: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of the quality queries, stated in DuckDB SQL."""
 
+from wardlake.functions.privacy import SPARSE_ZIP_AREAS
 from wardlake.queries.shared_sql import PATIENTS, TEXT_FIELDS, TIMED, UUID, as_date, as_number, quoted, union_all
 
 _RELEASED_COLUMNS = "(SELECT lower(column_name) FROM (DESCRIBE SELECT * FROM released_patients))"
@@ -17,21 +18,34 @@ _AUDIT_CHECKS = {
     "id not null": ("id", "id IS NOT NULL"),
     "id matches UUID format": _VALUE_RULES["id_format"],
 }
-_AUDITED_VALUES = union_all(
-    f"""SELECT '{name}' AS check_name, coalesce(bool_and(holds), true) AS success, count(*) AS element_count,
-               count(*) - count(cell) AS missing_count, count(*) FILTER (NOT holds) AS unexpected_count,
-               100 * avg((NOT holds)::INT) AS unexpected_percent
-        FROM (SELECT {column} AS cell, {condition} AS holds FROM released_patients)"""
-    for name, (column, condition) in _AUDIT_CHECKS.items()
+_BANNED = "first middle last ssn passport prefix suffix lat lon birthdate deathdate".split()
+
+
+def _audit(value_checks: dict[str, tuple[str, str]], banned: list[str]) -> str:
+    values = union_all(
+        f"""SELECT '{name}' AS check_name, coalesce(bool_and(holds), true) AS success, count(*) AS element_count,
+                   count(*) - count(cell) AS missing_count, count(*) FILTER (NOT holds) AS unexpected_count,
+                   100 * avg((NOT holds)::INT) AS unexpected_percent
+            FROM (SELECT {column} AS cell, {condition} AS holds FROM released_patients)"""
+        for name, (column, condition) in value_checks.items()
+    )
+    return f"""{values}
+        UNION ALL SELECT 'row count > 0', count(*) > 0, count(*), NULL, NULL, NULL FROM released_patients
+        UNION ALL
+        SELECT 'column ''' || banned || ''' absent', banned NOT IN {_RELEASED_COLUMNS}, NULL, NULL, NULL, NULL
+        FROM (SELECT unnest({banned}) AS banned)"""
+
+
+PHI_AUDIT_OUTCOMES = _audit(_AUDIT_CHECKS, _BANNED)
+
+SAFE_HARBOR_OUTCOMES = _audit(
+    {
+        **_AUDIT_CHECKS,
+        "zip area above 20,000 people": ("zip", f"NOT regexp_matches(zip, '^({'|'.join(SPARSE_ZIP_AREAS)})')"),
+        "oldest patients pooled": ("birth_year_bucket", "birth_year_bucket >= 1935"),
+    },
+    [*_BANNED, "maiden", "drivers", "address", "birthplace", "city", "county", "fips"],
 )
-PHI_AUDIT_OUTCOMES = f"""
-{_AUDITED_VALUES}
-UNION ALL SELECT 'row count > 0', count(*) > 0, count(*), NULL, NULL, NULL FROM released_patients
-UNION ALL
-SELECT 'column ''' || banned || ''' absent', banned NOT IN {_RELEASED_COLUMNS}, NULL, NULL, NULL, NULL
-FROM (SELECT unnest(['first', 'middle', 'last', 'ssn', 'passport', 'prefix', 'suffix', 'lat', 'lon',
-                     'birthdate', 'deathdate']) AS banned)
-"""
 
 _SHARE_RULES = {
     "id_complete": ("id IS NOT NULL", "coalesce(observed = 1, false)"),

@@ -25,9 +25,15 @@ from wardlake.plans.silver import publish_patients
 from wardlake.sources.inputs import load, load_patients
 from wardlake.sources.lake import Lake
 
+SUBTOTAL_ATTRIBUTES = ("gender", "race", "state")
+
 
 def readmission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold summary: encounters and readmissions per demographic group of the de-identified patients."""
+    """The gold summary: encounters and 30-day readmissions per demographic group of the silver patients.
+
+    An encounter of any class counts as a readmission if it starts at most 30 days after the stop of the
+    patient's previous one. Demographics come from silver alone, reached through the patients' tokens.
+    """
     lake = Lake.scratch(spark)
     publish_patients(load(spark, data_dir, "raw_patients"), lake)
     publish_readmission_summary(load(spark, data_dir, "raw_encounters"), lake)
@@ -35,17 +41,27 @@ def readmission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readmission_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every encounter with the flag that the gold summary counts."""
+    """Every encounter with the flag that the gold summary counts, and the gap that it rests on.
+
+    The gap is in calendar days, and negative where encounters overlap, which is flagged too.
+    """
     return flag_after_previous(load(spark, data_dir, "raw_encounters"))
 
 
 def inpatient_readmission_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct inpatient stay, flagged if it follows a hospital discharge within 30 days."""
+    """Every distinct inpatient stay, flagged if it is a true hospital readmission.
+
+    The gap is measured from the latest earlier discharge and must be 0 to 30 days, so a transfer within a
+    longer stay is no readmission and does not hide that stay's end.
+    """
     return flag_inpatient_readmissions(load(spark, data_dir, "raw_encounters"))
 
 
 def consented_readmission_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readmission rates by gender and race among patients who consent and have not asked for erasure."""
+    """Readmission rates by gender and race among the patients whose data may be used.
+
+    Leaves out everyone whose latest consent event is a withdrawal, or who has asked for erasure.
+    """
     lake = Lake.scratch(spark)
     publish_consented_summary(
         load(spark, data_dir, "raw_encounters"),
@@ -58,40 +74,52 @@ def consented_readmission_summary(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def readmission_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each encounter class's monthly and trailing yearly readmission rate."""
+    """Each encounter class's readmission rate by month, with the steadier rate over the trailing year."""
     return monthly_trend(load(spark, data_dir, "raw_encounters"))
 
 
 def readmission_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readmission rates for all combinations of gender, race and state, with small cells hidden."""
+    """Readmission rates for all combinations of gender, race and state, and all their subtotals.
+
+    ``level_no`` adds 4, 2 and 1 for omitting gender, race and state. Cells of fewer than eleven patients
+    are ``suppressed``, as their figures could point to individuals.
+    """
     encounters, patients = load(spark, data_dir, "raw_encounters"), load_patients(spark, data_dir)
-    return rates_with_subtotals(encounters, patients, ["gender", "race", "state"])
+    return rates_with_subtotals(encounters, patients, SUBTOTAL_ATTRIBUTES)
 
 
 def readmission_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often patients come back after a stay with each diagnosis."""
+    """For each diagnosis, the share of stays with it after which the patient came back within 30 days."""
     return returns_by_condition(load(spark, data_dir, "raw_encounters"), load(spark, data_dir, "raw_conditions"))
 
 
 def readmission_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each organization's observed returns against those expected from its mix of cases."""
+    """Each organization's 30-day returns against those expected from its mix of cases.
+
+    A stay is expected to be followed by a return as often as all stays of its class and reason are, so that
+    treating sicker patients does not count against an organization.
+    """
     return returns_by_organization(load(spark, data_dir, "raw_encounters"))
 
 
 def readmission_cost_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of each payer's yearly bills that is for readmissions."""
+    """The part of each payer's yearly bills that is for readmissions. A claim that was resent counts once."""
     return cost_by_payer(load(spark, data_dir, "raw_encounters"), load(spark, data_dir, "raw_claims"))
 
 
 def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's episodes of care: chains of stays with at most 30 days between them."""
+    """Each patient's episodes of care: numbered chains of stays with at most 30 days between them."""
     return episodes_of_care(load(spark, data_dir, "raw_encounters"))
 
 
 def readmission_late_corrections(
     spark: SparkSession, data_dir: str, first_build: date = date(2025, 6, 30)
 ) -> DataFrame:
-    """The months whose gold counts change when the encounters that landed after ``first_build`` are added."""
+    """The months whose gold counts change when the encounters that landed after ``first_build`` are added.
+
+    A late stay can turn a later one into a readmission, or the reverse, so published months may have to be
+    restated. Only those are replaced, and they are returned with their old and new counts.
+    """
     encounters, gold = load(spark, data_dir, "raw_encounters"), Lake.scratch(spark).gold("monthly_readmissions")
     before = update_monthly_counts(encounters, gold, through=first_build)
     update_monthly_counts(encounters, gold)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.sources.inputs import load_all
+from wardlake.sources.inputs import load
 from wardlake.sources.lake import Lake
 from wardlake.streaming.access import hourly_counts, working_sessions
 from wardlake.streaming.encounters import claim_matching, quality_monitor, readmission_counts
@@ -14,42 +14,70 @@ from wardlake.streaming.job import StreamJob
 from wardlake.streaming.patients import deidentify_lines, live_patients
 from wardlake.streaming.replay import replay
 
+# The columns of an input that are replayed.
+_ALL = ("*",)
+_VISIT_COLUMNS = ("id", "patient", "start", "stop", "loaded_on")
+_BILL_COLUMNS = ("id", "patient", "encounter", "billed_at")
+
 
 def stream_deidentify_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver patients made from CSV lines as they landed."""
-    return _replayed(spark, data_dir, deidentify_lines, "patient_lines")
+    """The silver patients made from CSV lines as they landed.
+
+    A patient keeps one token across batches and restarts. Overflowing lines go to quarantine.
+    """
+    return _replayed(spark, data_dir, deidentify_lines, patient_lines=_ALL)
 
 
 def stream_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest update of every patient who has not asked for erasure."""
-    patients = _replayed(spark, data_dir, live_patients, "patient_updates", "erasure_requests")
+    """The newest update of every patient who has not asked for erasure.
+
+    A request deletes its patient and blocks all later updates, in whichever order the two streams arrive.
+    """
+    patients = _replayed(spark, data_dir, live_patients, patient_updates=_ALL, erasure_requests=_ALL)
     return patients.select("id", "update_id", "delivered_on", "gender", "state", "zip", "income")
 
 
 def stream_readmission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each patient's stays and readmissions, counted while encounters arrived out of order."""
-    return _replayed(spark, data_dir, readmission_counts, "raw_encounters")
+    """Each patient's distinct stays and readmissions, counted while encounters arrived out of order.
+
+    No stay is dropped for being late, and a late one corrects the flags of the stays around it.
+    """
+    return _replayed(spark, data_dir, readmission_counts, raw_encounters=_VISIT_COLUMNS)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The faulty encounters of each landing day, with an alert on bad days."""
-    return _replayed(spark, data_dir, quality_monitor, "raw_encounters")
+    """The faulty encounters of each landing day, with an alert unless more than 99% are sound.
+
+    A fault is a missing id or patient, an unreadable start, or a stop before the start.
+    """
+    return _replayed(spark, data_dir, quality_monitor, raw_encounters=_VISIT_COLUMNS)
 
 
 def stream_claim_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every claim, and whether it has a timely encounter."""
-    return _replayed(spark, data_dir, claim_matching, "raw_claims", "raw_encounters")
+    """Every distinct claim, and whether it has a timely encounter, whichever of the two arrived first.
+
+    A claim is ``matched`` if it was billed within 720 hours of its encounter's start, ``untimely`` if not,
+    and ``no_encounter`` if its patient has no such encounter.
+    """
+    return _replayed(spark, data_dir, claim_matching, raw_claims=_BILL_COLUMNS, raw_encounters=_VISIT_COLUMNS)
 
 
 def stream_access_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Storage events per hour, bucket and kind, without redelivered records."""
-    return _replayed(spark, data_dir, hourly_counts, "access_log_files")
+    """Storage requests, denials and bytes per hour, bucket and kind of event, kept current as logs land.
+
+    A redelivered record counts once, and a late one counts in its own hour.
+    """
+    return _replayed(spark, data_dir, hourly_counts, access_log_files=_ALL)
 
 
 def stream_access_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each principal's working sessions, including those still open."""
-    return _replayed(spark, data_dir, working_sessions, "access_log_files")
+    """Each principal's working sessions: runs of storage accesses with pauses of at most 30 minutes.
+
+    Sessions that are still open are included, and a late record may join two of them.
+    """
+    return _replayed(spark, data_dir, working_sessions, access_log_files=_ALL)
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., StreamJob], *inputs: str) -> DataFrame:
-    return replay(job, load_all(spark, data_dir, *inputs), Lake.scratch(spark))
+def _replayed(spark: SparkSession, data_dir: str, job: Callable[..., StreamJob], **columns: Sequence[str]) -> DataFrame:
+    inputs = {name: load(spark, data_dir, name).select(*used) for name, used in columns.items()}
+    return replay(job, inputs, Lake.scratch(spark))

@@ -31,12 +31,19 @@ EARLIER_DAY = date(2026, 2, 4)
 
 
 def upsert_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The restricted patient table after all deliveries have been merged into the base extract."""
+    """The restricted patient table after all deliveries have been merged into the base extract.
+
+    Each delivery is one commit. An update replaces all rows of its id unless they came with a higher
+    ``update_id``, so late and repeated deliveries do no harm. Updates without an id are quarantined.
+    """
     return patient_table(_delivered_lake(spark, data_dir)).read()
 
 
 def patients_as_of(spark: SparkSession, data_dir: str, version: int = 1, day: date = EARLIER_DAY) -> DataFrame:
-    """The patient table as of a version number and as of a day, read after all later commits."""
+    """The patient table as of a version number and as of a day, to reproduce what a report once saw.
+
+    Both are read from storage after all later commits; ``read_as`` tells the two reads apart.
+    """
     # Opened afresh, as a later session would: all it knows comes from storage.
     table = patient_table(Lake(spark, _delivered_lake(spark, data_dir).root.path))
     shown = ["id", "update_id", "marital", "city", "zip", "income"]
@@ -47,14 +54,21 @@ def patients_as_of(spark: SparkSession, data_dir: str, version: int = 1, day: da
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each delivery added to, replaced in and failed to change in an initially empty table."""
+    """The commit history of an initially empty patient table, as stored with it.
+
+    One row per delivery: the rows received and rejected, the patients that it inserted, updated or had only
+    ``stale`` news of, and the table's size afterwards.
+    """
     lake = Lake.scratch(spark)
     apply_deliveries(load(spark, data_dir, "patient_updates"), lake)
     return delivery_history(patient_table(lake)).drop("erased", "blocked")
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, day: date = EARLIER_DAY) -> DataFrame:
-    """Every field that differs between the patients delivered up to ``day`` and those delivered in all."""
+    """Every field that differs between the patients delivered up to ``day`` and those delivered in all.
+
+    A new patient is one ``insert`` row, and a changed one an ``update`` row per changed column.
+    """
     updates, table = load(spark, data_dir, "patient_updates"), Lake.scratch(spark).restricted("snapshots")
     earlier = publish_snapshot(updates.where(F.col("delivered_on") <= day), table, "earlier")
     later = publish_snapshot(updates, table, "later")
@@ -62,7 +76,11 @@ def snapshot_diff(spark: SparkSession, data_dir: str, day: date = EARLIER_DAY) -
 
 
 def expire_snapshots(spark: SparkSession, data_dir: str, retention_days: int = 30) -> DataFrame:
-    """Which versions outlive the retention period, and how many patients in them await erasure."""
+    """Which versions outlive the retention period, and how many patients in them await erasure.
+
+    An erased patient stays readable in the versions before their request until those expire. Expired
+    versions lose their data but keep their entries in the history.
+    """
     lake, requests = Lake.scratch(spark), load(spark, data_dir, "erasure_requests")
     apply_deliveries(load(spark, data_dir, "patient_updates"), lake, requests)
     expire_by_business_date(patient_table(lake), timedelta(days=retention_days))
@@ -70,18 +88,29 @@ def expire_snapshots(spark: SparkSession, data_dir: str, retention_days: int = 3
 
 
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which deliveries passed the quality rules into silver, and why the others were held back."""
+    """Which deliveries passed the quality rules into silver, and why the others were held back.
+
+    A delivery is checked before anything is written and fails as a whole, so readers never see a part of a
+    bad one. Later deliveries still go through.
+    """
     return publish_checked_deliveries(load(spark, data_dir, "patient_updates"), Lake.scratch(spark))
 
 
 def migrate_to_versioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The released patients, read from the first version of the versioned table they were moved into."""
+    """The released patients, read from the first version of the versioned table they were moved into.
+
+    The copy is committed only after its schema and a checksum of its rows equal the source's.
+    """
     table = Lake.scratch(spark).silver("released_patients")
     return table.read(migrate_table(input_path(data_dir, "released_patients"), table).number)
 
 
 def evolve_release_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The released patients after leaked columns were dropped and others changed, with no file rewritten."""
+    """The released patients after their columns were changed, with no file rewritten.
+
+    The leaked columns are dropped, ``zip`` is renamed, the birth bucket widened and ``reviewed_on`` added.
+    Each change is a commit, and the first version still reads as it was.
+    """
     table = Lake.scratch(spark).silver("released_patients")
     table.borrow(input_path(data_dir, "released_patients"))
     drop_columns(table, "maiden", "drivers", "address")
@@ -96,7 +125,11 @@ class _Killed(BaseException):
 
 
 def recover_failed_publish(spark: SparkSession, data_dir: str, day: date = EARLIER_DAY) -> DataFrame:
-    """A recovery drill: what a new reader sees as a publish dies, is restarted and is submitted again."""
+    """A recovery drill: what a new reader sees as a publish dies, is restarted and is submitted again.
+
+    The publish dies between writing and committing. The first version stays current until the restart
+    commits the second, and the repeated submission changes nothing.
+    """
     updates, root = load(spark, data_dir, "patient_updates"), Lake.scratch(spark).root.path
 
     def reopened() -> Table:

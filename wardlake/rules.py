@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wardlake.functions.privacy import BIRTH_BUCKET_YEARS, ZIP_PREFIX_LENGTH
+from wardlake.functions.privacy import BIRTH_BUCKET_YEARS, OLDEST_BUCKET, SPARSE_ZIP_AREAS, ZIP_PREFIX_LENGTH
 from wardlake.functions.text import UUID_PATTERN
 from wardlake.operators.checks import (
     RowCheck,
@@ -13,7 +13,7 @@ from wardlake.operators.checks import (
     matches,
     not_null,
 )
-from wardlake.schemas import DIRECT_IDENTIFIERS, SILVER_COLUMNS
+from wardlake.schemas import DIRECT_IDENTIFIERS, LOCAL_GEOGRAPHY, SILVER_COLUMNS
 
 ID_COMPLETE = complete("id_complete", "id")
 BUCKET_COMPLETE = complete("birth_year_bucket_complete", "birth_year_bucket")
@@ -56,6 +56,15 @@ PHI_AUDIT = (
 )
 FULL_PHI_AUDIT = (*PHI_AUDIT, *(column_absent(name) for name in _BEYOND_CORE_AUDIT))
 
+# All that Safe Harbor asks of a patient table, including the rules on small places and on old age.
+SAFE_HARBOR_AUDIT = (
+    *FULL_PHI_AUDIT,
+    *(column_absent(name) for name in LOCAL_GEOGRAPHY),
+    RowCheck("zip area above 20,000 people", f"left(zip, {ZIP_PREFIX_LENGTH}) NOT IN {SPARSE_ZIP_AREAS}", "zip"),
+    RowCheck("oldest patients pooled", f"birth_year_bucket >= {OLDEST_BUCKET}", "birth_year_bucket"),
+)
+AUDITS = {"core": PHI_AUDIT, "all-identifiers": FULL_PHI_AUDIT, "safe-harbor": SAFE_HARBOR_AUDIT}
+
 # Apply to typed encounters that carry their patient's ``born_on`` and ``died_on``.
 ENCOUNTER_RULES = (
     not_null("id_present", "id"),

@@ -45,7 +45,7 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise LakeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="wardlake-")
     if context.getCheckpointDir() is None:

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from wardlake.operators.patient_rows import overflow_columns, well_formed_rows
+from wardlake.errors import SchemaError
+from wardlake.operators.access_log import LOG_FILE_SUFFIX
+from wardlake.operators.patient_rows import as_text, overflow_columns, well_formed_rows
 from wardlake.schemas import INPUT_SCHEMAS, PATIENT_COLUMNS, overflow_names, text_schema
 from wardlake.sources.location import Location
 from wardlake.sources.table import Table
 
-FILE_FORMATS = ("parquet", "csv")
-_CSV_OPTIONS = {"header": "true", "escape": '"'}
+logger = logging.getLogger(__name__)
+
+INPUT_FORMATS = ("parquet", "csv", "table")
+MAX_BATCH_BYTES = 64 * 1024**3
+
+_CSV_OPTIONS = {"header": True, "escape": '"'}
+_LOG_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": f"*{LOG_FILE_SUFFIX}", "wholetext": True}
+
+# Without these, the rows of an input that declares them could not be tied to anything.
+_KEY_COLUMNS = ("id", "patient")
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -44,28 +57,68 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_input(
-    spark: SparkSession, path: str, name: str, file_format: str = "parquet", multi_line: bool = False
+    spark: SparkSession, source: str, name: str, input_format: str = "parquet", multi_line: bool = False
 ) -> DataFrame:
-    """The input ``name`` from Parquet or from CSV with a header.
+    """The input ``name`` from Parquet files, from CSV files with a header, or from a catalog ``table``.
 
-    CSV fields are matched by position; a file may lack trailing columns such as ``loaded_on``. Set
-    ``multi_line`` only if quoted fields hold line breaks, since Spark then cannot split a file.
+    Columns are matched by name in any case, and further ones are ignored. Only the patient CSV goes by
+    position, since its overflow has no names. Set ``multi_line`` only if quoted fields hold line
+    breaks, because Spark then cannot split a file.
     """
-    schema = _patient_schema(spark, path, file_format) if name == "raw_patients" else INPUT_SCHEMAS[name]
-    options = {**_CSV_OPTIONS, "multiLine": multi_line} if file_format == "csv" else {}
-    return spark.read.schema(schema).format(file_format).options(**options).load(path)
-
-
-def _patient_schema(spark: SparkSession, path: str, file_format: str) -> str:
-    """Patient columns plus overflow: for CSV enough to hold a second record, for Parquet as stored."""
-    if file_format == "csv":
-        return text_schema(PATIENT_COLUMNS + overflow_names(len(PATIENT_COLUMNS)))
-    return text_schema([*PATIENT_COLUMNS, *overflow_columns(read_stored(spark, path).columns)])
+    csv = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line)
+    if input_format == "table":
+        return _conformed(spark.read.table(source), name)
+    if input_format == "csv" and name == "raw_patients":
+        return csv.schema(text_schema(PATIENT_COLUMNS + overflow_names(len(PATIENT_COLUMNS)))).csv(source)
+    if input_format == "csv":
+        header = csv.csv(source).columns
+        return _conformed(csv.schema(text_schema(header)).csv(source, enforceSchema=False), name)
+    stored = read_stored(spark, source).columns if name == "raw_patients" else []
+    return spark.read.schema(_declared_schema(name, stored)).parquet(source)
+
+
+def _declared_schema(name: str, stored_columns: list[str]) -> str:
+    """The patient extract has as many overflow columns as its longest line needed, possibly none."""
+    if name == "raw_patients":
+        return text_schema([*PATIENT_COLUMNS, *overflow_columns(stored_columns)])
+    return INPUT_SCHEMAS[name]
+
+
+def _conformed(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` in the declared schema of the input ``name``. Columns that they lack are null."""
+    rows = rows.toDF(*(column.strip().lower() for column in rows.columns))
+    declared = StructType.fromDDL(_declared_schema(name, rows.columns))
+    if missing := [column for column in declared.names if column not in rows.columns]:
+        if any(key in missing for key in _KEY_COLUMNS):
+            raise SchemaError(f"this is not {name}, as it lacks the columns {missing}")
+        logger.warning("%s lacks the columns %s, which are read as null", name, missing)
+        rows = rows.withColumns(dict.fromkeys(missing, F.lit(None)))
+    return rows.select(*(as_text(rows, field.name).try_cast(field.dataType).alias(field.name) for field in declared))
+
+
+def read_landing(spark: SparkSession, path: str, name: str, as_delivered: bool = False) -> DataFrame:
+    """A stream of the input ``name``, from the files that land below ``path``.
+
+    They are Parquet or, ``as_delivered``, what the source sends: gzipped JSON for the audit log, and
+    otherwise CSV with a header and the declared columns in order.
+    """
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
+    if not as_delivered:
+        return reader.schema(INPUT_SCHEMAS[name]).parquet(path)
+    if name == "access_log_files":
+        return _as_log_files(reader.text(path, **_LOG_OPTIONS))
+    if name == "patient_lines":
+        return _lines(reader, path)
+    return reader.schema(INPUT_SCHEMAS[name]).options(**_CSV_OPTIONS, multiLine=True).csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files as ``file_name`` and ``line_text``."""
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line_text"))
+    return _lines(spark.read, path)
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    return reader.text(path).select("_metadata.file_name", F.col("value").alias("line_text"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -93,8 +146,10 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_access_log(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
     """Gzipped JSON files in ``yyyy/MM/dd`` folders, one row per file. Only ``day``'s folder is listed."""
     folder = Location(spark, f"{root}/{day:%Y/%m/%d}" if day else root)
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.json.gz", "wholetext": True}
-    files = spark.read.text([folder.path] if day is None or folder.exists() else [], **options)
+    return _as_log_files(spark.read.text([folder.path] if day is None or folder.exists() else [], **_LOG_OPTIONS))
+
+
+def _as_log_files(files: DataFrame) -> DataFrame:
     folder_day = F.regexp_extract("_metadata.file_path", r"(\d{4}/\d\d/\d\d)/[^/]*$", 1)
     return files.select(
         "_metadata.file_path",

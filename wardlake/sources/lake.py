@@ -13,6 +13,12 @@ from wardlake.sources.commit_log import Change
 from wardlake.sources.location import Location
 from wardlake.sources.table import Table
 
+# Zones with identifiable data. Their tables are closed to all but their owner, where storage has permissions.
+PRIVATE_ZONES = ("restricted", "quarantine")
+
+# The column of a quarantine that says why a row is there.
+REASON = "quarantine_reason"
+
 TARGET_FILE_BYTES = 134_217_728
 
 # Properties recorded with the published silver tables.
@@ -38,8 +44,9 @@ class Lake:
         return cls(spark, scratch_folder(spark))
 
     def table(self, zone: str, name: str) -> Table:
+        """A table of any zone, which need not exist yet."""
         if (zone, name) not in self._tables:
-            self._tables[zone, name] = Table(self.spark, (self.root / zone / name).path)
+            self._tables[zone, name] = Table(self.spark, (self.root / zone / name).path, private=zone in PRIVATE_ZONES)
         return self._tables[zone, name]
 
     def restricted(self, name: str) -> Table:
@@ -64,7 +71,7 @@ class Lake:
 
     def set_aside(self, name: str, rows: DataFrame, reason: Column | str, run_id: str) -> int:
         """Append rows to a quarantine with reason and run time, once per run. Returns their number."""
-        stamped = rows.withColumns(
-            {"quarantine_reason": F.lit(reason), "quarantine_ts": F.current_timestamp(), "run_id": F.lit(run_id)}
-        )
+        stamp = {REASON: F.lit(reason), "quarantine_ts": F.current_timestamp(), "run_id": F.lit(run_id)}
+        # Rejected rows are scattered thinly over the input, and would else make a tiny file for every split.
+        stamped = rows.withColumns(stamp).hint("rebalance")
         return self.quarantine(name).append(stamped, Change("quarantine", run_id)).written_rows

@@ -34,8 +34,12 @@ class Location:
         """Bytes stored at or below this location."""
         return self._files.getContentSummary(self._handle).getLength()
 
-    def make_folder(self) -> None:
+    def make_folder(self, private: bool = False) -> None:
+        """Create the folder. A ``private`` one is closed to other users; object stores ignore that."""
         self._files.mkdirs(self._handle)
+        if private:
+            permission = getattr(self.spark._jvm, "org.apache.hadoop.fs.permission.FsPermission")
+            self._files.setPermission(self._handle, permission("700"))
 
     def read_json(self) -> dict[str, Any]:
         stream = self._files.open(self._handle)

@@ -31,14 +31,16 @@ VERSION = "_version"
 # Sees the written rows and their number before the commit. It may raise to call the commit off, and
 # what it returns is added to the commit's summary.
 Verifier = Callable[[DataFrame, int], Mapping[str, Any] | None]
+KeyFilter = Callable[[DataFrame], DataFrame]
 
 
 class Table:
-    """The versioned table at ``path``. It comes into being with its first commit."""
+    """The versioned table at ``path``. Its first commit creates it, closed to other users if ``private``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, private: bool = False) -> None:
         self.spark = spark
         self.location = Location(spark, path)
+        self._private = private
         self._data = self.location / "data"
         self._log = CommitLog(self.location / "_log")
         self._view = f"table_{uuid.uuid5(uuid.NAMESPACE_URL, self.location.path).hex}"
@@ -68,25 +70,32 @@ class Table:
         oldest = self._log.oldest_kept()
         return oldest.number if oldest else 1
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the current one."""
+    def read(self, version: int | None = None, only: KeyFilter | None = None) -> DataFrame:
+        """The rows of a version, by default the current one.
+
+        ``only`` picks rows by some of the merge keys. It is applied before merges are reconciled, so
+        that looking up a few keys does not shuffle the rest of the table.
+        """
         chain = self._log.chain(version)
         layout = chain[-1].layout
-        rows = self._scan(chain, layout)
-        merges = [commit for commit in chain[1:] if commit.mode is Mode.MERGE and commit.folder]
-        if merges:
-            newer = self._scan(merges, layout).select(*layout.merge_keys, VERSION).alias("newer")
-            hidden = [F.col(f"rows.{key}").eqNullSafe(F.col(f"newer.{key}")) for key in layout.merge_keys]
+
+        def changes(commits: Sequence[Version]) -> DataFrame:
+            written = self._written(commits, layout)
+            return only(written) if only else written
+
+        rows = changes(chain)
+        if merges := [commit for commit in chain[1:] if commit.mode is Mode.MERGE and commit.folder]:
+            keys = [field.name for field in layout.fields if field.stored_as in layout.merge_keys]
+            hidden = [F.col(f"rows.{key}").eqNullSafe(F.col(f"newer.{key}")) for key in keys]
             hidden.append(F.col(f"rows.{VERSION}") < F.col(f"newer.{VERSION}"))
-            rows = rows.alias("rows").join(newer, hidden, "left_anti")
+            rows = rows.alias("rows").join(changes(merges).alias("newer"), hidden, "left_anti")
         if any(commit.mode is Mode.MERGE for commit in chain):
-            rows = rows.where(~F.col(DELETED).eqNullSafe(True))
-        return _visible(rows, layout)
+            rows = rows.where(~F.col(DELETED))
+        return rows.drop(VERSION, DELETED)
 
     def rows_added_by(self, versions: Sequence[Version]) -> DataFrame:
         """The rows that some commits wrote, with ``_version`` and with ``_deleted`` true for removals."""
-        layout = versions[-1].layout
-        return _visible(self._scan(versions, layout), layout, VERSION, f"{DELETED} <=> true AS {DELETED}")
+        return self._written(versions, versions[-1].layout)
 
     def view_name(self) -> str:
         """The name of a temporary view that shows the current rows and follows this session's commits."""
@@ -194,9 +203,9 @@ class Table:
         folder, count = self._write_folder(rows, number, layout)
         summary = {**change.summary, "written_rows": count}
         if verify:
-            candidate = self._scan([self._draft(number, mode, change, layout, folder)], layout)
+            candidate = self._written([self._draft(number, mode, change, layout, folder)], layout)
             try:
-                summary.update(verify(_visible(candidate, layout), count) or {})
+                summary.update(verify(candidate.drop(VERSION, DELETED), count) or {})
             except Exception:
                 self._discard(folder)
                 raise
@@ -224,6 +233,7 @@ class Table:
         if not self._log.folder.exists():
             if self.location.names():
                 raise NotVersionedError(f"{self.location.path} holds a plain table; migrate it first")
+            self.location.make_folder(self._private)
             self._log.folder.make_folder()
         return len(self.history()) + 1
 
@@ -253,8 +263,8 @@ class Table:
             raise SchemaError(f"{self.location.path} cannot be merged by {list(keys)}")
         return dataclasses.replace(layout, merge_keys=merge_keys)
 
-    def _scan(self, commits: Sequence[Version], layout: Layout) -> DataFrame:
-        """Everything that ``commits`` wrote, under stored column names. Older files lack newer columns."""
+    def _written(self, commits: Sequence[Version], layout: Layout) -> DataFrame:
+        """Everything that ``commits`` wrote, as ``layout`` names it. Older files lack newer columns."""
         columns = [f"`{field.stored_as}` {field.type}" for field in layout.fields]
         schema = ", ".join([*columns, f"{DELETED} boolean", "_write string", f"{VERSION} int"])
         folders = [(self._data / commit.folder).path for commit in commits if commit.folder]
@@ -263,8 +273,9 @@ class Table:
         if commits[0].external:
             borrowed = self.spark.read.schema(schema).parquet(commits[0].external)
             borrowed = borrowed.withColumn(VERSION, F.lit(commits[0].number))
-            return borrowed.unionByName(rows) if folders else borrowed
-        return rows
+            rows = borrowed.unionByName(rows) if folders else borrowed
+        visible = [f"`{field.stored_as}` AS `{field.name}`" for field in layout.fields]
+        return rows.selectExpr(*visible, VERSION, f"{DELETED} <=> true AS {DELETED}")
 
 
 def _fields(rows: DataFrame) -> tuple[Field, ...]:
@@ -274,7 +285,3 @@ def _fields(rows: DataFrame) -> tuple[Field, ...]:
 def _stored(rows: DataFrame, layout: Layout) -> DataFrame:
     markers = [name for name in (DELETED, STEP) if name in rows.columns]
     return rows.selectExpr(*(f"`{field.name}` AS `{field.stored_as}`" for field in layout.fields), *markers)
-
-
-def _visible(rows: DataFrame, layout: Layout, *extra: str) -> DataFrame:
-    return rows.selectExpr(*(f"`{field.stored_as}` AS `{field.name}`" for field in layout.fields), *extra)

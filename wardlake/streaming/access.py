@@ -9,7 +9,7 @@ from wardlake.functions.dates import utc_hour
 from wardlake.functions.parsing import read_time
 from wardlake.functions.text import or_empty
 from wardlake.operators.access_log import ACCESS_DENIED, storage_records, without_redeliveries
-from wardlake.operators.frames import union_all, with_parsed
+from wardlake.operators.frames import compute_once, union_all
 from wardlake.operators.intervals import chain_intervals
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import DELETED
@@ -21,7 +21,7 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
 def _timed_events(records: DataFrame, *fields: str) -> DataFrame:
     distinct = without_redeliveries(records, ["time", *fields])
-    return with_parsed(distinct, time=read_time("time")).dropna(subset="time")
+    return compute_once(distinct, time=read_time("time")).dropna(subset="time")
 
 
 def hourly_counts(files: DataFrame, lake: Lake) -> StreamJob:
@@ -59,6 +59,7 @@ def working_sessions(files: DataFrame, lake: Lake) -> StreamJob:
     def apply(batch: Batch) -> None:
         stored = sessions.read()
         reach = batch.rows.groupBy("principal").agg((F.unix_micros(F.min("time")) - SESSION_GAP_MICROS).alias("reach"))
+        # A principal has at most 48 sessions a day, so this join cannot be skewed.
         touched = stored.join(reach, "principal").where(F.unix_micros("session_end") >= F.col("reach")).drop("reach")
         intervals = batch.rows.selectExpr("principal", "time AS start", "time AS stop", "1L AS members").union(touched)
         chained = chain_intervals(intervals, "principal", F.unix_micros, SESSION_GAP_MICROS).drop("run_no")

@@ -6,17 +6,20 @@ in tables rather than behind a watermark. A batch recomputes only the keys that
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_day
-from wardlake.operators.claims import CLAIM_KEY, VISIT_KEY, encounter_starts, match_claims, typed_claims
+from wardlake.operators.claims import CLAIM_KEY, MATCH_SCHEMA, VISIT_KEY, match_claims, visit_entries
 from wardlake.operators.encounters import stays
-from wardlake.operators.frames import union_all
+from wardlake.operators.frames import literal_rows
 from wardlake.operators.integrity import daily_encounter_faults
 from wardlake.operators.key_set import KeySet
+from wardlake.operators.skew import HotKeys
 from wardlake.operators.stay_days import patient_totals, summarize_days
-from wardlake.session import materialize
+from wardlake.session import concurrently
 from wardlake.sources.lake import Lake
 from wardlake.streaming.job import Batch, StreamJob
 
@@ -35,37 +38,32 @@ def quality_monitor(encounters: DataFrame, lake: Lake) -> StreamJob:
 def readmission_counts(encounters: DataFrame, lake: Lake) -> StreamJob:
     """Keep each patient's distinct stays and readmissions counted, in whatever order stays arrive."""
     arriving = stays(encounters, "id").withColumn("day", utc_day("start"))
-    all_stays = lake.restricted("stays").create_if_missing(arriving.schema)
-    days = lake.restricted("stay_days").create_if_missing(summarize_days(all_stays.read()).schema)
-    totals = lake.restricted("readmission_counts").create_if_missing(patient_totals(days.read()).schema)
+    journal = lake.restricted("stays")
+    no_days = summarize_days(literal_rows(lake.spark, [], arriving.schema.toDDL()))
+    days = lake.restricted("stay_days").create_if_missing(no_days.schema)
+    totals = lake.restricted("readmission_counts").create_if_missing(patient_totals(no_days).schema)
 
     def apply(batch: Batch) -> None:
-        all_stays.append(batch.rows, batch.change)
-        touched_days = KeySet(batch.rows.select("patient", "day"))
-        days.merge(summarize_days(touched_days.matching(all_stays.read()).distinct()), ["patient", "day"], batch.change)
-        touched_patients = KeySet(batch.rows.select("patient"))
-        totals.merge(patient_totals(touched_patients.matching(days.read())), ["patient"], batch.change)
+        def restate_days() -> None:
+            touched = KeySet(batch.rows.select("patient", "day")).matching(journal.read())
+            days.merge(summarize_days(touched.distinct()), ["patient", "day"], batch.change)
+
+        _, patients = concurrently(lake.spark, restate_days, partial(KeySet, batch.rows.select("patient")))
+        totals.merge(patient_totals(days.read(only=patients.matching)), ["patient"], batch.change)
 
-    return StreamJob("readmission_counts", lake, arriving, apply, totals, [days, totals])
+    return StreamJob("readmission_counts", lake, arriving, apply, totals, [days, totals], journal=journal)
 
 
 def claim_matching(claims: DataFrame, encounters: DataFrame, lake: Lake) -> StreamJob:
     """Keep every distinct claim matched with its encounter, whichever of the two arrives first."""
-    arriving_claims, arriving_starts = typed_claims(claims), encounter_starts(encounters)
-    starts = lake.restricted("encounter_starts").create_if_missing(arriving_starts.schema)
-    matches = lake.restricted("claim_matches").create_if_missing(
-        f"{arriving_claims.schema.toDDL()}, match_status string, encounter_start timestamp"
-    )
+    arriving, journal = visit_entries(claims, encounters), lake.restricted("visit_entries")
+    matches = lake.restricted("claim_matches").create_if_missing(MATCH_SCHEMA)
 
     def apply(batch: Batch) -> None:
-        new_starts = batch.rows.where(F.col("claim_id").isNull()).select(*arriving_starts.columns)
-        starts.append(new_starts, batch.change)
-
-        reopened = KeySet(new_starts.select(*VISIT_KEY)).matching(matches.read())
-        new_claims = batch.rows.dropna(subset="claim_id")
-        due = materialize(union_all([new_claims, reopened]).select(*CLAIM_KEY).distinct())
-        candidates = KeySet(due.select(*VISIT_KEY)).matching(starts.read())
-        matches.merge(match_claims(due, candidates), CLAIM_KEY, batch.change)
+        visits, hot = concurrently(
+            lake.spark, partial(KeySet, batch.rows.select(*VISIT_KEY)), partial(HotKeys.find, journal.read(), VISIT_KEY)
+        )
+        without_visit = batch.rows.where(F.col("patient").isNull() | F.col("encounter").isNull())
+        matches.merge(match_claims(visits.matching(journal.read()).union(without_visit), hot), CLAIM_KEY, batch.change)
 
-    arriving = union_all([arriving_claims, arriving_starts])
-    return StreamJob("claim_matching", lake, arriving, apply, matches, [matches])
+    return StreamJob("claim_matching", lake, arriving, apply, matches, [matches], journal=journal)

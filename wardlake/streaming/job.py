@@ -1,4 +1,4 @@
-"""What all streaming jobs share: reading a landing folder, and applying each batch exactly once.
+"""What all streaming jobs share: applying each micro-batch to the lake exactly once.
 
 Spark's checkpoint remembers which files make up which batch, and repeats a batch that was cut short.
 Every commit of a batch carries the batch's key, so a repeat skips whatever was committed already.
@@ -6,14 +6,14 @@ Every commit of a batch carries the batch's key, so a repeat skips whatever was
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlake.schemas import INPUT_SCHEMAS
 from wardlake.session import scratch_folder
 from wardlake.sources.commit_log import Change
 from wardlake.sources.lake import Lake
@@ -27,16 +27,9 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-MAX_BATCH_BYTES = 64 * 1024**3
 MAX_MERGED_FOLDERS = 32
 
 
-def read_landing(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet files of the input ``name`` as they land below ``path``, with its declared schema."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES}
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(path)
-
-
 @dataclass(frozen=True)
 class Batch:
     """The ``size`` rows of one micro-batch, and the ``key`` that is the same whenever it is repeated."""
@@ -55,7 +48,8 @@ class StreamJob:
     """Applies the streaming ``rows`` to the lake batch by batch, keeping ``result`` current.
 
     The checkpoint lies in the lake and belongs to the job's tables: neither may be reset without the
-    other. The ``merged`` tables are compacted when their changes have piled up.
+    other. The ``merged`` tables are compacted when their changes have piled up. A job that must look
+    back at earlier rows names a ``journal``, to which each batch is appended before it is applied.
     """
 
     name: str
@@ -65,12 +59,14 @@ class StreamJob:
     result: Table
     merged: Sequence[Table] = ()
     output_mode: str = "append"
+    journal: Table | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with Spark's ``trigger`` options if any."""
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._process)
         writer = writer.trigger(**trigger) if trigger else writer
         checkpoint = self.lake.root / "restricted" / "checkpoints" / self.name
+        checkpoint.make_folder(private=True)
 
         # A query copies the session's settings as it starts, so the caller's can be restored at once.
         settings = self.rows.sparkSession.conf
@@ -88,15 +84,23 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
     def _process(self, rows: DataFrame, batch_id: int) -> None:
-        # Staging evaluates the batch and its state once, however often ``apply`` reads it.
+        with self._stored(rows, f"{self.name}:{batch_id}") as batch:
+            if batch.size:
+                self.apply(batch)
+        for table in self.merged:
+            table.compact(MAX_MERGED_FOLDERS)
+
+    @contextmanager
+    def _stored(self, rows: DataFrame, key: str) -> Iterator[Batch]:
+        """Write the batch out, so that it and its state are evaluated once however often it is read."""
+        if self.journal:
+            version = self.journal.append(rows, Change("stream", key))
+            yield Batch(self.journal.rows_added_by([version]).select(*rows.columns), version.written_rows, key)
+            return
         spark = self.lake.spark
         staging, written = Location(spark, scratch_folder(spark)), Observation()
         try:
             rows.observe(written, F.count("*").alias("rows")).write.parquet(staging.path)
-            if size := written.get["rows"]:
-                staged = spark.read.schema(rows.schema).parquet(staging.path)
-                self.apply(Batch(staged, size, f"{self.name}:{batch_id}"))
+            yield Batch(spark.read.schema(rows.schema).parquet(staging.path), written.get["rows"], key)
         finally:
             staging.remove()
-        for table in self.merged:
-            table.compact(MAX_MERGED_FOLDERS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardlake.operators.deidentify import generalize_patients
 from wardlake.operators.deliveries import newest_updates
 from wardlake.operators.frames import union_all
+from wardlake.operators.key_set import KeySet
 from wardlake.operators.patient_lines import patient_records
 from wardlake.operators.skew import HotKeys
 from wardlake.plans.crosswalk import Crosswalk
@@ -48,12 +49,14 @@ def live_patients(updates: DataFrame, requests: DataFrame, lake: Lake) -> Stream
 
     def apply(batch: Batch) -> None:
         requested = batch.rows.where(F.col("update_id").isNull()).select("id").distinct()
-        blocked.append(requested, batch.change)
+        _, touched = concurrently(
+            lake.spark, partial(blocked.append, requested, batch.change), partial(KeySet, batch.rows.select("id"))
+        )
 
-        held = patients.read().select("id", F.col("update_id").alias("held_update"))
+        held = patients.read(only=touched.matching).select("id", F.col("update_id").alias("held_update"))
         upserts = (
             newest_updates(batch.rows)
-            .join(blocked.read(), "id", "left_anti")
+            .join(touched.matching(blocked.read()), "id", "left_anti")
             .join(held, "id", "left")
             .where(F.col("held_update").isNull() | (F.col("update_id") > F.col("held_update")))
         )

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.session import concurrently
+from wardlake.sources.inputs import read_landing
 from wardlake.sources.lake import Lake, new_run_id
 from wardlake.sources.location import Location
-from wardlake.streaming.job import StreamJob, read_landing
+from wardlake.streaming.job import StreamJob
 
 # For each input, a number that tells in which order its rows arrived.
 ARRIVAL_ORDER = {
@@ -30,7 +31,8 @@ def replay(
     """Land all rows of ``inputs`` in waves, in order of arrival, and return the job's final result.
 
     ``define_job`` takes one stream per input and then the lake. The job is stopped before the last
-    wave and defined anew, so it has to find its place from its checkpoint.
+    wave and defined anew, so it has to find its place from its checkpoint. An input may leave out the
+    columns that the job does not use, which then need not be copied.
     """
     spark, run_id = lake.spark, new_run_id()
     waiting = lake.root / "restricted" / "replays" / run_id
@@ -39,7 +41,7 @@ def replay(
 
     def land(wave: int) -> None:
         for name in inputs:
-            (landing / name).make_folder()
+            (landing / name).make_folder(private=True)
             if (files := waiting / name / f"wave={wave}").exists():
                 files.move_to(landing / name / f"{run_id}_{wave}")
 
