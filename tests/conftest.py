@@ -3,37 +3,21 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests.hard_data import write_empty, write_skewed
-from tests.support import DataSet, settings
-from wardlake.operators.key_set import MAX_BROADCAST_SETTING
+from tests.support import LARGE_DATA_SETTINGS, DataSet, local_session, settings
 from wardlake.operators.skew import MIN_HOT_ROWS_SETTING
-from wardlake.session import build_session
 from wardlake.sources.lake import Lake
 
-# Makes small tables take the paths meant for huge ones, in a time zone that is far from UTC.
-LARGE_DATA_SETTINGS = {
-    MIN_HOT_ROWS_SETTING: 20,
-    MAX_BROADCAST_SETTING: 0,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.session.timeZone": "Pacific/Chatham",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    local = {
-        "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.showConsoleProgress": "false",
-    }
-    session = build_session("wardlake-tests", "local[*]", local)
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session(tmp_path_factory.mktemp("spark"))
 
 
 @pytest.fixture
@@ -47,22 +31,34 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_sets(data_root, tmp_path_factory) -> dict[str, DataSet]:
-    folders = {"sf0.01": data_root / "sf0.01"}
-    for name, write in {"skewed": write_skewed, "empty": write_empty}.items():
-        folders[name] = tmp_path_factory.mktemp(name)
-        write(data_root / "sf0.001", folders[name])
+def data_sets(spark, data_root, tmp_path_factory) -> dict[str, DataSet]:
+    """Regular tables, skewed ones with odd values, empty ones and, if they are there, ones full of nulls."""
+    skewed, empty = tmp_path_factory.mktemp("skewed"), tmp_path_factory.mktemp("empty")
+    write_skewed(data_root / "sf0.001", skewed)
+    write_empty(data_root / "sf0.001", empty)
+    found = {
+        "regular": DataSet(spark, data_root / "sf0.01"),
+        "skewed": DataSet(spark, skewed, LARGE_DATA_SETTINGS),
+        "empty": DataSet(spark, empty),
+    }
     if (data_root / "odd").is_dir():
-        folders["odd"] = data_root / "odd"
-    return {name: DataSet(folder) for name, folder in folders.items()}
+        found["odd"] = DataSet(spark, data_root / "odd")
+    return found
 
 
-@pytest.fixture(params=["sf0.01", "odd", "skewed", "empty"])
-def data(request, spark, data_sets):
-    if request.param not in data_sets:
-        pytest.skip(f"TEST_DATA_DIR has no folder named {request.param}")
-    with settings(spark, LARGE_DATA_SETTINGS if request.param == "skewed" else {}):
-        yield data_sets[request.param]
+@pytest.fixture
+def on_all_data(data_sets) -> Callable:
+    """Runs a check on every data set. They go side by side, since small jobs leave most cores idle."""
+
+    def run(check: Callable[[DataSet], None]) -> None:
+        with ThreadPoolExecutor(len(data_sets)) as pool:
+            outcomes = {name: pool.submit(check, data) for name, data in data_sets.items()}
+        for name, outcome in outcomes.items():
+            if error := outcome.exception():
+                error.add_note(f"on the {name} data set")
+                raise error
+
+    return run
 
 
 @pytest.fixture(params=["plain", "split"])

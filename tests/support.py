@@ -3,42 +3,129 @@
 from __future__ import annotations
 
 import math
+import re
+import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardlake.functions.text import UUID_PATTERN
 from wardlake.operators.frames import literal_rows
+from wardlake.operators.key_set import MAX_BROADCAST_SETTING
+from wardlake.operators.skew import MIN_HOT_ROWS_SETTING
 from wardlake.schemas import INPUT_SCHEMAS
+from wardlake.session import CHECKPOINT_SETTING, build_session
+from wardlake.sources.commit_log import CommitLog
 
 TABLES = (*INPUT_SCHEMAS, "released_patients")
 
+# Makes small tables take the paths meant for huge ones, in a time zone that is far from UTC.
+LARGE_DATA_SETTINGS = {
+    MIN_HOT_ROWS_SETTING: 20,
+    MAX_BROADCAST_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+}
+
+
+def local_session(folder: Path) -> SparkSession:
+    """A session on this machine that keeps its files in ``folder``."""
+    local = {
+        CHECKPOINT_SETTING: str(folder / "checkpoints"),
+        "spark.driver.memory": "6g",
+        # Jobs this small are over before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("wardlake-tests", "local[*]", local)
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
 
 class DataSet:
-    """A folder of input tables, which DuckDB sees as views under their names."""
+    """A folder of input tables with a Spark session of its own. DuckDB sees them under their names."""
 
-    def __init__(self, path: Path) -> None:
+    def __init__(self, spark: SparkSession, path: Path, session_settings: dict | None = None) -> None:
         self.path = str(path)
+        self.spark = spark.newSession()
+        for name, value in (session_settings or {}).items():
+            self.spark.conf.set(name, str(value))
         self.connection = duckdb.connect()
         for name in TABLES:
             self.connection.execute(f"CREATE VIEW {name} AS FROM '{path}/{name}.parquet'")
 
+    def run(self, query: Callable[[SparkSession, str], DataFrame]) -> pa.Table:
+        """The result of a query, which SQL sees as the table ``result`` from then on."""
+        result = query(self.spark, self.path).toArrow()
+        in_utc = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in result.schema]
+        self.connection.register("result", result.cast(pa.schema(in_utc)))
+        return result
+
     def sql(self, statement: str) -> pa.Table:
         return pa.table(self.connection.sql(statement))
 
+    def rows(self, statement: str) -> list[tuple]:
+        return rows_of(self.sql(statement))
+
     def value(self, statement: str):
-        return rows_of(self.sql(statement))[0][0]
+        return self.rows(statement)[0][0]
+
+
+class Crash(Exception):
+    """Stands for the death of a job."""
+
+
+@contextmanager
+def crash_before_commit(monkeypatch, table_path: str, after: int = 0):
+    """Lets ``after`` commits to the table whose path ends in ``table_path`` through, and kills the next."""
+    add, seen = CommitLog.add, []
+
+    def add_or_crash(log, version):
+        if log.folder.path.endswith(f"{table_path}/_log"):
+            seen.append(version)
+            if len(seen) > after:
+                raise Crash(table_path)
+        add(log, version)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CommitLog, "add", add_or_crash)
+        yield
+
+
+def source_id(number: int) -> str:
+    """A patient id that is shaped like those of the source."""
+    return str(uuid.UUID(int=number))
+
+
+def is_token(value: str | None) -> bool:
+    return bool(value and re.fullmatch(UUID_PATTERN, value))
 
 
 def input_rows(spark, name: str, records: list[dict]) -> DataFrame:
     """Rows of the input ``name``. Columns that a record leaves out are null."""
     columns = StructType.fromDDL(INPUT_SCHEMAS[name]).names
     assert all(set(record) <= set(columns) for record in records)
-    return literal_rows(spark, [[record.get(c) for c in columns] for record in records], INPUT_SCHEMAS[name])
+    rows = literal_rows(spark, [[record.get(c) for c in columns] for record in records], INPUT_SCHEMAS[name])
+    return rows.coalesce(2)
+
+
+def stored_text(folder: str) -> str:
+    """All values in all Parquet files below ``folder``, whether or not a table still shows them."""
+    return " ".join(str(pq.ParquetFile(path).read().to_pylist()) for path in Path(folder).rglob("*.parquet"))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -57,9 +144,9 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [key(value) for value in row])
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns in the same order, and the same rows in any order."""
-    assert actual.columns == expected.column_names
+    assert actual.column_names == expected.column_names
     found, wanted = rows_of(actual), rows_of(expected)
     for found_row, wanted_row in zip(found, wanted, strict=False):
         assert all(map(_same, found_row, wanted_row)), f"{found_row} != {wanted_row}"

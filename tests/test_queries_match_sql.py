@@ -44,9 +44,12 @@ STATEMENTS = {
     privacy.identifier_value_leaks: privacy_sql.OWN_VALUE_LEAKS,
     privacy.reidentification_risk: privacy_sql.CLASS_SIZES,
     privacy.generalize_to_k_anonymity: privacy_sql.K_ANONYMOUS_PATIENTS,
+    privacy.diagnosis_disclosure_risk: privacy_sql.DIAGNOSIS_EXPOSURE,
+    privacy.recoverable_suppressed_cells: privacy_sql.RECOVERABLE_CELLS,
     privacy.release_linkage_audit: privacy_sql.LINKS_TO_SOURCE,
     privacy.patient_identity_clusters: privacy_sql.IDENTITY_CLUSTERS,
     quality.phi_audit_report: quality_sql.PHI_AUDIT_OUTCOMES,
+    quality.safe_harbor_audit: quality_sql.SAFE_HARBOR_OUTCOMES,
     quality.quality_ruleset: quality_sql.RULE_OUTCOMES,
     quality.check_failure_examples: quality_sql.FAILURE_EXAMPLES,
     quality.encounter_rule_checks: quality_sql.ENCOUNTER_CHECK_OUTCOMES,
@@ -73,6 +76,8 @@ STATEMENTS = {
     consent.encounter_consent_status: consent_sql.CONSENT_AT_ENCOUNTERS,
     consent.erase_patients: consent_sql.SURVIVING_PATIENTS,
     consent.erasure_cascade: consent_sql.ERASURE_CERTIFICATE,
+    consent.erasure_scope_by_person: consent_sql.REQUESTS_PER_PERSON,
+    consent.arrivals_after_erasure: consent_sql.LATE_ARRIVALS,
     readmissions.readmission_summary: readmissions_sql.DEMOGRAPHIC_SUMMARY,
     readmissions.readmission_flags: readmissions_sql.FLAGS_AFTER_PREVIOUS,
     readmissions.inpatient_readmission_flags: readmissions_sql.INPATIENT_FLAGS,
@@ -102,5 +107,23 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, data, query):
-    assert_same_rows(query(spark, data.path), data.sql(STATEMENTS[query]))
+def test_query_matches_sql(on_all_data, query):
+    on_all_data(lambda data: assert_same_rows(data.run(query), data.sql(STATEMENTS[query])))
+
+
+@pytest.mark.parametrize(
+    ("query", "run_time", "statement"),
+    [
+        (consent.merge_consent_events, "last_updated", consent_sql.CURRENT_CONSENT),
+        (versions.snapshot_history, "committed_at", versions_sql.DELIVERY_FIGURES),
+        (ingestion.quarantine_malformed_patients, "quarantine_ts", ingestion_sql.QUARANTINE_TRAIL),
+    ],
+    ids=["merge_consent_events", "snapshot_history", "quarantine_malformed_patients"],
+)
+def test_query_matches_sql_apart_from_its_run_time(on_all_data, query, run_time, statement):
+    def check(data):
+        result = data.run(query)
+        assert result[run_time].null_count == 0
+        assert_same_rows(result.drop_columns(run_time), data.sql(statement))
+
+    on_all_data(check)

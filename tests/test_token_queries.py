@@ -1,0 +1,103 @@
+"""De-identifying queries must give the expected rows, up to the tokens, shifts and flags drawn at random."""
+
+import re
+from collections import Counter, defaultdict
+
+import pytest
+
+from tests.support import in_order, is_token, rows_of
+from wardlake.queries import consent, deidentification, deidentification_sql, streams
+from wardlake.queries.shared_sql import PATIENTS
+
+
+def groups_by(table, column: str, ignore: tuple[str, ...] = ()) -> Counter:
+    """The sets of rows that share a value of ``column``, without it. A null is shared with no other row."""
+    others = [name for name in table.column_names if name != column and name not in ignore]
+    groups = defaultdict(list)
+    for number, (key, *rest) in enumerate(rows_of(table.select([column, *others]))):
+        groups[number if key is None else key].append(rest)
+    return Counter(tuple(in_order(rows)) for rows in groups.values())
+
+
+@pytest.mark.parametrize(
+    ("query", "statement", "columns"),
+    [
+        (deidentification.deidentify_patients, deidentification_sql.GENERALIZED_PATIENTS, ("id",)),
+        (deidentification.deidentify_patients_strict, deidentification_sql.STRICTLY_GENERALIZED_PATIENTS, ("id",)),
+        (deidentification.patient_token_crosswalk, deidentification_sql.MINTING_RUNS, ("token",)),
+        (deidentification.tokenize_clinical_tables, deidentification_sql.ROWS_PER_PATIENT, ("token",)),
+        (streams.stream_deidentify_patients, deidentification_sql.GENERALIZED_LINES, ("id",)),
+        (
+            deidentification.deidentify_encounters,
+            deidentification_sql.GENERALIZED_ENCOUNTERS,
+            ("patient_token", "encounter_token"),
+        ),
+    ],
+    ids=["patients", "strict_patients", "crosswalk", "clinical_tables", "streamed_patients", "encounters"],
+)
+def test_tokens_stand_for_source_ids(on_all_data, query, statement, columns):
+    def check(data):
+        actual, expected = data.run(query), data.sql(statement)
+        assert actual.column_names == expected.column_names
+        for column in columns:
+            tokens = set(actual[column].drop_null().to_pylist())
+            assert all(map(is_token, tokens))
+            assert tokens.isdisjoint(expected[column].to_pylist())
+            assert actual[column].null_count == (expected[column].null_count if column == "encounter_token" else 0)
+            assert groups_by(actual, column, columns) == groups_by(expected, column, columns)
+
+    on_all_data(check)
+
+
+def test_shifted_encounters_keep_each_patients_intervals(on_all_data):
+    relative = """
+        SELECT * REPLACE (start_date - min(least(start_date, stop_date)) OVER patient AS start_date,
+                          stop_date - min(least(start_date, stop_date)) OVER patient AS stop_date)
+        FROM ({}) WINDOW patient AS (PARTITION BY patient_token)"""
+
+    def check(data):
+        data.run(deidentification.date_shifted_encounters)
+        shifted = data.sql(relative.format("FROM result"))
+        true = data.sql(relative.format(deidentification_sql.UNSHIFTED_ENCOUNTERS))
+        assert groups_by(shifted, "patient_token") == groups_by(true, "patient_token")
+
+    on_all_data(check)
+
+
+def test_consent_dimension_marks_a_twentieth_of_all_rows(on_all_data):
+    def check(data):
+        size = data.run(consent.consent_dimension).num_rows
+        assert data.rows("SELECT id FROM result") == data.rows("SELECT id FROM released_patients")
+        marked = data.value("SELECT count(*) FROM result WHERE erasure_requested")
+        assert abs(marked - 0.05 * size) <= 3 + 1.2 * size**0.5
+        sound = """
+            SELECT count(*) FROM result
+            WHERE consent_given AND consent_date = DATE '2023-01-01' AND erasure_requested IS NOT NULL
+              AND erasure_date IS NOT DISTINCT FROM if(erasure_requested, DATE '2024-06-01', NULL)
+              AND last_updated = (SELECT max(last_updated) FROM result)"""
+        assert data.value(sound) == size
+
+    on_all_data(check)
+
+
+def test_redaction_equals_a_search_in_plain_python(on_all_data):
+    values = f"""WITH {PATIENTS}
+        SELECT id, trim(unnest([ssn, drivers, address, birthdate, "first" || ' ' || "last"]), ' ') FROM patients"""
+    lookalikes = re.compile(r"\d{3}-\d{2,3}-\d{4}|D\d{8}|\d{4}-\d\d-\d\d|[\w.-]+@[A-Za-z\d-]+\.[A-Za-z]+", re.ASCII)
+
+    def check(data):
+        own = defaultdict(list)
+        for patient, value in data.rows(values):
+            if patient is not None and value:
+                own[patient].append(re.escape(value))
+
+        def masked(patient, text):
+            if text and own[patient]:
+                text = re.sub("|".join(sorted(own[patient], key=len, reverse=True)), "[***]", text, flags=re.IGNORECASE)
+            return text and lookalikes.sub("[***]", text)
+
+        texts = data.rows("SELECT id, patient, description FROM raw_encounters")
+        expected = [(id_, masked(patient, text), masked(patient, text) != text) for id_, patient, text in texts]
+        assert rows_of(data.run(deidentification.redact_encounter_descriptions)) == in_order(expected)
+
+    on_all_data(check)

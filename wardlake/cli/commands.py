@@ -20,6 +20,7 @@ from wardlake.rules import AUDITS, SILVER_RULES
 from wardlake.sources.catalog import publish_to_catalog
 from wardlake.sources.inputs import read_access_log, read_landing, read_lines, read_numbered_lines, read_stored
 from wardlake.sources.lake import new_run_id
+from wardlake.sources.table import Table
 from wardlake.streaming.index import STREAMS
 
 Action = Callable[[Invocation], None]
@@ -161,11 +162,10 @@ def create_views(call: Invocation) -> None:
         views.create_role_view(call.spark, role, call.args.catalog_table, call.args.database)
 
 
-@command("lake", "erasure-share")
+@command("table dimension", "erasure-share")
 def consent_dimension(call: Invocation) -> None:
-    """Create or replace the consent dimension of the silver patients."""
-    patients, dimension = call.lake.silver("patients"), call.lake.silver("dim_patient_consent")
-    consent.publish_dimension(patients, dimension, call.args.erasure_share)
+    """Create or replace the consent dimension of a silver patient table."""
+    consent.publish_dimension(call.table, Table(call.spark, call.args.dimension), call.args.erasure_share)
 
 
 @command("patients consent-events erasure-requests lake", "run-id")
@@ -259,7 +259,7 @@ def expire(call: Invocation) -> None:
         print(folder)
 
 
-@command("job landing lake", "every")
+@command("job landing lake", "as-delivered every")
 def stream(call: Invocation) -> None:
     """Process the files that have landed since the job last ran, or keep doing so."""
     define_job, inputs = STREAMS[call.args.job]

@@ -39,6 +39,7 @@ OPTIONS = {
     "storage-source": {"default": STORAGE_SOURCE, "help": "eventSource of the storage service"},
     "lake": {"metavar": "PATH", "help": "root folder of the lake, to which all output goes"},
     "table": {"metavar": "PATH", "help": "location of the table"},
+    "dimension": {"metavar": "PATH", "help": "location of the dimension, normally LAKE/silver/dim_patient_consent"},
     "source": {"metavar": "PATH", "help": "location of a plain Parquet table"},
     "output": {"metavar": "PATH", "help": "new folder for the result as plain Parquet"},
     "run-id": {"help": "id of the run; give that of a stopped run to resume it"},

@@ -31,7 +31,8 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     so for the output of a generator, while filters on the other columns still reach the scan.
     """
     others = [name for name in rows.columns if name not in columns]
-    return rows.select(*others, F.inline(F.array(record(**columns))))
+    in_order = dict.fromkeys([*rows.columns, *columns])
+    return rows.select(*others, F.inline(F.array(record(**columns)))).select(*in_order)
 
 
 def aggregate_to_rows(rows: DataFrame, records: Sequence[Column], by: Sequence[str] = ()) -> DataFrame:

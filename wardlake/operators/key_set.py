@@ -10,7 +10,7 @@ from wardlake.operators.skew import salted_join
 from wardlake.session import materialize_counting
 
 MAX_BROADCAST_SETTING = "spark.wardlake.keySet.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 128 * 1024 * 1024
+DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_ENTRY = 48
 
 

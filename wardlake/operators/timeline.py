@@ -22,7 +22,7 @@ from wardlake.session import materialize
 
 _POSITION, _SLICE, _LANE = "_position", "_slice", "_lane"
 _DRAWS_PER_SLICE = 20
-_COPIES_PER_BLOCK = 65_536
+_MAX_COPIES_PER_BLOCK = 65_536
 
 
 class Reach(Enum):
@@ -191,7 +191,8 @@ def _with_carry(rows: DataFrame, slices: DataFrame, hot: HotKeys) -> DataFrame:
 
 def _numbered_copies(rows: DataFrame, copies: Column, hot: HotKeys) -> DataFrame:
     """Repeat each row with ``copy_no`` from 0, in blocks that are spread over tasks."""
-    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BLOCK))))
+    block_size = min(hot.task_rows, _MAX_COPIES_PER_BLOCK)
+    blocks = rows.withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(block_size))))
     spread = blocks.repartition(hot.pieces(sum(hot.sizes.values())), _SLICE, "_first")
-    last = F.least(F.col("_first") + _COPIES_PER_BLOCK, copies) - 1
+    last = F.least(F.col("_first") + block_size, copies) - 1
     return spread.withColumn("copy_no", F.explode(F.sequence("_first", last)))

@@ -81,7 +81,7 @@ def check_table(
             }
         )
     level = logging.WARNING if failed else logging.INFO
-    logger.log(level, "%s: %d of %d checks passed; see %s", suite, len(results) - len(failed), len(results), report.path)
+    logger.log(level, "%s: %d of %d checks failed; see %s", suite, len(failed), len(results), report.path)
     return CheckReport(stored, failed, report.path)
 
 

@@ -1,6 +1,7 @@
 """The results of the ingestion queries, stated in DuckDB SQL."""
 
 from wardlake.queries.shared_sql import (
+    IS_MALFORMED,
     LINE_RECORDS,
     LINES,
     PATIENT_FIELDS,
@@ -37,6 +38,12 @@ SELECT line_id, len(fields)::INT AS field_count, fields[1] AS broken_id,
 FROM lines WHERE kind = 'overflow'
 """
 
+# All columns of the quarantine but the time of the run.
+QUARANTINE_TRAIL = f"""
+SELECT *, 'malformed_row_extra_fields' AS quarantine_reason, unnest(['run_1', 'run_2']) AS run_id
+FROM raw_patients WHERE {IS_MALFORMED}
+"""
+
 _READERS = {
     **dict.fromkeys(["birthdate", "deathdate"], as_date),
     **dict.fromkeys(["fips", "income"], as_whole),

@@ -23,6 +23,20 @@ SELECT 'date', (SELECT 1 + count(DISTINCT delivered_on) FROM patient_updates WHE
 FROM {_patients_after(_EARLY)}
 """
 
+# All columns of the history but the time of the commit.
+DELIVERY_FIGURES = """
+WITH news AS (
+    SELECT delivered_on, id, count(*) AS received, max(update_id) AS newest,
+           max(newest) OVER (PARTITION BY id ORDER BY delivered_on ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW) AS held
+    FROM patient_updates GROUP BY 1, 2)
+SELECT (row_number() OVER (ORDER BY delivered_on))::INT AS version, *,
+       (sum(inserted) OVER (ORDER BY delivered_on))::BIGINT AS total_patients
+FROM (SELECT delivered_on, sum(received)::BIGINT AS received_rows,
+             sum(if(id IS NULL, received, 0))::BIGINT AS rejected_rows, count(id) FILTER (held IS NULL) AS inserted,
+             count(id) FILTER (newest > held) AS updated, count(id) FILTER (newest <= held) AS stale
+      FROM news GROUP BY 1)
+"""
+
 _UPDATED_FIELDS = union_all(
     f"""SELECT id, '{name}', 'update', earlier."{name}", later."{name}" FROM earlier JOIN later USING (id)
         WHERE earlier."{name}" IS DISTINCT FROM later."{name}" """

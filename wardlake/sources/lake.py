@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardlake.session import scratch_folder
 from wardlake.sources.commit_log import Change
+from wardlake.sources.evolution import align_columns
 from wardlake.sources.location import Location
 from wardlake.sources.table import Table
 
@@ -70,8 +71,12 @@ class Lake:
         return self.table("audit", name)
 
     def set_aside(self, name: str, rows: DataFrame, reason: Column | str, run_id: str) -> int:
-        """Append rows to a quarantine with reason and run time, once per run. Returns their number."""
+        """Append rows to a quarantine with reason and run time, once per run. Returns their number.
+
+        Damaged input has no fixed shape, so the quarantine gains whatever columns are new to it.
+        """
+        table = self.quarantine(name)
         stamp = {REASON: F.lit(reason), "quarantine_ts": F.current_timestamp(), "run_id": F.lit(run_id)}
         # Rejected rows are scattered thinly over the input, and would else make a tiny file for every split.
-        stamped = rows.withColumns(stamp).hint("rebalance")
-        return self.quarantine(name).append(stamped, Change("quarantine", run_id)).written_rows
+        stamped = align_columns(table, rows.withColumns(stamp)).hint("rebalance")
+        return table.append(stamped, Change("quarantine", run_id)).written_rows

@@ -1,4 +1,4 @@
-"""Feeding stored tables to a streaming job, to backfill its tables or to rehearse a restart."""
+"""Feeding stored tables to a streaming job, to try it on past data and to rehearse a restart."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.session import concurrently
+from wardlake.session import concurrently, scratch_folder
 from wardlake.sources.inputs import read_landing
-from wardlake.sources.lake import Lake, new_run_id
+from wardlake.sources.lake import Lake
 from wardlake.sources.location import Location
 from wardlake.streaming.job import StreamJob
 
@@ -30,38 +30,42 @@ def replay(
 ) -> DataFrame:
     """Land all rows of ``inputs`` in waves, in order of arrival, and return the job's final result.
 
-    ``define_job`` takes one stream per input and then the lake. The job is stopped before the last
-    wave and defined anew, so it has to find its place from its checkpoint. An input may leave out the
-    columns that the job does not use, which then need not be copied.
+    ``define_job`` takes one stream per input and then the lake, which must be new to the job. The job
+    is stopped before the last wave and defined anew, so it has to find its place from its checkpoint.
+    An input may leave out the columns that the job does not use, which then need not be copied.
     """
-    spark, run_id = lake.spark, new_run_id()
-    waiting = lake.root / "restricted" / "replays" / run_id
-    landing = lake.root / "restricted" / "landing"
-    concurrently(spark, *(partial(_write_waves, name, rows, waiting / name, waves) for name, rows in inputs.items()))
+    spark = lake.spark
+    staging = Location(spark, scratch_folder(spark))
+    waiting, landing = staging / "waiting", staging / "landing"
 
     def land(wave: int) -> None:
         for name in inputs:
-            (landing / name).make_folder(private=True)
+            (landing / name).make_folder()
             if (files := waiting / name / f"wave={wave}").exists():
-                files.move_to(landing / name / f"{run_id}_{wave}")
+                files.move_to(landing / name / str(wave))
 
     def job() -> StreamJob:
         return define_job(*(read_landing(spark, (landing / name).path, name) for name in inputs), lake)
 
-    land(0)
-    query = job().start()
+    staging.make_folder(private=True)
     try:
-        query.processAllAvailable()
-        for wave in range(1, waves - 1):
-            land(wave)
+        concurrently(spark, *(partial(_write_waves, name, inputs[name], waiting / name, waves) for name in inputs))
+        land(0)
+        query = job().start()
+        try:
             query.processAllAvailable()
-    finally:
-        query.stop()
+            for wave in range(1, waves - 1):
+                land(wave)
+                query.processAllAvailable()
+        finally:
+            query.stop()
 
-    land(waves - 1)
-    resumed = job()
-    resumed.catch_up()
-    return resumed.result.read()
+        land(waves - 1)
+        resumed = job()
+        resumed.catch_up()
+        return resumed.result.read()
+    finally:
+        staging.remove()
 
 
 def _write_waves(name: str, rows: DataFrame, target: Location, waves: int) -> None:
