@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.support import TABLES
+from tests.support import TABLES, source_id
 
 ODD_TIMES = [
     None, "", "soon", "2021-02-30T10:00:00Z", "2021-03-01T24:00:00Z", "2021-03-01", " 2021-03-01 23:59:59 ",
@@ -48,7 +48,10 @@ ODD_BODIES = [
     '{"Records": [null, 7, {"eventSource": "storage.cloud.example", "userIdentity": "?", "bytesOut": []},'
     ' {"eventSource": "storage.cloud.example", "eventName": "Get\\u004fbject"}]}',
 ]
-ODD_LINES = ["", "   ", '"Id",x', ",", '"",""', 'a,"b,""c""",\\', "," * 27, "," * 28, "x" + ",y" * 60]
+ODD_LINES = [
+    "", "   ", '"Id",x', ",", '"",""', 'a,"b,""c""",\\', "," * 27, "," * 28, "x" + ",y" * 60, '"' + "," * 40 + '"',
+    f"Id,BIRTH{source_id(1)}" + "," * 27,
+]
 
 
 def write_empty(source: Path, target: Path) -> None:

@@ -7,7 +7,7 @@ import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DataSet, assert_same_rows
+from tests.support import DataSet, assert_same_rows, rows_of
 from wardlake.cli.commands import COMMANDS
 from wardlake.cli.main import build_parser, main
 from wardlake.cli.options import INPUT_OPTIONS
@@ -98,6 +98,16 @@ def test_looking_after_a_table(run, data, lake, capsys):
     assert len(released) == 3 and all(Path(folder).is_dir() for folder in released)
 
 
+def test_profiles_of_a_table_and_of_the_first_lines(run, data, lake, tmp_path):
+    run("profile-table", table=f"{data.path}/released_patients.parquet")
+    assert lake.restricted("profile_released_patients_correlations").read().count() == 10
+
+    (tmp_path / "patients.csv").write_text("Id\nsecond\nfirst\nbeyond\n")
+    run("profile-sample", lines=tmp_path / "patients.csv", first_rows=2)
+    values = lake.restricted("profile_first_rows_top_values").read().select("column_value")
+    assert rows_of(values) == [("first",), ("second",)]
+
+
 def test_a_ready_made_query_by_name(run, data, tmp_path):
     run("query", name="csv_file_reconciliation", data=data.path, output=tmp_path / "result")
     assert_same_rows(pq.read_table(tmp_path / "result"), data.sql(ingestion_sql.LINES_PER_FILE))

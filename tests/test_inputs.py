@@ -8,11 +8,12 @@ import pytest
 
 from tests.support import input_rows, rows_of, settings, source_id
 from wardlake.errors import SchemaError
+from wardlake.operators.access_log import Storage
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.patient_lines import reconcile_files, recover_second_records
 from wardlake.operators.patient_rows import malformed_rows, overflow_columns, resolve_types, well_formed_rows
-from wardlake.plans.ingest import crawl_tables, load_patient_lines, load_storage_events, load_typed_encounters
-from wardlake.plans.quality import check_trail
+from wardlake.plans.access import check_trail, load_storage_events
+from wardlake.plans.ingest import crawl_tables, load_patient_lines, load_typed_encounters
 from wardlake.schemas import PATIENT_COLUMNS
 from wardlake.sources.inputs import read_access_log, read_input, read_lines, read_numbered_lines
 
@@ -153,6 +154,10 @@ def test_a_silent_trail_gives_a_warning(spark, log_root, caplog, day, log_files)
     assert "no storage events" in caplog.text
 
 
+def test_the_storage_service_can_be_named(spark, log_root):
+    assert check_trail(read_access_log(spark, log_root), Storage(source="other")).storage_events == 1
+
+
 def test_flattening_lists_invalid_files(spark, lake, log_root):
     load_storage_events(read_access_log(spark, log_root), lake)
     events = lake.audit("storage_events").read().select("log_date", "record_no")

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.support import Crash, crash_before_commit, input_rows, is_token, rows_of, stored_text
-from wardlake.errors import VerificationError
+from wardlake.errors import QualityError, VerificationError
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.free_text import MAX_LISTED_RECORDS, own_value_leaks, redact_descriptions
 from wardlake.plans.crosswalk import Crosswalk
@@ -17,6 +17,7 @@ from wardlake.plans.silver import (
     tokenize_tables,
     tokenized_table,
 )
+from wardlake.rules import PHI_AUDIT
 from wardlake.schemas import DIRECT_IDENTIFIERS, PATIENT_COLUMNS, SILVER_COLUMNS
 from wardlake.sources.lake import Lake
 
@@ -79,6 +80,13 @@ def test_tokens_survive_a_failed_run_and_differ_between_lakes(spark, extract, la
     assert set(first.values()).isdisjoint(tokens_by_city(elsewhere).values())
 
 
+def test_a_version_that_fails_its_gate_is_never_seen(extract, lake):
+    publish_patients(extract.dropna(subset="birthdate"), lake, gate=PHI_AUDIT)
+    with pytest.raises(QualityError, match="birth_year_bucket not null"):
+        publish_patients(extract, lake, gate=PHI_AUDIT)
+    assert list(tokens_by_city(lake)) == ["first"]
+
+
 def test_an_extract_without_overflow_columns_quarantines_nothing(extract, lake):
     assert quarantine_malformed(extract.select(*PATIENT_COLUMNS), lake, "run") == 0
     assert stored_text(lake.root.path) == ""

@@ -1,6 +1,7 @@
 """Splitting hot keys must spread the work and leave every result as it is."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ from wardlake.operators.frames import literal_rows
 from wardlake.operators.intervals import chain_intervals
 from wardlake.operators.key_set import MAX_BROADCAST_SETTING, KeySet
 from wardlake.operators.quantiles import exact_quantile, with_ranks
-from wardlake.operators.skew import MAX_PIECES, MIN_HOT_ROWS_SETTING, HotKeys, salted_join
+from wardlake.operators.skew import MAX_PIECES, MIN_HOT_ROWS_SETTING, HotKeys, salt, salted_join
 from wardlake.operators.timeline import Reach, largest, smallest, total, with_previous, with_running
 
 # Shows how rows would be spread over many tasks, which Spark would otherwise merge at this size.
@@ -69,34 +70,47 @@ def test_running_aggregates_equal_brute_force(lopsided, both_ways):
     )
 
 
-def test_previous_rows_equal_brute_force(lopsided, both_ways):
+@pytest.mark.parametrize(("value", "place"), [("value", 1), ("at", 2)])
+def test_previous_rows_equal_brute_force(lopsided, both_ways, value, place):
     ordered = in_order((key, value, at) for key, at, value in lopsided_entries())
     expected = [
-        (*row, *(before[1:] if before and before[0] == row[0] else (None, None)))
+        (*row, before[place] if before and before[0] == row[0] else None)
         for before, row in zip([None, *ordered], ordered, strict=False)
     ]
-    found = with_previous(lopsided, HotKeys.find(lopsided, ["key"]), ["value", "at"], "before")
-    assert rows_of(found.selectExpr("key", "value", "at", "before.value AS v", "before.at AS a")) == in_order(expected)
-
-
-@pytest.mark.parametrize("position", ["id", "if(id % 3 = 0, 7, id)"], ids=["distinct_rows", "exact_copies"])
-def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, position):
-    rows = spark.range(0, 60_000, 1, 24).selectExpr("if(id % 3 = 0, -1, id) AS key", f"{position} AS at")
+    found = with_previous(lopsided, HotKeys.find(lopsided, ["key"]), ["value", "at"], value, "before")
+    assert rows_of(found) == in_order(expected)
+
+
+@pytest.mark.parametrize(
+    ("position", "shuffled"),
+    [("id", False), ("if(id % 3 = 0, 7, id)", False), ("if(id % 3 = 0, 7, id)", True)],
+    ids=["distinct_rows", "copies_in_one_split", "shuffled_copies"],
+)
+def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, tmp_path, position, shuffled):
+    one_file = spark.range(0, 60_000, 1, 1).selectExpr("if(id % 3 = 0, -1, id) AS key", f"{position} AS at")
+    one_file.write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    rows = rows.repartition(24) if shuffled else rows
     lookup = spark.range(-1, 60_000).selectExpr("id AS key", "id AS label")
     with settings(spark, MANY_TASKS):
         hot = HotKeys.find(rows, ["key"])
-        assert largest_share(with_previous(rows, HotKeys.none("key"), ["at"], "before")) > 0.33
-        assert largest_share(with_previous(rows, hot, ["at"], "before")) < 0.15
+        assert largest_share(with_previous(rows, HotKeys.none("key"), ["at"], "at", "before")) > 0.33
+        assert largest_share(with_previous(rows, hot, ["at"], "at", "before")) < 0.15
         assert largest_share(with_running(rows, hot, F.col("at"), {"rank": total(F.lit(1), Reach.THROUGH)})) < 0.15
         assert largest_share(salted_join(rows, lookup, ["key"], hot=hot)) < 0.15
 
 
+def test_the_salt_of_shuffled_rows_does_not_depend_on_their_order(spark):
+    ascending, descending = (spark.range(200).repartition(1).sortWithinPartitions("id", ascending=up) for up in (1, 0))
+    assert rows_of(ascending.select("id", salt(ascending, 9))) == rows_of(descending.select("id", salt(descending, 9)))
+
+
 def test_the_plan_stays_small_with_the_most_slices(spark):
     rows = spark.range(2 * MAX_PIECES).selectExpr("0 AS key", "id AS at")
     hot = HotKeys(("key",), {rows.select(F.xxhash64("key")).first()[0]: 2 * MAX_PIECES}, task_rows=1)
-    found = with_previous(rows, hot, ["at"], "before")
+    found = with_previous(rows, hot, ["at"], "at", "before")
     assert len(plan_of(found)) < 50_000
-    assert found.where("before.at = at - 1").count() == 2 * MAX_PIECES - 1
+    assert found.where("before = at - 1").count() == 2 * MAX_PIECES - 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -119,11 +133,18 @@ def test_a_key_set_splits_rows_in_two(spark, lopsided, both_ways, members):
     assert rows_of(keys.others(lopsided, "key")) == in_order(e for e in lopsided_entries() if e not in inside)
 
 
-def test_a_key_set_is_broadcast_only_within_its_size_limit(spark):
-    rows, keys = spark.range(1_000), spark.range(100)
-    with settings(spark, {**LARGE_DATA_SETTINGS, MAX_BROADCAST_SETTING: 10_000}):
-        assert "BroadcastHashJoin" in plan_of(KeySet(keys).others(rows))
-        assert "BroadcastHashJoin" not in plan_of(KeySet(rows).others(rows))
+@pytest.mark.parametrize(
+    ("limit", "joins"),
+    [(100_000, {"BroadcastHashJoin"}), (2_400, {"BroadcastHashJoin", "SortMergeJoin"}), (500, {"SortMergeJoin"})],
+    ids=["whole_set", "bloom_filter", "nothing"],
+)
+def test_a_key_set_broadcasts_what_fits_its_limit_and_stays_exact(spark, limit, joins):
+    rows = spark.range(3_000).selectExpr("nullif(string(id), '1') AS key")
+    with settings(spark, {**LARGE_DATA_SETTINGS, MAX_BROADCAST_SETTING: limit}):
+        keys = KeySet(rows.where("int(key) % 3 = 0"))
+        assert set(re.findall(r"\w+Join", plan_of(keys.matching(rows)))) == joins
+        assert rows_of(keys.matching(rows)) == rows_of(rows.where("int(key) % 3 = 0"))
+        assert rows_of(keys.others(rows)) == rows_of(rows.where("int(key) % 3 != 0 OR key IS NULL"))
 
 
 def test_exact_quantiles_equal_numpy(lopsided, both_ways):

@@ -5,15 +5,28 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from pathlib import PurePosixPath
 
 from wardlake.cli.options import INPUT_OPTIONS, Invocation
 from wardlake.operators.checks import Check
 from wardlake.operators.deidentify import PROFILES
 from wardlake.operators.erasure_scope import whole_person_requests
 from wardlake.operators.free_text import redact_descriptions
-from wardlake.operators.patient_lines import reconcile_files, recover_second_records
+from wardlake.operators.patient_lines import first_records, reconcile_files, recover_second_records
 from wardlake.operators.patient_rows import well_formed_rows
-from wardlake.plans import consent, deliveries, erasure, gold, ingest, maintenance, quality, silver, views
+from wardlake.plans import (
+    access,
+    consent,
+    deliveries,
+    erasure,
+    gold,
+    ingest,
+    maintenance,
+    profiling,
+    quality,
+    silver,
+    views,
+)
 from wardlake.plans.refresh import Refresh
 from wardlake.queries.index import QUERIES
 from wardlake.rules import AUDITS, SILVER_RULES
@@ -78,7 +91,7 @@ def load_encounters(call: Invocation) -> None:
 @command("logs lake", "storage-source")
 def load_access_log(call: Invocation) -> None:
     """Flatten the audit log files into a table of storage events."""
-    ingest.load_storage_events(read_access_log(call.spark, call.args.logs), call.lake, call.args.storage_source)
+    access.load_storage_events(read_access_log(call.spark, call.args.logs), call.lake, call.storage)
 
 
 @command("patients encounters conditions claims lake")
@@ -91,14 +104,33 @@ def crawl(call: Invocation) -> None:
 @command("patients lake")
 def profile(call: Invocation) -> None:
     """Profile every column of the patient extract, to find those that identify people."""
-    quality.profile_patients(call.read("patients"), call.lake)
+    profiling.profile_patients(call.read("patients"), call.lake)
 
 
-@command("patients lake", "erasure-requests profile run-id")
+@command("lines lake", "first-rows")
+def profile_sample(call: Invocation) -> None:
+    """Take a quick look at patient CSV files by profiling their first usable lines."""
+    sample = first_records(read_numbered_lines(call.spark, call.args.lines), call.args.first_rows)
+    profiling.profile_table(sample, call.lake, "first_rows")
+
+
+@command("table lake")
+def profile_table(call: Invocation) -> None:
+    """Profile any stored table: its texts and top values, and its numbers' distributions and correlations."""
+    profiling.profile_table(read_stored(call.spark, call.args.table), call.lake, PurePosixPath(call.args.table).stem)
+
+
+@command("patients lake", "erasure-requests profile gate run-id")
 def deidentify_patients(call: Invocation) -> None:
     """Replace the silver patient table with the de-identified extract."""
-    chosen = PROFILES[call.args.profile]
-    silver.publish_patients(call.read("patients"), call.lake, chosen, call.read("erasure-requests"), call.args.run_id)
+    silver.publish_patients(
+        call.read("patients"),
+        call.lake,
+        PROFILES[call.args.profile],
+        erasure_requests=call.read("erasure-requests"),
+        gate=AUDITS.get(call.args.gate, ()),
+        run_id=call.args.run_id,
+    )
 
 
 @command("encounters lake", "run-id")
@@ -146,7 +178,7 @@ def _enforce(call: Invocation, checks: Sequence[Check], suite: str) -> None:
 def check_trail(call: Invocation) -> None:
     """Verify that storage access was logged on a day, by default today in UTC, and show the latest events."""
     files = read_access_log(call.spark, call.args.logs, call.args.day or datetime.now(UTC).date())
-    quality.check_trail(files, call.args.storage_source).latest.show(truncate=False)
+    access.check_trail(files, call.storage).latest.show(truncate=False)
 
 
 @command("table catalog-table", "provider version")

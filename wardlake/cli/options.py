@@ -9,7 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.operators.access_log import STORAGE_SOURCE
+from wardlake.operators.access_log import LAKE_STORAGE, Storage
 from wardlake.operators.deidentify import PROFILES
 from wardlake.plans.refresh import STAGES
 from wardlake.queries.index import QUERIES
@@ -36,7 +36,7 @@ OPTIONS = {
     "multi-line": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "lines": {"metavar": "PATH", "help": "patient CSV files, to be read line by line"},
     "logs": {"metavar": "PATH", "help": "folder above the yyyy/MM/dd folders of gzipped audit logs"},
-    "storage-source": {"default": STORAGE_SOURCE, "help": "eventSource of the storage service"},
+    "storage-source": {"default": LAKE_STORAGE.source, "help": "eventSource of the storage service"},
     "lake": {"metavar": "PATH", "help": "root folder of the lake, to which all output goes"},
     "table": {"metavar": "PATH", "help": "location of the table"},
     "dimension": {"metavar": "PATH", "help": "location of the dimension, normally LAKE/silver/dim_patient_consent"},
@@ -49,6 +49,8 @@ OPTIONS = {
     "catalog-table": {"metavar": "NAME", "help": "name of a table in the catalog"},
     "provider": {"default": "parquet", "help": "table format of the catalog table, such as iceberg"},
     "checks": {"choices": AUDITS, "default": "core", "help": "how thorough the audit is"},
+    "gate": {"choices": AUDITS, "help": "audit that the new version must pass before readers see it"},
+    "first-rows": {"type": int, "default": 5_000, "help": "number of lines to profile"},
     "examples": {"type": int, "default": 0, "help": "offending values to report for each failed check"},
     "day": {"type": date.fromisoformat, "help": "a day as yyyy-mm-dd"},
     "version": {"type": int, "help": "number of a table version"},
@@ -79,6 +81,10 @@ class Invocation:
     def table(self) -> Table:
         return Table(self.spark, self.args.table)
 
+    @property
+    def storage(self) -> Storage:
+        return Storage(source=self.args.storage_source)
+
     @property
     def retention(self) -> timedelta:
         return timedelta(days=self.args.retention_days)

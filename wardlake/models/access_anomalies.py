@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_date
 from wardlake.functions.parsing import read_time
-from wardlake.operators.access_log import ACCESS_DENIED, LAKE_BUCKET, storage_records, without_redeliveries
-from wardlake.operators.access_reports import holds_phi
+from wardlake.operators.access_log import ACCESS_DENIED, LAKE_STORAGE, Storage, storage_records, without_redeliveries
 from wardlake.operators.frames import compute_once, named, record
 from wardlake.operators.skew import HotKeys, salted_join
 from wardlake.operators.timeline import Reach, total, with_running
@@ -22,11 +21,11 @@ _TEAM_WEIGHT_DAYS = 5
 _MIN_VARIANCE = 0.05
 
 
-def _measures() -> dict[str, Column]:
+def _measures(storage: Storage) -> dict[str, Column]:
     hour = F.pmod(F.unix_seconds("time"), F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR
     return {
         "requests": F.count("*"),
-        "phi_requests": F.count_if((F.col("bucket") == LAKE_BUCKET) & holds_phi(F.col("object_key"))),
+        "phi_requests": F.count_if((F.col("bucket") == storage.bucket) & storage.is_phi_key(F.col("object_key"))),
         "denied_requests": F.count_if(F.col("error_code") == ACCESS_DENIED),
         "off_hours_requests": F.count_if(~hour.between(*WORKING_HOURS_UTC)),
         "source_addresses": F.count_distinct("source_ip"),
@@ -34,24 +33,24 @@ def _measures() -> dict[str, Column]:
     }
 
 
-def daily_behaviour(files: DataFrame) -> DataFrame:
+def daily_behaviour(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
     """What each principal did with storage on each UTC ``day`` on which they were active."""
     fields = ["principal", "time", "bucket", "object_key", "error_code", "source_ip", "bytes_out"]
-    events = compute_once(without_redeliveries(storage_records(files), fields), time=read_time("time"))
+    events = compute_once(without_redeliveries(storage_records(files, storage), fields), time=read_time("time"))
     active = events.dropna(subset=["principal", "time"])
-    return active.groupBy("principal", utc_date("time").alias("day")).agg(*named(_measures()))
+    return active.groupBy("principal", utc_date("time").alias("day")).agg(*named(_measures(storage)))
 
 
-def score_days(files: DataFrame) -> DataFrame:
+def score_days(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
     """:func:`daily_behaviour` with ``anomaly_score``, its ``main_reason`` and a ``review_rank`` from 1.
 
     On a logarithmic scale, each measure is compared with the principal's other days, blended with their
     team's days so that newcomers have a baseline too. The score is the length of the vector of standard
     deviations by which the measures lie above the baseline; doing less than usual is not suspicious.
     """
-    measures = list(_measures())
+    measures = list(_measures(storage))
     team = F.regexp_replace("principal", r"-\d+$", "")
-    days, counts = materialize_counting(daily_behaviour(files).withColumn("team", team))
+    days, counts = materialize_counting(daily_behaviour(files, storage).withColumn("team", team))
     teams = days.groupBy("team").agg(
         *(record(mean=F.avg(F.log1p(m)), square=F.avg(F.log1p(m) ** 2)).alias(f"team_{m}") for m in measures)
     )

@@ -57,7 +57,8 @@ def link_patients(records: DataFrame, min_probability: float = 0.9) -> DataFrame
     # How good a link is needs all patterns, but only for the few records that have one.
     linked, counts = materialize_counting(KeySet(clusters.select("id")).matching(keyed))
     candidates = _pattern_keys(linked, convincing)
-    shared = candidates.groupBy(*_PATTERN_KEY).agg((F.min("id") != F.max("id")).alias("shared")).where("shared")
+    several_ids = F.min(F.xxhash64("id")) != F.max(F.xxhash64("id"))
+    shared = candidates.groupBy(*_PATTERN_KEY).agg(several_ids.alias("shared")).where("shared")
     hot = HotKeys.find(candidates, _PATTERN_KEY, counts["rows"])
     links = salted_join(candidates, shared, _PATTERN_KEY, "left_semi", hot)
     evidence = links.groupBy("id").agg(F.max("probability").alias("match_probability"))

@@ -6,6 +6,9 @@ Everything here works on batch and streaming DataFrames alike.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +17,6 @@ from wardlake.functions.text import or_empty
 from wardlake.operators.frames import compute_once
 
 LOG_FILE_SUFFIX = ".json.gz"
-STORAGE_SOURCE = "storage.cloud.example"
-LAKE_BUCKET = "care-lake"
 ACCESS_DENIED = "AccessDenied"
 
 RECORD_SCHEMA = """struct<
@@ -46,6 +47,31 @@ _STRICT_JSON = {
 }
 
 
+@dataclass(frozen=True)
+class Storage:
+    """How the lake's storage appears in the log.
+
+    ``source`` is the storage service's ``eventSource``. Identifiable data lies under the ``phi_prefixes``
+    of the ``bucket``. Principals whose name contains ``analyst_marker`` may use their view, but no file.
+    """
+
+    source: str = "storage.cloud.example"
+    bucket: str = "care-lake"
+    phi_prefixes: tuple[str, ...] = ("raw/", "quarantine/")
+    analyst_marker: str = ":user/analyst-"
+
+    def is_phi_key(self, key: Column) -> Column:
+        """Whether a key of the bucket lies in a zone with identifiable data."""
+        return reduce(or_, (key.startswith(prefix) for prefix in self.phi_prefixes))
+
+    def is_phi_object(self, name: Column) -> Column:
+        """The same for an object of any bucket, named as ``bucket/key``."""
+        return reduce(or_, (name.startswith(f"{self.bucket}/{prefix}") for prefix in self.phi_prefixes))
+
+
+LAKE_STORAGE = Storage()
+
+
 def log_files(files: DataFrame) -> DataFrame:
     """The files that are logs, unlike digests and unfinished uploads, with their ``log_date``."""
     logs = files.where(F.col("file_path").endswith(LOG_FILE_SUFFIX))
@@ -84,9 +110,9 @@ def log_records(files: DataFrame) -> DataFrame:
     )
 
 
-def storage_records(files: DataFrame, source: str = STORAGE_SOURCE) -> DataFrame:
+def storage_records(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
     """The records of the storage service."""
-    return log_records(files).where(F.col("event_source") == source)
+    return log_records(files).where(F.col("event_source") == storage.source)
 
 
 def without_redeliveries(records: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -98,9 +124,9 @@ def without_redeliveries(records: DataFrame, fields: Sequence[str]) -> DataFrame
     return records.select("event_id", place.alias("place"), *fields).distinct().select(*fields)
 
 
-def storage_events(files: DataFrame, source: str = STORAGE_SOURCE) -> DataFrame:
+def storage_events(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
     """The flat table of storage events, redelivered records included."""
-    return storage_records(files, source).select(
+    return storage_records(files, storage).select(
         "file_path",
         "record_no",
         "log_date",

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_date
@@ -13,8 +10,8 @@ from wardlake.functions.parsing import read_time
 from wardlake.functions.text import or_empty
 from wardlake.operators.access_log import (
     ACCESS_DENIED,
-    LAKE_BUCKET,
-    STORAGE_SOURCE,
+    LAKE_STORAGE,
+    Storage,
     log_documents,
     log_files,
     log_records,
@@ -27,27 +24,21 @@ from wardlake.operators.graph import nearest_origins
 from wardlake.operators.skew import HotKeys, salted_join
 from wardlake.session import materialize_counting
 
-# Key prefixes of the lake's bucket under which identifiable data lies.
-PHI_PREFIXES = ("raw/", "quarantine/")
-
-# Marks the principals who may use their view, but no file.
-ANALYST_MARKER = ":user/analyst-"
-
 
-def latest_storage_events(files: DataFrame, limit: int = 10, source: str = STORAGE_SOURCE) -> DataFrame:
+def latest_storage_events(files: DataFrame, limit: int = 10, storage: Storage = LAKE_STORAGE) -> DataFrame:
     """The last ``limit`` storage events in time order, numbered from 1."""
     order = ["time", "event", "bucket", "principal"]
-    latest = storage_events(files, source).orderBy(*(F.desc(name) for name in order)).limit(limit)
+    latest = storage_events(files, storage).orderBy(*(F.desc(name) for name in order)).limit(limit)
     in_order = latest.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("events"))
     return in_order.select(F.posexplode("events").alias("at", "event")).selectExpr("at + 1 AS row_no", "event.*")
 
 
-def daily_totals(files: DataFrame, source: str = STORAGE_SOURCE) -> DataFrame:
+def daily_totals(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
     """Numbers of files and records for each ``log_date`` on which a file was delivered."""
     late = F.filter("storage", lambda entry: utc_date(read_time(entry["eventTime"])) < F.col("log_date"))
     return (
         log_documents(files)
-        .withColumn("storage", F.filter("records", lambda entry: entry["eventSource"] == source))
+        .withColumn("storage", F.filter("records", lambda entry: entry["eventSource"] == storage.source))
         .groupBy("log_date")
         .agg(
             F.count("*").alias("log_files"),
@@ -59,18 +50,18 @@ def daily_totals(files: DataFrame, source: str = STORAGE_SOURCE) -> DataFrame:
     )
 
 
-def trail_coverage(files: DataFrame) -> DataFrame:
+def trail_coverage(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
     """:func:`daily_totals` with the silent days between the first and the last filled in."""
-    daily = daily_totals(files)
+    daily = daily_totals(files, storage)
     span = log_files(files).agg(F.sequence(F.min("log_date"), F.max("log_date")).alias("days"))
     calendar = span.select(F.explode("days").alias("log_date"))
     return calendar.join(daily, "log_date", "left").fillna(0).withColumn("trail_active", F.col("storage_events") > 0)
 
 
-def activity_by_principal(files: DataFrame, bucket: str = LAKE_BUCKET) -> DataFrame:
+def activity_by_principal(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
     """Requests, failures, objects and bytes for each principal, zone of the lake and kind of event."""
     records = without_redeliveries(
-        storage_records(files).where(F.col("bucket") == bucket),
+        storage_records(files, storage).where(F.col("bucket") == storage.bucket),
         ["principal", "object_key", "event", "error_code", "bytes_out", "time"],
     )
     zone = F.when(F.col("object_key").contains("/"), F.substring_index("object_key", "/", 1))
@@ -88,11 +79,10 @@ def activity_by_principal(files: DataFrame, bucket: str = LAKE_BUCKET) -> DataFr
     )
 
 
-def direct_access(files: DataFrame, bucket: str = LAKE_BUCKET) -> DataFrame:
+def direct_access(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
     """The lake objects that analysts reached successfully, bypassing their view."""
-    violations = storage_records(files).where(
-        F.col("principal").contains(ANALYST_MARKER) & F.col("error_code").isNull() & (F.col("bucket") == bucket)
-    )
+    in_lake = storage_records(files, storage).where(F.col("bucket") == storage.bucket)
+    violations = in_lake.where(F.col("principal").contains(storage.analyst_marker) & F.col("error_code").isNull())
     return (
         without_redeliveries(violations, ["principal", "object_key", "event", "time"])
         .withColumn("object_key", or_empty("object_key"))
@@ -100,17 +90,12 @@ def direct_access(files: DataFrame, bucket: str = LAKE_BUCKET) -> DataFrame:
         .agg(
             F.count("*").alias("violations"),
             F.count_if(F.col("event") == "GetObject").alias("downloads"),
-            holds_phi(F.col("object_key")).alias("holds_phi"),
+            storage.is_phi_key(F.col("object_key")).alias("holds_phi"),
             F.max(read_time("time")).alias("last_time"),
         )
     )
 
 
-def holds_phi(name: Column, root: str = "") -> Column:
-    """Whether an object lies in a zone with identifiable data. Its ``name`` starts with ``root``."""
-    return reduce(or_, (name.startswith(root + prefix) for prefix in PHI_PREFIXES))
-
-
 def denied_actions(files: DataFrame) -> DataFrame:
     """The actions denied to each principal, and when each first succeeded after its last denial."""
     action = ["principal", "event_source", "event"]
@@ -141,14 +126,14 @@ def denied_actions(files: DataFrame) -> DataFrame:
     )
 
 
-def copy_lineage(files: DataFrame, bucket: str = LAKE_BUCKET) -> DataFrame:
+def copy_lineage(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
     """Every object that a chain of successful copies connects to identifiable data, with its nearest origin."""
-    root = f"{bucket}/"
     copies = (
-        storage_records(files)
+        storage_records(files, storage)
         .where((F.col("event") == "CopyObject") & F.col("error_code").isNull())
         .select(F.col("copy_source").alias("source"), F.concat("bucket", F.lit("/"), "object_key").alias("target"))
         .dropna()
-        .where(~holds_phi(F.col("target"), root))
+        .where(~storage.is_phi_object(F.col("target")))
     )
-    return nearest_origins(copies, holds_phi(F.col("source"), root)).withColumnRenamed("target", "object_name")
+    reached = nearest_origins(copies, from_origin=storage.is_phi_object(F.col("source")))
+    return reached.withColumnRenamed("target", "object_name")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement, permutations, product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import finite
@@ -62,7 +62,7 @@ def _correlation_ratio(rows: DataFrame, categories: Sequence[str], amounts: Sequ
     """The root of the share of an amount's squared deviations that lies between categories."""
     numbers = rows.select(*categories, *(finite(F.col(name)).alias(name) for name in amounts))
     overall = aggregate_to_rows(
-        numbers, [record(target_column=F.lit(name), mean=F.avg(name), variance=F.var_pop(name)) for name in amounts]
+        numbers, [record(target_column=F.lit(name), mean=F.avg(name), variance=_variance(name)) for name in amounts]
     )
     sums = [record(target_column=F.lit(name), size=F.count(name), total=F.sum(name)) for name in amounts]
     groups = (
@@ -82,3 +82,8 @@ def _correlation_ratio(rows: DataFrame, categories: Sequence[str], amounts: Sequ
             F.sqrt(F.try_divide(between, F.sum("size") * F.max("variance"))).alias("strength"),
         )
     )
+
+
+def _variance(name: str) -> Column:
+    """Aggregate: null for a constant, to which rounding alone may give a tiny variance."""
+    return F.when(F.min(name) < F.max(name), F.var_pop(name))

@@ -15,6 +15,7 @@ from wardlake.operators.frames import compute_once, record, union_all
 from wardlake.operators.key_set import KeySet
 from wardlake.operators.phi_scan import IDENTIFIER_PATTERNS
 from wardlake.operators.skew import HotKeys, salted_join
+from wardlake.session import materialize, materialize_counting
 
 # The patient columns whose values are searched for; ``name`` stands for the first and the last name.
 OWN_VALUE_KINDS = ("ssn", "drivers", "address", "birthdate", "name")
@@ -94,7 +95,8 @@ def _look_up_substrings(rows: DataFrame, records: DataFrame, hot: HotKeys) -> Da
     grows with the distinct texts and not with the number of values. Bytes can be cut without a scan.
     """
     content, length, text = F.col("content"), F.col("length"), ["patient", "_digest"]
-    wanted = records.select("patient", F.inline("values")).where(F.col("value") != "").distinct()
+    values = records.select("patient", F.inline("values")).where(F.col("value") != "").distinct()
+    wanted = materialize(values.withColumn("piece", F.col("value").cast("binary")))
     lengths = wanted.groupBy("patient").agg(F.collect_set(F.octet_length("value")).alias("lengths"))
     keyed = rows.withColumn("_digest", F.sha2("description", 256))
     contents = keyed.select(*text, F.lower("description").cast("binary").alias("content")).distinct()
@@ -105,8 +107,10 @@ def _look_up_substrings(rows: DataFrame, records: DataFrame, hot: HotKeys) -> Da
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.octet_length(content) - length + 1)))
         .select(*text, F.substring(content, F.col("start"), length).alias("piece"))
     )
+    entry = ["patient", "piece"]
+    hits, counts = materialize_counting(KeySet(wanted.select(*entry)).matching(pieces).distinct())
     found = (
-        salted_join(pieces, wanted.withColumn("piece", F.col("value").cast("binary")), ["patient", "piece"])
+        salted_join(hits, wanted, entry, hot=HotKeys.find(hits, entry, counts["rows"]))
         .groupBy(*text)
         .agg(F.collect_set(F.struct("kind", "value")).alias("found"))
     )

@@ -17,8 +17,9 @@ from wardlake.session import materialize, materialize_counting
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that has an edge (``a``, ``b``) to another node a ``component`` label.
 
-    In each pass every node merges into the neighbour, or itself, that comes first in a fresh
-    pseudo-random order, until no edge is left between different merged nodes.
+    In each pass every node merges into the neighbour, or itself, that comes first, until no edge is left
+    between different merged nodes. The first pass goes by the nodes' own order, which collapses any star
+    around its smallest node. Each later one draws a pseudo-random order, which shortens chains.
     """
     edges, counts = materialize_counting(_undirected(edges))
     passes = []
@@ -46,7 +47,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return record(rank=F.xxhash64(F.lit(seed), end), node=F.col(end))
+        return record(rank=F.xxhash64(F.lit(seed), end) if seed else F.lit(0), node=F.col(end))
 
     offer = F.least(ranked("a"), ranked("b")).alias("offer")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), offer)

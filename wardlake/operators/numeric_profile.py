@@ -74,7 +74,10 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = rows.select(*(finite(F.col(name)).alias(name) for name in columns)).select(F.inline(F.array(*pairs)))
 
     coefficient = F.try_divide(F.regr_sxy("a", "b"), F.sqrt(F.regr_sxx("a", "b")) * F.sqrt(F.regr_syy("a", "b")))
-    bounded = F.when(F.abs(coefficient) > 1, F.signum(coefficient)).otherwise(coefficient)
+    # Rounding may give a constant some variance, and push the coefficient just beyond 1.
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    a_varies, b_varies = (F.min(F.when(both, F.col(side))) < F.max(F.when(both, F.col(side))) for side in "ab")
+    bounded = F.when(a_varies & b_varies, F.signum(coefficient) * F.least(F.abs(coefficient), F.lit(1.0)))
     return (
         union_all([values, every_pair])
         .groupBy("column_a", "column_b")

@@ -33,9 +33,20 @@ def patient_records(lines: DataFrame, *keep: str) -> DataFrame:
     return classify_lines(lines).where(F.col("kind").isin("short", "complete")).select(*keep, *values)
 
 
+def first_records(lines: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` :func:`patient_records` with the smallest ``line_id``."""
+    return patient_records(lines, "line_id").orderBy("line_id").limit(limit).drop("line_id")
+
+
 def overflow_lines(lines: DataFrame) -> DataFrame:
-    """The lines with too many fields, unchanged."""
-    return classify_lines(lines).where(F.col("kind") == "overflow").select(*lines.columns)
+    """The lines of the kind ``overflow``, unchanged."""
+    return _over_long(lines).where(F.col("kind") == "overflow").select(*lines.columns)
+
+
+def _over_long(lines: DataFrame) -> DataFrame:
+    """The classified lines with too many fields. Most lines have too few commas, and need no splitting."""
+    commas = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(",")))
+    return classify_lines(lines.where(commas >= _WIDTH)).where(F.size("fields") > _WIDTH)
 
 
 def reconcile_files(lines: DataFrame) -> DataFrame:
@@ -54,7 +65,7 @@ def reconcile_files(lines: DataFrame) -> DataFrame:
 
 
 def recover_second_records(lines: DataFrame) -> DataFrame:
-    """Rescue the complete record at the end of each overflowing line.
+    """Rescue the complete record at the end of each line with too many fields, be it a header.
 
     Its id shares a field with the end of the broken record, and can be cut off that field as long as
     it is a UUID. ``broken_id`` names the record that the source has to send again.
@@ -62,8 +73,7 @@ def recover_second_records(lines: DataFrame) -> DataFrame:
     fields, second = F.col("fields"), F.col("second")
     glued_id = F.right(F.element_at(fields, -_WIDTH), F.lit(UUID_LENGTH))
     recovered = matches_whole(glued_id, f"(?i){UUID_PATTERN}")
-    overflowing = classify_lines(lines).where(F.col("kind") == "overflow")
-    return compute_once(overflowing, second=F.when(recovered, F.slice(fields, -_WIDTH, _WIDTH))).select(
+    return compute_once(_over_long(lines), second=F.when(recovered, F.slice(fields, -_WIDTH, _WIDTH))).select(
         "line_id",
         F.size(fields).alias("field_count"),
         field_at(fields, 0).alias("broken_id"),

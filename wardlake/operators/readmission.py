@@ -31,14 +31,14 @@ def flag_after_previous(encounters: DataFrame) -> DataFrame:
     """Flag encounters that start at most 30 days after the stop of the patient's previous one."""
     known = encounters.where(F.col("patient").isNotNull())
     timed = with_times(known.select(F.col("id").alias("encounter_id"), "patient", "start", "stop"))
-    ordered = with_previous(timed, hot_patients(encounters), ["start", "encounter_id", "stop"], "previous")
-    gap = days_between("previous.stop", "start")
+    ordered = with_previous(timed, hot_patients(encounters), ["start", "encounter_id", "stop"], "stop", "prev_stop")
+    gap = days_between("prev_stop", "start")
     return ordered.select(
         "encounter_id",
         "patient",
         "start",
         "stop",
-        F.col("previous.stop").alias("prev_stop"),
+        "prev_stop",
         gap.alias("days_since_last"),
         _flag(gap <= READMISSION_DAYS).alias("is_readmission"),
     )

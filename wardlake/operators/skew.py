@@ -7,6 +7,7 @@ Which keys count as hot only decides how work is spread; results never depend on
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -23,7 +24,6 @@ MAX_PIECES = 4_096
 # A key right at the threshold is drawn this often, which measures it to about a tenth.
 _DRAWS_AT_THRESHOLD = 100
 _SALT = "_salt"
-_SALTED_COLUMNS = 3
 
 
 @dataclass(frozen=True)
@@ -83,11 +83,16 @@ class HotKeys:
 def salt(rows: DataFrame, pieces: int) -> Column:
     """A number below ``pieces`` that spreads even exact copies of a row.
 
-    It depends on the row's input partition and content but not on row order, so a task that is run
-    again after a lost executor sends every row where it went before. Only the leading columns enter
-    it, which leaves Spark free not to read the others.
+    A task that is run again after a lost executor must send every row where it went before. Rows that
+    come straight from storage always come in the same order, so their position will do. After a shuffle
+    they don't, and only their partition and content can be relied on.
     """
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns[:_SALTED_COLUMNS]), F.lit(pieces)).cast("int")
+    stable = [F.spark_partition_id(), *rows.columns] if _is_shuffled(rows) else [F.monotonically_increasing_id()]
+    return F.pmod(F.xxhash64(*stable), F.lit(pieces)).cast("int")
+
+
+def _is_shuffled(rows: DataFrame) -> bool:
+    return re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()) is not None
 
 
 def salted_join(

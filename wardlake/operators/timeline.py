@@ -96,36 +96,38 @@ def with_running(
     return _with_carry(local, carry, hot).select(*rows.columns, *combined)
 
 
-def with_previous(rows: DataFrame, hot: HotKeys, order: Sequence[str], name: str) -> DataFrame:
-    """Return the key and ``order`` columns, and as the struct ``name`` those of the key's previous row.
+def with_previous(rows: DataFrame, hot: HotKeys, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Return the key and ``order`` columns, and under ``name`` the ``value`` of the key's previous row.
 
-    Rows are ordered ascending with nulls first. Of several equal rows, one follows the row before them
-    and the others follow a copy of themselves.
+    ``value`` is one of the ``order`` columns. Rows are ordered ascending with nulls first. Of several
+    equal rows, one follows the row before them and the others follow a copy of themselves.
     """
     columns = [*hot.columns, *order]
     if not hot.sizes:
         per_key = Window.partitionBy(*hot.columns).orderBy(*order)
-        return rows.select(*columns, F.lag(F.struct(*order)).over(per_key).alias(name))
+        return rows.select(*columns, F.lag(value).over(per_key).alias(name))
 
     sliced = _sliced(rows.select(*columns, F.struct(*order).alias(_POSITION)), hot)
     slices = (
         sliced.where(hot.is_hot)
         .groupBy(*hot.columns, _SLICE)
         .agg(F.max(_POSITION).alias("last"), F.count("*").alias("size"))
-        .withColumn("before", F.lag("last").over(Window.partitionBy(*hot.columns).orderBy(_SLICE)))
+        .withColumn("before", F.lag(F.col("last")[value]).over(Window.partitionBy(*hot.columns).orderBy(_SLICE)))
     )
     slices = materialize(slices)
 
     per_slice = Window.partitionBy(*hot.columns, _SLICE).orderBy(*order)
-    local = sliced.where(~_on_cut()).withColumn(name, F.lag(_POSITION).over(per_slice))
-    between_cuts = _with_carry(local, slices, hot).select(
-        *columns, F.coalesce(name, "_carry.before").alias(name)
+    local = sliced.where(~_on_cut()).withColumns(
+        {name: F.lag(value).over(per_slice), "_opens_slice": F.lag(_SLICE).over(per_slice).isNull()}
+    )
+    between_cuts = _with_carry(local, slices.drop("last"), hot).select(
+        *columns, F.when(F.col("_opens_slice"), F.col("_carry.before")).otherwise(F.col(name)).alias(name)
     )
     # The rows on a cut are all equal, so their count is enough to write them out again.
     on_cuts = _numbered_copies(slices.where(_on_cut()), F.col("size"), hot).select(
         *hot.columns,
         "last.*",
-        F.when(F.col("copy_no") == 0, F.col("before")).otherwise(F.col("last")).alias(name),
+        F.when(F.col("copy_no") == 0, F.col("before")).otherwise(F.col("last")[value]).alias(name),
     )
     return between_cuts.unionByName(on_cuts)
 

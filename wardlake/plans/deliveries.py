@@ -155,7 +155,7 @@ def _carry_into_silver(patients: Table, silver: Table, crosswalk: Crosswalk) ->
     missing = [version for version in delivery_versions(patients) if not silver.committed(version.change.key)]
     if not missing:
         return
-    changed = patients.rows_added_by(missing)
+    changed = patients.changes(missing)
     crosswalk.extend(changed.where(~F.col(DELETED)).select("id"))
     rows = crosswalk.tokenize(generalize_patients(changed, STANDARD, VERSION, DELETED), "id")
     rows = rows.select("*", _step([version.number for version in missing], VERSION)).drop(VERSION)

@@ -70,8 +70,8 @@ def erase_everywhere(
         requests = requests.unionByName(by_token.drop("token"))
     ids = KeySet(requests.select("id"))
 
-    plans, certificate = lake.restricted("erasure_plans"), _certificate(requests, ids, lake)
-    planned = plans.rows_added_by([plans.append(certificate, Change("plan", run_id))]).select(*certificate.columns)
+    plans = lake.restricted("erasure_plans")
+    certificate = plans.rows_added_by(plans.append(_certificate(requests, ids, lake), Change("plan", run_id)))
 
     def erase(table: Table, keys: KeySet, where: str | GluedFields) -> None:
         erase_from(table, keys, where)
@@ -85,9 +85,8 @@ def erase_everywhere(
     if crosswalk.table.current():
         erase(crosswalk.table, ids, CROSSWALK.where)
 
-    entries = planned.withColumns({"run_id": F.lit(run_id), "erased_at": F.current_timestamp()})
-    log = lake.restricted("erasure_log")
-    return log.rows_added_by([log.append(entries, Change("log", run_id))]).select(*certificate.columns)
+    log, stamp = lake.restricted("erasure_log"), {"run_id": F.lit(run_id), "erased_at": F.current_timestamp()}
+    return log.rows_added_by(log.append(certificate.withColumns(stamp), Change("log", run_id))).drop(*stamp)
 
 
 def _certificate(requests: DataFrame, ids: KeySet, lake: Lake) -> DataFrame:

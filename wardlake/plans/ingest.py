@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardlake.errors import VerificationError
-from wardlake.operators.access_log import STORAGE_SOURCE, invalid_files, storage_events
 from wardlake.operators.catalog import infer_types
 from wardlake.operators.encounters import current_encounters, rejected_encounters
 from wardlake.operators.frames import literal_rows
@@ -65,17 +64,6 @@ def load_typed_encounters(encounters: DataFrame, lake: Lake, run_id: str | None
     )
 
 
-def load_storage_events(files: DataFrame, lake: Lake, source: str = STORAGE_SOURCE) -> Version:
-    """Replace the flat table of storage events, partitioned by day, and the list of invalid log files."""
-    events = storage_events(files, source).hint("rebalance", "log_date")
-    version, _ = concurrently(
-        lake.spark,
-        partial(lake.audit("storage_events").replace, events, partition_by=["log_date"]),
-        partial(lake.audit("invalid_log_files").replace, invalid_files(files)),
-    )
-    return version
-
-
 def crawl_tables(tables: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
     """Infer the types of all text columns, store the schemas as the catalog, and return the findings."""
     findings = materialize(infer_types(tables))

@@ -1,20 +1,18 @@
-"""Jobs that examine tables and the audit trail, and keep what they find."""
+"""The job that runs checks on a table, and keeps their outcomes and a report."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlake.errors import QualityError
-from wardlake.operators.access_log import STORAGE_SOURCE
-from wardlake.operators.access_reports import daily_totals, latest_storage_events
 from wardlake.operators.checks import FIGURES, Check, RowCheck, failure_examples, run_checks
-from wardlake.operators.patient_rows import well_formed_rows
-from wardlake.operators.text_profile import profile_columns
 from wardlake.sources.commit_log import Change
 from wardlake.sources.lake import Lake, new_run_id
 
@@ -52,65 +50,46 @@ def check_table(
     """
     run_id = run_id or new_run_id()
     table = lake.audit(suite)
-    outcomes = run_checks(rows, checks)
     stamp = {"source": F.lit(source), "run_id": F.lit(run_id), "checked_at": F.current_timestamp()}
-    version = table.append(outcomes.withColumns(stamp), Change("check", run_id))
-    stored = table.rows_added_by([version]).select(*outcomes.columns)
-
-    results = stored.collect()
-    failed = tuple(result.check_name for result in results if not result.success)
-    details = {r.check_name: {name: r[name] for name in FIGURES if r[name] is not None} for r in results}
-    violated = [c for c in checks if isinstance(c, RowCheck) and c.column and details[c.name].get("unexpected_count")]
-    if examples and violated:
-        for example in failure_examples(rows, violated, examples).orderBy("example_no").collect():
-            details[example.check_name].setdefault("partial_unexpected_list", []).append(example.bad_value)
+    version = table.append(run_checks(rows, checks).withColumns(stamp), Change("check", run_id))
+    outcomes = table.rows_added_by(version).drop(*stamp)
+    results = outcomes.collect()
 
     report = lake.root / "audit" / "reports" / f"{suite}_{run_id}.json"
     if not report.exists():
-        report.create_json(
-            {
-                "run_timestamp": f"{version.committed_at:%Y%m%d_%H%M%S}",
-                "source": source,
-                "row_count": next((r.element_count for r in results if r.element_count is not None), None),
-                "checks_passed": len(results) - len(failed),
-                "checks_total": len(results),
-                "all_pass": not failed,
-                "results": [
-                    {"check": r.check_name, "success": r.success, "detail": details[r.check_name]} for r in results
-                ],
-            }
-        )
+        offenders = _offending_values(rows, checks, results, examples)
+        heading = {"run_timestamp": f"{version.committed_at:%Y%m%d_%H%M%S}", "source": source}
+        report.create_json({**heading, **_findings(results, offenders)})
+
+    failed = tuple(result.check_name for result in results if not result.success)
     level = logging.WARNING if failed else logging.INFO
     logger.log(level, "%s: %d of %d checks failed; see %s", suite, len(failed), len(results), report.path)
-    return CheckReport(stored, failed, report.path)
-
-
-def profile_patients(extract: DataFrame, lake: Lake) -> DataFrame:
-    """Profile the well-formed rows of the extract. The profile shows raw values, so it is restricted."""
-    table = lake.restricted("patient_profile")
-    table.replace(profile_columns(well_formed_rows(extract)), Change("profile"))
-    return table.read()
-
-
-@dataclass(frozen=True)
-class TrailStatus:
-    """What some log files hold: their number, their storage events, and the ``latest`` of those."""
-
-    log_files: int
-    storage_events: int
-    latest: DataFrame
-
-    @property
-    def active(self) -> bool:
-        return self.storage_events > 0
-
-
-def check_trail(files: DataFrame, source: str = STORAGE_SOURCE) -> TrailStatus:
-    """Verify that storage access is being logged, and warn if it is not."""
-    totals = daily_totals(files, source).agg(F.sum("log_files"), F.sum("storage_events")).fillna(0).first()
-    status = TrailStatus(*totals, latest_storage_events(files, source=source))
-    if status.active:
-        logger.info("the trail is active: %d storage events in %d files", status.storage_events, status.log_files)
-    else:
-        logger.warning("no storage events in %d log files; check what the trail records", status.log_files)
-    return status
+    return CheckReport(outcomes, failed, report.path)
+
+
+def _offending_values(
+    rows: DataFrame, checks: Sequence[Check], results: Sequence[Row], limit: int
+) -> dict[str, list[str]]:
+    violated = {result.check_name for result in results if result.unexpected_count}
+    with_values = [check for check in checks if check.name in violated and isinstance(check, RowCheck) and check.column]
+    values = defaultdict(list)
+    if limit and with_values:
+        for example in failure_examples(rows, with_values, limit).orderBy("example_no").collect():
+            values[example.check_name].append(example.bad_value)
+    return values
+
+
+def _findings(results: Sequence[Row], offenders: Mapping[str, list[str]]) -> dict[str, Any]:
+    entries = []
+    for result in results:
+        detail = {name: result[name] for name in FIGURES if result[name] is not None}
+        if result.check_name in offenders:
+            detail["partial_unexpected_list"] = offenders[result.check_name]
+        entries.append({"check": result.check_name, "success": result.success, "detail": detail})
+    return {
+        "row_count": next((result.element_count for result in results if result.element_count is not None), None),
+        "checks_passed": sum(result.success for result in results),
+        "checks_total": len(results),
+        "all_pass": all(result.success for result in results),
+        "results": entries,
+    }

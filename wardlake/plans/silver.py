@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.errors import VerificationError
+from wardlake.operators.checks import Check
 from wardlake.operators.deidentify import (
     STANDARD,
     Profile,
@@ -21,6 +22,7 @@ from wardlake.operators.key_set import KeySet
 from wardlake.operators.patient_rows import malformed_rows, well_formed_rows
 from wardlake.operators.skew import HotKeys, salted_join
 from wardlake.plans.crosswalk import Crosswalk
+from wardlake.plans.quality import check_table
 from wardlake.session import concurrently
 from wardlake.sources.commit_log import Change, Version
 from wardlake.sources.lake import SILVER_PROPERTIES, Lake, new_run_id
@@ -38,13 +40,16 @@ def publish_patients(
     extract: DataFrame,
     lake: Lake,
     profile: Profile = STANDARD,
+    *,
     erasure_requests: DataFrame | None = None,
+    gate: Sequence[Check] = (),
     run_id: str | None = None,
 ) -> Version:
     """Replace the silver patient table with the de-identified extract.
 
     Malformed rows go to quarantine, and patients who asked for erasure are left out. The new version
-    is committed only if every raw row is accounted for; its summary holds that account.
+    is committed only if it passes the checks in ``gate`` and every raw row is accounted for; its
+    summary holds that account.
     """
     run_id = run_id or new_run_id()
     patients, erased = well_formed_rows(extract), None
@@ -68,6 +73,8 @@ def publish_patients(
         account = {"raw_rows": raw_rows, "quarantine_rows": quarantine_rows, "erased_rows": erased_rows}
         if raw_rows != silver_rows + quarantine_rows + erased_rows:
             raise VerificationError(f"{silver_rows} silver rows do not reconcile with {account}")
+        if gate:
+            check_table(written, gate, lake, suite="publish_gate", source=f"candidate of run {run_id}").enforce()
         return account
 
     silver = crosswalk.tokenize_patients(generalize_patients(patients, profile), hot)

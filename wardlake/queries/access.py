@@ -14,8 +14,7 @@ from wardlake.operators.access_reports import (
     direct_access,
     trail_coverage,
 )
-from wardlake.plans.ingest import load_storage_events
-from wardlake.plans.quality import check_trail
+from wardlake.plans.access import check_trail, load_storage_events
 from wardlake.sources.inputs import load
 from wardlake.sources.lake import Lake
 

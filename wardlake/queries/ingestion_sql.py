@@ -35,7 +35,7 @@ WITH {LINES}
 SELECT line_id, len(fields)::INT AS field_count, fields[1] AS broken_id,
        coalesce(regexp_matches(lower(fields[-28]), '{UUID}$'), false) AS recovered,
        CASE WHEN recovered THEN right(fields[-28], 36) END AS id, {_SECOND_RECORD}
-FROM lines WHERE kind = 'overflow'
+FROM lines WHERE len(fields) > 28
 """
 
 # All columns of the quarantine but the time of the run.

@@ -10,10 +10,10 @@ from wardlake.operators.associations import associations
 from wardlake.operators.finance import summarize_finances
 from wardlake.operators.frames import per_table
 from wardlake.operators.numeric_profile import correlations, describe_numbers, histograms
-from wardlake.operators.patient_lines import patient_records
+from wardlake.operators.patient_lines import first_records
 from wardlake.operators.sketches import active_patients, cost_quantiles, distinct_estimates, frequent_values
 from wardlake.operators.text_profile import distribution_drift, profile_columns, top_values
-from wardlake.plans.quality import profile_patients
+from wardlake.plans.profiling import profile_patients
 from wardlake.sources.inputs import load, load_all, load_patients
 from wardlake.sources.lake import Lake
 
@@ -34,8 +34,7 @@ def patient_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_first_rows(spark: SparkSession, data_dir: str, sample_rows: int = 5_000) -> DataFrame:
     """A quick look at a new CSV extract: nulls, distinct values and top value in its first usable lines."""
-    records = patient_records(load(spark, data_dir, "patient_lines"), "line_id")
-    return profile_columns(records.orderBy("line_id").limit(sample_rows)).selectExpr(
+    return profile_columns(first_records(load(spark, data_dir, "patient_lines"), sample_rows)).selectExpr(
         "column_name", "row_count AS sample_rows", "null_count", "distinct_count", "top_value", "top_count"
     )
 

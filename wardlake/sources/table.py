@@ -9,6 +9,7 @@ A table supports one writer at a time.
 from __future__ import annotations
 
 import dataclasses
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
@@ -22,6 +23,8 @@ from wardlake.errors import NotVersionedError, SchemaError, VersionError
 from wardlake.sources.commit_log import Change, CommitLog, Field, Layout, Mode, Version
 from wardlake.sources.location import Location
 
+logger = logging.getLogger(__name__)
+
 # Optional column of a merge: true removes the key instead of replacing its rows.
 DELETED = "_deleted"
 # Column of a stepwise merge: the zero-based position of the change that a row belongs to.
@@ -79,21 +82,25 @@ class Table:
         chain = self._log.chain(version)
         layout = chain[-1].layout
 
-        def changes(commits: Sequence[Version]) -> DataFrame:
+        def picked(commits: Sequence[Version]) -> DataFrame:
             written = self._written(commits, layout)
             return only(written) if only else written
 
-        rows = changes(chain)
+        rows = picked(chain)
         if merges := [commit for commit in chain[1:] if commit.mode is Mode.MERGE and commit.folder]:
             keys = [field.name for field in layout.fields if field.stored_as in layout.merge_keys]
             hidden = [F.col(f"rows.{key}").eqNullSafe(F.col(f"newer.{key}")) for key in keys]
             hidden.append(F.col(f"rows.{VERSION}") < F.col(f"newer.{VERSION}"))
-            rows = rows.alias("rows").join(changes(merges).alias("newer"), hidden, "left_anti")
+            rows = rows.alias("rows").join(picked(merges).alias("newer"), hidden, "left_anti")
         if any(commit.mode is Mode.MERGE for commit in chain):
             rows = rows.where(~F.col(DELETED))
         return rows.drop(VERSION, DELETED)
 
-    def rows_added_by(self, versions: Sequence[Version]) -> DataFrame:
+    def rows_added_by(self, version: Version) -> DataFrame:
+        """The rows that one append or replacement wrote."""
+        return self.changes([version]).drop(VERSION, DELETED)
+
+    def changes(self, versions: Sequence[Version]) -> DataFrame:
         """The rows that some commits wrote, with ``_version`` and with ``_deleted`` true for removals."""
         return self._written(versions, versions[-1].layout)
 
@@ -203,9 +210,9 @@ class Table:
         folder, count = self._write_folder(rows, number, layout)
         summary = {**change.summary, "written_rows": count}
         if verify:
-            candidate = self._written([self._draft(number, mode, change, layout, folder)], layout)
+            candidate = self.rows_added_by(self._draft(number, mode, change, layout, folder))
             try:
-                summary.update(verify(candidate.drop(VERSION, DELETED), count) or {})
+                summary.update(verify(candidate, count) or {})
             except Exception:
                 self._discard(folder)
                 raise
@@ -245,6 +252,8 @@ class Table:
 
     def _commit(self, version: Version) -> Version:
         self._log.add(version)
+        change = version.change
+        logger.info("%s is at version %d: %s %s", self.location.path, version.number, change.operation, change.summary)
         if self.spark.catalog.tableExists(self._view):
             self.view_name()
         return version

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import utc_hour
 from wardlake.functions.parsing import read_time
 from wardlake.functions.text import or_empty
-from wardlake.operators.access_log import ACCESS_DENIED, storage_records, without_redeliveries
+from wardlake.operators.access_log import ACCESS_DENIED, LAKE_STORAGE, Storage, storage_records, without_redeliveries
 from wardlake.operators.frames import compute_once, union_all
 from wardlake.operators.intervals import chain_intervals
 from wardlake.sources.lake import Lake
@@ -24,11 +24,11 @@ def _timed_events(records: DataFrame, *fields: str) -> DataFrame:
     return compute_once(distinct, time=read_time("time")).dropna(subset="time")
 
 
-def hourly_counts(files: DataFrame, lake: Lake) -> StreamJob:
+def hourly_counts(files: DataFrame, lake: Lake, storage: Storage = LAKE_STORAGE) -> StreamJob:
     """Keep storage events counted per hour, bucket and kind. A late record counts in its own hour."""
     key = ["hour_start", "bucket", "event"]
     counts = (
-        _timed_events(storage_records(files), "bucket", "event", "error_code", "bytes_out")
+        _timed_events(storage_records(files, storage), "bucket", "event", "error_code", "bytes_out")
         .withColumns({"hour_start": utc_hour("time"), "bucket": or_empty("bucket"), "event": or_empty("event")})
         .groupBy(*key)
         .agg(
@@ -45,13 +45,13 @@ def hourly_counts(files: DataFrame, lake: Lake) -> StreamJob:
     return StreamJob("hourly_counts", lake, counts, apply, table, [table], output_mode="update")
 
 
-def working_sessions(files: DataFrame, lake: Lake) -> StreamJob:
+def working_sessions(files: DataFrame, lake: Lake, storage: Storage = LAKE_STORAGE) -> StreamJob:
     """Keep each principal's storage accesses grouped into sessions. A late record may join two of them.
 
     Spark's session windows would emit a session only behind a watermark, and drop what comes later.
     Here a batch is chained with the stored sessions within its reach, and the outcome replaces those.
     """
-    events = _timed_events(storage_records(files).dropna(subset="principal"), "principal")
+    events = _timed_events(storage_records(files, storage).dropna(subset="principal"), "principal")
     sessions = lake.audit("access_sessions").create_if_missing(
         "principal string, session_start timestamp, session_end timestamp, requests bigint"
     )

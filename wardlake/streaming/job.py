@@ -40,6 +40,7 @@ class Batch:
 
     @property
     def change(self) -> Change:
+        """What to commit the batch's writes under, so that none is made twice."""
         return Change("stream", self.key)
 
 
@@ -95,7 +96,7 @@ class StreamJob:
         """Write the batch out, so that it and its state are evaluated once however often it is read."""
         if self.journal:
             version = self.journal.append(rows, Change("stream", key))
-            yield Batch(self.journal.rows_added_by([version]).select(*rows.columns), version.written_rows, key)
+            yield Batch(self.journal.rows_added_by(version), version.written_rows, key)
             return
         spark = self.lake.spark
         staging, written = Location(spark, scratch_folder(spark)), Observation()

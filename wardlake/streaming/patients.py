@@ -11,10 +11,10 @@ from wardlake.operators.deidentify import generalize_patients
 from wardlake.operators.deliveries import newest_updates
 from wardlake.operators.frames import union_all
 from wardlake.operators.key_set import KeySet
-from wardlake.operators.patient_lines import patient_records
+from wardlake.operators.patient_lines import overflow_lines, patient_records
 from wardlake.operators.skew import HotKeys
 from wardlake.plans.crosswalk import Crosswalk
-from wardlake.plans.ingest import quarantine_overflow_lines
+from wardlake.plans.silver import MALFORMED_REASON
 from wardlake.session import concurrently
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import DELETED
@@ -23,20 +23,23 @@ from wardlake.streaming.job import Batch, StreamJob
 
 def deidentify_lines(lines: DataFrame, lake: Lake) -> StreamJob:
     """Append arriving patient CSV lines to silver, de-identified, and overflowing ones to quarantine."""
-    crosswalk = Crosswalk(lake)
-    silver = lake.silver("patients").create_if_missing(generalize_patients(patient_records(lines)).schema)
+    patients, crosswalk = generalize_patients(patient_records(lines)), Crosswalk(lake)
+    overflow = overflow_lines(lines.select("file_name", "line_text"))
+    silver = lake.silver("patients").create_if_missing(patients.schema)
 
     def append_silver(batch: Batch) -> None:
-        patients = patient_records(batch.rows)
-        crosswalk.extend(patients.select("id"), batch.key)
-        hot = HotKeys.find(patients, ["id"], batch.size)
-        silver.append(crosswalk.tokenize_patients(generalize_patients(patients), hot), batch.change)
+        rows = batch.rows.where(F.col("line_text").isNull()).select(*patients.columns)
+        crosswalk.extend(rows.select("id"), batch.key)
+        silver.append(crosswalk.tokenize_patients(rows, HotKeys.find(rows, ["id"], batch.size)), batch.change)
+
+    def append_quarantine(batch: Batch) -> None:
+        rows = batch.rows.dropna(subset="line_text").select(*overflow.columns)
+        lake.set_aside("patient_lines", rows, MALFORMED_REASON, batch.key)
 
     def apply(batch: Batch) -> None:
-        quarantine = partial(quarantine_overflow_lines, batch.rows, lake, batch.key)
-        concurrently(lake.spark, partial(append_silver, batch), quarantine)
+        concurrently(lake.spark, partial(append_silver, batch), partial(append_quarantine, batch))
 
-    return StreamJob("deidentify_lines", lake, lines, apply, silver)
+    return StreamJob("deidentify_lines", lake, union_all([patients, overflow]), apply, silver)
 
 
 def live_patients(updates: DataFrame, requests: DataFrame, lake: Lake) -> StreamJob:
