@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.dense_data import write_dense
 from tests.hard_data import write_empty, write_skewed
 from tests.support import LARGE_DATA_SETTINGS, DataSet, local_session, settings
 from wardlake.operators.skew import MIN_HOT_ROWS_SETTING
@@ -32,13 +33,15 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def data_sets(spark, data_root, tmp_path_factory) -> dict[str, DataSet]:
-    """Regular tables, skewed ones with odd values, empty ones and, if they are there, ones full of nulls."""
-    skewed, empty = tmp_path_factory.mktemp("skewed"), tmp_path_factory.mktemp("empty")
+    """Regular, skewed, dense and empty tables and, if they are there, ones full of nulls and repeats."""
+    skewed, dense, empty = (tmp_path_factory.mktemp(name) for name in ("skewed", "dense", "empty"))
     write_skewed(data_root / "sf0.001", skewed)
+    write_dense(data_root / "sf0.001", dense)
     write_empty(data_root / "sf0.001", empty)
     found = {
         "regular": DataSet(spark, data_root / "sf0.01"),
         "skewed": DataSet(spark, skewed, LARGE_DATA_SETTINGS),
+        "dense": DataSet(spark, dense),
         "empty": DataSet(spark, empty),
     }
     if (data_root / "odd").is_dir():

@@ -98,6 +98,13 @@ def test_looking_after_a_table(run, data, lake, capsys):
     assert len(released) == 3 and all(Path(folder).is_dir() for folder in released)
 
 
+def test_altering_a_table(lake):
+    table = lake.silver("things").create_if_missing("id int, zip string, maiden string, address string")
+    changes = "--drop maiden address --rename zip zip3 --widen id bigint --add seen date --add note string"
+    assert main(["alter", "--table", table.location.path, *changes.split()]) == 0
+    assert table.read().dtypes == [("id", "bigint"), ("zip3", "string"), ("seen", "date"), ("note", "string")]
+
+
 def test_profiles_of_a_table_and_of_the_first_lines(run, data, lake, tmp_path):
     run("profile-table", table=f"{data.path}/released_patients.parquet")
     assert lake.restricted("profile_released_patients_correlations").read().count() == 10
@@ -119,6 +126,7 @@ def test_erasure_covers_the_tables_of_all_jobs(spark, run, data, lake, tmp_path)
     for name in ("raw_encounters", "raw_claims"):
         spark.read.parquet(f"{data.path}/{name}.parquet").write.parquet(str(landing / name))
 
+    run("mint-tokens", "updates")
     run("refresh", warn_only=True)
     silver = (lake.root / "silver").path
     run("consent-dimension", table=f"{silver}/patients", dimension=f"{silver}/dim_patient_consent")

@@ -8,13 +8,8 @@ from tests.support import Crash, crash_before_commit, input_rows, rows_of, store
 from wardlake.operators.deliveries import field_changes
 from wardlake.operators.frames import literal_rows
 from wardlake.plans.consent import consent_register, merge_consent, publish_dimension, register_patients
-from wardlake.plans.deliveries import (
-    apply_deliveries,
-    delivery_history,
-    patient_table,
-    publish_checked_deliveries,
-    start_patient_table,
-)
+from wardlake.plans.deliveries import apply_deliveries, delivery_history, patient_table, start_patient_table
+from wardlake.plans.delivery_gate import publish_checked_deliveries
 from wardlake.sources.lake import Lake
 
 WEEK_1, WEEK_2, WEEK_3 = (date(2026, 1, day) for day in (5, 12, 19))
@@ -87,6 +82,8 @@ def test_an_erased_patient_is_not_brought_back_by_a_later_run(spark, lake):
 
 def test_a_failing_delivery_is_held_back_whole_and_later_ones_keep_their_tokens(spark, lake):
     records = [update(WEEK_1, 1, "a"), update(WEEK_2, 2, "a"), update(WEEK_2, 3, "b", gender="f", zip="x")]
+    # What the unchecked patient table has taken must not get into silver by that way.
+    apply_deliveries(input_rows(spark, "patient_updates", records), lake)
     publish_checked_deliveries(input_rows(spark, "patient_updates", records), lake)
     records.append(update(WEEK_3, 4, "a"))
     verdicts = publish_checked_deliveries(input_rows(spark, "patient_updates", records), lake)

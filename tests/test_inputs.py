@@ -142,24 +142,25 @@ def log_root(tmp_path) -> str:
 def test_the_trail_check_reads_only_its_day(spark, log_root):
     files = read_access_log(spark, log_root, date(2026, 3, 30))
     assert all("2026/03/30" in path for path in files.inputFiles())
-    status = check_trail(files)
+    status = check_trail(files, Storage())
     assert (status.active, status.log_files, status.storage_events) == (True, 2, 12)
     assert rows_of(status.latest) == [(n, f"2026-03-30T{n + 1:02d}:00:00Z", None, "", "") for n in range(1, 11)]
 
 
 @pytest.mark.parametrize(("day", "log_files"), [(29, 1), (28, 0)], ids=["no_events", "no_folder"])
 def test_a_silent_trail_gives_a_warning(spark, log_root, caplog, day, log_files):
-    status = check_trail(read_access_log(spark, log_root, date(2026, 3, day)))
+    status = check_trail(read_access_log(spark, log_root, date(2026, 3, day)), Storage())
     assert (status.active, status.log_files) == (False, log_files)
     assert "no storage events" in caplog.text
 
 
 def test_the_storage_service_can_be_named(spark, log_root):
-    assert check_trail(read_access_log(spark, log_root), Storage(source="other")).storage_events == 1
+    with settings(spark, {"spark.wardlake.storage.source": "other"}):
+        assert check_trail(read_access_log(spark, log_root), Storage.configured(spark)).storage_events == 1
 
 
 def test_flattening_lists_invalid_files(spark, lake, log_root):
-    load_storage_events(read_access_log(spark, log_root), lake)
+    load_storage_events(read_access_log(spark, log_root), lake, Storage())
     events = lake.audit("storage_events").read().select("log_date", "record_no")
     assert rows_of(events) == [(date(2026, 3, 30), number) for number in range(2, 14)]
     [(path, _)] = rows_of(lake.audit("invalid_log_files").read())

@@ -13,6 +13,7 @@ from wardlake.models.access_anomalies import score_days
 from wardlake.models.linkage import FIELD_KEYS, comparison_keys, link_patients, pattern_counts
 from wardlake.models.return_risk import discharge_features, train_and_score
 from wardlake.models.segments import USAGE_COLUMNS
+from wardlake.operators.access_log import Storage
 from wardlake.queries import predictions
 from wardlake.queries.shared_sql import PATIENTS, STAYS
 from wardlake.sources.inputs import load, load_patients
@@ -134,7 +135,7 @@ def test_a_night_of_raw_downloads_outranks_a_principal_who_is_always_busy(spark)
             records += accesses(f"user/analyst-{analyst}", day, 10, "gold/summary", 3 + day % 3)
     log = {"file_path": "log.json.gz", "delivered_at": datetime(2026, 3, 15), "body": json.dumps({"Records": records})}
 
-    first, second = score_days(input_rows(spark, "access_log_files", [log])).orderBy("review_rank").take(2)
+    first, second = score_days(input_rows(spark, "access_log_files", [log]), Storage()).orderBy("review_rank").take(2)
     assert (first.principal, first.day) == ("user/analyst-1", date(2026, 3, 9))
     assert first.main_reason in ("phi_requests", "off_hours_requests")
     assert first.anomaly_score > 3 * second.anomaly_score

@@ -84,8 +84,10 @@ def test_late_stays_restate_only_the_months_that_they_change(spark, lake):
     records = [dict(zip(("patient", "start", "stop", "loaded_on"), visit, strict=True)) for visit in visits]
     encounters, gold = input_rows(spark, "raw_encounters", records), lake.gold("monthly_readmissions")
     update_monthly_counts(encounters, gold, through=early)
-    assert update_monthly_counts(encounters, gold).written_rows == 4
-    assert update_monthly_counts(encounters, gold).number == 2
+    gold.compact(max_folders=0)
+    restatement = update_monthly_counts(encounters, gold)
+    assert (restatement.change.operation, restatement.written_rows) == ("restate", 4)
+    assert update_monthly_counts(encounters, gold) == restatement
 
     assert rows_of(gold.read()) == rows_of(monthly_counts(encounters))
     assert rows_of(restated_months(gold, since=1)) == [

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pathlib import PurePosixPath
 
 from wardlake.cli.options import INPUT_OPTIONS, Invocation
+from wardlake.operators.access_log import Storage
 from wardlake.operators.checks import Check
 from wardlake.operators.deidentify import PROFILES
 from wardlake.operators.erasure_scope import whole_person_requests
@@ -27,9 +28,12 @@ from wardlake.plans import (
     silver,
     views,
 )
+from wardlake.plans.crosswalk import Crosswalk
+from wardlake.plans.delivery_gate import publish_checked_deliveries
 from wardlake.plans.refresh import Refresh
 from wardlake.queries.index import QUERIES
 from wardlake.rules import AUDITS, SILVER_RULES
+from wardlake.sources import evolution
 from wardlake.sources.catalog import publish_to_catalog
 from wardlake.sources.inputs import read_access_log, read_landing, read_lines, read_numbered_lines, read_stored
 from wardlake.sources.lake import new_run_id
@@ -41,6 +45,8 @@ Action = Callable[[Invocation], None]
 
 @dataclass(frozen=True)
 class Command:
+    """What a command runs, and the names of its options."""
+
     run: Action
     required: list[str]
     optional: list[str]
@@ -88,10 +94,10 @@ def load_encounters(call: Invocation) -> None:
     ingest.load_typed_encounters(call.read("encounters"), call.lake, call.args.run_id)
 
 
-@command("logs lake", "storage-source")
+@command("logs lake")
 def load_access_log(call: Invocation) -> None:
     """Flatten the audit log files into a table of storage events."""
-    access.load_storage_events(read_access_log(call.spark, call.args.logs), call.lake, call.storage)
+    access.load_storage_events(read_access_log(call.spark, call.args.logs), call.lake, Storage.configured(call.spark))
 
 
 @command("patients encounters conditions claims lake")
@@ -120,6 +126,15 @@ def profile_table(call: Invocation) -> None:
     profiling.profile_table(read_stored(call.spark, call.args.table), call.lake, PurePosixPath(call.args.table).stem)
 
 
+@command("patients lake", "updates")
+def mint_tokens(call: Invocation) -> None:
+    """Give a token to every patient of the extract and the updates who has none, and verify the crosswalk."""
+    ids = well_formed_rows(call.read("patients")).select("id")
+    crosswalk = Crosswalk(call.lake)
+    crosswalk.extend(ids.union(call.read("updates").select("id")) if call.args.updates else ids)
+    crosswalk.verify()
+
+
 @command("patients lake", "erasure-requests profile gate run-id")
 def deidentify_patients(call: Invocation) -> None:
     """Replace the silver patient table with the de-identified extract."""
@@ -174,11 +189,11 @@ def _enforce(call: Invocation, checks: Sequence[Check], suite: str) -> None:
     quality.check_table(rows, checks, call.lake, suite=suite, source=source, examples=call.args.examples).enforce()
 
 
-@command("logs", "day storage-source")
+@command("logs", "day")
 def check_trail(call: Invocation) -> None:
     """Verify that storage access was logged on a day, by default today in UTC, and show the latest events."""
     files = read_access_log(call.spark, call.args.logs, call.args.day or datetime.now(UTC).date())
-    access.check_trail(files, call.storage).latest.show(truncate=False)
+    access.check_trail(files, Storage.configured(call.spark)).latest.show(truncate=False)
 
 
 @command("table catalog-table", "provider version")
@@ -236,10 +251,10 @@ def apply_deliveries(call: Invocation) -> None:
     deliveries.apply_deliveries(call.read("updates"), call.lake, call.read("erasure-requests"))
 
 
-@command("updates lake")
+@command("updates lake", "erasure-requests")
 def publish_deliveries(call: Invocation) -> None:
     """Merge the deliveries that pass the quality rules into silver, and hold back the others."""
-    verdicts = deliveries.publish_checked_deliveries(call.read("updates"), call.lake)
+    verdicts = publish_checked_deliveries(call.read("updates"), call.lake, call.read("erasure-requests"))
     verdicts.orderBy("delivered_on", ascending=False).show(truncate=False)
 
 
@@ -264,6 +279,19 @@ def migrate(call: Invocation) -> None:
     maintenance.migrate_table(call.args.source, call.table)
 
 
+@command("table", "drop rename widen add")
+def alter(call: Invocation) -> None:
+    """Drop, rename, widen and add columns, in that order, without rewriting the table."""
+    if call.args.drop:
+        evolution.drop_columns(call.table, *call.args.drop)
+    for old, new in call.args.rename:
+        evolution.rename_column(call.table, old, new)
+    for name, data_type in call.args.widen:
+        evolution.widen_column(call.table, name, data_type)
+    for name, data_type in call.args.add:
+        evolution.add_column(call.table, name, data_type)
+
+
 @command("table")
 def history(call: Invocation) -> None:
     """List a table's commits."""

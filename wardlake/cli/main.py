@@ -15,6 +15,7 @@ logger = logging.getLogger("wardlake")
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="wardlake", description="Jobs of a clinical lakehouse.")
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, command in COMMANDS.items():

@@ -9,7 +9,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlake.operators.access_log import LAKE_STORAGE, Storage
 from wardlake.operators.deidentify import PROFILES
 from wardlake.plans.refresh import STAGES
 from wardlake.queries.index import QUERIES
@@ -30,13 +29,15 @@ INPUT_OPTIONS = {
     "erasure-requests": "erasure_requests",
 }
 
+# An option that takes two values, and may be given several times.
+_PAIRS = {"nargs": 2, "action": "append", "default": []}
+
 OPTIONS = {
     **{option: {"metavar": "SOURCE", "help": f"files or table of {name}"} for option, name in INPUT_OPTIONS.items()},
     "format": {"choices": INPUT_FORMATS, "default": "parquet", "help": "inputs are such files, or catalog tables"},
     "multi-line": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "lines": {"metavar": "PATH", "help": "patient CSV files, to be read line by line"},
     "logs": {"metavar": "PATH", "help": "folder above the yyyy/MM/dd folders of gzipped audit logs"},
-    "storage-source": {"default": LAKE_STORAGE.source, "help": "eventSource of the storage service"},
     "lake": {"metavar": "PATH", "help": "root folder of the lake, to which all output goes"},
     "table": {"metavar": "PATH", "help": "location of the table"},
     "dimension": {"metavar": "PATH", "help": "location of the dimension, normally LAKE/silver/dim_patient_consent"},
@@ -54,6 +55,10 @@ OPTIONS = {
     "examples": {"type": int, "default": 0, "help": "offending values to report for each failed check"},
     "day": {"type": date.fromisoformat, "help": "a day as yyyy-mm-dd"},
     "version": {"type": int, "help": "number of a table version"},
+    "drop": {"nargs": "+", "metavar": "COLUMN", "help": "columns to drop"},
+    "rename": {**_PAIRS, "metavar": ("OLD", "NEW"), "help": "column to rename"},
+    "widen": {**_PAIRS, "metavar": ("COLUMN", "TYPE"), "help": "column to give a wider type"},
+    "add": {**_PAIRS, "metavar": ("COLUMN", "TYPE"), "help": "column to add"},
     "retention-days": {"type": int, "default": 0, "help": "how long superseded versions stay readable"},
     "warn-only": {"action": "store_true", "help": "go on when checks fail"},
     "stop-after": {"choices": STAGES, "default": STAGES[-1], "help": "last stage to run"},
@@ -81,10 +86,6 @@ class Invocation:
     def table(self) -> Table:
         return Table(self.spark, self.args.table)
 
-    @property
-    def storage(self) -> Storage:
-        return Storage(source=self.args.storage_source)
-
     @property
     def retention(self) -> timedelta:
         return timedelta(days=self.args.retention_days)

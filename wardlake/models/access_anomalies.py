@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_date
 from wardlake.functions.parsing import read_time
-from wardlake.operators.access_log import ACCESS_DENIED, LAKE_STORAGE, Storage, storage_records, without_redeliveries
+from wardlake.operators.access_log import ACCESS_DENIED, Storage, storage_records, without_redeliveries
 from wardlake.operators.frames import compute_once, named, record
 from wardlake.operators.skew import HotKeys, salted_join
 from wardlake.operators.timeline import Reach, total, with_running
@@ -33,7 +33,7 @@ def _measures(storage: Storage) -> dict[str, Column]:
     }
 
 
-def daily_behaviour(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
+def daily_behaviour(files: DataFrame, storage: Storage) -> DataFrame:
     """What each principal did with storage on each UTC ``day`` on which they were active."""
     fields = ["principal", "time", "bucket", "object_key", "error_code", "source_ip", "bytes_out"]
     events = compute_once(without_redeliveries(storage_records(files, storage), fields), time=read_time("time"))
@@ -41,7 +41,7 @@ def daily_behaviour(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFr
     return active.groupBy("principal", utc_date("time").alias("day")).agg(*named(_measures(storage)))
 
 
-def score_days(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
+def score_days(files: DataFrame, storage: Storage) -> DataFrame:
     """:func:`daily_behaviour` with ``anomaly_score``, its ``main_reason`` and a ``review_rank`` from 1.
 
     On a logarithmic scale, each measure is compared with the principal's other days, blended with their

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import or_empty
@@ -60,6 +60,14 @@ class Storage:
     phi_prefixes: tuple[str, ...] = ("raw/", "quarantine/")
     analyst_marker: str = ":user/analyst-"
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> Storage:
+        """The storage named by ``spark.wardlake.storage.source`` and ``spark.wardlake.storage.bucket``."""
+        return cls(
+            source=spark.conf.get("spark.wardlake.storage.source", cls.source),
+            bucket=spark.conf.get("spark.wardlake.storage.bucket", cls.bucket),
+        )
+
     def is_phi_key(self, key: Column) -> Column:
         """Whether a key of the bucket lies in a zone with identifiable data."""
         return reduce(or_, (key.startswith(prefix) for prefix in self.phi_prefixes))
@@ -69,9 +77,6 @@ class Storage:
         return reduce(or_, (name.startswith(f"{self.bucket}/{prefix}") for prefix in self.phi_prefixes))
 
 
-LAKE_STORAGE = Storage()
-
-
 def log_files(files: DataFrame) -> DataFrame:
     """The files that are logs, unlike digests and unfinished uploads, with their ``log_date``."""
     logs = files.where(F.col("file_path").endswith(LOG_FILE_SUFFIX))
@@ -110,7 +115,7 @@ def log_records(files: DataFrame) -> DataFrame:
     )
 
 
-def storage_records(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
+def storage_records(files: DataFrame, storage: Storage) -> DataFrame:
     """The records of the storage service."""
     return log_records(files).where(F.col("event_source") == storage.source)
 
@@ -124,7 +129,7 @@ def without_redeliveries(records: DataFrame, fields: Sequence[str]) -> DataFrame
     return records.select("event_id", place.alias("place"), *fields).distinct().select(*fields)
 
 
-def storage_events(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
+def storage_events(files: DataFrame, storage: Storage) -> DataFrame:
     """The flat table of storage events, redelivered records included."""
     return storage_records(files, storage).select(
         "file_path",

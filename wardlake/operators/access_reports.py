@@ -10,7 +10,6 @@ from wardlake.functions.parsing import read_time
 from wardlake.functions.text import or_empty
 from wardlake.operators.access_log import (
     ACCESS_DENIED,
-    LAKE_STORAGE,
     Storage,
     log_documents,
     log_files,
@@ -25,7 +24,7 @@ from wardlake.operators.skew import HotKeys, salted_join
 from wardlake.session import materialize_counting
 
 
-def latest_storage_events(files: DataFrame, limit: int = 10, storage: Storage = LAKE_STORAGE) -> DataFrame:
+def latest_storage_events(files: DataFrame, storage: Storage, limit: int = 10) -> DataFrame:
     """The last ``limit`` storage events in time order, numbered from 1."""
     order = ["time", "event", "bucket", "principal"]
     latest = storage_events(files, storage).orderBy(*(F.desc(name) for name in order)).limit(limit)
@@ -33,7 +32,7 @@ def latest_storage_events(files: DataFrame, limit: int = 10, storage: Storage =
     return in_order.select(F.posexplode("events").alias("at", "event")).selectExpr("at + 1 AS row_no", "event.*")
 
 
-def daily_totals(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
+def daily_totals(files: DataFrame, storage: Storage) -> DataFrame:
     """Numbers of files and records for each ``log_date`` on which a file was delivered."""
     late = F.filter("storage", lambda entry: utc_date(read_time(entry["eventTime"])) < F.col("log_date"))
     return (
@@ -50,7 +49,7 @@ def daily_totals(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame
     )
 
 
-def trail_coverage(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
+def trail_coverage(files: DataFrame, storage: Storage) -> DataFrame:
     """:func:`daily_totals` with the silent days between the first and the last filled in."""
     daily = daily_totals(files, storage)
     span = log_files(files).agg(F.sequence(F.min("log_date"), F.max("log_date")).alias("days"))
@@ -58,7 +57,7 @@ def trail_coverage(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFra
     return calendar.join(daily, "log_date", "left").fillna(0).withColumn("trail_active", F.col("storage_events") > 0)
 
 
-def activity_by_principal(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
+def activity_by_principal(files: DataFrame, storage: Storage) -> DataFrame:
     """Requests, failures, objects and bytes for each principal, zone of the lake and kind of event."""
     records = without_redeliveries(
         storage_records(files, storage).where(F.col("bucket") == storage.bucket),
@@ -79,7 +78,7 @@ def activity_by_principal(files: DataFrame, storage: Storage = LAKE_STORAGE) ->
     )
 
 
-def direct_access(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
+def direct_access(files: DataFrame, storage: Storage) -> DataFrame:
     """The lake objects that analysts reached successfully, bypassing their view."""
     in_lake = storage_records(files, storage).where(F.col("bucket") == storage.bucket)
     violations = in_lake.where(F.col("principal").contains(storage.analyst_marker) & F.col("error_code").isNull())
@@ -126,7 +125,7 @@ def denied_actions(files: DataFrame) -> DataFrame:
     )
 
 
-def copy_lineage(files: DataFrame, storage: Storage = LAKE_STORAGE) -> DataFrame:
+def copy_lineage(files: DataFrame, storage: Storage) -> DataFrame:
     """Every object that a chain of successful copies connects to identifiable data, with its nearest origin."""
     copies = (
         storage_records(files, storage)

@@ -55,13 +55,11 @@ class RowCheck:
 
     @property
     def holds(self) -> Column:
+        """The condition as a Column."""
         return F.expr(self.condition) if isinstance(self.condition, str) else self.condition
 
-    def applies_to(self, columns: Sequence[str]) -> bool:
-        return self.column is None or self.column.lower() in columns
-
     def outcome(self, columns: Sequence[str]) -> dict[str, Column]:
-        if not self.applies_to(columns):
+        if self.column and self.column.lower() not in columns:
             return {"success": F.lit(False), "element_count": F.count("*")}
         checked, unexpected = F.count(self.holds), F.count_if(~self.holds)
         share = F.try_divide(checked - unexpected, checked)

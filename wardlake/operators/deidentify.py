@@ -36,6 +36,7 @@ class Profile:
 
     @property
     def columns(self) -> list[str]:
+        """The columns that may be published."""
         return [name for name in SILVER_COLUMNS if name not in self.dropped]
 
 

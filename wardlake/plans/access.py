@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.access_log import LAKE_STORAGE, Storage, invalid_files, storage_events
+from wardlake.operators.access_log import Storage, invalid_files, storage_events
 from wardlake.operators.access_reports import daily_totals, latest_storage_events
 from wardlake.session import concurrently
 from wardlake.sources.commit_log import Version
@@ -32,10 +32,10 @@ class TrailStatus:
         return self.storage_events > 0
 
 
-def check_trail(files: DataFrame, storage: Storage = LAKE_STORAGE) -> TrailStatus:
+def check_trail(files: DataFrame, storage: Storage) -> TrailStatus:
     """Verify that storage access is being logged, and warn if it is not."""
     totals = daily_totals(files, storage).agg(F.sum("log_files"), F.sum("storage_events")).fillna(0).first()
-    status = TrailStatus(*totals, latest_storage_events(files, storage=storage))
+    status = TrailStatus(*totals, latest_storage_events(files, storage))
     if status.active:
         logger.info("the trail is active: %d storage events in %d files", status.storage_events, status.log_files)
     else:
@@ -43,7 +43,7 @@ def check_trail(files: DataFrame, storage: Storage = LAKE_STORAGE) -> TrailStatu
     return status
 
 
-def load_storage_events(files: DataFrame, lake: Lake, storage: Storage = LAKE_STORAGE) -> Version:
+def load_storage_events(files: DataFrame, lake: Lake, storage: Storage) -> Version:
     """Replace the flat table of storage events, partitioned by day, and the list of invalid log files."""
     events = storage_events(files, storage).hint("rebalance", "log_date")
     version, _ = concurrently(

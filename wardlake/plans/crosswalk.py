@@ -18,16 +18,20 @@ from wardlake.sources.lake import Lake
 
 
 class Crosswalk:
-    """The tokens of one kind of id: ``source_id``, ``token`` and the run it was minted in."""
+    """The tokens of one kind of id: ``source_id``, ``token`` and the run it was minted in.
 
-    def __init__(self, lake: Lake, subject: str = "patient") -> None:
+    A job that deals with few ids names all of them in ``among``, and the other entries are not shuffled.
+    """
+
+    def __init__(self, lake: Lake, subject: str = "patient", among: KeySet | None = None) -> None:
         self.table = lake.restricted(f"{subject}_crosswalk")
+        self._among = among
 
     def extend(self, ids: DataFrame, run_id: str | None = None) -> Version:
         """Mint tokens for the ids, a single column, that have none yet. They appear all at once or never."""
         new_ids = ids.toDF("source_id").dropna().distinct()
         if self.table.current():
-            new_ids = new_ids.join(self.table.read(), "source_id", "left_anti")
+            new_ids = new_ids.join(self.lookup("source_id", "token"), "source_id", "left_anti")
         run = 1 + sum(version.change.operation == "mint" for version in self.table.history())
         minted = new_ids.withColumns({"token": F.uuid(), "minted_in_run": F.lit(run)})
         return self.table.append(minted, Change("mint", run_id))
@@ -46,8 +50,9 @@ class Crosswalk:
             raise VerificationError(f"the crosswalk {' and '.join(found)}")
 
     def lookup(self, id_column: str, token_column: str) -> DataFrame:
-        """All ids and their tokens, under the given names."""
-        return self.table.read().select(F.col("source_id").alias(id_column), F.col("token").alias(token_column))
+        """The ids and their tokens, under the given names."""
+        entries = self._among.matching(self.table.read(), "source_id") if self._among else self.table.read()
+        return entries.select(F.col("source_id").alias(id_column), F.col("token").alias(token_column))
 
     def tokenize(self, rows: DataFrame, column: str, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
         """Put tokens in ``column``. Rows without one are left out, or get null if ``how`` is ``left``."""
@@ -61,7 +66,7 @@ class Crosswalk:
     def rows_without_token(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` is null or unknown. Unknown ids are few, so this rarely shuffles rows."""
         ids = rows.select(F.col(column).alias("source_id")).distinct()
-        unknown = ids.join(self.table.read(), "source_id", "left_anti")
+        unknown = ids.join(self.lookup("source_id", "token"), "source_id", "left_anti")
         # Inside an array, null is a key like any other.
         keys = KeySet(unknown.select(F.array("source_id").alias("_key")))
         return keys.matching(rows.withColumn("_key", F.array(column))).drop("_key")

@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.checks import run_checks
-from wardlake.operators.deidentify import STANDARD, generalize_patients
 from wardlake.operators.deliveries import EFFECTS, erasures_due, newest_updates, with_effects
 from wardlake.operators.frames import literal_rows, union_all
-from wardlake.plans.crosswalk import Crosswalk
-from wardlake.rules import DELIVERY_RULES
 from wardlake.schemas import PATIENT_COLUMNS
 from wardlake.session import concurrently, materialize
 from wardlake.sources.commit_log import Change, Version
 from wardlake.sources.lake import Lake, new_run_id
-from wardlake.sources.table import DELETED, STEP, VERSION, Table, Verifier
+from wardlake.sources.table import DELETED, Table, Verifier, step_among
 
 _DELIVERY = "delivery"
 _FIGURES = ("received_rows", "rejected_rows", *EFFECTS, "total_patients")
@@ -41,16 +36,18 @@ def delivery_versions(table: Table) -> list[Version]:
     return [version for version in table.history() if version.change.operation == _DELIVERY]
 
 
-def apply_deliveries(updates: DataFrame, lake: Lake, erasure_requests: DataFrame | None = None) -> None:
-    """Commit one version of the patient table for each delivery that it does not have yet.
+def apply_deliveries(
+    updates: DataFrame, lake: Lake, erasure_requests: DataFrame | None = None, table: Table | None = None
+) -> None:
+    """Commit one version of ``table``, by default the patient table, for each delivery that it lacks.
 
     All pending deliveries are settled and written together, and then committed one by one; after a
     stop, the next call goes on with the first that is missing. Only changed rows are written. From
     the delivery at which a request falls due, its patient is deleted and further updates are blocked.
     """
-    table = patient_table(lake)
-    pending = updates.where(~_delivered_on([version.effective_on for version in delivery_versions(table)]))
-    no_id = F.col("id").isNull()
+    table = table or patient_table(lake)
+    applied = [version.effective_on for version in delivery_versions(table)]
+    pending, no_id = updates.where(~F.col("delivered_on").isin(applied)), F.col("id").isNull()
     received = _per_delivery(pending, F.count("*").alias("received_rows"), F.count_if(no_id).alias("rejected_rows"))
     if not received:
         return
@@ -62,7 +59,7 @@ def apply_deliveries(updates: DataFrame, lake: Lake, erasure_requests: DataFrame
         lake.spark,
         partial(materialize, with_effects(pending, stored, erasures)),
         lambda: 0 if stored is None else stored.count(),
-        partial(_quarantine_updates, pending.where(no_id), F.lit("missing_id"), lake),
+        partial(quarantine_updates, pending.where(no_id), F.lit("missing_id"), lake),
     )
 
     effect = F.col("effect")
@@ -75,7 +72,7 @@ def apply_deliveries(updates: DataFrame, lake: Lake, erasure_requests: DataFrame
         changes.append(Change(_DELIVERY, f"{_DELIVERY}:{day}", day, summary))
 
     rows = settled.where(~effect.isin("stale", "blocked")).select(
-        *PATIENT_COLUMNS, "update_id", (effect == "erased").alias(DELETED), _step(days, "delivered_on")
+        *PATIENT_COLUMNS, "update_id", (effect == "erased").alias(DELETED), step_among(days, "delivered_on")
     )
     table.merge_in_steps(rows, ["id"], changes)
 
@@ -112,57 +109,7 @@ def publish_snapshot(updates: DataFrame, table: Table, publish_id: str, verify:
     return table.replace(newest_updates(updates), Change("publish", publish_id), verify=verify)
 
 
-def publish_checked_deliveries(updates: DataFrame, lake: Lake) -> DataFrame:
-    """Take each delivery that passes the quality rules through to silver, and hold back the others whole.
-
-    Returns the verdict on every delivery so far. The outcomes behind it stay in the audit zone.
-    """
-    checks = lake.audit("delivery_checks")
-    checked = [row.delivered_on for row in _verdicts(checks).collect()] if checks.current() else []
-    candidates = generalize_patients(updates.where(~_delivered_on(checked)), STANDARD, "delivered_on")
-    checks.append(run_checks(candidates, DELIVERY_RULES, by=["delivered_on"]), Change("check"))
-    verdicts = sorted(_verdicts(checks).collect())
-
-    passed = _delivered_on([verdict.delivered_on for verdict in verdicts if verdict.published])
-    concurrently(
-        lake.spark,
-        partial(_quarantine_updates, updates.where(~passed), F.lit("failed_rules"), lake, "held_deliveries"),
-        partial(apply_deliveries, updates.where(passed), lake),
-    )
-    silver = lake.silver("patients")
-    _carry_into_silver(patient_table(lake), silver, Crosswalk(lake))
-
-    totals = {v.effective_on: v.change.summary["total_patients"] for v in delivery_versions(silver)}
-    rows, total = [], 0
-    for verdict in verdicts:
-        total = totals.get(verdict.delivered_on, total)
-        rows.append((*verdict, total))
-    schema = "delivered_on date, row_count bigint, failed_rules string, published boolean, silver_patients bigint"
-    return literal_rows(lake.spark, rows, schema)
-
-
-def _verdicts(checks: Table) -> DataFrame:
-    failed = F.sort_array(F.collect_list(F.when(~F.col("success"), F.col("check_name"))))
-    return checks.read().groupBy("delivered_on").agg(
-        F.max("element_count").alias("row_count"),
-        F.array_join(failed, ",").alias("failed_rules"),
-        F.bool_and("success").alias("published"),
-    )
-
-
-def _carry_into_silver(patients: Table, silver: Table, crosswalk: Crosswalk) -> None:
-    """De-identify the changes of the deliveries that silver lacks, and merge them in the same order."""
-    missing = [version for version in delivery_versions(patients) if not silver.committed(version.change.key)]
-    if not missing:
-        return
-    changed = patients.changes(missing)
-    crosswalk.extend(changed.where(~F.col(DELETED)).select("id"))
-    rows = crosswalk.tokenize(generalize_patients(changed, STANDARD, VERSION, DELETED), "id")
-    rows = rows.select("*", _step([version.number for version in missing], VERSION)).drop(VERSION)
-    silver.merge_in_steps(rows, ["id"], [version.change for version in missing])
-
-
-def _quarantine_updates(updates: DataFrame, reason: Column, lake: Lake, name: str = "patient_updates") -> None:
+def quarantine_updates(updates: DataFrame, reason: Column, lake: Lake, name: str = "patient_updates") -> None:
     """Set updates aside, except those that an interrupted run has set aside already."""
     quarantine = lake.quarantine(name)
     if quarantine.current():
@@ -173,11 +120,3 @@ def _quarantine_updates(updates: DataFrame, reason: Column, lake: Lake, name: st
 def _per_delivery(rows: DataFrame, *figures: Column) -> dict[date, dict[str, int]]:
     totals = rows.groupBy("delivered_on").agg(F.struct(*figures).alias("figures"))
     return {day: values.asDict() for day, values in totals.collect()}
-
-
-def _delivered_on(days: Sequence[date]) -> Column:
-    return F.col("delivered_on").isin(list(days))
-
-
-def _step(values: Sequence, column: str) -> Column:
-    return (F.array_position(F.lit(list(values)), F.col(column)) - 1).alias(STEP)

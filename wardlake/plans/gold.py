@@ -45,18 +45,19 @@ def publish_consented_summary(
 def update_monthly_counts(encounters: DataFrame, table: Table, through: date | None = None) -> Version:
     """Bring the monthly counts up to the encounters that landed by ``through``, by default all.
 
-    The table remembers the last landing day that it covers, so repeating an update changes nothing.
-    Only patients with new encounters are flagged again, and only months that change are replaced.
+    The table remembers the last landing day that it covers, so repeating an update changes nothing,
+    and that day's encounters must all be there. Only patients with new encounters are flagged again,
+    and only months that change are replaced.
     """
-    current = table.current()
+    covered = max((v.change.effective_on for v in table.history() if v.change.effective_on), default=None)
     through = through or encounters.agg(F.max("loaded_on")).first()[0] or date.min
-    if current and through <= current.effective_on:
-        return current
+    if covered and through <= covered:
+        return table.current()
     landed = encounters.where(F.col("loaded_on") <= through)
-    if not current:
+    if not covered:
         return table.replace(monthly_counts(landed), Change("build", effective_on=through))
 
-    is_new = F.col("loaded_on") > current.effective_on
+    is_new = F.col("loaded_on") > covered
     affected = KeySet(landed.where(is_new).select("patient"))
     changes = monthly_count_changes(affected.matching(landed), is_new).withColumn("changed", F.lit(True))
     restated = (

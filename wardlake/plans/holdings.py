@@ -51,6 +51,7 @@ BY_SOURCE_ID = (
     Holding("restricted", "raw_claims", "patient", "claim_rows"),
     Holding("restricted", "consent_events", "patient", "consent_rows"),
     Holding("restricted", "patients", "id"),
+    Holding("restricted", "checked_patients", "id"),
     Holding("restricted", "snapshots", "id"),
     Holding("restricted", "live_patients", "id"),
     Holding("restricted", "recovered_patients", lambda rows: F.array("id", "broken_id")),

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlake.operators.access_log import Storage
 from wardlake.operators.access_reports import (
     activity_by_principal,
     copy_lineage,
@@ -26,7 +27,7 @@ def access_trail_check(spark: SparkSession, data_dir: str, day: date = date(2026
     carries the day's numbers of log files and storage events. A silent day gives no rows and a warning.
     """
     in_day_folder = F.col("file_path").startswith(f"trail-logs/{day:%Y/%m/%d}/")
-    status = check_trail(load(spark, data_dir, "access_log_files").where(in_day_folder))
+    status = check_trail(load(spark, data_dir, "access_log_files").where(in_day_folder), Storage.configured(spark))
     totals = {"log_files": status.log_files, "storage_events": status.storage_events}
     return status.latest.withColumns({name: F.lit(total).cast("bigint") for name, total in totals.items()})
 
@@ -38,7 +39,7 @@ def flatten_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     partitioned by the day of delivery, and unreadable files are listed in a table beside it.
     """
     lake = Lake.scratch(spark)
-    load_storage_events(load(spark, data_dir, "access_log_files"), lake)
+    load_storage_events(load(spark, data_dir, "access_log_files"), lake, Storage.configured(spark))
     return lake.audit("storage_events").read()
 
 
@@ -48,7 +49,7 @@ def access_trail_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts files, unreadable files, records, storage events, and those that happened before their day of
     delivery. Days without any file appear with zeros.
     """
-    return trail_coverage(load(spark, data_dir, "access_log_files"))
+    return trail_coverage(load(spark, data_dir, "access_log_files"), Storage.configured(spark))
 
 
 def access_by_principal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def access_by_principal(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per principal, zone and kind of event, with requests, failures, distinct objects, bytes and the
     first and last time. A record that was delivered again counts once.
     """
-    return activity_by_principal(load(spark, data_dir, "access_log_files"))
+    return activity_by_principal(load(spark, data_dir, "access_log_files"), Storage.configured(spark))
 
 
 def direct_access_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def direct_access_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per analyst and object with a successful request. ``holds_phi`` marks the raw and quarantined
     objects, where such an access may be a reportable breach.
     """
-    return direct_access(load(spark, data_dir, "access_log_files"))
+    return direct_access(load(spark, data_dir, "access_log_files"), Storage.configured(spark))
 
 
 def access_denied_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,4 +85,4 @@ def phi_copy_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     Follows successful copies through chains of any length, whatever their times. ``hops`` is the length of
     the shortest chain and ``origin`` the object that it starts from.
     """
-    return copy_lineage(load(spark, data_dir, "access_log_files"))
+    return copy_lineage(load(spark, data_dir, "access_log_files"), Storage.configured(spark))

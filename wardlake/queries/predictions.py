@@ -12,6 +12,7 @@ from wardlake.models.expenses import estimate_expenses
 from wardlake.models.linkage import link_patients
 from wardlake.models.return_risk import train_and_score
 from wardlake.models.segments import segment_patients
+from wardlake.operators.access_log import Storage
 from wardlake.operators.frames import union_all
 from wardlake.sources.inputs import load, load_patients
 from wardlake.sources.lake import Lake
@@ -57,7 +58,7 @@ def access_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row has the day's measures, an ``anomaly_score``, and the measure that stands out most.
     """
-    return score_days(load(spark, data_dir, "access_log_files"))
+    return score_days(load(spark, data_dir, "access_log_files"), Storage.configured(spark))
 
 
 def probabilistic_patient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:

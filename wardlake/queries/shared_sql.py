@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB statements. They share no code with the Spark side on purpose."""
+"""Building blocks of the DuckDB statements. They share no logic with the Spark side on purpose."""
 
 from __future__ import annotations
 

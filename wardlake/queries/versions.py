@@ -14,11 +14,11 @@ from wardlake.plans.deliveries import (
     apply_deliveries,
     delivery_history,
     patient_table,
-    publish_checked_deliveries,
     publish_snapshot,
     retention_report,
     start_patient_table,
 )
+from wardlake.plans.delivery_gate import publish_checked_deliveries
 from wardlake.plans.maintenance import expire_by_business_date, migrate_table
 from wardlake.schemas import PATIENT_COLUMNS
 from wardlake.sources.evolution import add_column, drop_columns, rename_column, widen_column

@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Checkpoints may hold identifiable rows, so they should go as soon as nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every micro-batch runs the same plans, whose generated classes outnumber the default cache.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -287,6 +287,11 @@ class Table:
         return rows.selectExpr(*visible, VERSION, f"{DELETED} <=> true AS {DELETED}")
 
 
+def step_among(values: Sequence, column: str) -> Column:
+    """The ``STEP`` column for changes that correspond, in order, to some ``values`` of a column."""
+    return (F.array_position(F.lit(list(values)), F.col(column)) - 1).alias(STEP)
+
+
 def _fields(rows: DataFrame) -> tuple[Field, ...]:
     return tuple(Field(name, type_, name) for name, type_ in rows.dtypes if name not in (DELETED, STEP))
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wardlake.functions.dates import utc_hour
 from wardlake.functions.parsing import read_time
 from wardlake.functions.text import or_empty
-from wardlake.operators.access_log import ACCESS_DENIED, LAKE_STORAGE, Storage, storage_records, without_redeliveries
+from wardlake.operators.access_log import ACCESS_DENIED, Storage, storage_records, without_redeliveries
 from wardlake.operators.frames import compute_once, union_all
 from wardlake.operators.intervals import chain_intervals
+from wardlake.session import materialize_counting
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import DELETED
 from wardlake.streaming.job import Batch, StreamJob
@@ -19,16 +20,17 @@ from wardlake.streaming.job import Batch, StreamJob
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
 
-def _timed_events(records: DataFrame, *fields: str) -> DataFrame:
+def _timed_events(files: DataFrame, *fields: str) -> DataFrame:
+    records = storage_records(files, Storage.configured(files.sparkSession))
     distinct = without_redeliveries(records, ["time", *fields])
     return compute_once(distinct, time=read_time("time")).dropna(subset="time")
 
 
-def hourly_counts(files: DataFrame, lake: Lake, storage: Storage = LAKE_STORAGE) -> StreamJob:
+def hourly_counts(files: DataFrame, lake: Lake) -> StreamJob:
     """Keep storage events counted per hour, bucket and kind. A late record counts in its own hour."""
     key = ["hour_start", "bucket", "event"]
     counts = (
-        _timed_events(storage_records(files, storage), "bucket", "event", "error_code", "bytes_out")
+        _timed_events(files, "bucket", "event", "error_code", "bytes_out")
         .withColumns({"hour_start": utc_hour("time"), "bucket": or_empty("bucket"), "event": or_empty("event")})
         .groupBy(*key)
         .agg(
@@ -45,25 +47,31 @@ def hourly_counts(files: DataFrame, lake: Lake, storage: Storage = LAKE_STORAGE)
     return StreamJob("hourly_counts", lake, counts, apply, table, [table], output_mode="update")
 
 
-def working_sessions(files: DataFrame, lake: Lake, storage: Storage = LAKE_STORAGE) -> StreamJob:
+def working_sessions(files: DataFrame, lake: Lake) -> StreamJob:
     """Keep each principal's storage accesses grouped into sessions. A late record may join two of them.
 
     Spark's session windows would emit a session only behind a watermark, and drop what comes later.
     Here a batch is chained with the stored sessions within its reach, and the outcome replaces those.
     """
-    events = _timed_events(storage_records(files, storage).dropna(subset="principal"), "principal")
+    events = _timed_events(files, "principal").dropna(subset="principal")
     sessions = lake.audit("access_sessions").create_if_missing(
         "principal string, session_start timestamp, session_end timestamp, requests bigint"
     )
 
     def apply(batch: Batch) -> None:
-        stored = sessions.read()
-        reach = batch.rows.groupBy("principal").agg((F.unix_micros(F.min("time")) - SESSION_GAP_MICROS).alias("reach"))
-        # A principal has at most 48 sessions a day, so this join cannot be skewed.
-        touched = stored.join(reach, "principal").where(F.unix_micros("session_end") >= F.col("reach")).drop("reach")
+        touched = _within_reach(sessions.read(), batch.rows)
         intervals = batch.rows.selectExpr("principal", "time AS start", "time AS stop", "1L AS members").union(touched)
         chained = chain_intervals(intervals, "principal", F.unix_micros, SESSION_GAP_MICROS).drop("run_no")
-        changes = union_all([chained.toDF(*stored.columns), touched.withColumn(DELETED, F.lit(True))])
+        changes = union_all([chained.toDF(*touched.columns), touched.withColumn(DELETED, F.lit(True))])
         sessions.merge(changes, ["principal", "session_start"], batch.change)
 
     return StreamJob("working_sessions", lake, events, apply, sessions, [sessions])
+
+
+def _within_reach(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """The sessions that had not been over for the length of a gap at their principal's earliest event."""
+    reach = events.groupBy("principal").agg((F.unix_micros(F.min("time")) - SESSION_GAP_MICROS).alias("reach"))
+    reach, measured = materialize_counting(reach, furthest=F.min("reach"))
+    # The overall bound lets the scan skip older files. At 48 sessions a day, no principal can skew the join.
+    recent = sessions.where(F.col("session_end") >= F.timestamp_micros(F.lit(measured["furthest"])))
+    return recent.join(reach, "principal").where(F.unix_micros("session_end") >= F.col("reach")).drop("reach")

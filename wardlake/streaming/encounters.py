@@ -51,7 +51,7 @@ def readmission_counts(encounters: DataFrame, lake: Lake) -> StreamJob:
         _, patients = concurrently(lake.spark, restate_days, partial(KeySet, batch.rows.select("patient")))
         totals.merge(patient_totals(days.read(only=patients.matching)), ["patient"], batch.change)
 
-    return StreamJob("readmission_counts", lake, arriving, apply, totals, [days, totals], journal=journal)
+    return StreamJob("readmission_counts", lake, arriving, apply, totals, [journal, days, totals], journal=journal)
 
 
 def claim_matching(claims: DataFrame, encounters: DataFrame, lake: Lake) -> StreamJob:
@@ -66,4 +66,4 @@ def claim_matching(claims: DataFrame, encounters: DataFrame, lake: Lake) -> Stre
         without_visit = batch.rows.where(F.col("patient").isNull() | F.col("encounter").isNull())
         matches.merge(match_claims(visits.matching(journal.read()).union(without_visit), hot), CLAIM_KEY, batch.change)
 
-    return StreamJob("claim_matching", lake, arriving, apply, matches, [matches], journal=journal)
+    return StreamJob("claim_matching", lake, arriving, apply, matches, [journal, matches], journal=journal)

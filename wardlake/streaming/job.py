@@ -27,7 +27,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-MAX_MERGED_FOLDERS = 32
+MAX_TABLE_FOLDERS = 32
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class StreamJob:
     """Applies the streaming ``rows`` to the lake batch by batch, keeping ``result`` current.
 
     The checkpoint lies in the lake and belongs to the job's tables: neither may be reset without the
-    other. The ``merged`` tables are compacted when their changes have piled up. A job that must look
+    other. The ``compacted`` tables are rewritten when their folders have piled up. A job that must look
     back at earlier rows names a ``journal``, to which each batch is appended before it is applied.
     """
 
@@ -58,7 +58,7 @@ class StreamJob:
     rows: DataFrame
     apply: Callable[[Batch], object]
     result: Table
-    merged: Sequence[Table] = ()
+    compacted: Sequence[Table] = ()
     output_mode: str = "append"
     journal: Table | None = None
 
@@ -88,8 +88,8 @@ class StreamJob:
         with self._stored(rows, f"{self.name}:{batch_id}") as batch:
             if batch.size:
                 self.apply(batch)
-        for table in self.merged:
-            table.compact(MAX_MERGED_FOLDERS)
+        for table in self.compacted:
+            table.compact(MAX_TABLE_FOLDERS)
 
     @contextmanager
     def _stored(self, rows: DataFrame, key: str) -> Iterator[Batch]:

@@ -23,12 +23,13 @@ from wardlake.streaming.job import Batch, StreamJob
 
 def deidentify_lines(lines: DataFrame, lake: Lake) -> StreamJob:
     """Append arriving patient CSV lines to silver, de-identified, and overflowing ones to quarantine."""
-    patients, crosswalk = generalize_patients(patient_records(lines)), Crosswalk(lake)
+    patients = generalize_patients(patient_records(lines))
     overflow = overflow_lines(lines.select("file_name", "line_text"))
     silver = lake.silver("patients").create_if_missing(patients.schema)
 
     def append_silver(batch: Batch) -> None:
         rows = batch.rows.where(F.col("line_text").isNull()).select(*patients.columns)
+        crosswalk = Crosswalk(lake, among=KeySet(rows.select("id")))
         crosswalk.extend(rows.select("id"), batch.key)
         silver.append(crosswalk.tokenize_patients(rows, HotKeys.find(rows, ["id"], batch.size)), batch.change)
 
@@ -39,7 +40,7 @@ def deidentify_lines(lines: DataFrame, lake: Lake) -> StreamJob:
     def apply(batch: Batch) -> None:
         concurrently(lake.spark, partial(append_silver, batch), partial(append_quarantine, batch))
 
-    return StreamJob("deidentify_lines", lake, union_all([patients, overflow]), apply, silver)
+    return StreamJob("deidentify_lines", lake, union_all([patients, overflow]), apply, silver, [Crosswalk(lake).table])
 
 
 def live_patients(updates: DataFrame, requests: DataFrame, lake: Lake) -> StreamJob:
@@ -66,4 +67,5 @@ def live_patients(updates: DataFrame, requests: DataFrame, lake: Lake) -> Stream
         deletions = requested.join(held, "id").withColumn(DELETED, F.lit(True))
         patients.merge(union_all([upserts, deletions]).drop("held_update"), ["id"], batch.change)
 
-    return StreamJob("live_patients", lake, union_all([updates, requests.select("id")]), apply, patients, [patients])
+    arriving = union_all([updates, requests.select("id")])
+    return StreamJob("live_patients", lake, arriving, apply, patients, [patients, blocked])
