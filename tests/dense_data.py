@@ -30,6 +30,7 @@ DOMAINS = {
     **{f"col{number}": [None] * 80 + [f"x{PATIENT_IDS[0]}"] for number in range(28, 36)},
     "drivers": [None] * 40 + ["d1", "D1 ", "D2", "D3", ""],
     "description": ["born d1 or 2", "D3", "", None],
+    "encounterclass": ["inpatient", " Inpatient", "emergency", None],
     "gender": ["F"] * 9 + ["M", "M", "", None],
     "race": ["other"] * 5 + ["white", None],
     "ethnicity": ["hispanic"] * 5 + [None],

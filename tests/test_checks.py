@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import input_rows, plan_of, rows_of, source_id
 from wardlake.errors import QualityError
 from wardlake.operators.checks import RowCheck, complete, run_checks
-from wardlake.operators.deidentify import STRICT, generalize_patients
+from wardlake.operators.deidentify import PROFILES, generalize_patients
 from wardlake.plans.quality import check_table
 from wardlake.rules import FULL_PHI_AUDIT, PHI_AUDIT, SAFE_HARBOR_AUDIT, SILVER_RULES
 
@@ -52,12 +52,15 @@ def test_a_missing_column_fails_its_checks(silver):
     assert failed(silver.drop("zip"), PHI_AUDIT) == {"zip values <= 3 chars"}
 
 
-def test_only_the_strict_profile_can_pass_the_safe_harbor_audit(extract, silver):
+def test_each_stricter_profile_closes_more_gaps_of_the_safe_harbor_audit(extract):
+    rural, sparse_area = extract.withColumn("zip", F.lit("03601")), {"zip area above 20,000 people"}
     places = {f"column '{name}' absent" for name in ("birthplace", "city", "county", "fips")}
-    assert failed(silver, SAFE_HARBOR_AUDIT) == places | {"oldest patients pooled"}
-    strict = generalize_patients(extract, STRICT)
-    assert failed(strict, SAFE_HARBOR_AUDIT) == set()
-    assert failed(strict.withColumn("zip", F.lit("036")), SAFE_HARBOR_AUDIT) == {"zip area above 20,000 people"}
+    gaps = {name: failed(generalize_patients(rural, profile), SAFE_HARBOR_AUDIT) for name, profile in PROFILES.items()}
+    assert gaps == {
+        "standard": sparse_area | places | {"oldest patients pooled"},
+        "strict": sparse_area,
+        "safe-harbor": set(),
+    }
 
 
 def test_a_share_must_lie_strictly_above_its_threshold(spark):

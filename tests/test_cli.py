@@ -58,6 +58,8 @@ def test_from_csv_files_to_gold_and_the_role_views(spark, run, data, lake, tmp_p
     run("publish-table", table=lake.silver("patients").location.path, catalog_table="care.patients")
     run("create-views", catalog_table="care.patients", database="care")
     assert spark.table("care.vw_patient_demographics").count() == lake.silver("patients").read().count()
+    run("check-catalog", table=lake.silver("patients").location.path, catalog_table="care.patients")
+    run("check-catalog", table=f"{data.path}/released_patients.parquet", catalog_table="care.patients", status=1)
 
 
 def test_the_exit_status_tells_success_from_failed_checks_and_from_errors(spark, run, data, lake, tmp_path):
@@ -138,6 +140,7 @@ def test_erasure_covers_the_tables_of_all_jobs(spark, run, data, lake, tmp_path)
         run(name)
     for name in ("merge-consent", "consented-summary", "monthly-readmissions", "crawl", "profile"):
         run(name)
+    run("score-risk", day="2024-01-01")
     for job in ("readmission-counts", "claim-matching"):
         run("stream", job=job, landing=landing)
     assert unregistered(lake) == ["restricted/patient_profile"]

@@ -81,6 +81,12 @@ def test_csv_columns_are_matched_by_name(spark, tmp_path):
     ]
 
 
+def test_reordered_patient_columns_do_not_change_places(spark, tmp_path):
+    (tmp_path / "patients.csv").write_text("CITY,SSN,Id\nTestville,999-00-0001,a\nglued,,b,spill\n")
+    patients = well_formed_rows(read_input(spark, str(tmp_path), "raw_patients", "csv"))
+    assert rows_of(patients.select("id", "ssn", "city")) == [("a", "999-00-0001", "Testville")]
+
+
 def test_a_file_without_the_key_columns_is_refused(spark, patient_file):
     with pytest.raises(SchemaError, match="not raw_encounters"):
         read_input(spark, patient_file, "raw_encounters", "csv")

@@ -1,19 +1,23 @@
 """The models must be accurate on rows that they have not seen. All people and logs here are made up."""
 
 import json
+import math
 import random
 from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import input_rows, rows_of
+from tests.support import DataSet, input_rows, rows_of
 from wardlake.models.access_anomalies import score_days
+from wardlake.models.expenses import estimate_expenses
 from wardlake.models.linkage import FIELD_KEYS, comparison_keys, link_patients, pattern_counts
 from wardlake.models.return_risk import discharge_features, train_and_score
-from wardlake.models.segments import USAGE_COLUMNS
+from wardlake.models.segments import USAGE_COLUMNS, segment_patients
 from wardlake.operators.access_log import Storage
+from wardlake.operators.frames import literal_rows
 from wardlake.queries import predictions
 from wardlake.queries.shared_sql import PATIENTS, STAYS
 from wardlake.sources.inputs import load, load_patients
@@ -72,22 +76,44 @@ def test_features_of_a_discharge_do_not_depend_on_stays_that_stop_later(spark, b
     assert features(past + future) == features(past)
 
 
-def test_expense_estimates_explain_held_out_amounts(on_all_data):
-    errors = """
-        SELECT count(*), avg(ln(estimated_expenses / healthcare_expenses) ** 2), var_pop(ln(healthcare_expenses))
-        FROM result WHERE held_out AND isfinite(healthcare_expenses) AND healthcare_expenses > 0"""
-
+def test_every_released_row_gets_a_positive_expense_estimate(on_all_data):
     def check(data):
         estimates = data.run(predictions.expense_estimates)["estimated_expenses"].to_numpy()
         assert (np.isfinite(estimates) & (estimates > 0)).all()
         expected = data.rows("SELECT id, coalesce(id[1] IN ('0', '1', '2'), false) FROM released_patients")
         assert data.rows("SELECT id, held_out FROM result") == expected
-        [(count, error, variance)] = data.rows(errors)
-        assert count < 100 or error <= 0.6 * variance
 
     on_all_data(check)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_expense_estimates_explain_held_out_amounts(spark, data_root, folder):
+    if folder == "odd" and not (data_root / folder).is_dir():
+        pytest.skip("TEST_DATA_DIR has no odd tables")
+    errors = """
+        SELECT count(*), avg(ln(estimated_expenses / healthcare_expenses) ** 2), var_pop(ln(healthcare_expenses))
+        FROM result WHERE held_out AND isfinite(healthcare_expenses) AND healthcare_expenses > 0"""
+    data = DataSet(spark, data_root / folder)
+    data.run(predictions.expense_estimates)
+    [(count, error, variance)] = data.rows(errors)
+    assert count >= 100
+    assert error <= 0.6 * variance
+
+
+def test_expense_estimates_never_see_the_held_out_amounts(spark):
+    coverages = [1_000.0 * 1.1**step for step in range(60)]
+    learned = [(True, 2 * coverage, coverage, 50_000, 1960, "F", "M") for coverage in coverages]
+    held_out = [(False, amount, 20_000.0, 50_000, 1960, "F", "M") for amount in (1e-3, 1e12, None)]
+    odd = [(True, -1.0, math.inf, -5, 99_999, None, ""), (True, math.nan, None, None, None, None, None)]
+    schema = """learn boolean, healthcare_expenses double, healthcare_coverage double, income bigint,
+        birth_year_bucket int, gender string, marital string"""
+
+    estimated = estimate_expenses(literal_rows(spark, learned + held_out + odd, schema), F.col("learn"))
+    estimates = rows_of(estimated.select("learn", "estimated_expenses").distinct())
+    assert [estimate for learn, estimate in estimates if not learn] == [pytest.approx(40_000, rel=0.05)]
+    assert all(0 < estimate < math.inf for _, estimate in estimates)
+
+
 def test_segments_are_tight(on_all_data):
     usage = f"""WITH {STAYS}
         SELECT patient, count(*), count(*) FILTER (lower(trim(encounterclass)) = 'inpatient'),
@@ -108,6 +134,21 @@ def test_segments_are_tight(on_all_data):
     on_all_data(check)
 
 
+def test_clearly_different_uses_of_care_get_segments_of_their_own(spark):
+    habits = {"rare": (1, "wellness"), "frequent": (30, "wellness"), "urgent": (30, " Emergency")}
+    visits = [
+        {"patient": f"{name}-{extra}", "start": "2020-01-01", "stop": "2020-01-01", "encounterclass": kind}
+        for name, (count, kind) in habits.items()
+        for extra in range(3)
+        for _ in range(count + extra)
+    ]
+    encounters = input_rows(spark, "raw_encounters", [*visits, {"patient": "no-stay", "start": "soon"}])
+    found = segment_patients(encounters, segments=3).select("segment", F.substring_index("patient", "-", 1))
+    segments = rows_of(found.distinct())
+    assert [segment for segment, _ in segments] == [0, 1, 2]
+    assert {habit for _, habit in segments} == set(habits)
+
+
 def test_review_ranks_follow_the_scores(on_all_data):
     def check(data):
         days = data.run(predictions.access_anomaly_scores).sort_by("review_rank").to_pandas()

@@ -40,5 +40,7 @@ def test_failed_checks_stop_the_run_unless_it_only_warns(spark, lake):
     with pytest.raises(LakeError, match="has not finished"):
         strict.totals()
 
-    lenient = Refresh(*inputs(spark, gender="?"), lake, "run", warn_only=True)
+    spark.sql("CREATE DATABASE refreshed")
+    lenient = Refresh(*inputs(spark, gender="?"), lake, "run", warn_only=True, database="refreshed")
     assert lenient.run() == ["checks", "consent", "views", "gold"]
+    assert rows_of(spark.newSession().table("refreshed.vw_patient_demographics").select("gender")) == [("?",)]

@@ -11,6 +11,7 @@ from wardlake.errors import CommitConflictError, NotVersionedError, SchemaError,
 from wardlake.operators.frames import literal_rows
 from wardlake.plans.maintenance import expire_by_business_date, expire_superseded, migrate_table
 from wardlake.plans.views import create_role_view
+from wardlake.session import concurrently
 from wardlake.sources.catalog import publish_to_catalog
 from wardlake.sources.commit_log import Change
 from wardlake.sources.evolution import add_column, drop_columns, rename_column, widen_column
@@ -99,6 +100,14 @@ def test_the_slower_of_two_writers_is_refused(table, things):
     assert rows_of(table.read()) == [(2, "fast")]
 
 
+def test_threads_that_share_a_table_see_each_commit_once(spark, table):
+    table.create_if_missing("id int")
+    for name in "abcd":
+        add_column(table, name, "int")
+    for history in concurrently(spark, *[reopened(table).history] * 8):
+        assert [version.number for version in history] == [1, 2, 3, 4, 5]
+
+
 def test_partition_values_stay_text_and_are_pruned(table, things):
     table.replace(things((1, "007"), (2, "2020-01"), (3, None)), partition_by=["name"])
     assert rows_of(table.read()) == [(1, "007"), (2, "2020-01"), (3, None)]

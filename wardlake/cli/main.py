@@ -18,7 +18,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand for each of ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="wardlake", description="Jobs of a clinical lakehouse.")
     subparsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, command in COMMANDS.items():
+    for name, command in sorted(COMMANDS.items()):
         subparser = subparsers.add_parser(name, help=command.run.__doc__, description=command.run.__doc__)
         subparser.add_argument("--job-name", default=name, help="name of the Spark application")
         for option in (*command.required, *command.optional):

@@ -36,6 +36,12 @@ def valid_zip_prefix(zip_text: Column | str) -> Column:
     return F.when(matches_whole(value, r"\d{5}(?:-\d{4})?"), zip_prefix(value))
 
 
+def populous_zip_prefix(zip_text: Column | str) -> Column:
+    """:func:`valid_zip_prefix`, with ``000`` for the areas in which too few people live."""
+    prefix = valid_zip_prefix(zip_text)
+    return F.when(prefix.isin(*SPARSE_ZIP_AREAS), "000").otherwise(prefix)
+
+
 def birth_year_bucket(birthdate_text: Column | str) -> Column:
     """The first year of the five-year span in which a patient was born; null for an unreadable date."""
     return round_down(F.year(read_date(birthdate_text)), BIRTH_BUCKET_YEARS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,9 @@ from wardlake.functions.parsing import finite
 # Keeps an estimate finite and above zero even for absurd attributes.
 _MAX_LOG_AMOUNT = 700.0
 
+# The fit may change its slope at these amounts, so that token or absurd coverages don't tilt the rest.
+_COVERAGE_BENDS = (1e2, 1e3, 1e4, 1e5, 1e6, 1e7)
+
 
 def estimate_expenses(patients: DataFrame, learn_from: Column) -> DataFrame:
     """Add ``estimated_expenses`` to silver rows, fitted on those with ``learn_from`` and a positive amount.
@@ -46,4 +51,5 @@ def _features() -> Column:
         (F.col("marital") == "M").cast("double"),
     ]
     values = [F.zeroifnull(value) for value in attributes]
+    values += [F.greatest(coverage - math.log(amount), F.lit(0.0)) for amount in _COVERAGE_BENDS]
     return array_to_vector(F.array(*values, *(value.isNull().cast("double") for value in attributes)))

@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import days_between, utc_date
 from wardlake.functions.parsing import read_number
-from wardlake.functions.privacy import OLDEST_BUCKET, birth_year_bucket, shifted_date, valid_zip_prefix, zip_prefix
+from wardlake.functions.privacy import (
+    OLDEST_BUCKET,
+    birth_year_bucket,
+    populous_zip_prefix,
+    shifted_date,
+    valid_zip_prefix,
+    zip_prefix,
+)
 from wardlake.operators.encounters import with_times
 from wardlake.operators.patient_rows import resolve_types
 from wardlake.operators.skew import salted_join
@@ -42,7 +49,8 @@ class Profile:
 
 STANDARD = Profile(DIRECT_IDENTIFIERS, zip_prefix)
 STRICT = Profile(DIRECT_IDENTIFIERS + LOCAL_GEOGRAPHY, valid_zip_prefix, OLDEST_BUCKET)
-PROFILES = {"standard": STANDARD, "strict": STRICT}
+SAFE_HARBOR = Profile(STRICT.dropped, populous_zip_prefix, OLDEST_BUCKET)
+PROFILES = {"standard": STANDARD, "strict": STRICT, "safe-harbor": SAFE_HARBOR}
 
 
 def generalize_patients(patients: DataFrame, profile: Profile = STANDARD, *keep: str) -> DataFrame:

@@ -159,7 +159,8 @@ def _sliced(rows: DataFrame, hot: HotKeys) -> DataFrame:
     rows = rows.withColumn("_point", F.when(hot.is_hot, F.struct(F.xxhash64(*hot.columns), _POSITION)))
     hot_rows = sum(hot.sizes.values())
     pieces = hot.pieces(hot_rows)
-    most_cuts = 2 * pieces
+    # The sizes are estimates, and may stem from a frame with fewer rows than this one.
+    most_cuts = 4 * pieces
 
     # Stored, because every later pass over the rows must see the very same cuts.
     cuts = materialize(
@@ -184,7 +185,7 @@ def _sliced(rows: DataFrame, hot: HotKeys) -> DataFrame:
 def _with_carry(rows: DataFrame, slices: DataFrame, hot: HotKeys) -> DataFrame:
     """Attach each slice's summary as the struct ``_carry``.
 
-    The broadcast is bounded: one row per hot key plus two per cut, under 18,000 rows in all.
+    The broadcast is bounded: one row per hot key plus two per cut, under 34,000 rows in all.
     """
     address = F.struct(*hot.columns, _SLICE)
     summaries = slices.select(address.alias("_address"), F.struct("*").alias("_carry"))

@@ -63,6 +63,7 @@ BY_SOURCE_ID = (
     Holding("restricted", "readmission_counts", "patient"),
     Holding("restricted", "visit_entries", "patient"),
     Holding("restricted", "claim_matches", "patient"),
+    Holding("restricted", "discharge_risks", "patient"),
     Holding("quarantine", "patient_lines", _line_fields),
     Holding("quarantine", "patient_updates", "id"),
     Holding("quarantine", "held_deliveries", "id"),

@@ -16,9 +16,10 @@ from wardlake.plans.consent import publish_dimension
 from wardlake.plans.gold import publish_readmission_summary
 from wardlake.plans.quality import check_table
 from wardlake.plans.silver import publish_patients
-from wardlake.plans.views import ROLE_COLUMNS, create_role_view
+from wardlake.plans.views import create_role_views
 from wardlake.rules import PHI_AUDIT, SILVER_RULES
 from wardlake.session import concurrently
+from wardlake.sources.catalog import publish_to_catalog
 from wardlake.sources.lake import Lake, new_run_id
 
 logger = logging.getLogger(__name__)
@@ -31,7 +32,8 @@ class Refresh:
     """One run over the given inputs. Another ``Refresh`` with the same ``run_id`` resumes it.
 
     A marker file records each finished stage. Within a stage, every commit carries the run id, so
-    a stage that was cut short appends nothing twice either.
+    a stage that was cut short appends nothing twice either. The role views last for the session, unless
+    a catalog ``database`` is named to hold them and a copy of the silver patients.
     """
 
     patients: DataFrame
@@ -40,6 +42,7 @@ class Refresh:
     lake: Lake
     run_id: str = field(default_factory=new_run_id)
     warn_only: bool = False
+    database: str | None = None
 
     def run(self, stop_after: str = STAGES[-1]) -> list[str]:
         """Run the unfinished stages up to ``stop_after``, and return their names."""
@@ -61,10 +64,11 @@ class Refresh:
         published = silver.committed(self.run_id)
         if not (published and gold.committed(self.run_id)):
             raise LakeError(f"run {self.run_id} has not finished")
+        views = create_role_views(self.lake.spark, silver.view_name())
         counted = {
             "quarantine_rows": self.lake.quarantine("patients").read().where(F.col("run_id") == self.run_id),
             "consent_rows": self.lake.silver("dim_patient_consent").read(),
-            **{f"{role}_rows": self.lake.spark.table(view) for role, view in self._views().items()},
+            **{f"{role}_rows": self.lake.spark.table(view) for role, view in views.items()},
         }
         figures = [
             *(rows.agg(F.count("*").alias(metric)) for metric, rows in counted.items()),
@@ -97,9 +101,12 @@ class Refresh:
     def _consent(self) -> None:
         publish_dimension(self.lake.silver("patients"), self.lake.silver("dim_patient_consent"), run_id=self.run_id)
 
-    def _views(self) -> dict[str, str]:
-        source = self.lake.silver("patients").view_name()
-        return {role: create_role_view(self.lake.spark, role, source) for role in ROLE_COLUMNS}
+    def _views(self) -> None:
+        silver = self.lake.silver("patients")
+        create_role_views(self.lake.spark, silver.view_name())
+        if self.database:
+            publish_to_catalog(silver, f"{self.database}.patients")
+            create_role_views(self.lake.spark, f"{self.database}.patients", self.database)
 
     def _gold(self) -> None:
         publish_readmission_summary(self.encounters, self.lake, self.run_id)

@@ -28,6 +28,11 @@ def create_role_view(spark: SparkSession, role: str, source: str, database: str
     return name
 
 
+def create_role_views(spark: SparkSession, source: str, database: str | None = None) -> dict[str, str]:
+    """:func:`create_role_view` for every role. Returns the name of each role's view."""
+    return {role: create_role_view(spark, role, source, database) for role in ROLE_COLUMNS}
+
+
 def relation_at(spark: SparkSession, path: str) -> str:
     """How SQL names the current rows of the versioned table or the plain Parquet files at ``path``."""
     table = Table(spark, path)

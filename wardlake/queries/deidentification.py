@@ -32,7 +32,7 @@ def deidentify_patients(spark: SparkSession, data_dir: str, profile: Profile = S
 
 
 def deidentify_patients_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver patient table for release outside the organization.
+    """The silver patient table under the strict profile, for readers who need no local detail.
 
     Unlike the standard one it has no place smaller than a state, keeps the three-digit area of well-formed
     zips only, and pools everyone born before 1940 in one bucket.

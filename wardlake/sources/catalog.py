@@ -1,7 +1,11 @@
-"""Handing lake tables to a Spark catalog, where SQL engines and grants can reach them by name."""
+"""The Spark catalog, in which SQL engines and grants reach tables by name."""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+
+from wardlake.operators.frames import literal_rows
+from wardlake.schemas import INPUT_SCHEMAS
 from wardlake.sources.table import Table
 
 
@@ -20,5 +24,12 @@ def publish_to_catalog(table: Table, name: str, provider: str = "parquet", versi
         table.spark.sql(f"ALTER TABLE IDENTIFIER({_quoted(name)}) SET TBLPROPERTIES ({properties})")
 
 
+def catalog_entries(spark: SparkSession, name: str) -> DataFrame:
+    """What the catalog says about the columns of a table, in the form of the input ``catalog_columns``."""
+    columns = enumerate(spark.catalog.listColumns(name), 1)
+    entries = [(name, column.name, number, column.dataType, column.isPartition) for number, column in columns]
+    return literal_rows(spark, entries, INPUT_SCHEMAS["catalog_columns"])
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

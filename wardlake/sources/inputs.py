@@ -61,22 +61,28 @@ def read_input(
 ) -> DataFrame:
     """The input ``name`` from Parquet files, from CSV files with a header, or from a catalog ``table``.
 
-    Columns are matched by name in any case, and further ones are ignored. Only the patient CSV goes by
-    position, since its overflow has no names. Set ``multi_line`` only if quoted fields hold line
-    breaks, because Spark then cannot split a file.
+    Columns are matched by name in any case, and further ones are ignored. All CSV files of one read
+    must have the same header. Set ``multi_line`` only if quoted fields hold line breaks, because Spark
+    then cannot split a file.
     """
-    csv = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line)
     if input_format == "table":
         return _conformed(spark.read.table(source), name)
-    if input_format == "csv" and name == "raw_patients":
-        return csv.schema(text_schema(PATIENT_COLUMNS + overflow_names(len(PATIENT_COLUMNS)))).csv(source)
     if input_format == "csv":
-        header = csv.csv(source).columns
-        return _conformed(csv.schema(text_schema(header)).csv(source, enforceSchema=False), name)
+        return _conformed(_read_csv(spark, source, multi_line, with_overflow=name == "raw_patients"), name)
     stored = read_stored(spark, source).columns if name == "raw_patients" else []
     return spark.read.schema(_declared_schema(name, stored)).parquet(source)
 
 
+def _read_csv(spark: SparkSession, path: str, multi_line: bool, with_overflow: bool) -> DataFrame:
+    """The header's columns as text and, ``with_overflow``, enough further ones to hold a second record."""
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line)
+    header = reader.csv(path).columns
+    if not with_overflow:
+        return reader.schema(text_schema(header)).csv(path, enforceSchema=False)
+    padded = dict.fromkeys([*map(str.lower, header), *overflow_names(len(PATIENT_COLUMNS))])
+    return reader.schema(text_schema(padded)).csv(path)
+
+
 def _declared_schema(name: str, stored_columns: list[str]) -> str:
     """The patient extract has as many overflow columns as its longest line needed, possibly none."""
     if name == "raw_patients":

@@ -46,9 +46,8 @@ class Lake:
 
     def table(self, zone: str, name: str) -> Table:
         """A table of any zone, which need not exist yet."""
-        if (zone, name) not in self._tables:
-            self._tables[zone, name] = Table(self.spark, (self.root / zone / name).path, private=zone in PRIVATE_ZONES)
-        return self._tables[zone, name]
+        table = Table(self.spark, (self.root / zone / name).path, private=zone in PRIVATE_ZONES)
+        return self._tables.setdefault((zone, name), table)
 
     def restricted(self, name: str) -> Table:
         """Identifiable data: typed source tables, crosswalks, and reports that show raw values."""
