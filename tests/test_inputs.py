@@ -10,7 +10,7 @@ from tests.support import input_rows, rows_of, settings, source_id
 from wardlake.errors import SchemaError
 from wardlake.operators.access_log import Storage
 from wardlake.operators.frames import literal_rows
-from wardlake.operators.patient_lines import reconcile_files, recover_second_records
+from wardlake.operators.patient_lines import first_records, reconcile_files, recover_second_records
 from wardlake.operators.patient_rows import malformed_rows, overflow_columns, resolve_types, well_formed_rows
 from wardlake.plans.access import check_trail, load_storage_events
 from wardlake.plans.ingest import crawl_tables, load_patient_lines, load_typed_encounters
@@ -72,6 +72,14 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert lines == [(number, str(number)) for number in range(1, 2_001)]
 
 
+@pytest.mark.parametrize("blank_lines", [1, 9])
+def test_the_first_records_are_found_behind_any_number_of_unusable_lines(spark, blank_lines):
+    texts = ["Id", *[""] * blank_lines, "first", "second", "third"]
+    records = [{"line_id": number, "line_text": text} for number, text in enumerate(texts)]
+    lines = input_rows(spark, "patient_lines", records[::-1])
+    assert rows_of(first_records(lines, 2).select("id")) == [("first",), ("second",)]
+
+
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     path = tmp_path / "encounters.csv"
     path.write_text('PATIENT,Id,PROVIDER,DESCRIPTION,CODE\np1,e1,ignored,"two\nlines",007\n')

@@ -80,4 +80,6 @@ def query(call: Invocation) -> None:
 def _enforce(call: Invocation, checks: Sequence[Check], suite: str) -> None:
     source = call.args.table
     rows = read_stored(call.spark, source)
-    quality.check_table(rows, checks, call.lake, suite=suite, source=source, examples=call.args.examples).enforce()
+    report = quality.check_table(rows, checks, call.lake, suite=suite, source=source, examples=call.args.examples)
+    report.outcomes.select("check_name", "success", "unexpected_count").show(len(checks), truncate=False)
+    report.enforce()

@@ -9,6 +9,7 @@ from wardlake.functions.csv_fields import csv_fields, field_at
 from wardlake.functions.text import UUID_LENGTH, UUID_PATTERN, matches_whole
 from wardlake.operators.frames import compute_once
 from wardlake.schemas import PATIENT_COLUMNS
+from wardlake.session import materialize_counting
 
 LINE_KINDS = ("blank", "header", "short", "complete", "overflow")
 _WIDTH = len(PATIENT_COLUMNS)
@@ -34,8 +35,17 @@ def patient_records(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def first_records(lines: DataFrame, limit: int) -> DataFrame:
-    """The ``limit`` :func:`patient_records` with the smallest ``line_id``."""
-    return patient_records(lines, "line_id").orderBy("line_id").limit(limit).drop("line_id")
+    """The ``limit`` :func:`patient_records` with the smallest ``line_id``.
+
+    Twice as many first lines nearly always hold them. Only if they don't are all lines parsed.
+    """
+
+    def first_of(candidates: DataFrame) -> DataFrame:
+        return patient_records(candidates, "line_id").orderBy("line_id").limit(limit).drop("line_id")
+
+    bound = lines.select("line_id").orderBy("line_id").limit(2 * limit).agg(F.max("line_id")).scalar()
+    records, counts = materialize_counting(first_of(lines.where(F.col("line_id") <= bound)))
+    return records if counts["rows"] == limit else first_of(lines)
 
 
 def overflow_lines(lines: DataFrame) -> DataFrame:

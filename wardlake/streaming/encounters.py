@@ -6,6 +6,7 @@ in tables rather than behind a watermark. A batch recomputes only the keys that
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,14 +24,21 @@ from wardlake.session import concurrently
 from wardlake.sources.lake import Lake
 from wardlake.streaming.job import Batch, StreamJob
 
+logger = logging.getLogger(__name__)
+
 
 def quality_monitor(encounters: DataFrame, lake: Lake) -> StreamJob:
-    """Keep the fault counts and the alert of every landing day current."""
+    """Keep the fault counts and the alert of every landing day current, and log each batch's alerts."""
     faults = daily_encounter_faults(encounters)
     metrics = lake.audit("encounter_quality").create_if_missing(faults.schema)
 
     def apply(batch: Batch) -> None:
-        metrics.merge(batch.rows, ["loaded_on"], batch.change)
+        alerts = batch.rows.where("alert").agg(F.count("*"), F.max("loaded_on"))
+        _, (days, latest) = concurrently(
+            lake.spark, partial(metrics.merge, batch.rows, ["loaded_on"], batch.change), alerts.first
+        )
+        if days:
+            logger.warning("too many faulty encounters on %d landing days, the latest being %s", days, latest)
 
     return StreamJob("quality_monitor", lake, faults, apply, metrics, [metrics], output_mode="update")
 
