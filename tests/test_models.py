@@ -198,8 +198,11 @@ def made_up_people(count: int) -> list[dict]:
     ]
 
 
-def test_linkage_finds_repeated_registrations_but_not_households(spark):
+@pytest.mark.parametrize("sheltered", [0, 200], ids=["own_homes", "a_third_at_one_address"])
+def test_linkage_finds_repeated_registrations_but_not_households(spark, sheltered):
     people = made_up_people(600)
+    for person in people[100 : 100 + sheltered]:
+        person.update(city="Testville", address="1 Shelter Road")
     changes = [
         lambda person: {"first": person["first"].upper() + " "},
         lambda person: {"last": person["last"][1] + person["last"][0] + person["last"][2:]},

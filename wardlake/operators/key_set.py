@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from wardlake.operators.skew import salted_join
+from wardlake.operators.skew import HotKeys, salted_join
 from wardlake.session import materialize, materialize_counting
 
 MAX_BROADCAST_SETTING = "spark.wardlake.keySet.maxBroadcastBytes"
@@ -45,30 +45,33 @@ class KeySet:
         self._words = min(math.ceil(self.count / _KEYS_PER_WORD), limit // _BYTES_PER_ENTRY)
         self._ranges = {name: (measured[f"lowest_{name}"], measured[f"highest_{name}"]) for name in ranged}
 
-    def matching(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """The rows whose ``columns``, by default those named like the keys, hold a key of the set."""
+    def matching(self, rows: DataFrame, *columns: str, hot: HotKeys | None = None) -> DataFrame:
+        """The rows whose ``columns``, by default those named like the keys, hold a key of the set.
+
+        A caller who knows the ``hot`` keys of the rows spares a large set the search for them.
+        """
         if not self.count:
             return rows.limit(0)
         for key, column in zip(self.keys.columns, columns or self.keys.columns, strict=True):
             if key in self._ranges:
                 rows = rows.where(F.col(column).between(*self._ranges[key]))
-        return self._filter(rows, columns, "left_semi").select(*rows.columns)
+        return self._filter(rows, columns, "left_semi", hot).select(*rows.columns)
 
     def others(self, rows: DataFrame, *columns: str) -> DataFrame:
         """All rows that :meth:`matching` leaves out, including those with a null key."""
         return self._filter(rows, columns, "left_anti").select(*rows.columns) if self.count else rows
 
-    def _filter(self, rows: DataFrame, columns: tuple[str, ...], how: str) -> DataFrame:
+    def _filter(self, rows: DataFrame, columns: tuple[str, ...], how: str, hot: HotKeys | None = None) -> DataFrame:
         keys = self.keys.toDF(*(columns or self.keys.columns))
         if self._is_small:
             return rows.join(F.broadcast(keys), keys.columns, how)
         if self.count > self._words * _MOST_KEYS_PER_WORD:
-            return salted_join(rows, keys, keys.columns, how)
+            return salted_join(rows, keys, keys.columns, how, hot)
 
         word, bits = _bloom_position(keys.columns, self._words)
         bloom = F.broadcast(self._bloom_filter)
         passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-        joined = salted_join(rows.join(bloom, passes, "left_semi"), keys, keys.columns, how)
+        joined = salted_join(rows.join(bloom, passes, "left_semi"), keys, keys.columns, how, hot)
         return joined if how == "left_semi" else joined.unionByName(rows.join(bloom, passes, "left_anti"))
 
     @cached_property

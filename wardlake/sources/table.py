@@ -91,6 +91,7 @@ class Table:
             keys = [field.name for field in layout.fields if field.stored_as in layout.merge_keys]
             hidden = [F.col(f"rows.{key}").eqNullSafe(F.col(f"newer.{key}")) for key in keys]
             hidden.append(F.col(f"rows.{VERSION}") < F.col(f"newer.{VERSION}"))
+            # Neither side is aggregated, so Spark's own skew handling can split a hot key of the older rows.
             rows = rows.alias("rows").join(picked(merges).alias("newer"), hidden, "left_anti")
         if any(commit.mode is Mode.MERGE for commit in chain):
             rows = rows.where(~F.col(DELETED))

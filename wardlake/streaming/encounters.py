@@ -72,6 +72,7 @@ def claim_matching(claims: DataFrame, encounters: DataFrame, lake: Lake) -> Stre
             lake.spark, partial(KeySet, batch.rows.select(*VISIT_KEY)), partial(HotKeys.find, journal.read(), VISIT_KEY)
         )
         without_visit = batch.rows.where(F.col("patient").isNull() | F.col("encounter").isNull())
-        matches.merge(match_claims(visits.matching(journal.read()).union(without_visit), hot), CLAIM_KEY, batch.change)
+        touched = visits.matching(journal.read(), hot=hot).union(without_visit)
+        matches.merge(match_claims(touched, hot), CLAIM_KEY, batch.change)
 
     return StreamJob("claim_matching", lake, arriving, apply, matches, [journal, matches], journal=journal)
