@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from wardlake.functions.text import UUID_PATTERN
 from wardlake.operators.frames import literal_rows
-from wardlake.operators.key_set import MAX_BROADCAST_SETTING
+from wardlake.operators.lookup import MAX_BROADCAST_SETTING
 from wardlake.operators.skew import MIN_HOT_ROWS_SETTING
 from wardlake.schemas import INPUT_SCHEMAS
 from wardlake.session import CHECKPOINT_SETTING, build_session

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.support import LARGE_DATA_SETTINGS, in_order, plan_of, rows_of, settings
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.intervals import chain_intervals
-from wardlake.operators.key_set import MAX_BROADCAST_SETTING, KeySet
+from wardlake.operators.key_set import KeySet
+from wardlake.operators.lookup import MAX_BROADCAST_SETTING
 from wardlake.operators.quantiles import exact_quantile, with_ranks
 from wardlake.operators.skew import MAX_PIECES, MIN_HOT_ROWS_SETTING, HotKeys, salt, salted_join
 from wardlake.operators.timeline import Reach, largest, smallest, total, with_previous, with_running
@@ -96,8 +97,9 @@ def test_no_task_gets_a_key_that_holds_a_third_of_the_rows(spark, tmp_path, posi
         hot = HotKeys.find(rows, ["key"])
         assert largest_share(with_previous(rows, HotKeys.none("key"), ["at"], "at", "before")) > 0.33
         assert largest_share(with_previous(rows, hot, ["at"], "at", "before")) < 0.15
-        assert largest_share(with_running(rows, hot, F.col("at"), {"rank": total(F.lit(1), Reach.THROUGH)})) < 0.15
-        assert largest_share(salted_join(rows, lookup, ["key"], hot=hot)) < 0.15
+        ranks = {"rank": total(F.lit(1), Reach.THROUGH)}
+        assert largest_share(with_running(rows, hot, F.col("at"), ranks, from_storage=not shuffled)) < 0.15
+        assert largest_share(salted_join(rows, lookup, ["key"], hot=hot, from_storage=not shuffled)) < 0.15
 
 
 def test_the_salt_of_shuffled_rows_does_not_depend_on_their_order(spark):
@@ -133,11 +135,7 @@ def test_a_key_set_splits_rows_in_two(spark, lopsided, both_ways, members):
     assert rows_of(keys.others(lopsided, "key")) == in_order(e for e in lopsided_entries() if e not in inside)
 
 
-@pytest.mark.parametrize(
-    ("limit", "joins"),
-    [(100_000, {"BroadcastHashJoin"}), (2_400, {"BroadcastHashJoin", "SortMergeJoin"}), (500, {"SortMergeJoin"})],
-    ids=["whole_set", "bloom_filter", "nothing"],
-)
+@pytest.mark.parametrize(("limit", "joins"), [(100_000, {"BroadcastHashJoin"}), (2_400, {"SortMergeJoin"})])
 def test_a_key_set_broadcasts_what_fits_its_limit_and_stays_exact(spark, limit, joins):
     rows = spark.range(3_000).selectExpr("nullif(string(id), '1') AS key")
     with settings(spark, {**LARGE_DATA_SETTINGS, MAX_BROADCAST_SETTING: limit}):

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.frames import record
+from wardlake.operators.lookup import Lookup
 from wardlake.operators.skew import HotKeys, salted_join
-from wardlake.session import materialize, materialize_counting
+from wardlake.session import materialize_counting, sized_for
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,21 +24,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, counts = materialize_counting(_undirected(edges))
     passes = []
-    while counts["rows"]:
-        leaders = materialize(_leaders(edges, seed=len(passes)))
-        passes.append((leaders, 2 * counts["rows"]))
-        moved = edges
+    while count := counts["rows"]:
+        moved = edges = sized_for(edges, count)
+        passes.append(Lookup(sized_for(_leaders(edges, seed=len(passes)), count)))
         for end in ("a", "b"):
-            moved = _relabel(moved, end, leaders, HotKeys.find(edges, [end], counts["rows"]))
-        edges, counts = materialize_counting(_undirected(moved))
+            moved = _relabel(moved, end, passes[-1], edges)
+        edges, counts = materialize_counting(sized_for(_undirected(moved), count))
 
     if not passes:
         return edges.toDF("node", "component")
     # Resolving from the last pass backwards keeps the large early passes out of all joins but one.
-    labels, _ = passes.pop()
-    for leaders, most_nodes in reversed(passes):
-        labels = _relabel(leaders, "component", labels, HotKeys.find(leaders, ["component"], most_nodes))
-    return labels
+    labels = passes.pop()
+    for leaders in reversed(passes):
+        labels = Lookup(_relabel(leaders.rows, "component", labels, leaders.rows))
+    return labels.rows
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -54,11 +54,13 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, hot: HotKeys) -> DataFrame:
-    """Replace the nodes in ``column`` by their label, where they have one."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    labelled = salted_join(rows, lookup, [column], "left", hot)
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, column: str, labels: Lookup, stored: DataFrame) -> DataFrame:
+    """Replace the nodes in ``column`` by their label, if any. ``stored`` has the same values there."""
+    nodes = F.col(column).alias("node")
+    hot = None if labels.is_small else HotKeys.find(stored.select(nodes), ["node"])
+    others = [name for name in rows.columns if name != column]
+    labelled = labels.join(rows.select(nodes, F.struct(*others).alias("others")), ["node"], "left", hot)
+    return labelled.select("others.*", F.coalesce("component", "node").alias(column)).select(*rows.columns)
 
 
 def nearest_origins(edges: DataFrame, from_origin: Column) -> DataFrame:

@@ -1,49 +1,30 @@
-"""Filtering large tables by a set of keys, with as little of a shuffle as the size of the set allows."""
+"""Filtering large tables by a set of keys, without a shuffle if the size of the set allows."""
 
 from __future__ import annotations
 
-import math
-from functools import cached_property, reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from wardlake.operators.skew import HotKeys, salted_join
-from wardlake.session import materialize, materialize_counting
-
-MAX_BROADCAST_SETTING = "spark.wardlake.keySet.maxBroadcastBytes"
-DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_ENTRY = 48
-
-# A key sets three of the 64 bits in one word of a Bloom filter. At four keys per word, about 1% of other
-# keys pass by chance; at 32 it is half of them, and the filter stops paying.
-_BITS_PER_KEY = 3
-_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
+from wardlake.operators.lookup import Lookup
+from wardlake.operators.skew import HotKeys
 
 
 class KeySet:
-    """The distinct rows of ``keys`` that hold no null, computed once and measured.
+    """The distinct rows of ``keys`` that hold no null, as a :class:`Lookup`.
 
-    A set within ``spark.wardlake.keySet.maxBroadcastBytes`` is broadcast, so that the filtered table is
-    only scanned. Of a larger one, a Bloom filter within the same limit is broadcast, and the rows that
-    pass it take an exact, salted join. If even that would not fit, all rows take the join. The range of
-    a whole-number key, such as a day, also reaches the scan, which skips the files outside it.
+    The range of a whole-number key, such as a day, also reaches the scan, which skips the files outside it.
     """
 
     def __init__(self, keys: DataFrame) -> None:
         ranged = [field.name for field in keys.schema if isinstance(field.dataType, IntegralType)]
-        self.keys, measured = materialize_counting(
+        self._lookup = Lookup(
             keys.dropna().distinct(),
-            size=F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ENTRY)),
             **{f"lowest_{name}": F.min(name) for name in ranged},
             **{f"highest_{name}": F.max(name) for name in ranged},
         )
-        limit = int(keys.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-        self.count: int = measured["rows"]
-        self._is_small = measured["size"] <= limit
-        self._words = min(math.ceil(self.count / _KEYS_PER_WORD), limit // _BYTES_PER_ENTRY)
-        self._ranges = {name: (measured[f"lowest_{name}"], measured[f"highest_{name}"]) for name in ranged}
+        self.keys, self.count, figures = self._lookup.rows, self._lookup.count, self._lookup.figures
+        self._ranges = {name: (figures[f"lowest_{name}"], figures[f"highest_{name}"]) for name in ranged}
 
     def matching(self, rows: DataFrame, *columns: str, hot: HotKeys | None = None) -> DataFrame:
         """The rows whose ``columns``, by default those named like the keys, hold a key of the set.
@@ -52,36 +33,14 @@ class KeySet:
         """
         if not self.count:
             return rows.limit(0)
-        for key, column in zip(self.keys.columns, columns or self.keys.columns, strict=True):
+        columns = columns or tuple(self.keys.columns)
+        for key, column in zip(self.keys.columns, columns, strict=True):
             if key in self._ranges:
                 rows = rows.where(F.col(column).between(*self._ranges[key]))
-        return self._filter(rows, columns, "left_semi", hot).select(*rows.columns)
+        return self._lookup.join(rows, columns, "left_semi", hot).select(*rows.columns)
 
     def others(self, rows: DataFrame, *columns: str) -> DataFrame:
         """All rows that :meth:`matching` leaves out, including those with a null key."""
-        return self._filter(rows, columns, "left_anti").select(*rows.columns) if self.count else rows
-
-    def _filter(self, rows: DataFrame, columns: tuple[str, ...], how: str, hot: HotKeys | None = None) -> DataFrame:
-        keys = self.keys.toDF(*(columns or self.keys.columns))
-        if self._is_small:
-            return rows.join(F.broadcast(keys), keys.columns, how)
-        if self.count > self._words * _MOST_KEYS_PER_WORD:
-            return salted_join(rows, keys, keys.columns, how, hot)
-
-        word, bits = _bloom_position(keys.columns, self._words)
-        bloom = F.broadcast(self._bloom_filter)
-        passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-        joined = salted_join(rows.join(bloom, passes, "left_semi"), keys, keys.columns, how, hot)
-        return joined if how == "left_semi" else joined.unionByName(rows.join(bloom, passes, "left_anti"))
-
-    @cached_property
-    def _bloom_filter(self) -> DataFrame:
-        word, bits = _bloom_position(self.keys.columns, self._words)
-        return materialize(self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-
-
-def _bloom_position(columns: list[str], words: int) -> tuple[Column, Column]:
-    """The number of a key's word, and a mask of the key's bits in it."""
-    key = F.xxhash64(*columns)
-    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(key, F.lit(n))) for n in range(_BITS_PER_KEY))
-    return F.pmod(key, F.lit(words)), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+        if not self.count:
+            return rows
+        return self._lookup.join(rows, columns or self.keys.columns, "left_anti").select(*rows.columns)

@@ -7,7 +7,6 @@ Which keys count as hot only decides how work is spread; results never depend on
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -80,29 +79,31 @@ class HotKeys:
         return min(MAX_PIECES, math.ceil(size / self.task_rows))
 
 
-def salt(rows: DataFrame, pieces: int) -> Column:
-    """A number below ``pieces`` that spreads even exact copies of a row.
+def salt(rows: DataFrame, pieces: int, from_storage: bool = False) -> Column:
+    """A number below ``pieces`` that a task which is run again after a lost executor draws as before.
 
-    A task that is run again after a lost executor must send every row where it went before. Rows that
-    come straight from storage always come in the same order, so their position will do. After a shuffle
-    they don't, and only their partition and content can be relied on.
+    It follows from a row's partition and content, so the exact copies within one partition stay together.
+    Rows that come ``from_storage`` without a shuffle in between always have the same order. A caller who
+    knows that lets their position decide, which spreads those copies too and reads no column.
     """
-    stable = [F.spark_partition_id(), *rows.columns] if _is_shuffled(rows) else [F.monotonically_increasing_id()]
+    stable = [F.monotonically_increasing_id()] if from_storage else [F.spark_partition_id(), *rows.columns]
     return F.pmod(F.xxhash64(*stable), F.lit(pieces)).cast("int")
 
 
-def _is_shuffled(rows: DataFrame) -> bool:
-    return re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()) is not None
-
-
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    from_storage: bool = False,
 ) -> DataFrame:
     """An equi-join that spreads the hot keys of ``facts`` over many tasks.
 
     Only the ``lookup`` rows of hot keys are replicated, and without hot keys this is a plain join.
     Spark's own skew handling is no substitute, as it passes over joins in which a side is aggregated
-    by the join key. ``hot`` may come from any cheaper frame with about the same key sizes.
+    by the join key. ``hot`` may come from any cheaper frame with about the same key sizes, and
+    ``from_storage`` describes the facts as for :func:`salt`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot keep unmatched lookup rows, as {how!r} would")
@@ -111,7 +112,7 @@ def salted_join(
         return facts.join(lookup, list(on), how)
 
     pieces = hot.pieces(max(hot.sizes.values()))
-    salted = facts.withColumn(_SALT, F.when(hot.is_hot, salt(facts, pieces)).otherwise(0))
+    salted = facts.withColumn(_SALT, F.when(hot.is_hot, salt(facts, pieces, from_storage)).otherwise(0))
     last_salt = F.when(hot.is_hot, pieces - 1).otherwise(0)
     replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(replicated, [*on, _SALT], how).drop(_SALT)

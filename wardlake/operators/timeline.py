@@ -59,12 +59,13 @@ def total(value: Column, reach: Reach) -> Measure:
 
 
 def with_running(
-    rows: DataFrame, hot: HotKeys, position: Column, measures: Mapping[str, Measure]
+    rows: DataFrame, hot: HotKeys, position: Column, measures: Mapping[str, Measure], from_storage: bool = False
 ) -> DataFrame:
     """Add running aggregates over the rows that share the key columns of ``hot``.
 
     ``Reach.BEFORE`` sees strictly smaller positions, which must then be non-null whole numbers.
     ``Reach.THROUGH`` also sees equal positions. To look ahead instead of back, negate the position.
+    ``from_storage`` describes the rows as for :func:`wardlake.operators.skew.salt`.
     """
     placed = rows.withColumn(_POSITION, position)
     if not hot.sizes:
@@ -74,7 +75,7 @@ def with_running(
 
     sliced = _sliced(placed, hot)
     per_slice = Window.partitionBy(*hot.columns, _SLICE, _LANE).orderBy(_POSITION)
-    lane = F.when(_on_cut(), salt(rows, hot.pieces(max(hot.sizes.values())))).otherwise(0)
+    lane = F.when(_on_cut(), salt(rows, hot.pieces(max(hot.sizes.values())), from_storage)).otherwise(0)
     local = sliced.withColumn(_LANE, lane).withColumns(
         {name: _within(measure, per_slice) for name, measure in measures.items()}
     )

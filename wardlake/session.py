@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from wardlake.errors import LakeError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+NARROW_ROWS_PER_TASK = 100_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -73,6 +75,17 @@ def materialize_counting(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return materialize(rows.observe(observation, *figures)), observation.get
 
 
+def sized_for(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` in no more partitions than work on ``count`` narrow rows needs, so that small steps start few tasks."""
+    return rows.coalesce(max(1, math.ceil(count / NARROW_ROWS_PER_TASK)))
+
+
+def materialize_narrow(rows: DataFrame) -> DataFrame:
+    """Materialize rows of a few numbers or names each, and read them back in as few tasks as they need."""
+    stored, figures = materialize_counting(rows)
+    return sized_for(stored, figures["rows"])
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
