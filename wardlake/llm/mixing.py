@@ -109,9 +109,10 @@ def _planned(
     """Add the plan of each row as the struct ``name``."""
     if len(weights) > MAX_SOURCES or min(weights.values(), default=0) < 0 or scale < 0 or max_copies < 1:
         raise ValueError(f"a mix needs at most {MAX_SOURCES} weights, nothing negative, and a cap of 1 or more")
-    draw = F.xxhash64(id_column, text_column)
-    lane = unused_name(documents, "lane")
-    rows = _in_lanes(documents, lane, list(weights), F.col(source_column), F.col(text_column), draw)
+    lane, draw = unused_name(documents, "lane"), unused_name(documents, "draw")
+    # Drawn before the shuffle, so that the texts stay behind unless the caller wants them.
+    rows = documents.withColumn(draw, F.xxhash64(id_column, text_column))
+    rows = _in_lanes(rows, lane, list(weights), F.col(source_column), F.col(text_column), F.col(draw))
     lanes = materialize_narrow(rows.groupBy(F.col(lane).alias("key")).agg(F.count("*").alias("documents")))
     strata = materialize_narrow(lanes.groupBy("key.source", "key.size").agg(F.sum("documents").alias("documents")))
 
@@ -134,7 +135,7 @@ def _planned(
         copies=F.least(_copies(start["rate"], start["carried"], rank), F.lit(max_copies)).cast("int"),
     )
     # The join and the ranking share one shuffle of the rows.
-    return rows.join(starts, lane, "left").withColumn(name, plan).drop(lane)
+    return rows.join(starts, lane, "left").withColumn(name, plan).drop(lane, draw)
 
 
 def _in_lanes(
