@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wardlake.errors import LakeError
 from wardlake.llm.columns import constant, constant_table, unused_name
 from wardlake.operators.frames import record
-from wardlake.session import materialize_narrow
+from wardlake.session import NARROW_ROWS_PER_TASK, materialize_narrow, sized_for
 
 # The weights, totals and tilts of all sources are held by the job and sent to its tasks.
 MAX_SOURCES = 100_000
@@ -29,6 +29,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Documents of one source and length are ranked in this many separate lanes, so that no heap of them meets.
 _LANES = 4_096
+_WORDS_PER_TASK = 2_000_000
 _TOLERANCE = 1e-7
 _MAX_STEPS = 100
 # The exponential of this tilt is zero at any length.
@@ -113,7 +114,8 @@ def _planned(
     # Drawn before the shuffle, so that the texts stay behind unless the caller wants them.
     rows = documents.withColumn(draw, F.xxhash64(id_column, text_column))
     rows = _in_lanes(rows, lane, list(weights), F.col(source_column), F.col(text_column), F.col(draw))
-    lanes = materialize_narrow(rows.groupBy(F.col(lane).alias("key")).agg(F.count("*").alias("documents")))
+    lanes, count = rows.groupBy(F.col(lane).alias("key")).agg(F.count("*").alias("documents")), documents.count()
+    lanes = materialize_narrow(sized_for(lanes, count))
     strata = materialize_narrow(lanes.groupBy("key.source", "key.size").agg(F.sum("documents").alias("documents")))
 
     # The sources are numbered in the order of their weights, and one more number stands for all others.
@@ -135,7 +137,8 @@ def _planned(
         copies=F.least(_copies(start["rate"], start["carried"], rank), F.lit(max_copies)).cast("int"),
     )
     # The join and the ranking share one shuffle of the rows.
-    return rows.join(starts, lane, "left").withColumn(name, plan).drop(lane, draw)
+    planned = rows.join(starts, lane, "left").withColumn(name, plan).drop(lane, draw)
+    return planned.coalesce(1 + count // NARROW_ROWS_PER_TASK + sum(sizes) // _WORDS_PER_TASK)
 
 
 def _in_lanes(
