@@ -28,6 +28,8 @@ def lake(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

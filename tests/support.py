@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -23,6 +24,8 @@ from wardlake.operators.skew import MIN_HOT_ROWS_SETTING
 from wardlake.schemas import INPUT_SCHEMAS
 from wardlake.session import CHECKPOINT_SETTING, build_session
 from wardlake.sources.commit_log import CommitLog
+from wardlake.sources.lake import Lake
+from wardlake.sources.plain_table import PlainTable
 
 TABLES = (*INPUT_SCHEMAS, "released_patients")
 
@@ -90,20 +93,29 @@ class Crash(Exception):
 @contextmanager
 def crash_before_commit(monkeypatch, table_path: str, after: int = 0):
     """Lets ``after`` commits to the table whose path ends in ``table_path`` through, and kills the next."""
-    add, seen = CommitLog.add, []
+    seen = []
 
-    def add_or_crash(log, version):
-        if log.folder.path.endswith(f"{table_path}/_log"):
-            seen.append(version)
-            if len(seen) > after:
-                raise Crash(table_path)
-        add(log, version)
+    def or_crash(commit: Callable, path_of: Callable) -> Callable:
+        def commit_or_crash(target, *arguments):
+            if path_of(target).endswith(table_path):
+                seen.append(arguments)
+                if len(seen) > after:
+                    raise Crash(table_path)
+            commit(target, *arguments)
+
+        return commit_or_crash
 
     with monkeypatch.context() as patch:
-        patch.setattr(CommitLog, "add", add_or_crash)
+        patch.setattr(CommitLog, "add", or_crash(CommitLog.add, lambda log: log.folder.path.removesuffix("/_log")))
+        patch.setattr(PlainTable, "_swap_in", or_crash(PlainTable._swap_in, lambda table: table.location.path))
         yield
 
 
+def reopened(lake: Lake) -> Lake:
+    """The lake as a later run sees it, which knows only what is stored."""
+    return Lake(lake.spark, lake.root.path)
+
+
 def source_id(number: int) -> str:
     """A patient id that is shaped like those of the source."""
     return str(uuid.UUID(int=number))
@@ -131,6 +143,24 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_moved(spark):
+    """Counts the rows that all tasks within the block ``read`` from storage and ``shuffled``."""
+    context, moved = spark.sparkContext._jsc.sc(), {}
+
+    def stages() -> list:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        return context.statusStore().stageList(None, False, False, no_quantiles, None)
+
+    before = stages()
+    last_before = before.head().stageId() if before.nonEmpty() else -1
+    yield moved
+    after = stages()
+    new = list(takewhile(lambda stage: stage.stageId() > last_before, map(after.apply, range(after.size()))))
+    moved.update(read=sum(s.inputRecords() for s in new), shuffled=sum(s.shuffleWriteRecords() for s in new))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples, nulls first. Times are UTC without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -1,18 +1,19 @@
 """The commands, run one after the other on a lake as an operator would."""
 
 import gzip
+import shutil
 from pathlib import Path
 
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import DataSet, assert_same_rows, rows_of
+from tests.support import DataSet, assert_same_rows, rows_of, stored_text
 from wardlake.cli.commands import COMMANDS
 from wardlake.cli.main import build_parser, main
 from wardlake.cli.options import INPUT_OPTIONS
 from wardlake.plans.crosswalk import Crosswalk
-from wardlake.plans.holdings import BY_SOURCE_ID, BY_TOKEN, CROSSWALK, existing, unregistered
+from wardlake.plans.holdings import CROSSWALK, by_source_id, by_token, existing, unregistered
 from wardlake.queries import access_sql, ingestion_sql, readmissions_sql
 from wardlake.schemas import ENCOUNTER_COLUMNS, PATIENT_COLUMNS
 
@@ -95,9 +96,9 @@ def test_looking_after_a_table(run, data, lake, capsys):
     operations = [line.split("\t")[2] for line in capsys.readouterr().out.splitlines()]
     assert operations == ["migrate", "append", "compact", "erase"]
 
-    run("expire", table=table.location.path, retention_days=0)
+    run("expire", table=table.location.path, retention_days=0, status=1)
     released = capsys.readouterr().out.splitlines()
-    assert len(released) == 3 and all(Path(folder).is_dir() for folder in released)
+    assert len(released) == len(operations) and all(Path(folder).is_dir() for folder in released)
 
 
 def test_altering_a_table(lake):
@@ -134,21 +135,30 @@ def test_erasure_covers_the_tables_of_all_jobs(spark, run, data, lake, tmp_path)
     run("consent-dimension", table=f"{silver}/patients", dimension=f"{silver}/dim_patient_consent")
     for name in ("load-patients", "reconcile-lines"):
         run(name, lines=lines)
-    for name in ("apply-deliveries", "tokenize-tables"):
-        run(name, "patients")
+    run("apply-deliveries", "patients")
+    run("tokenize-tables", "patients", "encounters", "conditions", "claims")
+    run("tokenize-tables", input=f"procedures={data.path}/raw_conditions.parquet")
+    run("retract-delivery", day="2026-02-02")
     for name in ("load-encounters", "deidentify-encounters", "shift-dates", "publish-deliveries"):
         run(name)
-    for name in ("merge-consent", "consented-summary", "monthly-readmissions", "crawl", "profile"):
+    for name in ("merge-consent", "consented-summary", "protected-subtotals", "monthly-readmissions", "profile"):
         run(name)
+    run("crawl", "claims", input=f"procedures={data.path}/raw_conditions.parquet")
+    crawled = lake.audit("catalog_columns").read().select("table_name").distinct()
+    assert rows_of(crawled) == [("procedures",), ("raw_claims",)]
     run("score-risk", day="2024-01-01")
     for job in ("readmission-counts", "claim-matching"):
         run("stream", job=job, landing=landing)
-    assert unregistered(lake) == ["restricted/patient_profile"]
+    assert unregistered(lake) == []
 
     visits = lake.restricted("encounters").read().join(Crosswalk(lake).lookup("patient", "token"), "patient")
     patient, token, _ = visits.groupBy("patient", "token").count().orderBy("count", ascending=False).first()
     (tmp_path / "requests.csv").write_text(f"id,requested_on\n{patient},2026-01-01\n")
-    run("erase-everywhere", erasure_requests=tmp_path / "requests.csv", format="csv")
-    for holding, table in existing(lake, [*BY_SOURCE_ID, *BY_TOKEN, CROSSWALK]):
-        content = str(table.read().toArrow().to_pylist())
+    erasure = {"erasure_requests": tmp_path / "requests.csv", "format": "csv", "run_id": "erasure"}
+    run("erase-everywhere", **erasure, status=1)
+    for folder in lake.restricted("erasure_log").current().change.summary["folders"]:
+        shutil.rmtree(folder)
+    run("erase-everywhere", **erasure)
+    for holding, table in existing(lake, [*by_source_id(lake), *by_token(lake), CROSSWALK]):
+        content = str(table.read().toArrow().to_pylist()) + stored_text(table.location.path)
         assert patient not in content and token not in content, holding

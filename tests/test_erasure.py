@@ -1,20 +1,27 @@
 """After an erasure, no file of the lake may hold the patient. The patients are made up."""
 
+import shutil
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import Crash, crash_before_commit, input_rows, rows_of, source_id, stored_text
-from wardlake.errors import VersionError
+from tests.support import Crash, crash_before_commit, input_rows, reopened, rows_of, source_id, stored_text
+from wardlake.errors import RemovalPendingError, VersionError
 from wardlake.operators.erasure_scope import whole_person_requests
 from wardlake.operators.frames import literal_rows
 from wardlake.plans.crosswalk import Crosswalk
 from wardlake.plans.erasure import erase_everywhere, erase_requested
 from wardlake.plans.holdings import EXEMPT
-from wardlake.plans.ingest import quarantine_overflow_lines
+from wardlake.plans.ingest import load_typed_encounters, quarantine_overflow_lines
+from wardlake.plans.profiling import profile_patients
+from wardlake.plans.purge import Purge
 from wardlake.plans.silver import publish_encounters, publish_patients
+from wardlake.plans.views import serve_patients
+from wardlake.sources.commit_log import Change
 
 LEAVING, STAYING = source_id(1), source_id(2)
+LEAVING_SSN = "999-00-0001"
 ASKED_ON = date(2025, 1, 1)
 
 
@@ -25,39 +32,81 @@ def requests_for(spark, *ids):
 @pytest.fixture
 def tokens(spark, lake) -> dict[str, str]:
     """Fills the lake, and gives the token of each patient."""
-    patients = [{"id": LEAVING}, {"id": STAYING}, {"id": "broken", "last": f"Test{LEAVING}", "col28": "x"}]
-    patients.append({"id": "broken", "last": f"Test{STAYING}", "col28": "x"})
+    patients = [{"id": LEAVING, "ssn": LEAVING_SSN}, {"id": STAYING}]
+    patients += [{"id": "broken", "last": f"Test{id_}", "col28": "x"} for id_ in (LEAVING, STAYING)]
     visits = input_rows(spark, "raw_encounters", [{"patient": id_} for id_ in (LEAVING, LEAVING, STAYING, None)])
     glued = {"file_name": "patients.csv", "line_text": f"broken,Test{LEAVING}" + "," * 27}
 
     publish_patients(input_rows(spark, "raw_patients", patients), lake)
+    profile_patients(input_rows(spark, "raw_patients", patients), lake)
     publish_encounters(visits, lake)
+    load_typed_encounters(visits.withColumns({"id": F.lit("visit"), "start": F.lit("2020-01-01")}).limit(1), lake)
     lake.restricted("raw_encounters").replace(visits)
     quarantine_overflow_lines(input_rows(spark, "patient_lines", [glued]), lake, "load")
     return dict(rows_of(Crosswalk(lake).lookup("id", "token")))
 
 
+def remove_as_the_owner(folders: list[str]) -> None:
+    for folder in folders:
+        shutil.rmtree(folder)
+
+
 def assert_only_the_logs_remember(lake, tokens):
     zones = [lake.root / zone for zone in lake.root.names()]
     everything = " ".join(stored_text((z / name).path) for z in zones for name in z.names() if name not in EXEMPT)
-    assert LEAVING not in everything and tokens[LEAVING] not in everything
+    assert not any(value in everything for value in (LEAVING, LEAVING_SSN, tokens[LEAVING]))
     assert f"Test{STAYING}" in everything
     assert rows_of(lake.silver("patients").read().select("id")) == [(tokens[STAYING],)]
     assert rows_of(lake.restricted("raw_encounters").read().select("patient")) == [(None,), (STAYING,)]
 
 
-def test_a_run_that_stops_between_tables_resumes_and_logs_what_it_first_found(spark, lake, tokens, monkeypatch):
+def test_an_erasure_is_pending_until_the_folders_of_earlier_runs_are_gone(spark, lake, tokens, monkeypatch):
     requests = requests_for(spark, LEAVING, LEAVING, "stranger")
+    spark.sql("CREATE DATABASE erasing")
+    serve_patients(lake.silver("patients"), "erasing")
     with crash_before_commit(monkeypatch, "silver/encounters"), pytest.raises(Crash):
-        erase_everywhere(requests, lake, run_id="run")
-    assert lake.restricted("erasure_log").current() is None
-
-    certificate = rows_of(erase_everywhere(requests, lake, run_id="run"))
+        erase_everywhere(requests, reopened(lake), run_id="run")
+    log = lake.restricted("erasure_log")
+    assert log.current() is None
+
+    with pytest.raises(RemovalPendingError) as pending:
+        erase_everywhere(requests, reopened(lake), run_id="run")
+    assert rows_of(log.read().select("status")) == [("pending",)] * 2
+    assert log.current().change.summary["folders"] == pending.value.folders
+    assert rows_of(spark.newSession().table("erasing.vw_patient_demographics").select("id")) == [(tokens[STAYING],)]
+
+    remove_as_the_owner(pending.value.folders)
+    certificate = rows_of(erase_everywhere(requests, reopened(lake), run_id="run"))
     assert certificate == [(LEAVING, ASKED_ON, 0, 1, 0, 2, 0, 0, 0), ("stranger", ASKED_ON, 0, 0, 0, 0, 0, 0, 0)]
-    assert lake.restricted("erasure_log").read().where("erased_at IS NOT NULL").count() == 2
+    assert log.read().where("status = 'complete' AND erased_at IS NOT NULL").count() == 2
     assert_only_the_logs_remember(lake, tokens)
 
 
+def test_a_later_extract_does_not_bring_an_erased_patient_back(spark, lake, tokens):
+    erase_everywhere(requests_for(spark, LEAVING), reopened(lake), timedelta(days=30))
+    assert rows_of(lake.restricted("erasure_log").read().select("status")) == [("retained",)]
+    publish_patients(input_rows(spark, "raw_patients", [{"id": LEAVING}, {"id": STAYING}]), reopened(lake))
+    assert rows_of(lake.silver("patients").read().select("id")) == [(tokens[STAYING],)]
+
+
+def test_a_purge_is_certified_from_the_files_and_not_from_the_history(spark, lake):
+    def run(today: date) -> tuple[list[str], list[tuple]]:
+        later = reopened(lake)
+        purge = Purge(later.silver("patients"), later.restricted("purge_register"), timedelta(days=30))
+        return purge.delete_and_expire(requests_for(spark, "gone", "unknown"), today), rows_of(purge.certify(today))
+
+    table, first, second = lake.silver("patients"), date(2026, 1, 1), date(2026, 2, 1)
+    table.replace(literal_rows(spark, [("gone",), ("gone",), ("kept",)], "id string"), Change("load", None, date.min))
+    waiting = [("gone", first, 2, None, "pending"), ("unknown", first, 0, None, "not_found")]
+    assert run(first) == run(first) == run(date(2026, 1, 31)) == ([], waiting)
+    folders, certificate = run(second)
+    assert certificate == waiting and len(folders) == 2
+
+    remove_as_the_owner(folders)
+    assert run(second) == run(date(2026, 3, 1)) == ([], [("gone", first, 2, second, "purged"), waiting[1]])
+    assert table.current().number == 2 and rows_of(table.read()) == [("kept",)]
+
+
 def test_a_request_by_token_reaches_the_source_rows_too(spark, lake, tokens, caplog):
     lake.silver("side_copy").create_if_missing("id string")
     erase_everywhere(requests_for(spark, tokens[LEAVING]), lake)
@@ -69,7 +118,7 @@ def test_erased_rows_stay_readable_only_until_the_retention_is_over(spark, lake,
     table, requests = lake.silver("patients"), requests_for(spark, "gone", "unknown")
     table.replace(literal_rows(spark, [("gone",)] * 5 + [("GONE",), (None,)], "id string"))
     assert erase_requested(table, requests, timedelta(days=7)) == 5
-    assert table.current().change.summary["deleted_rows"] == 5
+    assert table.current().change.summary == {"deleted_rows": 5, "written_rows": 1}
     assert rows_of(table.read()) == [(None,), ("GONE",)]
     assert table.read(1).count() == 7
 

@@ -14,6 +14,7 @@ from wardlake.operators.readmission_reports import monthly_counts, rates_with_su
 from wardlake.operators.stay_days import patient_totals, summarize_days
 from wardlake.plans.gold import publish_readmission_summary, restated_months, update_monthly_counts
 from wardlake.plans.silver import publish_patients
+from wardlake.sources.commit_log import Change
 
 HISTORY = {
     "1_first": ("2020-01-01", "2020-01-01T23:59:00"),
@@ -84,7 +85,7 @@ def test_late_stays_restate_only_the_months_that_they_change(spark, lake):
     records = [dict(zip(("patient", "start", "stop", "loaded_on"), visit, strict=True)) for visit in visits]
     encounters, gold = input_rows(spark, "raw_encounters", records), lake.gold("monthly_readmissions")
     update_monthly_counts(encounters, gold, through=early)
-    gold.compact(max_folders=0)
+    gold.rewrite(gold.read(), Change("compact"))
     restatement = update_monthly_counts(encounters, gold)
     assert (restatement.change.operation, restatement.written_rows) == ("restate", 4)
     assert update_monthly_counts(encounters, gold) == restatement

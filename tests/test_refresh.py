@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import Crash, crash_before_commit, input_rows, rows_of
+from tests.support import Crash, crash_before_commit, input_rows, reopened, rows_of
 from wardlake.errors import LakeError, QualityError
 from wardlake.plans.refresh import Refresh
 
@@ -20,9 +20,9 @@ def inputs(spark, **faults):
 def test_a_resumed_run_repeats_no_stage_and_appends_nothing_twice(spark, lake, monkeypatch):
     for table in ("silver/patients", "gold/readmission_summary"):
         with crash_before_commit(monkeypatch, table), pytest.raises(Crash):
-            Refresh(*inputs(spark), lake, "run").run()
+            Refresh(*inputs(spark), reopened(lake), "run").run()
 
-    resumed = Refresh(*inputs(spark), lake, "run")
+    resumed = Refresh(*inputs(spark), reopened(lake), "run")
     assert resumed.run() == ["gold"]
     assert resumed.run() == []
     assert dict(rows_of(resumed.totals())) == {
@@ -32,15 +32,24 @@ def test_a_resumed_run_repeats_no_stage_and_appends_nothing_twice(spark, lake, m
     }
 
 
-def test_failed_checks_stop_the_run_unless_it_only_warns(spark, lake):
-    strict = Refresh(*inputs(spark, gender="?"), lake, "run")
+def test_failed_checks_keep_the_previous_silver_unless_the_run_only_warns(spark, lake):
+    Refresh(*inputs(spark), lake, "earlier").run()
+    strict = Refresh(*inputs(spark, gender="?"), reopened(lake), "run")
     with pytest.raises(QualityError, match="gender_domain"):
         strict.run()
-    assert (lake.root / "audit" / "reports").names() == ["phi_audit_run.json", "quality_rules_run.json"]
+    assert rows_of(lake.silver("patients").read().select("gender")) == [("F",)]
+    reports = [f"{suite}_{run}.json" for suite in ("phi_audit", "quality_rules") for run in ("earlier", "run")]
+    assert (lake.root / "audit" / "reports").names() == reports
     with pytest.raises(LakeError, match="has not finished"):
         strict.totals()
 
     spark.sql("CREATE DATABASE refreshed")
-    lenient = Refresh(*inputs(spark, gender="?"), lake, "run", warn_only=True, database="refreshed")
-    assert lenient.run() == ["checks", "consent", "views", "gold"]
+    lenient = Refresh(*inputs(spark, gender="?"), reopened(lake), "run", warn_only=True, database="refreshed")
+    assert lenient.run() == ["silver", "checks", "consent", "views", "gold"]
     assert rows_of(spark.newSession().table("refreshed.vw_patient_demographics").select("gender")) == [("?",)]
+
+
+def test_a_failed_run_goes_through_once_its_input_is_mended(spark, lake):
+    with pytest.raises(QualityError):
+        Refresh(*inputs(spark, gender="?"), lake, "run").run()
+    assert Refresh(*inputs(spark), reopened(lake), "run").run(stop_after="checks") == ["silver", "checks"]

@@ -12,9 +12,9 @@ from wardlake.operators.frames import literal_rows
 from wardlake.plans.maintenance import expire_by_business_date, expire_superseded, migrate_table
 from wardlake.plans.views import create_role_view
 from wardlake.session import concurrently
-from wardlake.sources.catalog import publish_to_catalog
 from wardlake.sources.commit_log import Change
 from wardlake.sources.evolution import add_column, drop_columns, rename_column, widen_column
+from wardlake.sources.file_sizes import TARGET_SIZE_PROPERTY
 from wardlake.sources.table import DELETED, Table
 
 
@@ -206,11 +206,58 @@ def test_a_role_view_follows_the_table_and_hides_its_other_columns(spark, table)
     assert rows_of(spark.table(view)) == [("a", 1, 2.0, 3.0), ("b", None, -1.0, None)]
 
 
-def test_a_catalog_copy_has_the_rows_partitions_and_properties(spark, table, things):
-    table.replace(things((1, "a")), partition_by=["name"], properties={"format-version": "2", "note": "it's"})
-    table.append(things((2, "b")))
-    publish_to_catalog(table, "published_things")
-    publish_to_catalog(table, "published_things", version=1)
-    assert rows_of(spark.table("published_things")) == [(1, "a")]
-    assert rows_of(spark.sql("SHOW PARTITIONS published_things")) == [("name=a",)]
-    assert rows_of(spark.sql("SHOW TBLPROPERTIES published_things")) == [("format-version", "2"), ("note", "it's")]
+def test_a_catalog_view_follows_every_commit_of_any_run(spark, table, things):
+    table.create_if_missing(things().schema, partition_by=["name"]).serve_as("served_things")
+    steps = [
+        lambda later: later.append(things((1, "a"), (1, "b"), (2, None), (None, "c"))),
+        lambda later: later.merge(things((1, "new"), (None, "d")), ["id"]),
+        lambda later: later.delete(things((2, None)).select("id"), Change("erase")),
+        lambda later: rename_column(later, "name", "label"),
+        lambda later: add_column(later, "seen", "date"),
+        lambda later: expire_superseded(later, timedelta(0)),
+    ]
+    assert spark.table("served_things").count() == 0
+    for step in steps:
+        step(reopened(table))
+        served = spark.newSession().table("served_things")
+        assert (served.dtypes, rows_of(served)) == (table.read().dtypes, rows_of(table.read()))
+    assert rows_of(served) == [(None, "d", None), (1, "new", None)]
+    assert sorted(served.inputFiles()) == sorted(table.read().inputFiles())
+
+
+@pytest.mark.parametrize("target", [30_000, 10**8])
+def test_files_keep_to_the_recorded_target_size(spark, table, target):
+    def sizes() -> list[int]:
+        return [file.file_size for file in table.read().select("_metadata.*").drop("row_index").distinct().collect()]
+
+    rows = spark.range(0, 9_000, 1, 2).selectExpr("id", "md5(string(id)) AS name")
+    table.create_if_missing(rows.schema, properties={TARGET_SIZE_PROPERTY: str(target)})
+    table.append(rows.where("id >= 300"))
+    table.append(rows.where("id < 300").repartition(40))
+    assert max(sizes()) <= 1.5 * target
+
+    for _ in range(2):
+        reopened(table).compact()
+    assert max(sizes()) <= 1.5 * target and len(sizes()) <= 1 + 2 * sum(sizes()) / target
+    assert table.current().number == 4 and table.read(2).count() == 8_700
+    assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_folding_recent_folders_changes_no_version_and_spares_the_large_ones(table, things):
+    state = {number: "first" for number in range(200)}
+    large, states = table.merge(things(*state.items()), ["id"]), {}
+    for step in range(9):
+        if step % 3:
+            state[step % 4] = str(step)
+            table.merge(things((step % 4, str(step))), ["id"])
+        else:
+            del state[100 + step]
+            table.delete(things((100 + step, None)).select("id"), Change("erase"))
+        states[table.current().number] = sorted(state.items())
+        reopened(table).fold_recent(3)
+        states[table.current().number] = sorted(state.items())
+    folders = {path.rpartition("/")[0] for path in table.read().inputFiles()}
+    assert len(folders) <= 3 and any(folder.endswith(large.folder) for folder in folders)
+    for oldest in (1, 3, table.current().number):
+        table.expire_before(oldest)
+        assert all(rows_of(table.read(number)) == rows for number, rows in states.items() if number >= oldest)

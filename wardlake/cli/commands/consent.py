@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from wardlake.cli.options import Invocation
 from wardlake.cli.registry import command
+from wardlake.errors import RemovalPendingError
 from wardlake.operators.erasure_scope import whole_person_requests
 from wardlake.operators.patient_rows import well_formed_rows
 from wardlake.plans import consent, erasure
+from wardlake.plans.purge import Purge
 from wardlake.sources.lake import new_run_id
 from wardlake.sources.table import Table
 
@@ -31,6 +35,17 @@ def erase(call: Invocation) -> None:
     erasure.erase_requested(call.table, call.read("erasure-requests"), call.retention)
 
 
+@command("table register erasure-requests retention-days", "day")
+def purge(call: Invocation) -> None:
+    """Delete newly requested ids from one table by markers, and certify which earlier ones have left storage."""
+    job = Purge(call.table, Table(call.spark, call.args.register), call.retention)
+    today = call.args.day or datetime.now(UTC).date()
+    folders = job.delete_and_expire(call.read("erasure-requests"), today)
+    job.certify(today).groupBy("status").count().show()
+    if folders:
+        raise RemovalPendingError(folders)
+
+
 @command("erasure-requests lake", "patients retention-days run-id")
 def erase_everywhere(call: Invocation) -> None:
     """Erase the requesting patients from the whole lake; given the extract, also under their other ids."""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from wardlake.cli.options import INPUT_OPTIONS, Invocation
 from wardlake.cli.registry import command
+from wardlake.errors import LakeError
 from wardlake.operators.access_log import Storage
 from wardlake.operators.patient_lines import reconcile_files, recover_second_records
 from wardlake.operators.patient_rows import well_formed_rows
 from wardlake.plans import access, deliveries, ingest
+from wardlake.sources.catalog import register_csv_tables
 from wardlake.sources.inputs import read_access_log, read_landing, read_lines, read_numbered_lines
 from wardlake.streaming.index import STREAMS
 
@@ -38,11 +40,21 @@ def load_access_log(call: Invocation) -> None:
     access.load_storage_events(read_access_log(call.spark, call.args.logs), call.lake, Storage.configured(call.spark))
 
 
-@command("patients encounters conditions claims lake")
+@command("lake", "patients encounters conditions claims input")
 def crawl(call: Invocation) -> None:
-    """Infer the column types of the raw extracts and store them as the catalog."""
-    options = ("patients", "encounters", "conditions", "claims")
-    ingest.crawl_tables({INPUT_OPTIONS[option]: call.read(option) for option in options}, call.lake)
+    """Infer the column types of any raw tables and store them as the catalog."""
+    extracts = {INPUT_OPTIONS[name]: call.read(name) for name in ("patients", "encounters", "conditions", "claims")}
+    tables = {name: rows for name, rows in extracts.items() if rows is not None} | call.further_inputs()
+    if not tables:
+        raise LakeError("name at least one table to crawl")
+    ingest.crawl_tables(tables, call.lake)
+
+
+@command("raw database")
+def crawl_folder(call: Invocation) -> None:
+    """Register whatever CSV tables lie in a folder in the catalog, without copying them."""
+    for name, rows in register_csv_tables(call.spark, call.args.raw, call.args.database).items():
+        print(name, *rows.columns, sep="\t")
 
 
 @command("updates lake", "patients erasure-requests")
@@ -53,6 +65,12 @@ def apply_deliveries(call: Invocation) -> None:
     deliveries.apply_deliveries(call.read("updates"), call.lake, call.read("erasure-requests"))
 
 
+@command("day patients updates lake")
+def retract_delivery(call: Invocation) -> None:
+    """Undo the delivery of one day in the restricted patient table, keeping all other deliveries and erasures."""
+    deliveries.retract(call.args.day, well_formed_rows(call.read("patients")), call.read("updates"), call.lake)
+
+
 @command("job landing lake", "as-delivered every")
 def stream(call: Invocation) -> None:
     """Process the files that have landed since the job last ran, or keep doing so."""

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from wardlake.cli.options import Invocation
 from wardlake.cli.registry import command
+from wardlake.errors import LakeError
 from wardlake.models.return_risk import train_and_score
 from wardlake.operators.deidentify import PROFILES
 from wardlake.operators.free_text import redact_descriptions
@@ -15,6 +16,7 @@ from wardlake.plans import gold, silver
 from wardlake.plans.crosswalk import Crosswalk
 from wardlake.plans.delivery_gate import publish_checked_deliveries
 from wardlake.plans.refresh import Refresh
+from wardlake.queries.readmissions import SUBTOTAL_ATTRIBUTES
 from wardlake.rules import AUDITS
 from wardlake.sources.lake import new_run_id
 
@@ -61,13 +63,23 @@ def shift_dates(call: Invocation) -> None:
     silver.publish_shifted_encounters(call.read("encounters"), call.lake, call.args.run_id)
 
 
-@command("encounters conditions claims lake", "patients run-id")
+@command("updates lake", "run-id")
+def publish_updates(call: Invocation) -> None:
+    """Merge each patient's newest update into silver without checking the deliveries."""
+    silver.publish_updates(call.read("updates"), call.lake, call.args.run_id)
+
+
+@command("lake", "encounters conditions claims input patients run-id")
 def tokenize_tables(call: Invocation) -> None:
-    """Copy the clinical tables with tokens for patient ids; given the extract, also redact their free text."""
-    tables = {name: call.read(name) for name in ("encounters", "conditions", "claims")}
+    """Copy any tables with tokens in their column patient; given the extract, also redact their descriptions."""
+    extracts = {name: call.read(name) for name in ("encounters", "conditions", "claims")}
+    tables = {name: rows for name, rows in extracts.items() if rows is not None}
+    tables |= {name: rows.toDF(*map(str.lower, rows.columns)) for name, rows in call.further_inputs().items()}
+    if not tables:
+        raise LakeError("name at least one table to tokenise")
     if call.args.patients:
         patients = well_formed_rows(call.read("patients"))
-        for name in ("encounters", "conditions"):
+        for name in [name for name, rows in tables.items() if "description" in rows.columns]:
             tables[name] = redact_descriptions(tables[name], patients).drop("redacted")
     silver.tokenize_tables(tables, call.lake, call.args.run_id)
 
@@ -93,6 +105,13 @@ def consented_summary(call: Invocation) -> None:
     gold.publish_consented_summary(encounters, patients, events, requests, call.lake)
 
 
+@command("patients encounters lake")
+def protected_subtotals(call: Invocation) -> None:
+    """Replace the gold readmission subtotals, hiding small cells and all that would give them away."""
+    patients = well_formed_rows(call.read("patients"))
+    gold.publish_protected_subtotals(call.read("encounters"), patients, SUBTOTAL_ATTRIBUTES, call.lake)
+
+
 @command("encounters lake", "day")
 def monthly_readmissions(call: Invocation) -> None:
     """Bring the monthly gold counts up to the encounters that landed by a day, by default all."""

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from wardlake.cli.options import Invocation
 from wardlake.cli.registry import command
+from wardlake.errors import RemovalPendingError
 from wardlake.plans import maintenance, views
 from wardlake.sources import evolution
-from wardlake.sources.catalog import publish_to_catalog
+from wardlake.sources.inputs import read_stored
+from wardlake.sources.plain_table import PlainTable
 
 
-@command("table catalog-table", "provider version")
+@command("table catalog-table")
 def publish_table(call: Invocation) -> None:
-    """Create or replace a catalog table as a copy of a lake table."""
-    publish_to_catalog(call.table, call.args.catalog_table, call.args.provider, call.args.version)
+    """Show a lake table in the catalog. No copy is stored, and the name follows every commit."""
+    call.table.serve_as(call.args.catalog_table)
 
 
 @command("catalog-table database")
@@ -25,7 +27,8 @@ def create_views(call: Invocation) -> None:
 def export(call: Invocation) -> None:
     """Write a table as plain Parquet: its current version, or the one with a given number or day."""
     number = call.table.version_on(call.args.day) if call.args.day else call.args.version
-    call.table.read(number).write.parquet(call.args.output)
+    rows = read_stored(call.spark, call.args.table) if number is None else call.table.read(number)
+    rows.write.parquet(call.args.output)
 
 
 @command("source table")
@@ -56,12 +59,14 @@ def history(call: Invocation) -> None:
 
 @command("table")
 def compact(call: Invocation) -> None:
-    """Rewrite a table's current rows into one folder."""
+    """Rewrite a table's current rows into one folder, in files of its recorded target size."""
     call.table.compact()
 
 
 @command("table retention-days")
 def expire(call: Invocation) -> None:
-    """Make superseded versions unreadable, and list the folders that may now be removed."""
-    for folder in maintenance.expire_superseded(call.table, call.retention):
-        print(folder)
+    """Make superseded versions unreadable, and list the folders that have yet to be removed."""
+    plain = PlainTable(call.spark, call.args.table)
+    if folders := maintenance.expire_superseded(plain if plain.current() else call.table, call.retention):
+        print(*folders, sep="\n")
+        raise RemovalPendingError(folders)

@@ -13,7 +13,7 @@ from wardlake.operators.deidentify import PROFILES
 from wardlake.plans.refresh import STAGES
 from wardlake.queries.index import QUERIES
 from wardlake.rules import AUDITS
-from wardlake.sources.inputs import INPUT_FORMATS, read_input
+from wardlake.sources.inputs import INPUT_FORMATS, read_input, read_undeclared
 from wardlake.sources.lake import Lake
 from wardlake.sources.table import Table
 from wardlake.streaming.index import STREAMS
@@ -32,8 +32,18 @@ INPUT_OPTIONS = {
 # An option that takes two values, and may be given several times.
 _PAIRS = {"nargs": 2, "action": "append", "default": []}
 
+
+def _named_source(text: str) -> tuple[str, str]:
+    name, _, source = text.partition("=")
+    if not (name.isidentifier() and source):
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=SOURCE")
+    return name, source
+
+
 OPTIONS = {
     **{option: {"metavar": "SOURCE", "help": f"files or table of {name}"} for option, name in INPUT_OPTIONS.items()},
+    "input": {"metavar": "NAME=SOURCE", "type": _named_source, "action": "append", "help": "any further table"},
+    "raw": {"metavar": "PATH", "help": "folder with one subfolder of header CSV files per table"},
     "format": {"choices": INPUT_FORMATS, "default": "parquet", "help": "inputs are such files, or catalog tables"},
     "multi-line": {"action": "store_true", "help": "quoted CSV fields may hold line breaks"},
     "lines": {"metavar": "PATH", "help": "patient CSV files, to be read line by line"},
@@ -46,9 +56,9 @@ OPTIONS = {
     "run-id": {"help": "id of the run; give that of a stopped run to resume it"},
     "profile": {"choices": PROFILES, "default": "standard", "help": "how far to de-identify"},
     "erasure-share": {"type": float, "default": 0.0, "help": "share of rows to mark for an erasure rehearsal"},
-    "database": {"help": "catalog database that keeps the views"},
+    "database": {"help": "catalog database that keeps the tables and views"},
     "catalog-table": {"metavar": "NAME", "help": "name of a table in the catalog"},
-    "provider": {"default": "parquet", "help": "table format of the catalog table, such as iceberg"},
+    "register": {"metavar": "PATH", "help": "location of the handled requests, such as LAKE/restricted/purge_register"},
     "checks": {"choices": AUDITS, "default": "core", "help": "how thorough the audit is"},
     "gate": {"choices": AUDITS, "help": "audit that the new version must pass before readers see it"},
     "first-rows": {"type": int, "default": 5_000, "help": "number of lines to profile"},
@@ -94,3 +104,8 @@ class Invocation:
         """The input that a path option points to; None if the option was left out."""
         path = getattr(self.args, option.replace("-", "_"))
         return path and read_input(self.spark, path, INPUT_OPTIONS[option], self.args.format, self.args.multi_line)
+
+    def further_inputs(self) -> dict[str, DataFrame]:
+        """The tables that ``--input`` names."""
+        named, how = self.args.input or [], (self.args.format, self.args.multi_line)
+        return {name: read_undeclared(self.spark, source, *how) for name, source in named}

@@ -26,7 +26,7 @@ def command(required: str, optional: str = "") -> Callable[[Action], Action]:
     """Offer a function as a command with the given options, whose names are separated by spaces."""
 
     def register(run: Action) -> Action:
-        reads_inputs = INPUT_OPTIONS.keys() & required.split()
+        reads_inputs = INPUT_OPTIONS.keys() & {*required.split(), *optional.split()}
         format_options = ["format", "multi-line"] if reads_inputs else []
         COMMANDS[run.__name__.replace("_", "-")] = Command(run, required.split(), optional.split() + format_options)
         return run

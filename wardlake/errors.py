@@ -27,3 +27,11 @@ class VerificationError(LakeError):
 
 class QualityError(LakeError):
     """At least one quality check failed."""
+
+
+class RemovalPendingError(LakeError):
+    """Rows can no longer be read through their table, but still lie in ``folders`` that other runs wrote."""
+
+    def __init__(self, folders: list[str]) -> None:
+        super().__init__("pending until these folders are removed; then run it again:\n" + "\n".join(folders))
+        self.folders = folders

@@ -19,3 +19,8 @@ def sum_where(condition: Column, value: Column) -> Column:
 def round_down(value: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that does not exceed the whole number ``value``."""
     return value - F.pmod(value, F.lit(step))
+
+
+def checksum(hashes: Column) -> Column:
+    """Aggregate: the number and the sum of the non-null ``hashes`` as text, which no order of rows changes."""
+    return F.concat_ws(":", F.count(hashes), F.sum(hashes.cast("decimal(20, 0)")))

@@ -30,3 +30,8 @@ def or_empty(text: Column | str) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, sorted and joined by commas; empty if there is none."""
     return F.concat_ws(",", *(F.when(conditions[name], name) for name in sorted(conditions)))
+
+
+def quoted_name(name: str) -> str:
+    """A column, table or path as an SQL identifier, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"

@@ -125,8 +125,18 @@ def without_redeliveries(records: DataFrame, fields: Sequence[str]) -> DataFrame
 
     A record without an event id cannot be recognised again, so its place in the log stands in.
     """
+    return records.select(*_identity(), *fields).distinct().select(*fields)
+
+
+def with_digest(records: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The ``fields`` of the records, and a ``digest`` shared by those that :func:`without_redeliveries` joins."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*_identity(), *fields)), 256))
+    return records.select(digest.alias("digest"), *fields)
+
+
+def _identity() -> tuple[Column, Column]:
     place = F.when(F.col("event_id").isNull(), F.concat_ws(":", "record_no", "file_path"))
-    return records.select("event_id", place.alias("place"), *fields).distinct().select(*fields)
+    return F.col("event_id"), place.alias("place")
 
 
 def storage_events(files: DataFrame, storage: Storage) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.text import matches_whole
-from wardlake.operators.frames import literal_rows, named, text_columns, union_all
+from wardlake.operators.frames import aggregate_to_rows, literal_rows, named, record, text_columns, union_all
 
 # The shape of a value of each type, with the least and greatest length that it can have. A leading zero
 # makes digits text, which keeps zips whole.
@@ -92,3 +92,19 @@ def schema_drift(catalog: DataFrame, tables: Mapping[str, DataFrame]) -> DataFra
         F.col("is_partition_key").eqNullSafe(True).alias("is_partition_key"),
         status.alias("status"),
     )
+
+
+def column_fill(rows: DataFrame) -> DataFrame:
+    """For each text column, in one pass: the table's rows, those in which it is not empty, and its greatest length."""
+    lengths = {name: F.nullif(F.length(rows[position]), F.lit(0)) for position, name in enumerate(rows.columns)}
+    figures = [
+        record(
+            column_no=F.lit(number),
+            column_name=F.lit(name),
+            row_count=F.count("*"),
+            filled_rows=F.count(length),
+            max_length=F.max(length),
+        )
+        for number, (name, length) in enumerate(lengths.items(), 1)
+    ]
+    return aggregate_to_rows(rows, figures)

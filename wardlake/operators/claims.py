@@ -50,3 +50,9 @@ def match_claims(entries: DataFrame, hot: HotKeys) -> DataFrame:
         .select(*CLAIM_KEY, status.alias("match_status"), F.when(is_timely, F.col("nearest")).alias("encounter_start"))
         .distinct()
     )
+
+
+def unmatched_claims(entries: DataFrame) -> DataFrame:
+    """What :func:`match_claims` gives for claims that lack a patient or an encounter, without its timeline."""
+    outcome = {"match_status": F.lit("no_encounter"), "encounter_start": F.lit(None).cast("timestamp")}
+    return entries.select(*CLAIM_KEY).distinct().withColumns(outcome)

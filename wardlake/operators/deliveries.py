@@ -21,12 +21,14 @@ def newest_updates(updates: DataFrame, *by: str) -> DataFrame:
     return newest.select(*group, "newest.*").select(*updates.columns)
 
 
-def erasures_due(requests: DataFrame, days: Sequence[date]) -> DataFrame:
+def erasures_due(requests: DataFrame, days: Sequence[date], reached: date | None = None) -> DataFrame:
     """Each requested ``id`` with the first of the delivery ``days`` from which it must be gone.
 
-    A request without a date is due at once.
+    A request is due at once if it has no date, or one that the table has ``reached`` with other deliveries.
     """
-    due = requests.groupBy("id").agg(F.min(F.coalesce("requested_on", F.lit(min(days)))).alias("due"))
+    can_wait = F.col("requested_on") > (reached or min(days))
+    due_on = F.when(can_wait, F.col("requested_on")).otherwise(min(days))
+    due = requests.groupBy("id").agg(F.min(due_on).alias("due"))
     first_day = F.array_min(F.filter(F.lit(list(days)), lambda day: day >= F.col("due")))
     return due.select("id", first_day.alias("delivered_on")).dropna()
 

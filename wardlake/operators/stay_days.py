@@ -1,12 +1,12 @@
 """Readmission counts from one summary per patient and day, for keeping them current incrementally.
 
-Whether a stay is a readmission depends on earlier days only through their latest stop. A late stay thus
-changes one day's summary, and the patient's totals follow from at most one row per calendar day.
+Whether a stay is a readmission depends on earlier days only through their latest stop. So even the
+totals of a placeholder patient follow from at most one row per calendar day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_day
@@ -37,8 +37,8 @@ def summarize_days(stays: DataFrame) -> DataFrame:
     )
 
 
-def patient_totals(days: DataFrame) -> DataFrame:
-    """Each patient's stays, readmissions, last stop and last readmission, from all their day summaries."""
+def patient_totals(days: DataFrame, *by: Column) -> DataFrame:
+    """Stays, readmissions, last stop and last readmission per patient and group, from their day summaries."""
     earlier = Window.partitionBy("patient").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     firsts_count = follows("discharge", "first_start") == 1
     repeats_count = F.col("discharge").isNull() | (utc_day("discharge") <= F.col("day"))
@@ -46,7 +46,7 @@ def patient_totals(days: DataFrame) -> DataFrame:
     latest = F.greatest(F.when(firsts_count, F.col("first_start")), F.when(repeats_count, F.col("last_repeat")))
     return (
         days.withColumn("discharge", F.max("last_stop").over(earlier))
-        .groupBy("patient")
+        .groupBy("patient", *by)
         .agg(
             F.sum("stays").alias("stays"),
             readmissions.alias("readmissions"),
@@ -54,3 +54,10 @@ def patient_totals(days: DataFrame) -> DataFrame:
             F.max(latest).alias("last_readmission"),
         )
     )
+
+
+def combine_totals(parts: DataFrame) -> DataFrame:
+    """One row per patient, from their :func:`patient_totals` of separate groups of days."""
+    sums = (F.sum(name).alias(name) for name in ("stays", "readmissions"))
+    latest = (F.max(name).alias(name) for name in ("last_stop", "last_readmission"))
+    return parts.groupBy("patient").agg(*sums, *latest)

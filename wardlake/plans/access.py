@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.access_log import Storage, invalid_files, storage_events
 from wardlake.operators.access_reports import daily_totals, latest_storage_events
-from wardlake.session import concurrently
+from wardlake.operators.key_set import KeySet
 from wardlake.sources.commit_log import Version
 from wardlake.sources.lake import Lake
 
@@ -44,11 +43,12 @@ def check_trail(files: DataFrame, storage: Storage) -> TrailStatus:
 
 
 def load_storage_events(files: DataFrame, lake: Lake, storage: Storage) -> Version:
-    """Replace the flat table of storage events, partitioned by day, and the list of invalid log files."""
-    events = storage_events(files, storage).hint("rebalance", "log_date")
-    version, _ = concurrently(
-        lake.spark,
-        partial(lake.audit("storage_events").replace, events, partition_by=["log_date"]),
-        partial(lake.audit("invalid_log_files").replace, invalid_files(files)),
-    )
+    """Replace the flat table of storage events, partitioned by day, and the list of invalid log files.
+
+    A file that gave an event is valid, so only the others are parsed again.
+    """
+    table = lake.audit("storage_events")
+    version = table.replace(storage_events(files, storage).hint("rebalance", "log_date"), partition_by=["log_date"])
+    silent = KeySet(files.select("file_path").join(table.read().select("file_path").distinct(), "file_path", "anti"))
+    lake.audit("invalid_log_files").replace(invalid_files(silent.matching(files)))
     return version

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.consent import dimension_changes, is_usable_event, starting_dimension
+from wardlake.operators.frames import union_all
 from wardlake.operators.key_set import KeySet
+from wardlake.plans.block_list import without_blocked
 from wardlake.session import concurrently
 from wardlake.sources.commit_log import Change, Version
 from wardlake.sources.lake import SILVER_PROPERTIES, Lake
@@ -29,30 +31,42 @@ def consent_register(lake: Lake) -> Table:
 
 
 def register_patients(patients: DataFrame, lake: Lake) -> Version:
-    """Give default consent to the patients who are not in the register yet."""
-    register = consent_register(lake)
-    ids = patients.select("id").dropna().distinct()
+    """Add the patients who are not in the register yet, with default consent unless they have already spoken."""
+    register, early = consent_register(lake), _early_news(lake)
+    ids = without_blocked(patients.select("id").dropna().distinct(), lake)
     if register.current():
         ids = ids.join(register.read(), "id", "left_anti")
-    return register.append(starting_dimension(ids).withColumn("event_id", F.lit(None).cast("bigint")))
+    rows = starting_dimension(ids).withColumn("event_id", F.lit(None).cast("bigint"))
+    if early.current():
+        news = early.read()
+        changed = dimension_changes(rows, news.withColumnRenamed("id", "patient"), news.where("is_request"))
+        rows = rows.join(changed, "id", "left_anti").unionByName(changed)
+    return register.append(rows)
 
 
 def merge_consent(events: DataFrame, requests: DataFrame, lake: Lake, batch_id: str) -> Version:
     """Merge a batch of consent events and erasure requests into the register, in one commit.
 
-    Incomplete events and those of unknown patients go to quarantine. Replaying a batch is harmless.
+    Incomplete events and those of unknown patients go to quarantine. The latter are also kept, with the
+    requests of unknown patients, and take effect when the patient is registered. Replaying a batch is harmless.
     """
     register = consent_register(lake)
-    known = register.read()
+    known, usable = register.read(), events.where(is_usable_event())
 
-    def quarantine_ignored() -> None:
-        usable = events.where(is_usable_event())
-        unknown = KeySet(usable.select(F.col("patient").alias("id")).distinct().join(known, "id", "left_anti"))
+    def set_unknown_aside() -> None:
+        decisions = usable.selectExpr("patient AS id", "event_id", "consent_given", "consent_date")
+        news = union_all([decisions, requests.select("id", "requested_on", F.lit(True).alias("is_request"))])
+        unknown = KeySet(news.select("id").distinct().join(known, "id", "left_anti"))
         ignored = unknown.matching(usable, "patient").union(events.where(~is_usable_event()))
         reason = F.when(is_usable_event(), "unknown_patient").otherwise("incomplete_event")
         lake.set_aside("consent_events", ignored, reason, batch_id)
+        _early_news(lake).append(without_blocked(unknown.matching(news).distinct(), lake), Change("keep", batch_id))
 
     changes = dimension_changes(known, events, requests)
     merge = partial(register.merge, changes, ["id"], Change("merge_consent", batch_id))
-    version, _ = concurrently(lake.spark, merge, quarantine_ignored)
+    version, _ = concurrently(lake.spark, merge, set_unknown_aside)
     return version
+
+
+def _early_news(lake: Lake) -> Table:
+    return lake.restricted("early_consent")

@@ -63,10 +63,13 @@ class Crosswalk:
         """Put tokens in ``id``. A row without an id gets a token of its own, which links to nothing."""
         return self.tokenize(patients, "id", "left", hot).withColumn("id", F.coalesce("id", F.uuid()))
 
-    def rows_without_token(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose ``column`` is null or unknown. Unknown ids are few, so this rarely shuffles rows."""
-        ids = rows.select(F.col(column).alias("source_id")).distinct()
+    def rows_without_token(self, rows: DataFrame, column: str, keys: DataFrame | None = None) -> DataFrame:
+        """The rows whose ``column`` is null or unknown. Unknown ids are few, so this rarely shuffles rows.
+
+        A caller who has that column at hand in narrower ``keys`` spares the rows a scan.
+        """
+        ids = (rows if keys is None else keys).select(F.col(column).alias("source_id")).distinct()
         unknown = ids.join(self.lookup("source_id", "token"), "source_id", "left_anti")
         # Inside an array, null is a key like any other.
-        keys = KeySet(unknown.select(F.array("source_id").alias("_key")))
-        return keys.matching(rows.withColumn("_key", F.array(column))).drop("_key")
+        strangers = KeySet(unknown.select(F.array("source_id").alias("_key")))
+        return strangers.matching(rows.withColumn("_key", F.array(column))).drop("_key")

@@ -8,15 +8,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.numbers import checksum
 from wardlake.operators.deliveries import EFFECTS, erasures_due, newest_updates, with_effects
 from wardlake.operators.frames import literal_rows, union_all
+from wardlake.operators.key_set import KeySet
+from wardlake.plans.block_list import block, with_blocked
 from wardlake.schemas import PATIENT_COLUMNS
 from wardlake.session import concurrently, materialize
 from wardlake.sources.commit_log import Change, Version
 from wardlake.sources.lake import Lake, new_run_id
 from wardlake.sources.table import DELETED, Table, Verifier, step_among
 
-_DELIVERY = "delivery"
+_DELIVERY, _RETRACTION = "delivery", "retraction"
 _FIGURES = ("received_rows", "rejected_rows", *EFFECTS, "total_patients")
 
 
@@ -36,6 +39,11 @@ def delivery_versions(table: Table) -> list[Version]:
     return [version for version in table.history() if version.change.operation == _DELIVERY]
 
 
+def receipt() -> Column:
+    """Aggregate: a checksum of the updates of a delivery, which changes if more of its rows arrive."""
+    return checksum(F.xxhash64("update_id")).alias("receipt")
+
+
 def apply_deliveries(
     updates: DataFrame, lake: Lake, erasure_requests: DataFrame | None = None, table: Table | None = None
 ) -> None:
@@ -44,17 +52,25 @@ def apply_deliveries(
     All pending deliveries are settled and written together, and then committed one by one; after a
     stop, the next call goes on with the first that is missing. Only changed rows are written. From
     the delivery at which a request falls due, its patient is deleted and further updates are blocked.
+
+    A known day that comes with other rows than before is merged again as a further version, which takes
+    effect with the newest one. Retracted deliveries are passed over, and rows without a day are quarantined.
     """
-    table = table or patient_table(lake)
-    applied = [version.effective_on for version in delivery_versions(table)]
-    pending, no_id = updates.where(~F.col("delivered_on").isin(applied)), F.col("id").isNull()
-    received = _per_delivery(pending, F.count("*").alias("received_rows"), F.count_if(no_id).alias("rejected_rows"))
-    if not received:
+    table, day, no_id = table or patient_table(lake), F.col("delivered_on"), F.col("id").isNull()
+    counts = F.count("*").alias("received_rows"), F.count_if(no_id).alias("rejected_rows")
+    received = _per_delivery(updates, *counts, receipt())
+    if received.pop(None, None):
+        quarantine_updates(updates.where(day.isNull()), F.lit("missing_day"), lake)
+    keys = {known: f"{_DELIVERY}:{known}:{figures.pop('receipt')}" for known, figures in received.items()}
+    done = {version.change.key for version in table.history()}
+    days = sorted(known for known, key in keys.items() if done.isdisjoint([key, f"{_RETRACTION}:{known}"]))
+    if not days:
         return
 
-    days = sorted(received)
-    stored = table.read() if table.current() else None
-    erasures = None if erasure_requests is None else erasures_due(erasure_requests, days)
+    pending, stored = updates.where(day.isin(days)), table.read() if table.current() else None
+    newest = max((version.effective_on for version in delivery_versions(table)), default=days[0])
+    requests = with_blocked(erasure_requests, lake)
+    erasures = None if requests is None else erasures_due(requests, days, newest)
     settled, total, _ = concurrently(
         lake.spark,
         partial(materialize, with_effects(pending, stored, erasures)),
@@ -66,21 +82,49 @@ def apply_deliveries(
     counts = [F.count_if(effect == name).alias(name) for name in EFFECTS]
     outcomes = _per_delivery(settled, F.sum("growth").alias("growth"), *counts)
     changes = []
-    for day in days:
-        summary = {**dict.fromkeys(_FIGURES, 0), **received[day], **outcomes.get(day, {})}
+    for known in days:
+        summary = {**dict.fromkeys(_FIGURES, 0), **received[known], **outcomes.get(known, {})}
         summary["total_patients"] = total = total + summary.pop("growth", 0)
-        changes.append(Change(_DELIVERY, f"{_DELIVERY}:{day}", day, summary))
+        changes.append(Change(_DELIVERY, keys[known], max(known, newest), summary))
 
     rows = settled.where(~effect.isin("stale", "blocked")).select(
         *PATIENT_COLUMNS, "update_id", (effect == "erased").alias(DELETED), step_among(days, "delivered_on")
     )
     table.merge_in_steps(rows, ["id"], changes)
+    if erasure_requests is not None:
+        block(erasures, lake)
+
+
+def delivery_day(version: Version) -> date:
+    """The day of the delivery that made a version, which for late rows lies before the version took effect."""
+    return date.fromisoformat(version.change.key.split(":")[1])
+
+
+def retract(day: date, base: DataFrame, updates: DataFrame, lake: Lake) -> Version | None:
+    """Make the patient table as if the delivery of ``day`` had never come, in one commit; None if it never did.
+
+    A patient whose row came with it gets the newest of their ``updates`` in the other merged deliveries,
+    or else their rows of the ``base`` extract, or else none. Erased patients have no row to be restored.
+    """
+    table = patient_table(lake)
+    merged = {delivery_day(version) for version in delivery_versions(table)}
+    if (done := table.committed(f"{_RETRACTION}:{day}")) or day not in merged:
+        return done
+    standing = [other for other in merged - {day} if not table.committed(f"{_RETRACTION}:{other}")]
+
+    faulty = KeySet(updates.where(F.col("delivered_on") == day).select("id", "update_id"))
+    affected = KeySet(faulty.matching(table.read(only=KeySet(faulty.keys.select("id")).matching)).select("id"))
+    earlier = materialize(newest_updates(affected.matching(updates.where(F.col("delivered_on").isin(standing)))))
+    original = KeySet(affected.keys.join(earlier, "id", "left_anti")).matching(base.select(*PATIENT_COLUMNS))
+    rows = union_all([earlier.drop("delivered_on"), original, affected.keys.withColumn(DELETED, F.lit(True))])
+    change = Change(_RETRACTION, f"{_RETRACTION}:{day}", summary={"affected_patients": affected.count})
+    return table.merge(rows, ["id"], change)
 
 
 def delivery_history(table: Table) -> DataFrame:
     """What each delivery did to the table, as recorded with its commit."""
     rows = [
-        (v.number, v.effective_on, *(v.change.summary[name] for name in _FIGURES), v.committed_at)
+        (v.number, delivery_day(v), *(v.change.summary[name] for name in _FIGURES), v.committed_at)
         for v in delivery_versions(table)
     ]
     figures = ", ".join(f"{name} bigint" for name in _FIGURES)

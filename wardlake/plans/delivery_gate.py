@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -11,7 +12,7 @@ from wardlake.operators.checks import run_checks
 from wardlake.operators.deidentify import STANDARD, generalize_patients
 from wardlake.operators.frames import literal_rows
 from wardlake.plans.crosswalk import Crosswalk
-from wardlake.plans.deliveries import apply_deliveries, delivery_versions, quarantine_updates
+from wardlake.plans.deliveries import apply_deliveries, delivery_versions, quarantine_updates, receipt
 from wardlake.rules import DELIVERY_RULES
 from wardlake.session import concurrently
 from wardlake.sources.commit_log import Change
@@ -26,15 +27,19 @@ def publish_checked_deliveries(updates: DataFrame, lake: Lake, erasure_requests:
 
     Passing deliveries are merged in a restricted table of their own, which knows each patient's newest
     update, and its changes are then de-identified. Each step skips what an earlier run has done.
+    A known day that comes with other rows than before is checked again, and that verdict replaces the last.
     Returns the verdict on every delivery so far. The outcomes behind it stay in the audit zone.
     """
     checks, day = lake.audit("delivery_checks"), F.col("delivered_on")
-    unchecked = updates.where(~day.isin([verdict.delivered_on for verdict in _verdicts(checks)]))
-    candidates = generalize_patients(unchecked, STANDARD, "delivered_on")
-    checks.append(run_checks(candidates, DELIVERY_RULES, by=["delivered_on"]), Change("check"))
+    receipts = {str(known): value for known, value in updates.groupBy(day).agg(receipt()).dropna().collect()}
+    checked = {known: value for v in checks.history() for known, value in v.change.summary.get("receipts", {}).items()}
+    if unchecked := dict(receipts.items() - checked.items()):
+        arrived = updates.where(day.isin([date.fromisoformat(known) for known in unchecked]))
+        outcomes = run_checks(generalize_patients(arrived, STANDARD, "delivered_on"), DELIVERY_RULES, ["delivered_on"])
+        checks.merge(outcomes, ["delivered_on"], Change("check", summary={"receipts": unchecked}))
     verdicts = _verdicts(checks)
 
-    passed = day.isin([verdict.delivered_on for verdict in verdicts if verdict.published])
+    passed = day.isin([verdict.delivered_on for verdict in verdicts if verdict.published]).eqNullSafe(True)
     patients, silver = lake.restricted("checked_patients"), lake.silver("patients")
     concurrently(
         lake.spark,

@@ -1,64 +1,99 @@
-"""Jobs that honour requests to be forgotten."""
+"""Jobs that honour requests to be forgotten.
+
+Rows leave in two steps: a commit hides them, and expiry releases the files that hold them. This library
+removes only files that the same run wrote. While others remain, an erasure is pending, and says so.
+"""
 
 from __future__ import annotations
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.errors import VerificationError
+from wardlake.errors import RemovalPendingError, VerificationError
 from wardlake.functions.text import UUID_LENGTH
 from wardlake.operators.frames import union_all
 from wardlake.operators.key_set import KeySet
+from wardlake.plans.block_list import block
 from wardlake.plans.crosswalk import Crosswalk
-from wardlake.plans.holdings import BY_SOURCE_ID, BY_TOKEN, CROSSWALK, GluedFields, existing, unregistered
+from wardlake.plans.holdings import (
+    BY_SOURCE_ID,
+    CROSSWALK,
+    GluedFields,
+    Holding,
+    by_source_id,
+    by_token,
+    existing,
+    unregistered,
+)
 from wardlake.plans.maintenance import expire_superseded
-from wardlake.session import concurrently
+from wardlake.plans.profiling import blank_raw_values, stored_profiles
+from wardlake.session import concurrently, materialize
 from wardlake.sources.commit_log import Change
+from wardlake.sources.evolution import align_columns
 from wardlake.sources.lake import Lake, new_run_id
+from wardlake.sources.plain_table import PlainTable
 from wardlake.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+# The status of an erasure in its log: no file holds the rows; earlier versions do until their retention
+# is over; or released folders do until the owner of the storage removes them.
+COMPLETE, RETAINED, PENDING = "complete", "retained", "pending"
+
 
-def erase_from(table: Table, ids: KeySet, where: str | GluedFields = "id") -> int:
-    """Commit a version without the rows of ``ids``, and return their number. It is kept in the history.
+def rewrite_without(
+    table: Table | PlainTable, ids: KeySet, where: str | GluedFields = "id", deleted_rows: int | None = None
+) -> int:
+    """Commit new files without the rows of ``ids``, and return their number, which is kept in the history.
 
-    The new files are searched for the ids before they are committed. A table that holds none of the
-    ids is left as it is. Earlier versions show the rows until they expire.
+    The new files are searched for the ids before they are committed. A table that holds none of the ids
+    is left as it is. A caller who has just counted the ``deleted_rows`` spares the table a scan.
     """
-    rows = table.read()
-    erased, kept = _split(rows, ids, where)
-    deleted_rows = erased.count()
-    if not deleted_rows:
-        return 0
+    erased, kept = _split(table.read(), ids, where)
+    deleted_rows = erased.count() if deleted_rows is None else deleted_rows
 
     def prove_gone(written: DataFrame, _: int) -> None:
         if remaining := ids.matching(_ids_in(written, where), "id").count():
             raise VerificationError(f"{remaining} erased ids would remain in {table.location.path}")
 
-    table.rewrite(kept, Change("erase", summary={"deleted_rows": deleted_rows}), verify=prove_gone)
+    if deleted_rows:
+        table.rewrite(kept, Change("erase", summary={"deleted_rows": deleted_rows}), verify=prove_gone)
+    return deleted_rows
+
+
+def mark_deleted(table: Table, found: DataFrame, key: str | None = None, day: date | None = None) -> int:
+    """Commit one delete marker for each id of ``found``, which also has the ``count`` of its rows; return their sum."""
+    if deleted_rows := found.agg(F.zeroifnull(F.sum("count"))).first()[0]:
+        table.delete(found.drop("count"), Change("erase", key, day, {"deleted_rows": deleted_rows}))
     return deleted_rows
 
 
 def erase_requested(table: Table, requests: DataFrame, retention: timedelta) -> int:
-    """Erase the requested ids from one table, and expire the versions that are past ``retention``."""
-    deleted_rows = erase_from(table, KeySet(requests.select("id")))
-    expire_superseded(table, retention)
+    """Erase the requested ids from one table, expire what is past ``retention``, and return the deleted rows.
+
+    Raises ``RemovalPendingError`` while released folders of other runs remain.
+    """
+    deleted_rows = _erase_from(table, KeySet(requests.select("id")), "id", retention)
+    if folders := expire_superseded(table, retention):
+        raise RemovalPendingError(folders)
     return deleted_rows
 
 
 def erase_everywhere(
     requests: DataFrame, lake: Lake, retention: timedelta = timedelta(0), run_id: str | None = None
 ) -> DataFrame:
-    """Erase the requesting patients from every table of the lake, and return the logged certificate.
+    """Erase and block the requesting patients in every table of the lake, and return the logged certificate.
 
     A request may name a source id or a token. The counts are stored before anything is removed, so a
     run that is resumed under the same ``run_id`` logs what it found at the start. The crosswalk goes
     last, because a resumed run needs it to find the tokens.
+
+    While released folders of other runs remain, the erasure is logged as pending, with those folders in
+    the log's history, and ``RemovalPendingError`` is raised. Resume it once they are gone.
     """
     run_id = run_id or new_run_id()
     if unknown := unregistered(lake):
@@ -66,27 +101,54 @@ def erase_everywhere(
 
     requests, crosswalk = requests.select("id", "requested_on"), Crosswalk(lake)
     if crosswalk.table.current():
-        by_token = requests.withColumnRenamed("id", "token").distinct().join(crosswalk.lookup("id", "token"), "token")
-        requests = requests.unionByName(by_token.drop("token"))
+        traced = requests.withColumnRenamed("id", "token").distinct().join(crosswalk.lookup("id", "token"), "token")
+        requests = requests.unionByName(traced.drop("token"))
     ids = KeySet(requests.select("id"))
 
     plans = lake.restricted("erasure_plans")
-    certificate = plans.rows_added_by(plans.append(_certificate(requests, ids, lake), Change("plan", run_id)))
+    is_resumed = plans.committed(run_id) is not None
+    plan, _ = concurrently(
+        lake.spark,
+        partial(plans.append, _certificate(requests, ids, lake), Change("plan", run_id)),
+        partial(block, ids.keys, lake, run_id),
+    )
+    certificate = plans.rows_added_by(plan)
+    figures = [holding.figure for holding in BY_SOURCE_ID if holding.figure and isinstance(holding.where, str)]
+    counted = {} if is_resumed else certificate.agg(*(F.sum(name).alias(name) for name in figures)).first().asDict()
 
-    def erase(table: Table, keys: KeySet, where: str | GluedFields) -> None:
-        erase_from(table, keys, where)
-        expire_superseded(table, retention)
+    def erase(holding: Holding, table: Table | PlainTable, keys: KeySet) -> list[str]:
+        _erase_from(table, keys, holding.where, retention, counted.get(holding.figure))
+        return expire_superseded(table, retention)
 
-    steps = [partial(erase, table, ids, holding.where) for holding, table in existing(lake, BY_SOURCE_ID)]
-    if tokenized := existing(lake, BY_TOKEN):
+    def blank(profile: Table) -> list[str]:
+        blank_raw_values(profile, run_id)
+        return expire_superseded(profile, retention)
+
+    steps = [partial(erase, *held, ids) for held in existing(lake, by_source_id(lake))]
+    steps += [partial(blank, profile) for profile in stored_profiles(lake) if ids.count]
+    if tokenized := existing(lake, by_token(lake)):
         tokens = _with_tokens(ids, crosswalk)
-        steps += [partial(erase, table, tokens, holding.where) for holding, table in tokenized]
-    concurrently(lake.spark, *steps)
+        steps += [partial(erase, *held, tokens) for held in tokenized]
+    folders = [folder for released in concurrently(lake.spark, *steps) for folder in released]
     if crosswalk.table.current():
-        erase(crosswalk.table, ids, CROSSWALK.where)
-
-    log, stamp = lake.restricted("erasure_log"), {"run_id": F.lit(run_id), "erased_at": F.current_timestamp()}
-    return log.rows_added_by(log.append(certificate.withColumns(stamp), Change("log", run_id))).drop(*stamp)
+        folders += erase(CROSSWALK, crosswalk.table, ids)
+
+    status = PENDING if folders else RETAINED if retention else COMPLETE
+    stamp = {"run_id": F.lit(run_id), "erased_at": F.current_timestamp(), "status": F.lit(status)}
+    log, entry = lake.restricted("erasure_log"), Change("log", f"{run_id}:{status}", summary={"folders": folders})
+    logged = log.append(align_columns(log, certificate.withColumns(stamp)), entry)
+    if folders:
+        raise RemovalPendingError(folders)
+    return log.rows_added_by(logged).drop(*stamp)
+
+
+def _erase_from(
+    table: Table | PlainTable, ids: KeySet, where: str | GluedFields, retention: timedelta, counted: int | None = None
+) -> int:
+    """While earlier versions are retained anyway, markers do; expiry then rewrites the table once for all of them."""
+    if retention and isinstance(table, Table) and isinstance(where, str) and table.can_delete_by(where):
+        return mark_deleted(table, materialize(ids.matching(table.read(), where).groupBy(where).count()))
+    return rewrite_without(table, ids, where, counted)
 
 
 def _certificate(requests: DataFrame, ids: KeySet, lake: Lake) -> DataFrame:

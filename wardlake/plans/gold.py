@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlake.functions.numbers import checksum
 from wardlake.operators.consent import opted_out_ids
 from wardlake.operators.key_set import KeySet
 from wardlake.operators.readmission_reports import (
@@ -15,12 +17,18 @@ from wardlake.operators.readmission_reports import (
     monthly_count_changes,
     monthly_counts,
     rates_by,
+    rates_with_subtotals,
 )
 from wardlake.operators.skew import HotKeys
+from wardlake.operators.suppression import with_complements
 from wardlake.plans.crosswalk import Crosswalk
+from wardlake.session import materialize
 from wardlake.sources.commit_log import Change, Version
 from wardlake.sources.lake import Lake
-from wardlake.sources.table import Table
+from wardlake.sources.table import DELETED, Table
+
+_COUNTS = ("stays", "readmissions")
+_LONG_AGO = date(1900, 1, 1)
 
 
 def publish_readmission_summary(encounters: DataFrame, lake: Lake, run_id: str | None = None) -> Version:
@@ -42,32 +50,50 @@ def publish_consented_summary(
     return lake.gold("consented_readmissions").replace(rates, Change("publish"))
 
 
+def publish_protected_subtotals(
+    encounters: DataFrame, patients: DataFrame, attributes: Sequence[str], lake: Lake
+) -> DataFrame:
+    """Replace the gold subtotals by ones in which no hidden cell can be worked out, and return them.
+
+    Only the returned rows tell in ``small`` why a cell is hidden, since that would help a reader to guess it.
+    """
+    cells = materialize(with_complements(rates_with_subtotals(encounters, patients, attributes), attributes))
+    lake.gold("readmission_subtotals").replace(cells.drop("small"), Change("publish"))
+    return cells
+
+
 def update_monthly_counts(encounters: DataFrame, table: Table, through: date | None = None) -> Version:
     """Bring the monthly counts up to the encounters that landed by ``through``, by default all.
 
-    The table remembers the last landing day that it covers, so repeating an update changes nothing,
-    and that day's encounters must all be there. Only patients with new encounters are flagged again,
-    and only months that change are replaced.
+    The table remembers the last landing day that it covers, and a checksum of the encounters up to it.
+    While that holds, only patients with newer encounters are flagged again, and repeating an update
+    changes nothing. If a covered day has gained, lost or changed rows, all months are counted anew.
+    Either way, only the months that change are replaced.
     """
-    covered = max((v.change.effective_on for v in table.history() if v.change.effective_on), default=None)
-    through = through or encounters.agg(F.max("loaded_on")).first()[0] or date.min
-    if covered and through <= covered:
+    last = next((v.change for v in reversed(table.history()) if v.change.effective_on), None)
+    covered = last.effective_on if last else _LONG_AGO
+    through = max(covered, through or encounters.agg(F.max("loaded_on")).first()[0] or covered)
+    landed, is_new = encounters.where(F.col("loaded_on") <= through), F.col("loaded_on") > covered
+    row = F.xxhash64("patient", "start", "stop")
+    known, everything = landed.agg(checksum(F.when(~is_new, row)), checksum(row)).first()
+    change = Change("restate" if last else "build", effective_on=through, summary={"checksum": everything})
+    if not last:
+        return table.replace(monthly_counts(landed), change)
+
+    if known != last.summary.get("checksum"):
+        withdrawn = table.read().select("start_month", *((-F.col(name)).alias(name) for name in _COUNTS))
+        changes = _summed(monthly_counts(landed).union(withdrawn)).where("stays != 0 OR readmissions != 0")
+    elif everything != known:
+        changes = monthly_count_changes(KeySet(landed.where(is_new).select("patient")).matching(landed), is_new)
+    else:
         return table.current()
-    landed = encounters.where(F.col("loaded_on") <= through)
-    if not covered:
-        return table.replace(monthly_counts(landed), Change("build", effective_on=through))
-
-    is_new = F.col("loaded_on") > covered
-    affected = KeySet(landed.where(is_new).select("patient"))
-    changes = monthly_count_changes(affected.matching(landed), is_new).withColumn("changed", F.lit(True))
-    restated = (
-        changes.unionByName(table.read(), allowMissingColumns=True)
-        .groupBy("start_month")
-        .agg(*(F.sum(name).alias(name) for name in ("stays", "readmissions")), F.max("changed").alias("changed"))
-        .where("changed")
-        .drop("changed")
-    )
-    return table.merge(restated, ["start_month"], Change("restate", effective_on=through))
+    marked = changes.withColumn("changed", F.lit(True)).unionByName(table.read(), allowMissingColumns=True)
+    restated = _summed(marked, F.max("changed").alias("changed")).where("changed").drop("changed")
+    return table.merge(restated.withColumn(DELETED, F.col("stays") == 0), ["start_month"], change)
+
+
+def _summed(counts: DataFrame, *more: Column) -> DataFrame:
+    return counts.groupBy("start_month").agg(*(F.sum(name).alias(name) for name in _COUNTS), *more)
 
 
 def restated_months(table: Table, since: int) -> DataFrame:

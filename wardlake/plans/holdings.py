@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.csv_fields import csv_fields
 from wardlake.operators.patient_rows import overflow_columns
+from wardlake.plans.profiling import is_profile
 from wardlake.schemas import PATIENT_COLUMNS
 from wardlake.sources.lake import PRIVATE_ZONES, Lake
 from wardlake.sources.table import Table
@@ -59,18 +60,17 @@ BY_SOURCE_ID = (
     Holding("restricted", "date_shift_crosswalk", "source_id"),
     Holding("restricted", "encounters", "patient"),
     Holding("restricted", "stays", "patient"),
-    Holding("restricted", "stay_days", "patient"),
+    Holding("restricted", "early_consent", "id"),
     Holding("restricted", "readmission_counts", "patient"),
     Holding("restricted", "visit_entries", "patient"),
     Holding("restricted", "claim_matches", "patient"),
     Holding("restricted", "discharge_risks", "patient"),
     Holding("quarantine", "patient_lines", _line_fields),
     Holding("quarantine", "patient_updates", "id"),
+    Holding("quarantine", "unreadable_updates", "id"),
     Holding("quarantine", "held_deliveries", "id"),
     Holding("quarantine", "encounters", "patient"),
     Holding("quarantine", "rejected_encounters", "patient"),
-    Holding("quarantine", "conditions", "patient"),
-    Holding("quarantine", "claims", "patient"),
     Holding("quarantine", "consent_events", "patient"),
 )
 BY_TOKEN = (
@@ -79,14 +79,28 @@ BY_TOKEN = (
     Holding("silver", "dim_patient_consent", "id"),
     Holding("silver", "encounters", "patient_token"),
     Holding("restricted", "shifted_encounters", "patient_token"),
-    Holding("restricted", "tokenized_encounters", "patient"),
-    Holding("restricted", "tokenized_conditions", "patient"),
-    Holding("restricted", "tokenized_claims", "patient"),
 )
+TOKENIZED_PREFIX = "tokenized_"
 CROSSWALK = Holding("restricted", "patient_crosswalk", "source_id")
 
 # Restricted tables that erasure leaves alone: those that prove and uphold it, and one that names no patient.
-EXEMPT = ("erasure_plans", "erasure_log", "blocked_ids", "encounter_crosswalk")
+EXEMPT = ("erasure_plans", "erasure_log", "purge_register", "blocked_ids", "encounter_crosswalk")
+
+
+def by_source_id(lake: Lake) -> list[Holding]:
+    """``BY_SOURCE_ID``, and the quarantine of each table that this lake has a tokenised copy of."""
+    quarantines = (Holding("quarantine", name, "patient") for name in _tokenized(lake))
+    return list(dict.fromkeys([*BY_SOURCE_ID, *quarantines]))
+
+
+def by_token(lake: Lake) -> list[Holding]:
+    """``BY_TOKEN``, and this lake's tokenised copies."""
+    return [*BY_TOKEN, *(Holding("restricted", TOKENIZED_PREFIX + name, "patient") for name in _tokenized(lake))]
+
+
+def _tokenized(lake: Lake) -> list[str]:
+    names = (lake.root / "restricted").names()
+    return [name.removeprefix(TOKENIZED_PREFIX) for name in names if name.startswith(TOKENIZED_PREFIX)]
 
 
 def existing(lake: Lake, holdings: Sequence[Holding]) -> list[tuple[Holding, Table]]:
@@ -97,11 +111,11 @@ def existing(lake: Lake, holdings: Sequence[Holding]) -> list[tuple[Holding, Tab
 
 def unregistered(lake: Lake) -> list[str]:
     """The tables in the zones for patient rows that are neither holdings nor exempt, as ``zone/name``."""
-    known = {(holding.zone, holding.name) for holding in (*BY_SOURCE_ID, *BY_TOKEN, CROSSWALK)}
+    known = {(holding.zone, holding.name) for holding in (*by_source_id(lake), *by_token(lake), CROSSWALK)}
     known |= {("restricted", name) for name in EXEMPT}
     return [
         f"{zone}/{name}"
         for zone in (*PRIVATE_ZONES, "silver")
         for name in (lake.root / zone).names()
-        if (zone, name) not in known and lake.table(zone, name).current()
+        if (zone, name) not in known and not is_profile(name) and lake.table(zone, name).current()
     ]

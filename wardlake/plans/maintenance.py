@@ -14,6 +14,7 @@ from wardlake.session import concurrently
 from wardlake.sources.commit_log import Change, Version
 from wardlake.sources.lake import SILVER_PROPERTIES, TARGET_FILE_BYTES
 from wardlake.sources.location import Location
+from wardlake.sources.plain_table import PlainTable
 from wardlake.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -44,8 +45,10 @@ def _checksum(rows: DataFrame) -> Row:
     return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(20, 0)"))).first()
 
 
-def expire_superseded(table: Table, retention: timedelta) -> list[str]:
+def expire_superseded(table: Table | PlainTable, retention: timedelta) -> list[str]:
     """Expire the versions that were superseded at least ``retention`` ago."""
+    if isinstance(table, PlainTable):
+        return table.release(retention)
     cutoff = datetime.now(UTC) - retention
     return _expire(table, max((v.number for v in table.history() if v.committed_at <= cutoff), default=1))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from wardlake.operators.frames import text_columns
@@ -14,6 +15,10 @@ from wardlake.operators.text_profile import profile_columns, top_values
 from wardlake.session import concurrently
 from wardlake.sources.commit_log import Change
 from wardlake.sources.lake import Lake
+from wardlake.sources.table import Table
+
+# The columns of profiles that repeat the value of a single row.
+_RAW_VALUES = ("top_value", "column_value", "numeric_min", "numeric_max", "min_value", "max_value")
 
 
 def profile_patients(extract: DataFrame, lake: Lake) -> DataFrame:
@@ -35,6 +40,25 @@ def profile_table(rows: DataFrame, lake: Lake, name: str) -> dict[str, DataFrame
     return dict(zip(sections, concurrently(lake.spark, *saves), strict=True))
 
 
+def is_profile(name: str) -> bool:
+    """Whether a restricted table of this name is a profile."""
+    return name == "patient_profile" or name.startswith("profile_")
+
+
+def stored_profiles(lake: Lake) -> list[Table]:
+    """All profiles that the lake holds."""
+    tables = (lake.restricted(name) for name in (lake.root / "restricted").names() if is_profile(name))
+    return [table for table in tables if table.current()]
+
+
+def blank_raw_values(profile: Table, run_id: str) -> None:
+    """Keep only a profile's figures. It does not record whose values it shows, so an erasure must take them all."""
+    rows = profile.read()
+    blanks = {name: F.lit(None).cast(data_type) for name, data_type in rows.dtypes if name in _RAW_VALUES}
+    if blanks and not rows.dropna("all", subset=list(blanks)).isEmpty():
+        profile.rewrite(rows.withColumns(blanks), Change("erase", run_id))
+
+
 def _saved(profile: DataFrame, lake: Lake, name: str) -> DataFrame:
     table = lake.restricted(name)
     table.replace(profile, Change("profile"))

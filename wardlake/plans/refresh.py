@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +17,15 @@ from wardlake.plans.consent import publish_dimension
 from wardlake.plans.gold import publish_readmission_summary
 from wardlake.plans.quality import check_table
 from wardlake.plans.silver import publish_patients
-from wardlake.plans.views import create_role_views
+from wardlake.plans.views import create_role_views, serve_patients
 from wardlake.rules import PHI_AUDIT, SILVER_RULES
 from wardlake.session import concurrently
-from wardlake.sources.catalog import publish_to_catalog
 from wardlake.sources.lake import Lake, new_run_id
 
 logger = logging.getLogger(__name__)
 
 STAGES = ("silver", "checks", "consent", "views", "gold")
+_SUITES = {"quality_rules": SILVER_RULES, "phi_audit": PHI_AUDIT}
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,9 @@ class Refresh:
     """One run over the given inputs. Another ``Refresh`` with the same ``run_id`` resumes it.
 
     A marker file records each finished stage. Within a stage, every commit carries the run id, so
-    a stage that was cut short appends nothing twice either. The role views last for the session, unless
-    a catalog ``database`` is named to hold them and a copy of the silver patients.
+    a stage that was cut short appends nothing twice either. Unless the run is ``warn_only``, the new
+    silver rows are checked before they are committed. The role views last for the session, unless a
+    catalog ``database`` is named to serve them and the silver patients.
     """
 
     patients: DataFrame
@@ -82,17 +84,25 @@ class Refresh:
         return union_all(figure.unpivot([], None, "metric", "total") for figure in figures).fillna(0)
 
     def _silver(self) -> None:
-        publish_patients(self.patients, self.lake, erasure_requests=self.erasure_requests, run_id=self.run_id)
+        inspect, requests = None if self.warn_only else self._check_candidate, self.erasure_requests
+        publish_patients(self.patients, self.lake, erasure_requests=requests, inspect=inspect, run_id=self.run_id)
+
+    def _check_candidate(self, rows: DataFrame) -> None:
+        """A resumed run may have been given mended inputs, so each attempt gets reports of its own."""
+        attempts = (f"{self.run_id}_{number}" if number > 1 else self.run_id for number in count(1))
+        audits = [self.lake.audit(suite) for suite in _SUITES]
+        self._check(rows, next(name for name in attempts if not any(audit.committed(name) for audit in audits)))
 
     def _checks(self) -> None:
         silver = self.lake.silver("patients")
-        check = partial(check_table, silver.read(), lake=self.lake, source=silver.location.path, run_id=self.run_id)
-        reports = concurrently(
-            self.lake.spark,
-            partial(check, SILVER_RULES, suite="quality_rules"),
-            partial(check, PHI_AUDIT, suite="phi_audit"),
-        )
-        for report in reports:
+        if not silver.committed(self.run_id).change.summary.get("inspected"):
+            self._check_candidate(silver.read())
+
+    def _check(self, rows: DataFrame, attempt: str) -> None:
+        source = self.lake.silver("patients").location.path
+        check = partial(check_table, rows, lake=self.lake, source=source, run_id=attempt)
+        suites = (partial(check, checks, suite=suite) for suite, checks in _SUITES.items())
+        for report in concurrently(self.lake.spark, *suites):
             if not self.warn_only:
                 report.enforce()
             elif report.failed:
@@ -105,8 +115,7 @@ class Refresh:
         silver = self.lake.silver("patients")
         create_role_views(self.lake.spark, silver.view_name())
         if self.database:
-            publish_to_catalog(silver, f"{self.database}.patients")
-            create_role_views(self.lake.spark, f"{self.database}.patients", self.database)
+            serve_patients(silver, self.database)
 
     def _gold(self) -> None:
         publish_readmission_summary(self.encounters, self.lake, self.run_id)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,13 +17,17 @@ from wardlake.operators.deidentify import (
     generalize_patients,
     shift_encounter_dates,
 )
+from wardlake.operators.deliveries import newest_updates
 from wardlake.operators.frames import union_all
 from wardlake.operators.key_set import KeySet
 from wardlake.operators.patient_rows import malformed_rows, well_formed_rows
 from wardlake.operators.skew import HotKeys, salted_join
+from wardlake.plans.block_list import with_blocked, without_blocked
 from wardlake.plans.crosswalk import Crosswalk
+from wardlake.plans.holdings import TOKENIZED_PREFIX
 from wardlake.plans.quality import check_table
-from wardlake.session import concurrently
+from wardlake.schemas import PATIENT_COLUMNS
+from wardlake.session import concurrently, materialize, materialize_counting
 from wardlake.sources.commit_log import Change, Version
 from wardlake.sources.lake import SILVER_PROPERTIES, Lake, new_run_id
 from wardlake.sources.table import Table
@@ -43,18 +47,19 @@ def publish_patients(
     *,
     erasure_requests: DataFrame | None = None,
     gate: Sequence[Check] = (),
+    inspect: Callable[[DataFrame], None] | None = None,
     run_id: str | None = None,
 ) -> Version:
     """Replace the silver patient table with the de-identified extract.
 
-    Malformed rows go to quarantine, and patients who asked for erasure are left out. The new version
-    is committed only if it passes the checks in ``gate`` and every raw row is accounted for; its
-    summary holds that account.
+    Malformed rows go to quarantine, and patients who asked for erasure, now or before, are left out. The
+    new version is committed only if it passes the checks in ``gate``, ``inspect`` raises nothing over it,
+    and every raw row is accounted for; its summary holds that account.
     """
     run_id = run_id or new_run_id()
     patients, erased = well_formed_rows(extract), None
-    if erasure_requests is not None:
-        requested = KeySet(erasure_requests.select("id"))
+    if (requests := with_blocked(erasure_requests, lake)) is not None:
+        requested = KeySet(requests.select("id"))
         patients, erased = requested.others(patients), requested.matching(patients)
 
     crosswalk = Crosswalk(lake)
@@ -75,7 +80,9 @@ def publish_patients(
             raise VerificationError(f"{silver_rows} silver rows do not reconcile with {account}")
         if gate:
             check_table(written, gate, lake, suite="publish_gate", source=f"candidate of run {run_id}").enforce()
-        return account
+        if inspect:
+            inspect(written)
+        return {**account, "inspected": True} if inspect else account
 
     silver = crosswalk.tokenize_patients(generalize_patients(patients, profile), hot)
     return lake.silver("patients").replace(
@@ -83,16 +90,32 @@ def publish_patients(
     )
 
 
+def publish_updates(updates: DataFrame, lake: Lake, run_id: str | None = None) -> Version:
+    """Merge each patient's newest of the ``updates`` into silver, in one commit and under the token they have.
+
+    Silver does not record which update a row came from, so pass all updates so far, or only newer ones.
+    """
+    run_id = run_id or new_run_id()
+    newest, crosswalk = materialize(without_blocked(newest_updates(updates), lake)), Crosswalk(lake)
+    crosswalk.extend(newest.select("id"), run_id)
+    rows = crosswalk.tokenize(generalize_patients(newest.select(*PATIENT_COLUMNS)), "id", hot=HotKeys.none("id"))
+    return lake.silver("patients").merge(rows, ["id"], Change("update", run_id))
+
+
 def publish_encounters(encounters: DataFrame, lake: Lake, run_id: str | None = None) -> Version:
-    """Replace the silver encounter table. Encounters of patients without a token go to quarantine."""
+    """Replace the silver encounter table. Encounters of patients without a token go to quarantine.
+
+    The input is read three times: for its two keys, for the quarantine and for silver.
+    """
     run_id = run_id or new_run_id()
     patient_tokens, encounter_tokens = Crosswalk(lake), Crosswalk(lake, "encounter")
+    keys, counts = materialize_counting(encounters.select("id", "patient"))
     hot_patients, hot_ids, *_ = concurrently(
         lake.spark,
-        partial(HotKeys.find, encounters, ["patient"]),
-        partial(HotKeys.find, encounters, ["id"]),
-        partial(encounter_tokens.extend, encounters.select("id"), run_id),
-        partial(_quarantine_unlinked, "encounters", encounters, lake, run_id),
+        partial(HotKeys.find, keys, ["patient"], counts["rows"]),
+        partial(HotKeys.find, keys, ["id"], counts["rows"]),
+        partial(encounter_tokens.extend, keys.select("id"), run_id),
+        partial(_quarantine_unlinked, "encounters", encounters, lake, run_id, keys),
     )
     linked = patient_tokens.tokenize(generalize_encounters(encounters), "patient", hot=hot_patients)
     silver = encounter_tokens.tokenize(linked, "id", "left", hot_ids).withColumnsRenamed(
@@ -121,7 +144,7 @@ def publish_shifted_encounters(encounters: DataFrame, lake: Lake, run_id: str |
 
 def tokenized_table(lake: Lake, name: str) -> Table:
     """A tokenised copy still has exact times and free text, so it stays in the restricted zone."""
-    return lake.restricted(f"tokenized_{name}")
+    return lake.restricted(TOKENIZED_PREFIX + name)
 
 
 def tokenize_tables(tables: Mapping[str, DataFrame], lake: Lake, run_id: str | None = None) -> None:
@@ -151,6 +174,6 @@ def rows_per_token(lake: Lake, figures: Mapping[str, str]) -> DataFrame:
     return entries.join(counts, "token", "left").select("source_id", "token", *figures).fillna(0)
 
 
-def _quarantine_unlinked(name: str, rows: DataFrame, lake: Lake, run_id: str) -> None:
+def _quarantine_unlinked(name: str, rows: DataFrame, lake: Lake, run_id: str, keys: DataFrame | None = None) -> None:
     reason = F.when(F.col("patient").isNull(), "missing_patient").otherwise("unknown_patient")
-    lake.set_aside(name, Crosswalk(lake).rows_without_token(rows, "patient"), reason, run_id)
+    lake.set_aside(name, Crosswalk(lake).rows_without_token(rows, "patient", keys), reason, run_id)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from wardlake.functions.text import quoted_name
 from wardlake.schemas import QUASI_IDENTIFIERS
 from wardlake.sources.table import Table
 
@@ -33,7 +34,13 @@ def create_role_views(spark: SparkSession, source: str, database: str | None = N
     return {role: create_role_view(spark, role, source, database) for role in ROLE_COLUMNS}
 
 
+def serve_patients(silver: Table, database: str) -> None:
+    """Put ``patients`` and the role views into a catalog database. They store no copy and follow every commit."""
+    silver.serve_as(f"{database}.patients")
+    create_role_views(silver.spark, f"{database}.patients", database)
+
+
 def relation_at(spark: SparkSession, path: str) -> str:
     """How SQL names the current rows of the versioned table or the plain Parquet files at ``path``."""
     table = Table(spark, path)
-    return table.view_name() if table.current() else f"parquet.`{path.replace('`', '``')}`"
+    return table.view_name() if table.current() else f"parquet.{quoted_name(path)}"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from wardlake.functions.text import quoted_name
+
 # Fields of a patient record, in file order.
 PATIENT_COLUMNS = (
     "id", "birthdate", "deathdate", "ssn", "drivers", "passport",
@@ -50,7 +52,7 @@ CLAIM_COLUMNS = ("id", "patient", "encounter", "payer", "billed_at", "status", "
 
 def text_schema(columns: Iterable[str]) -> str:
     """A schema in which every column is text, so that reading cannot fail on a value."""
-    return ", ".join(f"`{name}` string" for name in columns)
+    return ", ".join(f"{quoted_name(name)} string" for name in columns)
 
 
 def overflow_names(count: int) -> tuple[str, ...]:

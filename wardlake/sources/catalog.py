@@ -2,26 +2,58 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from wardlake.errors import LakeError
+from wardlake.functions.text import quoted_name
 from wardlake.operators.frames import literal_rows
-from wardlake.schemas import INPUT_SCHEMAS
-from wardlake.sources.table import Table
+from wardlake.schemas import INPUT_SCHEMAS, text_schema
+from wardlake.session import concurrently, scratch_folder
+from wardlake.sources.csv_files import CSV_OPTIONS, survey_csv
+from wardlake.sources.location import Location
+
+_RAW_OPTIONS = {**CSV_OPTIONS, "multiLine": True, "recursiveFileLookup": True}
 
 
-def publish_to_catalog(table: Table, name: str, provider: str = "parquet", version: int | None = None) -> None:
-    """Create or replace the catalog table ``name`` as a copy of a version, by default the current one.
+def register_csv_tables(spark: SparkSession, folder: str, database: str) -> dict[str, DataFrame]:
+    """Register each subfolder of header CSV files in the catalog, over its files, and return the tables by name.
 
-    Partitioning and properties carry over. ``provider`` may be any table format that the cluster has a
-    plug-in for, such as ``iceberg``; whether the replacement is atomic is up to that format.
+    All columns are text. They take the lower-cased header names, and beyond the header are called ``col``
+    and their position from 0, up to the widest record. Folder names never become columns. Crawling again
+    replaces the entries that came from ``folder``, drops those whose files are gone, and touches no others.
     """
-    rows = table.read(version)
-    layout = table.history()[-1 if version is None else version - 1].layout
-    partition_by = [field.name for field in layout.fields if field.stored_as in layout.partition_by]
-    rows.write.saveAsTable(name, provider, "overwrite", partition_by or None)
-    if layout.properties:
-        properties = ", ".join(f"{_quoted(key)} = {_quoted(value)}" for key, value in layout.properties.items())
-        table.spark.sql(f"ALTER TABLE IDENTIFIER({_quoted(name)}) SET TBLPROPERTIES ({properties})")
+    root, catalog = Location(spark, folder), spark.catalog
+    mark = f"crawled from {root.qualified()}"
+    found = (root / name for name in root.names() if not name.startswith((".", "_")))
+    folders = [table for table in found if table.is_folder() and table.size()]
+    names = [re.sub(r"\W", "_", table.path.rpartition("/")[2].lower(), flags=re.ASCII) for table in folders]
+    known = {table.name: table.description for table in catalog.listTables(database) if not table.isTemporary}
+    if taken := {name for name in names if known.get(name, mark) != mark or names.count(name) > 1}:
+        raise LakeError(f"these names are already in use in {database}: {sorted(taken)}")
+
+    shapes = concurrently(spark, *(partial(survey_csv, spark, table.path, **_RAW_OPTIONS) for table in folders))
+    for name in (name for name, description in known.items() if description == mark):
+        # The tables are external, so that their files stay.
+        spark.sql(f"DROP TABLE {database}.{quoted_name(name)}")
+    tables = {}
+    for name, table, (header, width) in zip(names, folders, shapes, strict=True):
+        columns = [*map(str.lower, header), *(f"col{position}" for position in range(len(header), width))]
+        schema, options = StructType.fromDDL(text_schema(columns)), {k: str(v) for k, v in _RAW_OPTIONS.items()}
+        entry = f"{database}.{quoted_name(name)}"
+        tables[name] = catalog.createTable(entry, table.qualified(), "csv", schema, mark, **options)
+    return tables
+
+
+def scratch_database(spark: SparkSession) -> str:
+    """Create a database that nothing has used yet, with its folder in the shared scratch space."""
+    name = f"wardlake_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION :folder", {"folder": scratch_folder(spark)})
+    return name
 
 
 def catalog_entries(spark: SparkSession, name: str) -> DataFrame:
@@ -29,7 +61,3 @@ def catalog_entries(spark: SparkSession, name: str) -> DataFrame:
     columns = enumerate(spark.catalog.listColumns(name), 1)
     entries = [(name, column.name, number, column.dataType, column.isPartition) for number, column in columns]
     return literal_rows(spark, entries, INPUT_SCHEMAS["catalog_columns"])
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

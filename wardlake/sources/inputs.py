@@ -14,6 +14,7 @@ from wardlake.errors import SchemaError
 from wardlake.operators.access_log import LOG_FILE_SUFFIX
 from wardlake.operators.patient_rows import as_text, overflow_columns, well_formed_rows
 from wardlake.schemas import INPUT_SCHEMAS, PATIENT_COLUMNS, overflow_names, text_schema
+from wardlake.sources.csv_files import CSV_OPTIONS, survey_csv
 from wardlake.sources.location import Location
 from wardlake.sources.table import Table
 
@@ -22,7 +23,6 @@ logger = logging.getLogger(__name__)
 INPUT_FORMATS = ("parquet", "csv", "table")
 MAX_BATCH_BYTES = 64 * 1024**3
 
-_CSV_OPTIONS = {"header": True, "escape": '"'}
 _LOG_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": f"*{LOG_FILE_SUFFIX}", "wholetext": True}
 
 # Without these, the rows of an input that declares them could not be tied to anything.
@@ -61,8 +61,8 @@ def read_input(
 ) -> DataFrame:
     """The input ``name`` from Parquet files, from CSV files with a header, or from a catalog ``table``.
 
-    Columns are matched by name in any case, and further ones are ignored. All CSV files of one read
-    must have the same header. Set ``multi_line`` only if quoted fields hold line breaks, because Spark
+    Columns are matched by name in any case, and further ones are ignored. CSV files whose headers
+    differ are refused. Set ``multi_line`` only if quoted fields hold line breaks, because Spark
     then cannot split a file.
     """
     if input_format == "table":
@@ -73,14 +73,21 @@ def read_input(
     return spark.read.schema(_declared_schema(name, stored)).parquet(source)
 
 
+def read_undeclared(spark: SparkSession, source: str, input_format: str, multi_line: bool = False) -> DataFrame:
+    """Any table as it is stored, read as for :func:`read_input`. The columns of CSV files are all text."""
+    if input_format == "csv":
+        return _read_csv(spark, source, multi_line, with_overflow=False)
+    return spark.read.table(source) if input_format == "table" else read_stored(spark, source)
+
+
 def _read_csv(spark: SparkSession, path: str, multi_line: bool, with_overflow: bool) -> DataFrame:
-    """The header's columns as text and, ``with_overflow``, enough further ones to hold a second record."""
-    reader = spark.read.options(**_CSV_OPTIONS, multiLine=multi_line)
-    header = reader.csv(path).columns
+    """The header's columns as text and, ``with_overflow``, as many further ones as the widest record needs."""
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line)
     if not with_overflow:
-        return reader.schema(text_schema(header)).csv(path, enforceSchema=False)
-    padded = dict.fromkeys([*map(str.lower, header), *overflow_names(len(PATIENT_COLUMNS))])
-    return reader.schema(text_schema(padded)).csv(path)
+        return reader.schema(text_schema(reader.csv(path).columns)).csv(path, enforceSchema=False)
+    header, width = survey_csv(spark, path, multiLine=multi_line)
+    padded = list(dict.fromkeys([*map(str.lower, header), *overflow_names(width)]))
+    return reader.schema(text_schema(padded[:width])).csv(path)
 
 
 def _declared_schema(name: str, stored_columns: list[str]) -> str:
@@ -115,7 +122,7 @@ def read_landing(spark: SparkSession, path: str, name: str, as_delivered: bool =
         return _as_log_files(reader.text(path, **_LOG_OPTIONS))
     if name == "patient_lines":
         return _lines(reader, path)
-    return reader.schema(INPUT_SCHEMAS[name]).options(**_CSV_OPTIONS, multiLine=True).csv(path)
+    return reader.schema(INPUT_SCHEMAS[name]).options(**CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -11,19 +11,29 @@ from pyspark.sql import functions as F
 from wardlake.session import scratch_folder
 from wardlake.sources.commit_log import Change
 from wardlake.sources.evolution import align_columns
+from wardlake.sources.file_sizes import TARGET_SIZE_PROPERTY
 from wardlake.sources.location import Location
+from wardlake.sources.plain_table import PlainTable
 from wardlake.sources.table import Table
 
 # Zones with identifiable data. Their tables are closed to all but their owner, where storage has permissions.
 PRIVATE_ZONES = ("restricted", "quarantine")
 
+# Tables that other tools read by their path, and that are therefore plain Parquet folders.
+PLAIN_TABLES = (
+    "gold/readmission_summary",
+    "gold/consented_readmissions",
+    "gold/readmission_subtotals",
+    "restricted/encounters",
+)
+
 # The column of a quarantine that says why a row is there.
 REASON = "quarantine_reason"
 
 TARGET_FILE_BYTES = 134_217_728
 
 # Properties recorded with the published silver tables.
-SILVER_PROPERTIES = {"format-version": "2", "write.target-file-size-bytes": str(TARGET_FILE_BYTES)}
+SILVER_PROPERTIES = {"format-version": "2", TARGET_SIZE_PROPERTY: str(TARGET_FILE_BYTES)}
 
 
 def new_run_id() -> str:
@@ -37,19 +47,20 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        self._tables: dict[tuple[str, str], Table] = {}
+        self._tables: dict[tuple[str, str], Table | PlainTable] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty lake in the cluster's shared scratch space."""
         return cls(spark, scratch_folder(spark))
 
-    def table(self, zone: str, name: str) -> Table:
-        """A table of any zone, which need not exist yet."""
-        table = Table(self.spark, (self.root / zone / name).path, private=zone in PRIVATE_ZONES)
+    def table(self, zone: str, name: str) -> Table | PlainTable:
+        """A table of any zone, which need not exist yet. It is versioned unless it is one of ``PLAIN_TABLES``."""
+        kind = PlainTable if f"{zone}/{name}" in PLAIN_TABLES else Table
+        table = kind(self.spark, (self.root / zone / name).path, private=zone in PRIVATE_ZONES)
         return self._tables.setdefault((zone, name), table)
 
-    def restricted(self, name: str) -> Table:
+    def restricted(self, name: str) -> Table | PlainTable:
         """Identifiable data: typed source tables, crosswalks, and reports that show raw values."""
         return self.table("restricted", name)
 
@@ -61,7 +72,7 @@ class Lake:
         """De-identified rows."""
         return self.table("silver", name)
 
-    def gold(self, name: str) -> Table:
+    def gold(self, name: str) -> Table | PlainTable:
         """Aggregates for reporting."""
         return self.table("gold", name)
 

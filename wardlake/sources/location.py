@@ -24,6 +24,13 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._handle).isDirectory()
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same to every session."""
+        return self._files.makeQualified(self._handle).toString()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

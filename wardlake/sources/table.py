@@ -20,16 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlake.errors import NotVersionedError, SchemaError, VersionError
-from wardlake.sources.commit_log import Change, CommitLog, Field, Layout, Mode, Version
+from wardlake.sources.catalog_view import CatalogViews
+from wardlake.sources.commit_log import DELETED, VERSION, Change, CommitLog, Field, Layout, Mode, Version
+from wardlake.sources.file_sizes import SIZE_TOLERANCE, TARGET_SIZE_PROPERTY, FileSizes, files_for
 from wardlake.sources.location import Location
 
 logger = logging.getLogger(__name__)
 
-# Optional column of a merge: true removes the key instead of replacing its rows.
-DELETED = "_deleted"
 # Column of a stepwise merge: the zero-based position of the change that a row belongs to.
 STEP = "_step"
-VERSION = "_version"
 
 # Sees the written rows and their number before the commit. It may raise to call the commit off, and
 # what it returns is added to the commit's summary.
@@ -47,6 +46,7 @@ class Table:
         self._data = self.location / "data"
         self._log = CommitLog(self.location / "_log")
         self._view = f"table_{uuid.uuid5(uuid.NAMESPACE_URL, self.location.path).hex}"
+        self._served = CatalogViews(self._log.folder / "served", self._data)
         self._own_folders: set[str] = set()
 
     def history(self) -> list[Version]:
@@ -80,19 +80,7 @@ class Table:
         that looking up a few keys does not shuffle the rest of the table.
         """
         chain = self._log.chain(version)
-        layout = chain[-1].layout
-
-        def picked(commits: Sequence[Version]) -> DataFrame:
-            written = self._written(commits, layout)
-            return only(written) if only else written
-
-        rows = picked(chain)
-        if merges := [commit for commit in chain[1:] if commit.mode is Mode.MERGE and commit.folder]:
-            keys = [field.name for field in layout.fields if field.stored_as in layout.merge_keys]
-            hidden = [F.col(f"rows.{key}").eqNullSafe(F.col(f"newer.{key}")) for key in keys]
-            hidden.append(F.col(f"rows.{VERSION}") < F.col(f"newer.{VERSION}"))
-            # Neither side is aggregated, so Spark's own skew handling can split a hot key of the older rows.
-            rows = rows.alias("rows").join(picked(merges).alias("newer"), hidden, "left_anti")
+        rows = self._reconciled(chain, only)
         if any(commit.mode is Mode.MERGE for commit in chain):
             rows = rows.where(~F.col(DELETED))
         return rows.drop(VERSION, DELETED)
@@ -110,11 +98,27 @@ class Table:
         self.read().createOrReplaceTempView(self._view)
         return self._view
 
-    def create_if_missing(self, schema: StructType | str) -> Table:
+    def serve_as(self, name: str) -> None:
+        """Show the current rows in the catalog as the view ``name``, which all later commits of any run update."""
+        chain = self._log.chain(None)
+        self._served.add(name)
+        self._served.point_at(chain)
+
+    def stored_rows(self) -> DataFrame:
+        """The rows in all files that the table has in storage, whether or not a version shows them."""
+        layout = self._log.chain(None)[-1].layout
+        files = self.spark.read.schema(_stored_schema(layout)).option("recursiveFileLookup", True)
+        rows = files.parquet(*((self._data / folder).path for folder in self._stored_folders()))
+        return _visible(rows, layout).where(~F.col(DELETED)).drop(VERSION, DELETED)
+
+    def create_if_missing(
+        self, schema: StructType | str, *, partition_by: Sequence[str] = (), properties: Mapping[str, str] | None = None
+    ) -> Table:
         """Commit an empty first version unless there is one already. Returns the table."""
         if not self.current():
             fields = _fields(self.spark.read.schema(schema).parquet())
-            self._commit(self._draft(self._next_number(), Mode.REPLACE, Change("create"), Layout(fields)))
+            layout = Layout(fields, (), tuple(partition_by), dict(properties or {}))
+            self._commit(self._draft(self._next_number(), Mode.REPLACE, Change("create"), layout))
         return self
 
     def replace(
@@ -144,6 +148,17 @@ class Table:
         """Put ``rows`` in the place of all stored rows with the same ``keys``, null matching null."""
         return self._write(rows, Mode.MERGE, change or Change("merge"), self._layout_for(rows, keys), None)
 
+    def can_delete_by(self, key: str) -> bool:
+        """Whether :meth:`delete` takes this column, which it does unless the table is merged by others."""
+        layout = self._log.chain(None)[-1].layout
+        return [field.name for field in layout.fields if field.stored_as in layout.merge_keys] in ([], [key])
+
+    def delete(self, keys: DataFrame, change: Change) -> Version:
+        """Hide all rows that have one of the ``keys``. Only markers are written; expiry drops the rows later."""
+        others = (field for field in self._log.chain(None)[-1].layout.fields if field.name not in keys.columns)
+        markers = keys.withColumns({**{f.name: F.lit(None).cast(f.type) for f in others}, DELETED: F.lit(True)})
+        return self.merge(markers, keys.columns, change)
+
     def merge_in_steps(self, rows: DataFrame, keys: Sequence[str], changes: Sequence[Change]) -> None:
         """Commit one merge for each of ``changes``, writing the rows of all of them in a single job."""
         layout = self._layout_for(rows, keys)
@@ -174,18 +189,53 @@ class Table:
             raise SchemaError(f"cannot drop key or partition columns: {sorted(lost)}")
         return self._commit(self._draft(self._next_number(), Mode.ALTER, change, layout))
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite the current rows into one folder if they are spread over more than ``max_folders``."""
-        if sum(commit.folder is not None for commit in self._log.chain(None)) > max_folders:
-            self.rewrite(self.read(), Change("compact"))
+    def compact(self) -> None:
+        """Rewrite the current rows into one folder, in files of the target size if the table records one.
+
+        A table that is in that shape already is left alone.
+        """
+        chain = self._log.chain(None)
+        folders, target = [self._data / commit.folder for commit in chain if commit.folder], _target(chain[-1].layout)
+        is_compact = len(folders) <= 1
+        if is_compact and folders and target and chain[-1].change.operation != "compact":
+            sizes = FileSizes.measure(folders[0], target)
+            is_compact = not (sizes.row_limit or sizes.are_too_many)
+        if not is_compact:
+            files = target and files_for(sum(folder.size() for folder in folders), target)
+            self._write(self.read(), Mode.REPLACE, Change("compact"), chain[-1].layout, None, files)
+
+    def fold_recent(self, max_folders: int) -> None:
+        """Once there are more than ``max_folders``, join the newest ones and leave the large older ones alone.
+
+        A folder is taken along only if it is at most twice as large as all those after it, so each row is
+        rewritten a logarithmic number of times, however long a stream runs.
+        """
+        chain = self._log.chain(None)
+        if sum(commit.folder is not None for commit in chain) <= max_folders:
+            return
+        recent = [chain.pop()]
+        while chain[1:] and chain[-1].mode is recent[0].mode:
+            if len(recent) > 1 and chain[-1].written_rows > 2 * sum(commit.written_rows for commit in recent):
+                break
+            recent.insert(0, chain.pop())
+        first, layout = recent[0], recent[-1].layout
+        if len(recent) == 1 or first.mode not in (Mode.APPEND, Mode.MERGE):
+            self.compact()
+            return
+        number = self._next_number()
+        folder, count = self._write_folder(self._reconciled(recent).drop(VERSION), number, layout)
+        draft = self._draft(number, first.mode, Change("compact", summary={"written_rows": count}), layout, folder)
+        self._commit(dataclasses.replace(draft, folds_from=first.folds_from or first.number))
 
     def expire_before(self, number: int) -> list[str]:
-        """Make earlier versions unreadable and release the data that only they need.
+        """Make earlier versions unreadable, and :meth:`release` the data that only they need.
 
         The oldest kept version is rewritten first if its files still hold deleted rows or dropped
-        columns. Released folders that this object wrote are removed. Those of other runs are left in
-        place and returned, for the owner of the storage to remove.
+        columns. A version that was folded into a later folder expires only together with the rest of that.
         """
+        for later in reversed(self.history()):
+            if later.folds_from and later.folds_from <= number < later.number:
+                number = later.folds_from - 1
         if number > self.oldest_readable():
             chain = self._log.chain(number)
             oldest = chain[-1]
@@ -193,22 +243,55 @@ class Table:
                 folder, _ = self._write_folder(self.read(number), number, oldest.layout)
                 oldest = dataclasses.replace(oldest, mode=Mode.REPLACE, folder=folder)
             self._log.expire_before(oldest)
+        self._update_views()
+        return self.release()
 
+    def release(self) -> list[str]:
+        """Remove the folders that this object wrote and that no readable version needs.
+
+        Those of other runs are left in place and returned, for the owner of the storage to remove.
+        """
         first = self.oldest_readable()
         needed = {commit.folder for commit in self._log.chain(first) + self.history()[first:]}
         for folder in self._own_folders - needed:
             self._discard(folder)
-        stored = [f"{write}/{name}" for write in self._data.names() for name in (self._data / write).names()]
-        unneeded = [folder for folder in stored if folder not in needed and not folder.endswith("_SUCCESS")]
-        return [(self._data / folder).path for folder in unneeded]
+        return [(self._data / folder).path for folder in self._stored_folders() if folder not in needed]
+
+    def _stored_folders(self) -> list[str]:
+        names = (f"{write}/{name}" for write in self._data.names() for name in (self._data / write).names())
+        return [folder for folder in names if not folder.endswith("_SUCCESS")]
+
+    def _reconciled(self, commits: Sequence[Version], only: KeyFilter | None = None) -> DataFrame:
+        """What ``commits`` wrote and no later one of them replaced, markers of removals included."""
+        layout = commits[-1].layout
+
+        def picked(some: Sequence[Version]) -> DataFrame:
+            written = self._written(some, layout)
+            return only(written) if only else written
+
+        rows = picked(commits)
+        if merges := [commit for commit in commits[1:] if commit.mode is Mode.MERGE and commit.folder]:
+            keys = [field.name for field in layout.fields if field.stored_as in layout.merge_keys]
+            hidden = [F.col(f"rows.{key}").eqNullSafe(F.col(f"newer.{key}")) for key in keys]
+            hidden.append(F.col(f"rows.{VERSION}") < F.col(f"newer.{VERSION}"))
+            # Neither side is aggregated, so Spark's own skew handling can split a hot key of the older rows.
+            rows = rows.alias("rows").join(picked(merges).alias("newer"), hidden, "left_anti")
+        return rows
 
     def _write(
-        self, rows: DataFrame, mode: Mode, change: Change, layout: Layout, verify: Verifier | None
+        self,
+        rows: DataFrame,
+        mode: Mode,
+        change: Change,
+        layout: Layout,
+        verify: Verifier | None,
+        files: int | None = None,
     ) -> Version:
         if done := self.committed(change.key):
+            self._update_views()
             return done
         number = self._next_number()
-        folder, count = self._write_folder(rows, number, layout)
+        folder, count = self._write_folder(rows, number, layout, files)
         summary = {**change.summary, "written_rows": count}
         if verify:
             candidate = self.rows_added_by(self._draft(number, mode, change, layout, folder))
@@ -220,13 +303,39 @@ class Table:
         change = dataclasses.replace(change, summary=summary)
         return self._commit(self._draft(number, mode, change, layout, folder))
 
-    def _write_folder(self, rows: DataFrame, number: int, layout: Layout) -> tuple[str | None, int]:
-        """Write rows where no reader looks yet. Without rows, no folder remains."""
+    def _write_folder(
+        self, rows: DataFrame, number: int, layout: Layout, files: int | None = None
+    ) -> tuple[str | None, int]:
+        """Write rows where no reader looks yet, in about so many ``files``. Without rows, no folder remains.
+
+        How well rows compress shows only once they are written. A folder whose files then miss the
+        table's target size is copied into better ones.
+        """
+        folder, count = self._write_files(_stored(rows, layout), number, layout, files, None)
+        target = _target(layout)
+        while folder and target and (files or (self._data / folder).size() > SIZE_TOLERANCE * target):
+            sizes = FileSizes.measure(self._data / folder, target)
+            can_join = files and sizes.are_too_many and not layout.partition_by
+            if not (sizes.row_limit or can_join):
+                break
+            # Files are no longer joined once some had to be split, which ends the loop.
+            files = None if sizes.row_limit else files_for(sizes.total, target)
+            written = self.spark.read.schema(_stored_schema(layout)).parquet((self._data / folder).path)
+            better, _ = self._write_files(written.drop("_write", VERSION), number, layout, files, sizes.row_limit)
+            self._discard(folder)
+            folder = better
+        return folder, count
+
+    def _write_files(
+        self, rows: DataFrame, number: int, layout: Layout, files: int | None, row_limit: int | None
+    ) -> tuple[str | None, int]:
         folder = f"_write={uuid.uuid4()}/{VERSION}={number}"
         self._own_folders.add(folder)
+        if files:
+            rows = rows.hint("rebalance", *layout.partition_by) if layout.partition_by else rows.repartition(files)
         written = Observation()
-        counted = _stored(rows, layout).observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*layout.partition_by).parquet((self._data / folder).path)
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*layout.partition_by)
+        (writer.option("maxRecordsPerFile", row_limit) if row_limit else writer).parquet((self._data / folder).path)
         if count := written.get["rows"]:
             return folder, count
         self._discard(folder)
@@ -255,9 +364,14 @@ class Table:
         self._log.add(version)
         change = version.change
         logger.info("%s is at version %d: %s %s", self.location.path, version.number, change.operation, change.summary)
+        self._update_views()
+        return version
+
+    def _update_views(self) -> None:
         if self.spark.catalog.tableExists(self._view):
             self.view_name()
-        return version
+        if self._served.names():
+            self._served.point_at(self._log.chain(None))
 
     def _layout_for(self, rows: DataFrame, keys: Sequence[str] = ()) -> Layout:
         """The table's layout, once it is certain that ``rows`` and ``keys`` fit it."""
@@ -275,8 +389,7 @@ class Table:
 
     def _written(self, commits: Sequence[Version], layout: Layout) -> DataFrame:
         """Everything that ``commits`` wrote, as ``layout`` names it. Older files lack newer columns."""
-        columns = [f"`{field.stored_as}` {field.type}" for field in layout.fields]
-        schema = ", ".join([*columns, f"{DELETED} boolean", "_write string", f"{VERSION} int"])
+        schema = _stored_schema(layout)
         folders = [(self._data / commit.folder).path for commit in commits if commit.folder]
         base = {"basePath": self._data.path} if folders else {}
         rows = self.spark.read.schema(schema).options(**base).parquet(*folders)
@@ -284,8 +397,7 @@ class Table:
             borrowed = self.spark.read.schema(schema).parquet(commits[0].external)
             borrowed = borrowed.withColumn(VERSION, F.lit(commits[0].number))
             rows = borrowed.unionByName(rows) if folders else borrowed
-        visible = [f"`{field.stored_as}` AS `{field.name}`" for field in layout.fields]
-        return rows.selectExpr(*visible, VERSION, f"{DELETED} <=> true AS {DELETED}")
+        return _visible(rows, layout)
 
 
 def step_among(values: Sequence, column: str) -> Column:
@@ -297,6 +409,20 @@ def _fields(rows: DataFrame) -> tuple[Field, ...]:
     return tuple(Field(name, type_, name) for name, type_ in rows.dtypes if name not in (DELETED, STEP))
 
 
+def _target(layout: Layout) -> int | None:
+    return int(layout.properties[TARGET_SIZE_PROPERTY]) if TARGET_SIZE_PROPERTY in layout.properties else None
+
+
+def _stored_schema(layout: Layout) -> str:
+    columns = [f"`{field.stored_as}` {field.type}" for field in layout.fields]
+    return ", ".join([*columns, f"{DELETED} boolean", "_write string", f"{VERSION} int"])
+
+
+def _visible(rows: DataFrame, layout: Layout) -> DataFrame:
+    columns = [f"`{field.stored_as}` AS `{field.name}`" for field in layout.fields]
+    return rows.selectExpr(*columns, VERSION, f"{DELETED} <=> true AS {DELETED}")
+
+
 def _stored(rows: DataFrame, layout: Layout) -> DataFrame:
     markers = [name for name in (DELETED, STEP) if name in rows.columns]
     return rows.selectExpr(*(f"`{field.name}` AS `{field.stored_as}`" for field in layout.fields), *markers)

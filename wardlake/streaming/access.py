@@ -1,50 +1,67 @@
-"""Streaming jobs over the audit log. Spark's state store recognises redelivered records across batches."""
+"""Streaming jobs over the audit log.
+
+A redelivered record has the time of its original. So each job keeps a journal of the records that it has
+seen, by day, and a batch compares its digests with those of its own days only.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.functions.dates import utc_hour
+from wardlake.functions.dates import SECONDS_PER_DAY, utc_day, utc_hour
 from wardlake.functions.parsing import read_time
 from wardlake.functions.text import or_empty
-from wardlake.operators.access_log import ACCESS_DENIED, Storage, storage_records, without_redeliveries
+from wardlake.operators.access_log import ACCESS_DENIED, Storage, storage_records, with_digest
 from wardlake.operators.frames import compute_once, union_all
 from wardlake.operators.intervals import chain_intervals
 from wardlake.session import materialize_counting
 from wardlake.sources.lake import Lake
-from wardlake.sources.table import DELETED
-from wardlake.streaming.job import Batch, StreamJob
+from wardlake.sources.table import DELETED, Table
+from wardlake.streaming.job import Batch, Rollup, StreamJob
+from wardlake.streaming.journal import PERIOD, Journal
 
 # A longer pause between two accesses ends a working session.
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
 
 def _timed_events(files: DataFrame, *fields: str) -> DataFrame:
-    records = storage_records(files, Storage.configured(files.sparkSession))
-    distinct = without_redeliveries(records, ["time", *fields])
-    return compute_once(distinct, time=read_time("time")).dropna(subset="time")
+    records = with_digest(storage_records(files, Storage.configured(files.sparkSession)), ["time", *fields])
+    return compute_once(records, time=read_time("time")).dropna(subset="time").withColumn(PERIOD, utc_day("time"))
+
+
+def _first_seen(batch: Batch, seen: Journal) -> tuple[Batch, list[int]]:
+    """The batch without its redeliveries, and its days. Copies within it are combined before any shuffle."""
+    days = batch.rows.agg(F.collect_set(PERIOD)).first()[0]
+    unseen = batch.rows.distinct().join(seen.read(days).select("digest"), "digest", "left_anti")
+    return Batch(*seen.append(unseen, batch.change), batch.key), days
 
 
 def hourly_counts(files: DataFrame, lake: Lake) -> StreamJob:
     """Keep storage events counted per hour, bucket and kind. A late record counts in its own hour."""
-    key = ["hour_start", "bucket", "event"]
-    counts = (
-        _timed_events(files, "bucket", "event", "error_code", "bytes_out")
-        .withColumns({"hour_start": utc_hour("time"), "bucket": or_empty("bucket"), "event": or_empty("event")})
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(F.col("error_code") == ACCESS_DENIED).alias("denied"),
-            F.zeroifnull(F.sum("bytes_out")).alias("bytes_out"),
-        )
+    key, events = ["hour_start", "bucket", "event"], _timed_events(files, "bucket", "event", "error_code", "bytes_out")
+    seen = Journal(lake.audit("hourly_access_events"), events.schema)
+    table = lake.audit("hourly_access").create_if_missing(
+        "hour_start timestamp, bucket string, event string, requests bigint, denied bigint, bytes_out bigint"
     )
-    table = lake.audit("hourly_access").create_if_missing(counts.schema)
 
-    def apply(batch: Batch) -> None:
-        table.merge(batch.rows, key, batch.change)
+    def apply(arrived: Batch) -> None:
+        batch, days = _first_seen(arrived, seen)
+        start, end = (F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY)) for day in (min(days), max(days) + 1))
+        stored = table.read(only=lambda hours: hours.where(F.col("hour_start").between(start, end)))
+        added = batch.rows.select(
+            utc_hour("time").alias("hour_start"),
+            *(or_empty(name).alias(name) for name in ("bucket", "event")),
+            F.lit(1).alias("requests"),
+            F.col("error_code").eqNullSafe(ACCESS_DENIED).cast("int").alias("denied"),
+            F.zeroifnull("bytes_out").alias("bytes_out"),
+            F.lit(True).alias("changed"),
+        )
+        sums = (F.sum(name).alias(name) for name in ("requests", "denied", "bytes_out"))
+        hours = union_all([stored, added]).groupBy(*key).agg(*sums, F.max("changed").alias("changed"))
+        table.merge(hours.where("changed").drop("changed"), key, batch.change)
 
-    return StreamJob("hourly_counts", lake, counts, apply, table, [table], output_mode="update")
+    return StreamJob("hourly_counts", lake, events, apply, table, [seen.table, table])
 
 
 def working_sessions(files: DataFrame, lake: Lake) -> StreamJob:
@@ -54,24 +71,32 @@ def working_sessions(files: DataFrame, lake: Lake) -> StreamJob:
     Here a batch is chained with the stored sessions within its reach, and the outcome replaces those.
     """
     events = _timed_events(files, "principal").dropna(subset="principal")
+    seen = Journal(lake.audit("access_session_events"), events.schema)
     sessions = lake.audit("access_sessions").create_if_missing(
-        "principal string, session_start timestamp, session_end timestamp, requests bigint"
+        f"principal string, session_start timestamp, session_end timestamp, requests bigint, {PERIOD} int",
+        partition_by=[PERIOD],
     )
 
-    def apply(batch: Batch) -> None:
-        touched = _within_reach(sessions.read(), batch.rows)
+    def apply(arrived: Batch) -> None:
+        batch, _ = _first_seen(arrived, seen)
+        if not batch.size:
+            return
+        touched = _within_reach(sessions, batch.rows)
         intervals = batch.rows.selectExpr("principal", "time AS start", "time AS stop", "1L AS members").union(touched)
         chained = chain_intervals(intervals, "principal", F.unix_micros, SESSION_GAP_MICROS).drop("run_no")
         changes = union_all([chained.toDF(*touched.columns), touched.withColumn(DELETED, F.lit(True))])
-        sessions.merge(changes, ["principal", "session_start"], batch.change)
+        by_last_day = changes.withColumn(PERIOD, utc_day("session_end")).hint("rebalance", PERIOD)
+        sessions.merge(by_last_day, ["principal", "session_start", PERIOD], batch.change)
 
-    return StreamJob("working_sessions", lake, events, apply, sessions, [sessions])
+    result = Rollup(sessions, lambda parts: parts.drop(PERIOD))
+    return StreamJob("working_sessions", lake, events, apply, result, [seen.table, sessions])
 
 
-def _within_reach(sessions: DataFrame, events: DataFrame) -> DataFrame:
+def _within_reach(sessions: Table, events: DataFrame) -> DataFrame:
     """The sessions that had not been over for the length of a gap at their principal's earliest event."""
     reach = events.groupBy("principal").agg((F.unix_micros(F.min("time")) - SESSION_GAP_MICROS).alias("reach"))
     reach, measured = materialize_counting(reach, furthest=F.min("reach"))
-    # The overall bound lets the scan skip older files. At 48 sessions a day, no principal can skew the join.
-    recent = sessions.where(F.col("session_end") >= F.timestamp_micros(F.lit(measured["furthest"])))
+    # The overall bound lets the scan skip earlier days. At 48 sessions a day, no principal can skew the join.
+    first_day = utc_day(F.timestamp_micros(F.lit(measured["furthest"])))
+    recent = sessions.read(only=lambda stored: stored.where(F.col(PERIOD) >= first_day)).drop(PERIOD)
     return recent.join(reach, "principal").where(F.unix_micros("session_end") >= F.col("reach")).drop("reach")

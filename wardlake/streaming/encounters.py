@@ -1,7 +1,7 @@
 """Streaming jobs over encounters and claims.
 
 Rows land up to years late and none may be dropped, so the history that they are compared with is kept
-in tables rather than behind a watermark. A batch recomputes only the keys that it touches.
+in tables rather than behind a watermark. A batch reads and recomputes only the periods and keys that it touches.
 """
 
 from __future__ import annotations
@@ -9,23 +9,30 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.dates import utc_day
-from wardlake.operators.claims import CLAIM_KEY, MATCH_SCHEMA, VISIT_KEY, match_claims, visit_entries
+from wardlake.operators.claims import CLAIM_KEY, MATCH_SCHEMA, VISIT_KEY, match_claims, unmatched_claims, visit_entries
 from wardlake.operators.encounters import stays
-from wardlake.operators.frames import literal_rows
+from wardlake.operators.frames import union_all
 from wardlake.operators.integrity import daily_encounter_faults
 from wardlake.operators.key_set import KeySet
+from wardlake.operators.readmission import READMISSION_DAYS
 from wardlake.operators.skew import HotKeys
-from wardlake.operators.stay_days import patient_totals, summarize_days
+from wardlake.operators.stay_days import combine_totals, patient_totals, summarize_days
 from wardlake.session import concurrently
 from wardlake.sources.lake import Lake
-from wardlake.streaming.job import Batch, StreamJob
+from wardlake.streaming.job import Batch, Rollup, StreamJob
+from wardlake.streaming.journal import PERIOD, Journal
 
 logger = logging.getLogger(__name__)
 
+DAYS_PER_PERIOD = 180
+
+# Where a journal files the rows that belong to no single period. No date comes near it.
+_NO_PERIOD = 1_000_000
+
 
 def quality_monitor(encounters: DataFrame, lake: Lake) -> StreamJob:
     """Keep the fault counts and the alert of every landing day current, and log each batch's alerts."""
@@ -44,35 +51,65 @@ def quality_monitor(encounters: DataFrame, lake: Lake) -> StreamJob:
 
 
 def readmission_counts(encounters: DataFrame, lake: Lake) -> StreamJob:
-    """Keep each patient's distinct stays and readmissions counted, in whatever order stays arrive."""
-    arriving = stays(encounters, "id").withColumn("day", utc_day("start"))
-    journal = lake.restricted("stays")
-    no_days = summarize_days(literal_rows(lake.spark, [], arriving.schema.toDDL()))
-    days = lake.restricted("stay_days").create_if_missing(no_days.schema)
-    totals = lake.restricted("readmission_counts").create_if_missing(patient_totals(no_days).schema)
+    """Keep each patient's distinct stays and readmissions counted, in whatever order stays arrive.
 
-    def apply(batch: Batch) -> None:
-        def restate_days() -> None:
-            touched = KeySet(batch.rows.select("patient", "day")).matching(journal.read())
-            days.merge(summarize_days(touched.distinct()), ["patient", "day"], batch.change)
+    A stay bears on others only from its start until 30 days after its stop. Counts are stored per patient
+    and period, and a batch restates the periods within that reach. For that it needs the stays of those
+    periods and of the ones just before, and the few that reach further, which are filed apart.
+    """
+    first, last = _period(utc_day("start")), _period(utc_day("stop") + READMISSION_DAYS)
+    filed_under = F.when(last <= first + 1, first).otherwise(_NO_PERIOD)
+    arriving = stays(encounters, "id").withColumn(PERIOD, filed_under)
+    journal = Journal(lake.restricted("stays"), arriving.schema)
+
+    def period_totals(known: DataFrame) -> DataFrame:
+        days = summarize_days(known.distinct().withColumn("day", utc_day("start")))
+        return patient_totals(days, _period(F.col("day")).alias(PERIOD))
 
-        _, patients = concurrently(lake.spark, restate_days, partial(KeySet, batch.rows.select("patient")))
-        totals.merge(patient_totals(days.read(only=patients.matching)), ["patient"], batch.change)
+    totals = lake.restricted("readmission_counts").create_if_missing(period_totals(journal.read([])).schema)
 
-    return StreamJob("readmission_counts", lake, arriving, apply, totals, [journal, days, totals], journal=journal)
+    def apply(batch: Batch) -> None:
+        reaches = batch.rows.select(first.alias("first"), last.alias("last")).distinct()
+        spans, patients = concurrently(lake.spark, reaches.collect, partial(KeySet, batch.rows.select("patient")))
+        touched = {period for span in spans for period in range(span.first, span.last + 1)}
+        known = patients.matching(journal.read({*touched, *(period - 1 for period in touched), _NO_PERIOD}))
+        totals.merge(period_totals(known).where(F.col(PERIOD).isin(touched)), ["patient", PERIOD], batch.change)
+
+    result = Rollup(totals, combine_totals)
+    return StreamJob("readmission_counts", lake, arriving, apply, result, [journal.table, totals], journal=journal)
 
 
 def claim_matching(claims: DataFrame, encounters: DataFrame, lake: Lake) -> StreamJob:
-    """Keep every distinct claim matched with its encounter, whichever of the two arrives first."""
-    arriving, journal = visit_entries(claims, encounters), lake.restricted("visit_entries")
+    """Keep every distinct claim matched with its encounter, whichever of the two arrives first.
+
+    Spark's state store holds for the hash of each visit the periods in which it has entries, and their
+    number. A batch looks its visits up there, and reads only those periods of the journal.
+    """
+    period = F.coalesce(_period(utc_day(F.coalesce("start", "billed_at"))), F.lit(_NO_PERIOD))
+    entries = visit_entries(claims, encounters).withColumn(PERIOD, period)
+    visits = entries.dropna(subset=VISIT_KEY).groupBy(F.xxhash64(*VISIT_KEY).alias("visit"))
+    whereabouts = visits.agg(F.collect_set(PERIOD).alias("periods"), F.count("*").alias("entries")).drop("visit")
+    journal = Journal(lake.restricted("visit_entries"), entries.schema)
     matches = lake.restricted("claim_matches").create_if_missing(MATCH_SCHEMA)
 
     def apply(batch: Batch) -> None:
-        visits, hot = concurrently(
-            lake.spark, partial(KeySet, batch.rows.select(*VISIT_KEY)), partial(HotKeys.find, journal.read(), VISIT_KEY)
+        arrived = batch.rows.dropna(subset=PERIOD).select(*entries.columns)
+        needed = batch.rows.select(F.explode("periods").alias(PERIOD), "entries")
+        _, keys, (periods, largest_visit) = concurrently(
+            lake.spark,
+            partial(journal.append, arrived, batch.change),
+            partial(KeySet, arrived.select(*VISIT_KEY)),
+            needed.agg(F.collect_set(PERIOD), F.zeroifnull(F.max("entries"))).first,
         )
-        without_visit = batch.rows.where(F.col("patient").isNull() | F.col("encounter").isNull())
-        touched = visits.matching(journal.read(), hot=hot).union(without_visit)
-        matches.merge(match_claims(touched, hot), CLAIM_KEY, batch.change)
+        without_visit = arrived.where(F.col("patient").isNull() | F.col("encounter").isNull())
+        history = journal.read(periods)
+        hot = HotKeys.find(history, VISIT_KEY, largest_visit)
+        touched = keys.matching(history, hot=hot)
+        matches.merge(match_claims(touched, hot).unionByName(unmatched_claims(without_visit)), CLAIM_KEY, batch.change)
+
+    rows = union_all([entries, whereabouts])
+    return StreamJob("claim_matching", lake, rows, apply, matches, [journal.table, matches], output_mode="update")
+
 
-    return StreamJob("claim_matching", lake, arriving, apply, matches, [journal, matches], journal=journal)
+def _period(day: Column) -> Column:
+    return F.floor(day / DAYS_PER_PERIOD).cast("int")

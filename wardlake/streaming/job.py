@@ -19,6 +19,7 @@ from wardlake.sources.commit_log import Change
 from wardlake.sources.lake import Lake
 from wardlake.sources.location import Location
 from wardlake.sources.table import Table
+from wardlake.streaming.journal import Journal
 
 # No record is dropped for being late, so state has no watermark and must not live on the heap.
 STATE_SETTINGS = {
@@ -44,23 +45,34 @@ class Batch:
         return Change("stream", self.key)
 
 
+@dataclass(frozen=True)
+class Rollup:
+    """A result that is stored in parts, so that a batch can replace some without reading the others."""
+
+    parts: Table
+    combine: Callable[[DataFrame], DataFrame]
+
+    def read(self) -> DataFrame:
+        return self.combine(self.parts.read())
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Applies the streaming ``rows`` to the lake batch by batch, keeping ``result`` current.
 
     The checkpoint lies in the lake and belongs to the job's tables: neither may be reset without the
-    other. The ``compacted`` tables are rewritten when their folders have piled up. A job that must look
-    back at earlier rows names a ``journal``, to which each batch is appended before it is applied.
+    other. The small folders of the ``compacted`` tables are joined when they have piled up. A job may
+    name a ``journal``, to which each batch is appended as it is before it is applied.
     """
 
     name: str
     lake: Lake
     rows: DataFrame
     apply: Callable[[Batch], object]
-    result: Table
+    result: Table | Rollup
     compacted: Sequence[Table] = ()
     output_mode: str = "append"
-    journal: Table | None = None
+    journal: Journal | None = None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with Spark's ``trigger`` options if any."""
@@ -89,14 +101,13 @@ class StreamJob:
             if batch.size:
                 self.apply(batch)
         for table in self.compacted:
-            table.compact(MAX_TABLE_FOLDERS)
+            table.fold_recent(MAX_TABLE_FOLDERS)
 
     @contextmanager
     def _stored(self, rows: DataFrame, key: str) -> Iterator[Batch]:
         """Write the batch out, so that it and its state are evaluated once however often it is read."""
         if self.journal:
-            version = self.journal.append(rows, Change("stream", key))
-            yield Batch(self.journal.rows_added_by(version), version.written_rows, key)
+            yield Batch(*self.journal.append(rows, Change("stream", key)), key)
             return
         spark = self.lake.spark
         staging, written = Location(spark, scratch_folder(spark)), Observation()

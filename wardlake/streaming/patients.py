@@ -13,6 +13,7 @@ from wardlake.operators.frames import union_all
 from wardlake.operators.key_set import KeySet
 from wardlake.operators.patient_lines import overflow_lines, patient_records
 from wardlake.operators.skew import HotKeys
+from wardlake.plans.block_list import block_list
 from wardlake.plans.crosswalk import Crosswalk
 from wardlake.plans.silver import MALFORMED_REASON
 from wardlake.session import concurrently
@@ -22,14 +23,20 @@ from wardlake.streaming.job import Batch, StreamJob
 
 
 def deidentify_lines(lines: DataFrame, lake: Lake) -> StreamJob:
-    """Append arriving patient CSV lines to silver, de-identified, and overflowing ones to quarantine."""
+    """Append arriving patient CSV lines to silver, de-identified, and overflowing ones to quarantine.
+
+    Lines of erased patients are left out.
+    """
     patients = generalize_patients(patient_records(lines))
     overflow = overflow_lines(lines.select("file_name", "line_text"))
     silver = lake.silver("patients").create_if_missing(patients.schema)
 
     def append_silver(batch: Batch) -> None:
         rows = batch.rows.where(F.col("line_text").isNull()).select(*patients.columns)
-        crosswalk = Crosswalk(lake, among=KeySet(rows.select("id")))
+        touched = KeySet(rows.select("id"))
+        if block_list(lake).current():
+            rows = KeySet(touched.matching(block_list(lake).read())).others(rows)
+        crosswalk = Crosswalk(lake, among=touched)
         crosswalk.extend(rows.select("id"), batch.key)
         silver.append(crosswalk.tokenize_patients(rows, HotKeys.find(rows, ["id"], batch.size)), batch.change)
 
@@ -47,19 +54,25 @@ def live_patients(updates: DataFrame, requests: DataFrame, lake: Lake) -> Stream
     """Keep each patient's newest update, and delete for good the patients who ask for erasure.
 
     A request first joins a stored block list, so that no later update can bring its patient back.
+    An update whose ``update_id`` could not be read goes to quarantine.
     """
     patients = lake.restricted("live_patients").create_if_missing(updates.schema)
-    blocked = lake.restricted("blocked_ids").create_if_missing("id string")
+    blocked = block_list(lake).create_if_missing("id string")
 
     def apply(batch: Batch) -> None:
-        requested = batch.rows.where(F.col("update_id").isNull()).select("id").distinct()
-        _, touched = concurrently(
-            lake.spark, partial(blocked.append, requested, batch.change), partial(KeySet, batch.rows.select("id"))
+        requested = batch.rows.where("is_request").select("id").distinct()
+        arrived = batch.rows.where("NOT is_request").drop("is_request")
+        unreadable = arrived.where(F.col("update_id").isNull())
+        touched, *_ = concurrently(
+            lake.spark,
+            partial(KeySet, batch.rows.select("id")),
+            partial(blocked.append, requested, batch.change),
+            partial(lake.set_aside, "unreadable_updates", unreadable, "unreadable_update_id", batch.key),
         )
 
         held = patients.read(only=touched.matching).select("id", F.col("update_id").alias("held_update"))
         upserts = (
-            newest_updates(batch.rows)
+            newest_updates(arrived.dropna(subset="update_id"))
             .join(touched.matching(blocked.read()), "id", "left_anti")
             .join(held, "id", "left")
             .where(F.col("held_update").isNull() | (F.col("update_id") > F.col("held_update")))
@@ -67,5 +80,5 @@ def live_patients(updates: DataFrame, requests: DataFrame, lake: Lake) -> Stream
         deletions = requested.join(held, "id").withColumn(DELETED, F.lit(True))
         patients.merge(union_all([upserts, deletions]).drop("held_update"), ["id"], batch.change)
 
-    arriving = union_all([updates, requests.select("id")])
+    arriving = union_all([updates.withColumn("is_request", F.lit(False)), requests.selectExpr("id", "true is_request")])
     return StreamJob("live_patients", lake, arriving, apply, patients, [patients, blocked])
