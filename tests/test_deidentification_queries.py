@@ -82,18 +82,21 @@ def test_consent_dimension_marks_a_twentieth_of_all_rows(on_all_data):
 
 def test_redaction_equals_a_search_in_plain_python(on_all_data):
     values = f"""WITH {PATIENTS}
-        SELECT id, trim(unnest([ssn, drivers, address, birthdate, "first" || ' ' || "last"]), ' ') FROM patients"""
+        SELECT id, trim(unnest([ssn, drivers, passport, address, birthdate, deathdate, "first" || ' ' || "last"]), ' '),
+               false FROM patients
+        UNION ALL
+        SELECT id, trim(unnest([prefix, "first", middle, "last", suffix, maiden, lat, lon]), ' '), true FROM patients"""
     lookalikes = re.compile(r"\d{3}-\d{2,3}-\d{4}|D\d{8}|\d{4}-\d\d-\d\d|[\w.-]+@[A-Za-z\d-]+\.[A-Za-z]+", re.ASCII)
 
     def check(data):
         own = defaultdict(list)
-        for patient, value in data.rows(values):
+        for patient, value, is_word in sorted(data.rows(values), key=lambda row: -len(row[1] or "")):
             if patient is not None and value:
-                own[patient].append(re.escape(value))
+                own[patient].append(rf"(?<![^\W_]){re.escape(value)}(?![^\W_])" if is_word else re.escape(value))
 
         def masked(patient, text):
             if text and own[patient]:
-                text = re.sub("|".join(sorted(own[patient], key=len, reverse=True)), "[***]", text, flags=re.IGNORECASE)
+                text = re.sub("|".join(own[patient]), "[***]", text, flags=re.IGNORECASE)
             return text and lookalikes.sub("[***]", text)
 
         texts = data.rows("SELECT id, patient, description FROM raw_encounters")

@@ -156,15 +156,21 @@ def test_own_values_are_counted_and_masked(spark, namesakes):
         {"id": "p", "first": "Zoë", "last": "Testé", "address": " 1 (Rear) St. ", "ssn": ""},
         {"id": "p", "address": "1 (Rear) St. Unit 2"},
         {"id": "q", "first": "İda", "last": "Other"},
+        {"id": "r", "prefix": "Mrs.", "first": "Ann", "middle": "Bea", "last": "Quill"},
+        {"id": "r", "maiden": "Zorn", "passport": "X12345678X"},
         *({"id": "p", "drivers": f"made-up-{number:02d}"} for number in range(namesakes)),
     ]
     expected = {
         ("p", "Seen ZOË TESTÉ, zoë testé."): "Seen [***], [***].",
         ("p", "x" * 20_000 + "\n1 (rear) st. unit 2!"): "x" * 20_000 + "\n[***]!",
+        ("p", "Zoë's dog, zoëlogy"): "[***]'s dog, zoëlogy",
         ("p", "Zoe Teste at 1 (Rear) Stx"): "Zoe Teste at 1 (Rear) Stx",
         ("p", None): None,
         ("q", "Zoë Testé called"): "Zoë Testé called",
-        ("q", "İda Other called"): "[***]",
+        ("q", "İda Other called"): "[***] called",
+        ("r", "Mrs. Quill, born Zorn, passport X12345678X"): "[***] [***], born [***], passport [***]",
+        ("r", "Quill, Ann"): "[***], [***]",
+        ("r", "Ann Bea Quill: annual heartbeat check"): "[***] [***] [***]: annual heartbeat check",
         (None, "Mail a.b@example.org or 555-000-0000 by 2020-01-01"): "Mail [***] or [***] by [***]",
     }
     extract = input_rows(spark, "raw_patients", patients)

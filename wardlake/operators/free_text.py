@@ -5,7 +5,7 @@ Dropping the identifying columns is of no use while staff type names and numbers
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,16 @@ from wardlake.operators.frames import compute_once, record, union_all
 from wardlake.operators.key_set import KeySet
 from wardlake.operators.phi_scan import IDENTIFIER_PATTERNS
 from wardlake.operators.skew import HotKeys, salted_join
+from wardlake.schemas import DIRECT_IDENTIFIERS
 from wardlake.session import materialize, materialize_counting
 
-# The patient columns whose values are searched for; ``name`` stands for the first and the last name.
+# The patient columns whose leaks are counted; ``name`` stands for the first and the last name.
 OWN_VALUE_KINDS = ("ssn", "drivers", "address", "birthdate", "name")
 
+# Redaction covers all direct identifiers. The short ones also occur within harmless words and numbers.
+REDACTED_KINDS = (*DIRECT_IDENTIFIERS, "name")
+_WORD_KINDS = ("prefix", "first", "middle", "last", "suffix", "maiden", "lat", "lon")
+
 # The values of up to this many different records of one id are searched in turn; more go through a join.
 MAX_LISTED_RECORDS = 20
 
@@ -40,32 +45,38 @@ def own_value_leaks(patients: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
 
 
 def redact_descriptions(rows: DataFrame, patients: DataFrame) -> DataFrame:
-    """Mask the patient's own identifiers, and all that looks like an identifier, and add ``redacted``."""
-    original, found = F.col("description"), F.col("found.value")
+    """Mask each of the patient's direct identifiers, and all that looks like an identifier; add ``redacted``.
+
+    Parts of names and coordinates are masked only as whole words. The rest of a text always stays.
+    """
+    original, found = F.col("description"), F.col("found")
     # In descending order a value comes before its own beginning, so the longer of the two is masked.
-    escaped = F.transform(F.sort_array(found, asc=False), lambda value: F.regexp_replace(value, r"\p{Punct}", r"\\$0"))
-    any_value = F.concat(F.lit("(?iu)"), F.array_join(escaped, "|"))
+    ordered = F.sort_array(F.transform(found, lambda entry: F.struct(entry["value"], _pattern(entry))), asc=False)
+    any_value = F.concat(F.lit("(?iu)"), F.array_join(ordered["pattern"], "|"))
     without_values = F.when(F.size(found) > 0, F.regexp_replace(original, any_value, F.lit(MASK))).otherwise(original)
-
-    # A few letters change their length with their case and slip past the pattern. The text then goes whole.
-    masked = F.col("_masked")
-    slipped = F.exists(found, lambda value: F.lower(masked).contains(value))
-    safe = F.when(slipped, MASK).otherwise(F.regexp_replace(masked, "|".join(IDENTIFIER_PATTERNS.values()), MASK))
+    masked = F.regexp_replace(without_values, "|".join(IDENTIFIER_PATTERNS.values()), MASK)
     return (
-        compute_once(with_own_values(rows, patients), _masked=without_values)
-        .withColumn("_masked", safe)
-        .withColumns({"description": masked, "redacted": ~masked.eqNullSafe(original)})
+        compute_once(with_own_values(rows, patients, REDACTED_KINDS), _masked=masked)
+        .withColumns({"description": F.col("_masked"), "redacted": ~F.col("_masked").eqNullSafe(original)})
         .select(*rows.columns, "redacted")
     )
 
 
-def with_own_values(rows: DataFrame, patients: DataFrame) -> DataFrame:
+def _pattern(entry: Column) -> Column:
+    escaped = F.regexp_replace(entry["value"], r"\p{Punct}", r"\\$0")
+    # The dotted capital I is the one letter that lower-casing turns into two.
+    any_case = F.replace(escaped, F.lit("İ".lower()), F.lit(f"(?:{'İ'.lower()}|İ)"))
+    whole_word = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), any_case, F.lit(r"(?![\p{L}\p{N}])"))
+    return F.when(entry["kind"].isin(*_WORD_KINDS), whole_word).otherwise(any_case).alias("pattern")
+
+
+def with_own_values(rows: DataFrame, patients: DataFrame, kinds: Sequence[str] = OWN_VALUE_KINDS) -> DataFrame:
     """Add ``found``: kind and lower-case value of each identifier of the ``patient`` in the description.
 
     The list is empty or null where there is none. Outer spaces of a value and case are ignored.
     """
     named = patients.dropna(subset="id").withColumn("name", F.concat("first", F.lit(" "), "last"))
-    entries = F.array(*(record(kind=F.lit(kind), value=folded(kind)) for kind in OWN_VALUE_KINDS))
+    entries = F.array(*(record(kind=F.lit(kind), value=folded(kind)) for kind in kinds))
     records = named.select(F.col("id").alias("patient"), entries.alias("values"))
 
     variety = records.groupBy("patient").agg(F.count_distinct(F.xxhash64("values")).alias("records"))
