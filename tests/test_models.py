@@ -221,13 +221,14 @@ def test_linkage_finds_repeated_registrations_but_not_households(spark, sheltere
 def test_pattern_counts_equal_those_of_comparing_all_pairs(spark):
     people = made_up_people(60)
     people += [{**person, "id": f"copy{person['id']}", "city": None} for person in people[:10]] + [{"id": "blank"}]
+    people += [{**person, "address": people[0]["address"]} for person in people[5:25]]
     keyed = comparison_keys(input_rows(spark, "raw_patients", people))
     counts = pattern_counts(keyed)
 
     expected = np.zeros_like(counts)
     for one, other in combinations(keyed.collect(), 2):
         levels = (sum(one[key] is not None and one[key] == other[key] for key in keys) for keys in FIELD_KEYS.values())
-        expected[tuple(levels)] += 1
+        expected[tuple(levels)] += one.id != other.id
     assert (counts == expected).all()
 
 

@@ -122,23 +122,26 @@ def _is_specific(pattern: Pattern) -> bool:
 
 
 def pattern_counts(keyed: DataFrame) -> np.ndarray:
-    """The exact number of pairs of ids with each agreement pattern, taking one record per id.
+    """The exact number of pairs of records with each agreement pattern, but for pairs within one id.
 
     The array has one axis per field, indexed by the level of agreement, with 0 for none.
     """
-    one_each = keyed.groupBy("id").agg(F.max(F.struct(*keyed.columns[1:])).alias("keys")).select("keys.*")
-    groups = one_each.withColumns({"pattern": F.lit(0), "group": F.lit(0)})
+    # The records of an id that has several enter once more, grouped within the id, to be subtracted.
+    versions = KeySet(keyed.groupBy("id").count().where(F.col("count") > 1).select("id")).matching(keyed)
+    everyone = keyed.withColumns({"sign": F.lit(1), "group": F.lit(0).cast("bigint")})
+    groups = everyone.union(versions.withColumns({"sign": F.lit(-1), "group": F.xxhash64("id")}))
+    groups = groups.withColumn("pattern", F.lit(0))
     for keys in FIELD_KEYS.values():
         levels = F.posexplode(F.array(F.lit(0), *keys)).alias("level", "key")
         extended = {"pattern": F.col("pattern") * (len(keys) + 1) + F.col("level"), "group": F.xxhash64("group", "key")}
         groups = groups.select("*", levels).dropna(subset="key").withColumns(extended).drop("level", "key")
     size = F.col("count").cast("decimal(18, 0)")
-    sizes = groups.groupBy("pattern", "group").count().where(F.col("count") > 1)
-    ordered_pairs = sizes.groupBy("pattern").agg(F.sum(size * (size - 1)))
+    sizes = groups.groupBy("sign", "pattern", "group").count().where(F.col("count") > 1)
+    ordered_pairs = sizes.groupBy("sign", "pattern").agg(F.sum(size * (size - 1)))
 
     counts = np.zeros(_PATTERN_SHAPE, dtype=object)
-    for pattern, pairs in ordered_pairs.collect():
-        counts.flat[pattern] = int(pairs) // 2
+    for sign, pattern, pairs in ordered_pairs.collect():
+        counts.flat[pattern] += sign * int(pairs) // 2
     # From "at least this level" to "exactly this level", one field after the other.
     for axis in range(counts.ndim):
         counts = -np.diff(counts, axis=axis, append=0)

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from wardlake.functions.dates import days_between, utc_date
 from wardlake.functions.parsing import read_date
+from wardlake.functions.sampling import in_sample
 from wardlake.operators.encounters import encounter_class, stays
 from wardlake.operators.frames import literal_rows, named, union_all
 from wardlake.operators.readmission import hot_patients, with_return
 from wardlake.operators.skew import salted_join
 from wardlake.operators.timeline import Reach, largest, smallest, total, with_running
-from wardlake.session import concurrently, materialize
+from wardlake.session import concurrently, materialize, materialize_narrow
 from wardlake.sources.location import Location
 
 ACUTE_CLASSES = ("inpatient", "emergency")
+MAX_TRAINING_ROWS = 10_000_000
 _OUTCOME = ("patient", "stop", "returned")
 _HASHED_FEATURES = 1 << 13
 
@@ -51,37 +53,33 @@ def discharge_features(encounters: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def _derived_features() -> dict[str, Column]:
-    """Numbers are rounded to coarse steps, so that many discharges look alike."""
     age = F.year(utc_date("stop")) - F.col("birth_year")
     years_known = days_between("first_stop", "stop") / 365
     return {
-        "age": _rounded(F.when(age.between(0, 120), age / 100), 0.2),
+        "age": F.when(age.between(0, 120), age / 100),
         "age_known": age.between(0, 120).eqNullSafe(True),
-        "stay_length": _rounded(F.log1p(days_between("start", "stop")), 1),
-        "visit_count": _rounded(F.log("visits"), 1),
-        "visit_rate": _rounded(F.log((F.col("visits") + 1) / (years_known + 2)), 0.5),
-        "acute_share": _rounded(F.col("acute_visits") / F.col("visits"), 0.25),
+        "stay_length": F.log1p(days_between("start", "stop")),
+        "visit_count": F.log("visits"),
+        "visit_rate": F.log((F.col("visits") + 1) / (years_known + 2)),
+        "acute_share": F.col("acute_visits") / F.col("visits"),
         "is_first_visit": F.col("previous_stop").isNull(),
-        "time_since_previous": _rounded(F.log1p(days_between("previous_stop", "stop")), 2),
+        "time_since_previous": F.log1p(days_between("previous_stop", "stop")),
     }
 
 
-def _rounded(value: Column, step: float) -> Column:
-    return F.rint(value / step) * step
-
-
-def fit_return_model(discharges: DataFrame) -> PipelineModel:
+def fit_return_model(discharges: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> PipelineModel:
     """Fit on rows of :func:`discharge_features`. Hashing copes with any number of codes, and with nulls.
 
-    Discharges that look alike enter as one weighted case. That gives the same fit as all of them would,
-    while the work of an iteration stops growing with the data.
+    Of more than ``max_training_rows`` discharges, about that many are drawn by hash, so that the work of
+    an iteration stops growing with the data. Features are exact either way.
     """
     features = [name for name in discharges.columns if name not in _OUTCOME]
+    drawn = discharges.where(in_sample(F.struct("patient", "stop"), max_training_rows / max(1, discharges.count())))
     # One featureless case of each outcome is a weak prior, which keeps the fit defined on any history.
     prior = literal_rows(discharges.sparkSession, [(0,), (1,)], "returned int")
-    cases = materialize(union_all([discharges, prior]).groupBy(*features, "returned").count())
+    cases = materialize_narrow(union_all([drawn, prior]).select(*features, "returned"))
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(labelCol="returned", weightCol="count", regParam=0.01, maxIter=25, tol=1e-4)
+    regression = LogisticRegression(labelCol="returned", regParam=0.01, maxIter=25, tol=1e-4)
     return Pipeline(stages=[hasher, regression]).fit(cases)
 
 
