@@ -100,7 +100,7 @@ def denied_actions(files: DataFrame) -> DataFrame:
     action = ["principal", "event_source", "event"]
     relevant = log_records(files).where(F.col("error_code").isNull() | (F.col("error_code") == ACCESS_DENIED))
     denied = F.col("error_code").isNotNull()
-    # Stored, so that the JSON is parsed once. Successes need no identity, as only their earliest counts.
+    # Stored, so that the JSON is parsed once. Successes need no identity, so those of one moment are one row.
     attempts, counts = materialize_counting(
         compute_once(relevant, at=read_time("time"))
         .where(F.col("at").isNotNull())
@@ -110,6 +110,7 @@ def denied_actions(files: DataFrame) -> DataFrame:
             "error_code",
             *(F.when(denied, F.col(name)).alias(name) for name in ("event_id", "time", "file_path", "record_no")),
         )
+        .distinct()
     )
     denials = (
         without_redeliveries(attempts.where(denied), [*action, "time", "at"])

@@ -7,14 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlake.functions.numbers import round_down
+from wardlake.functions.numbers import checksum, round_down
 from wardlake.functions.text import folded, or_empty
 from wardlake.operators.frames import named, record, top_per_group, union_all
 from wardlake.operators.key_set import KeySet
+from wardlake.operators.lookup import Lookup
 from wardlake.operators.skew import HotKeys, salted_join
 from wardlake.schemas import QUASI_IDENTIFIERS
 from wardlake.session import materialize, materialize_counting
 
+# A value that more source patients hold is never paired with each released id that has it.
+MAX_RARE_HOLDERS = 20
+_LINK, _SUBJECT = ["link_kind", "value"], ["release_id", "link_kind"]
+
 SUPPRESSED_LEVEL = 5
 _WIDE_BUCKET_LEVEL = 2
 _WIDE_BUCKET_YEARS = 20
@@ -89,34 +94,46 @@ def _at_level(description: Column, level: Column) -> Column:
 def links_to_source(release: DataFrame, patients: DataFrame) -> DataFrame:
     """To how many source patients each released id leads by its id, its licence or its address.
 
-    A value may be shared by very many rows on both sides, so ids are not paired. A released id takes
-    the count of its most common value, and only its other values, if it has any, are looked into for
-    patients who lack that one.
+    A value may be shared by very many rows on both sides, so an id with one value just takes that value's
+    count. An id with several is paired only with the holders of its rare values. The holders of its common
+    values are counted once for all ids that have the same set of them.
     """
-    link, subject = ["link_kind", "value"], ["release_id", "link_kind"]
     sources = _link_values(patients).withColumnRenamed("id", "source_id")
     released = _link_values(release).withColumnRenamed("id", "release_id")
-    holders = sources.groupBy(*link).agg(F.count_distinct("source_id").alias("holders"))
-    links, counts = materialize_counting(salted_join(released, holders, link).distinct())
-    widest = links.groupBy(*subject).agg(
-        F.max(F.struct("holders", "value")).alias("widest"), F.count("*").alias("values")
+    holders = sources.groupBy(*_LINK).agg(F.count_distinct("source_id").alias("holders"))
+    links, counts = materialize_counting(salted_join(released, holders, _LINK).distinct())
+    is_common = F.col("holders") > MAX_RARE_HOLDERS
+    common_set = F.struct(*(checksum(F.when(is_common, F.xxhash64(F.lit(seed), *_LINK))) for seed in range(2)))
+    subjects = materialize(
+        links.groupBy(*_SUBJECT).agg(
+            F.max(F.struct("holders", "value")).alias("widest"),
+            F.count("*").alias("values"),
+            common_set.cast("string").alias("common_set"),
+        )
     )
 
-    hot = HotKeys.find(links, subject, counts["rows"])
-    several = materialize(salted_join(links, widest.where(F.col("values") > 1), subject, hot=hot))
-    involved, counts = materialize_counting(KeySet(several.select(*link)).matching(sources).distinct())
-    other_values = several.where(F.col("value") != F.col("widest.value"))
-    further = (
-        salted_join(involved, other_values, link, hot=HotKeys.find(involved, link, counts["rows"]))
-        .select(*subject, "source_id", "widest.value")
-        .join(involved, [*link, "source_id"], "left_anti")
-        .groupBy(*subject)
-        .agg(F.count_distinct("source_id").alias("further"))
-    )
-    source_patients = F.col("widest.holders") + F.zeroifnull("further")
-    return widest.join(further, subject, "left").select(
-        *subject, source_patients.alias("source_patients"), (source_patients == 1).alias("identified")
+    several = materialize(Lookup(subjects.where(F.col("values") > 1)).join(links, _SUBJECT))
+    involved, counts = materialize_counting(KeySet(several.select(*_LINK)).matching(sources).distinct())
+    hot = HotKeys.find(involved, _LINK, counts["rows"])
+
+    def beyond_the_widest(values: DataFrame, *by: str) -> DataFrame:
+        """Each group's holders of these values who do not hold its most common one."""
+        others = values.where(F.col("value") != F.col("widest.value")).select(*by, *_LINK, "widest").distinct()
+        reached = salted_join(involved, others, _LINK, hot=hot, from_storage=True)
+        candidates = reached.select(*by, "link_kind", "source_id", "widest.value").distinct()
+        return candidates.join(involved, [*_LINK, "source_id"], "left_anti")
+
+    by_set = beyond_the_widest(several.where(is_common), "common_set")
+    by_id = beyond_the_widest(several.where(~is_common), "common_set", "release_id")
+    only_by_id = by_id.join(by_set, ["common_set", "source_id"], "left_anti")
+    counted = Lookup(by_set.groupBy("common_set").agg(F.count("*").alias("by_set"))).join(
+        subjects.join(only_by_id.groupBy(*_SUBJECT).agg(F.count("*").alias("by_id")), _SUBJECT, "left"),
+        ["common_set"],
+        "left",
     )
+    source_patients = F.col("widest.holders") + F.zeroifnull("by_set") + F.zeroifnull("by_id")
+    identified = source_patients == 1
+    return counted.select(*_SUBJECT, source_patients.alias("source_patients"), identified.alias("identified"))
 
 
 def _link_values(rows: DataFrame) -> DataFrame:

@@ -17,15 +17,18 @@ from wardlake.operators.key_set import KeySet
 from wardlake.operators.skew import HotKeys, salted_join
 
 
-def encounters_for_checks(encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    """Every encounter, typed, with ``start_date`` and its patient's widest ``born_on`` and ``died_on``."""
+def encounters_for_checks(encounters: DataFrame, patients: DataFrame, from_storage: bool = False) -> DataFrame:
+    """Every encounter, typed, with ``start_date`` and its patient's widest ``born_on`` and ``died_on``.
+
+    If the encounters come straight ``from_storage``, only the columns that the checks use are read.
+    """
     lives = patients.groupBy(F.col("id").alias("patient")).agg(
         F.min(read_date("birthdate")).alias("born_on"), F.max(read_date("deathdate")).alias("died_on")
     )
     typed = with_times(encounters).withColumns(
         {name: read_number(name) for name in ("total_claim_cost", "payer_coverage")}
     )
-    joined = salted_join(typed, lives, ["patient"], "left", HotKeys.find(encounters, ["patient"]))
+    joined = salted_join(typed, lives, ["patient"], "left", HotKeys.find(encounters, ["patient"]), from_storage)
     return joined.withColumn("start_date", utc_date("start"))
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import finite
-from wardlake.operators.frames import literal_rows, record, union_all
+from wardlake.operators.frames import literal_rows, named, record, union_all
 from wardlake.operators.quantiles import exact_quantile, with_ranks
+from wardlake.session import materialize
 
 PROFILE_PERCENTILES = (5, 25, 50, 75, 95)
 
@@ -23,22 +24,21 @@ def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Counts, extremes, exact quantiles and moments of each column."""
     every_column = literal_rows(rows.sparkSession, [(name,) for name in columns], "column_name string")
-    ranked = with_ranks(_finite_values(rows, columns), ["column_name"], "value")
-    value = F.col("value")
-    return (
-        union_all([ranked, every_column])
-        .groupBy("column_name")
-        .agg(
-            F.count(value).alias("value_count"),
-            F.count_if(value == 0).alias("zero_count"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.avg(value).alias("mean"),
-            *(exact_quantile("value", p / 100).alias(f"p{p:02d}") for p in PROFILE_PERCENTILES),
-            F.stddev_samp(value).alias("std_dev"),
-            F.when(F.min(value) < F.max(value), F.skewness(value)).alias("skew"),
-        )
-    )
+    values, value = _finite_values(rows, columns), F.col("value")
+    # Equal values are ranked as one row. The moments need no order, and so no shuffle of values.
+    counted = materialize(values.groupBy("column_name", "value").count())
+    quantiles = {f"p{p:02d}": exact_quantile("value", p / 100) for p in PROFILE_PERCENTILES}
+    ranked = with_ranks(counted, ["column_name"], "value", "count").groupBy("column_name").agg(*named(quantiles))
+    extent = {
+        "value_count": F.count(value),
+        "zero_count": F.count_if(value == 0),
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+        "mean": F.avg(value),
+    }
+    shape = {"std_dev": F.stddev_samp(value), "skew": F.when(F.min(value) < F.max(value), F.skewness(value))}
+    moments = union_all([values, every_column]).groupBy("column_name").agg(*named(extent | shape))
+    return moments.join(ranked, "column_name", "left").select("column_name", *extent, *quantiles, *shape)
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:

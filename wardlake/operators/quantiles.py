@@ -15,9 +15,12 @@ from wardlake.operators.skew import HotKeys
 from wardlake.operators.timeline import Reach, total, with_running
 
 
-def with_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Prepare ``rows`` for :func:`exact_quantile` of ``value`` within the groups ``by``."""
-    counted = F.col(value).isNotNull().cast("bigint")
+def with_ranks(rows: DataFrame, by: Sequence[str], value: str, copies: str | None = None) -> DataFrame:
+    """Prepare ``rows`` for :func:`exact_quantile` of ``value`` within the groups ``by``.
+
+    If the values have been counted, the column ``copies`` tells for how many each row stands.
+    """
+    counted = F.col(value).isNotNull().cast("bigint") * (F.col(copies) if copies else 1)
     ranks = {"_rank": total(counted, Reach.THROUGH), "_ranked": total(counted, Reach.ALL)}
     return with_running(rows, HotKeys.find(rows, by), F.col(value), ranks)
 

@@ -58,7 +58,8 @@ def encounter_rule_checks(spark: SparkSession, data_dir: str, more_checks: Seque
     They find missing ids, unreadable or reversed times, coverage above the cost, and visits before birth or
     after death. Add one as ``RowCheck(name, condition)`` in ``more_checks``.
     """
-    encounters = encounters_for_checks(load(spark, data_dir, "raw_encounters"), load_patients(spark, data_dir))
+    patients = load_patients(spark, data_dir)
+    encounters = encounters_for_checks(load(spark, data_dir, "raw_encounters"), patients, from_storage=True)
     return run_checks(encounters, [*ENCOUNTER_RULES, *more_checks]).selectExpr(
         "check_name", "checked_count AS checked_rows", "unexpected_count AS violations", "success"
     )
