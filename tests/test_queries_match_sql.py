@@ -1,5 +1,7 @@
 """Every query whose result is fixed must agree with its statement in DuckDB SQL, on every data set."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_same_rows
@@ -103,6 +105,9 @@ STATEMENTS = {
     streams.stream_access_hourly: streams_sql.HOURLY_ACCESS,
     streams.stream_access_sessions: streams_sql.WORKING_SESSIONS,
     lakehouse.lakehouse_refresh: lakehouse_sql.RUN_TOTALS,
+    lakehouse.serve_live_tables: lakehouse_sql.SERVED_FIGURES,
+    consent.purge_erased_patients: consent_sql.PURGED_REQUESTS,
+    versions.retract_delivery: versions_sql.PATIENTS_AFTER_RETRACTION,
 }
 
 
@@ -127,3 +132,14 @@ def test_query_matches_sql_apart_from_its_run_time(on_all_data, query, run_time,
         assert_same_rows(result.drop_columns(run_time), data.sql(statement))
 
     on_all_data(check)
+
+
+def test_compaction_changes_no_row_and_leaves_one_small_file(on_all_data):
+    def check(data):
+        result = data.run(versions.compact_table_files)
+        assert_same_rows(result.drop_columns(["data_file", "file_bytes"]), data.sql("FROM raw_encounters"))
+        files = data.rows("SELECT DISTINCT data_file, file_bytes FROM result")
+        assert len(files) == min(1, len(result))
+        assert all(Path(path.removeprefix("file:")).stat().st_size == size for path, size in files)
+
+    on_all_data(check)

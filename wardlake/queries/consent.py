@@ -18,12 +18,16 @@ from wardlake.operators.erasure_scope import arrivals_after_request, whole_perso
 from wardlake.plans.consent import consent_register, merge_consent, publish_dimension, register_patients
 from wardlake.plans.crosswalk import Crosswalk
 from wardlake.plans.erasure import erase_everywhere, erase_requested
+from wardlake.plans.purge import Purge
 from wardlake.plans.silver import quarantine_malformed
 from wardlake.schemas import SILVER_COLUMNS
 from wardlake.session import concurrently
+from wardlake.sources.commit_log import Change
 from wardlake.sources.inputs import input_path, load, load_patients
 from wardlake.sources.lake import Lake, new_run_id
 
+PURGE_DAYS = tuple(date(2026, month, 1) for month in range(1, 5))
+
 
 def consent_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The starting consent dimension: default consent for every row of the released patients.
@@ -85,6 +89,27 @@ def erase_patients(spark: SparkSession, data_dir: str, retention_days: int = 0)
     return table.read()
 
 
+def purge_erased_patients(spark: SparkSession, data_dir: str, retention_days: int = 30) -> DataFrame:
+    """Each erasure request's way from a delete marker to physical removal, over four monthly runs.
+
+    Each run opens the table anew, deletes what has fallen due and expires what is past the retention. The
+    folders that this releases are removed by the runs that wrote them, which in a real lake is left to the
+    owner of the storage. The status then comes from a search of all files that remain.
+    """
+    requests, lakes = load(spark, data_dir, "erasure_requests"), [Lake.scratch(spark)]
+    start = Change("load", effective_on=date.min)
+    lakes[0].silver("released_patients").replace(load(spark, data_dir, "released_patients"), start)
+    for today in PURGE_DAYS:
+        lakes.append(lake := Lake(spark, lakes[0].root.path))
+        purge = Purge(lake.silver("released_patients"), lake.restricted("purge_register"), timedelta(retention_days))
+        can_wait = (F.col("requested_on") > today).eqNullSafe(True) & F.lit(today < PURGE_DAYS[-1])
+        if purge.delete_and_expire(requests.where(~can_wait), today):
+            for writer in lakes:
+                writer.silver("released_patients").release()
+        certificate = purge.certify(today)
+    return certificate
+
+
 def erasure_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The certificate of erasing all requesting patients from a lake that holds copies of the inputs.
 

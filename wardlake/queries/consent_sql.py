@@ -75,3 +75,15 @@ FROM (SELECT 'patient_updates' AS table_name, id, delivered_on AS arrived_on FRO
 JOIN (SELECT id, min(requested_on) AS requested_on FROM erasure_requests GROUP BY id) USING (id)
 WHERE arrived_on > requested_on GROUP BY ALL
 """
+
+PURGED_REQUESTS = """
+WITH runs AS (SELECT make_date(2026, month::INT, 1) AS day FROM range(1, 5) months(month)),
+due AS (SELECT id, least(min(coalesce(requested_on, DATE '2026-01-01')), DATE '2026-04-01') AS due
+        FROM erasure_requests GROUP BY id),
+handled AS (SELECT id, (SELECT min(day) FROM runs WHERE day >= due) AS handled_on,
+                   (SELECT count(*) FROM released_patients p WHERE p.id = due.id) AS deleted_rows FROM due),
+purged AS (SELECT *, (SELECT min(day) FROM runs WHERE day - handled_on > 30 AND deleted_rows > 0) AS purged_on
+           FROM handled)
+SELECT *, CASE WHEN deleted_rows = 0 THEN 'not_found' WHEN purged_on IS NULL THEN 'pending' ELSE 'purged' END AS status
+FROM purged
+"""

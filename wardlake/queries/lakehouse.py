@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardlake.operators.frames import literal_rows, union_all
+from wardlake.plans.erasure import erase_everywhere
+from wardlake.plans.gold import publish_readmission_summary
 from wardlake.plans.refresh import Refresh
+from wardlake.plans.silver import publish_patients, publish_updates
+from wardlake.plans.views import ROLE_COLUMNS, serve_patients
+from wardlake.sources.catalog import scratch_database
 from wardlake.sources.inputs import load
 from wardlake.sources.lake import Lake
 
@@ -22,3 +32,42 @@ def lakehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     resumed = Refresh(*inputs, Lake(spark, stopped.lake.root.path), stopped.run_id, warn_only=True)
     resumed.run()
     return resumed.totals()
+
+
+def serve_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an outside reader finds in the catalog and in the gold folder after a load, an update and an erasure.
+
+    Each run opens the lake anew, and the reader is a new session that knows only names and a path. It counts
+    rows and distinct tokens of the patients and both role views, and groups and encounters of the summary.
+    """
+    root, database = Lake.scratch(spark).root, scratch_database(spark)
+
+    def load_extract(lake: Lake) -> None:
+        publish_patients(load(spark, data_dir, "raw_patients"), lake)
+        serve_patients(lake.silver("patients"), database)
+
+    runs = {
+        "load": load_extract,
+        "update": partial(publish_updates, load(spark, data_dir, "patient_updates")),
+        "erase": partial(erase_everywhere, load(spark, data_dir, "erasure_requests"), retention=timedelta(days=30)),
+    }
+    seen = []
+    try:
+        for phase, run in runs.items():
+            run(lake := Lake(spark, root.path))
+            publish_readmission_summary(load(spark, data_dir, "raw_encounters"), lake)
+            figures = _seen_from_outside(spark.newSession(), database, (root / "gold" / "readmission_summary").path)
+            seen += [(phase, *row) for row in figures.collect()]
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    return literal_rows(spark, seen, "phase string, object_name string, row_count bigint, total bigint")
+
+
+def _seen_from_outside(spark: SparkSession, database: str, gold_path: str) -> DataFrame:
+    names = ["patients", *(f"vw_patient_{role}" for role in ROLE_COLUMNS)]
+    objects = {name: (spark.table(f"{database}.{name}"), F.count_distinct("id")) for name in names}
+    objects["readmission_summary"] = spark.read.parquet(gold_path), F.zeroifnull(F.sum("total_encounters"))
+    return union_all(
+        rows.agg(F.lit(name).alias("object_name"), F.count("*").alias("row_count"), total.alias("total"))
+        for name, (rows, total) in objects.items()
+    )

@@ -1,7 +1,7 @@
-"""The totals of a whole run, stated in DuckDB SQL."""
+"""The totals of whole runs, stated in DuckDB SQL."""
 
 from wardlake.queries.readmissions_sql import AFTER_PREVIOUS
-from wardlake.queries.shared_sql import IS_MALFORMED, PATIENTS
+from wardlake.queries.shared_sql import IS_MALFORMED, PATIENTS, as_date, newest_updates
 
 RUN_TOTALS = f"""
 WITH {PATIENTS}, {AFTER_PREVIOUS},
@@ -14,3 +14,23 @@ UNION ALL SELECT 'erased_rows', count(*) FROM patients SEMI JOIN erasure_request
 UNION ALL SELECT 'gold_encounters', count(encounter_id) FROM pairs
 UNION ALL SELECT 'gold_readmissions', count(*) FROM pairs WHERE is_readmission = 1
 """
+
+_DESCRIPTION = f"id, gender, race, ethnicity, state, year({as_date('birthdate')}) // 5 AS cohort"
+
+SERVED_FIGURES = f"""
+WITH {PATIENTS},
+loaded AS (SELECT {_DESCRIPTION} FROM patients),
+news AS (SELECT {_DESCRIPTION} FROM {newest_updates("true")}),
+updated AS (FROM news UNION ALL FROM loaded ANTI JOIN news USING (id)),
+silver AS (SELECT 'load' AS phase, * FROM loaded UNION ALL SELECT 'update', * FROM updated
+           UNION ALL SELECT 'erase', * FROM updated ANTI JOIN erasure_requests USING (id)),
+gold AS (SELECT s.* EXCLUDE id, count(e.id) AS encounters FROM silver s JOIN raw_encounters e ON patient = s.id
+         GROUP BY ALL),
+phases AS (SELECT unnest(['load', 'update', 'erase']) AS phase)
+SELECT phase, unnest(['patients', 'vw_patient_demographics', 'vw_patient_financials']) AS object_name,
+       count(silver.phase) AS row_count, count(DISTINCT id) + count(silver.phase) - count(id) AS total
+FROM phases LEFT JOIN silver USING (phase) GROUP BY phase
+UNION ALL
+SELECT phase, 'readmission_summary', count(encounters), coalesce(sum(encounters), 0)::BIGINT
+FROM phases LEFT JOIN gold USING (phase) GROUP BY phase
+"""

@@ -16,8 +16,10 @@ from wardlake.operators.frames import per_table
 from wardlake.operators.free_text import own_value_leaks
 from wardlake.operators.identity import identity_clusters
 from wardlake.operators.phi_scan import identifier_columns, pattern_hits
+from wardlake.plans.gold import publish_protected_subtotals
 from wardlake.queries.readmissions import SUBTOTAL_ATTRIBUTES, readmission_subtotals
 from wardlake.sources.inputs import input_path, load, load_all, load_patients, read_stored
+from wardlake.sources.lake import Lake
 
 
 def identifier_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +90,16 @@ def recoverable_suppressed_cells(spark: SparkSession, data_dir: str) -> DataFram
     return recoverable_cells(subtotals, SUBTOTAL_ATTRIBUTES, ["patients", "stays", "readmissions"])
 
 
+def complementary_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readmission subtotals with further cells hidden, so that no hidden cell can be worked out at all.
+
+    Cells of fewer than eleven patients are ``small``. Any other cell is ``suppressed`` only if publishing it
+    would give a small one away. That is verified before the table goes to gold, without the column ``small``.
+    """
+    encounters, patients = load(spark, data_dir, "raw_encounters"), load_patients(spark, data_dir)
+    return publish_protected_subtotals(encounters, patients, SUBTOTAL_ATTRIBUTES, Lake.scratch(spark))
+
+
 def release_linkage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The released ids that lead back to source patients through an untokenised id or a leaked column.
 

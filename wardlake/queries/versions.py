@@ -10,20 +10,24 @@ from pyspark.sql import functions as F
 
 from wardlake.operators.deliveries import field_changes
 from wardlake.operators.frames import union_all
+from wardlake.operators.lookup import Lookup
 from wardlake.plans.deliveries import (
     apply_deliveries,
     delivery_history,
     patient_table,
     publish_snapshot,
     retention_report,
+    retract,
     start_patient_table,
 )
 from wardlake.plans.delivery_gate import publish_checked_deliveries
+from wardlake.plans.erasure import erase_everywhere
 from wardlake.plans.maintenance import expire_by_business_date, migrate_table
 from wardlake.schemas import PATIENT_COLUMNS
 from wardlake.sources.evolution import add_column, drop_columns, rename_column, widen_column
+from wardlake.sources.file_sizes import TARGET_SIZE_PROPERTY
 from wardlake.sources.inputs import input_path, load, load_patients
-from wardlake.sources.lake import Lake
+from wardlake.sources.lake import TARGET_FILE_BYTES, Lake
 from wardlake.sources.table import Table
 
 # The day whose state the queries below compare with the latest one, unless they are given another.
@@ -87,6 +91,23 @@ def expire_snapshots(spark: SparkSession, data_dir: str, retention_days: int = 3
     return retention_report(patient_table(lake), requests)
 
 
+def retract_delivery(spark: SparkSession, data_dir: str, day: date = date(2026, 2, 2)) -> DataFrame:
+    """The patient table after all deliveries and the erasures, once the delivery of ``day`` has been undone.
+
+    A separate run commits the retraction as one version. Patients whose row it changed are ``restored``:
+    to their newest other update, or else to their rows of the base extract. Erased patients stay erased.
+    """
+    delivered = _delivered_lake(spark, data_dir)
+    erase_everywhere(load(spark, data_dir, "erasure_requests"), delivered, retention=timedelta(days=30))
+
+    lake = Lake(spark, delivered.root.path)
+    retraction = retract(day, load_patients(spark, data_dir), load(spark, data_dir, "patient_updates"), lake)
+    table = patient_table(lake)
+    changed = table.changes([retraction]) if retraction else table.read().limit(0)
+    marked = Lookup(changed.select("id", F.lit(True).alias("restored")).distinct()).join(table.read(), ["id"], "left")
+    return marked.fillna(False, "restored")
+
+
 def gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which deliveries passed the quality rules into silver, and why the others were held back.
 
@@ -105,6 +126,22 @@ def migrate_to_versioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(migrate_table(input_path(data_dir, "released_patients"), table).number)
 
 
+def compact_table_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw encounters after yearly appends and a compaction, each with the file that holds it and its size.
+
+    A separate run takes the target size from the table's properties, and commits the new files as one version.
+    """
+    encounters, lake = load(spark, data_dir, "raw_encounters"), Lake.scratch(spark)
+    target = {TARGET_SIZE_PROPERTY: str(TARGET_FILE_BYTES)}
+    table = lake.restricted("raw_encounters").create_if_missing(encounters.schema, properties=target)
+    for (year,) in sorted(encounters.select(F.year("loaded_on")).distinct().collect()):
+        table.append(encounters.where(F.col("loaded_on").between(date(year, 1, 1), date(year, 12, 31))))
+
+    reopened = Lake(spark, lake.root.path).restricted("raw_encounters")
+    reopened.compact()
+    return reopened.read().selectExpr("*", "_metadata.file_path AS data_file", "_metadata.file_size AS file_bytes")
+
+
 def evolve_release_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The released patients after their columns were changed, with no file rewritten.
 

@@ -94,3 +94,13 @@ RECOVERY_PHASES = union_all(
         FROM {newest_updates(_EARLY if version == 1 else "true")}"""
     for phase, version in {"before": 1, "after_crash": 1, "after_restart": 2, "after_resubmit": 2}.items()
 )
+
+_RETRACTED = "DATE '2026-02-02'"
+
+PATIENTS_AFTER_RETRACTION = f"""
+WITH {PATIENTS}
+SELECT p.*, coalesce(u.delivered_on = {_RETRACTED}, false) AS restored
+FROM {_patients_after(f"delivered_on != {_RETRACTED}")} p
+ANTI JOIN erasure_requests r ON p.id = r.id
+LEFT JOIN {newest_updates("true")} u ON p.id = u.id
+"""
