@@ -19,7 +19,7 @@ from wardlake.errors import LakeError
 from wardlake.llm.arrays import unit_rows
 from wardlake.llm.batches import per_text
 from wardlake.llm.columns import with_fields
-from wardlake.llm.samples import distinct_sample
+from wardlake.llm.samples import SAMPLE_TASKS, distinct_sample
 from wardlake.llm.term_vectors import TfIdf, dense_rows, fit_tf_idf, sparse_vector
 from wardlake.llm.tokens import FOLDED, all_characters, look_up, pieces
 from wardlake.session import materialize_counting
@@ -89,7 +89,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the documents that have a language and a letter; all others are passed over.
 
-    Centroids are clustered from at most ``max_texts_per_language`` distinct texts, one task per language.
+    Centroids are clustered from at most ``max_texts_per_language`` distinct texts, on the executors.
     The IDF weights and the rejection radii come from all those documents. A text is rejected if its cosine
     is under ``least_share_of_typical`` of the mean for its language and size, and also more than
     ``least_deviations`` standard deviations below it. The first spares texts with a foreign passage, and
@@ -99,7 +99,7 @@ def fit_language_model(
         F.col(language_column).cast("string").alias("lang"), F.col(text_column).cast("string").alias("text")
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     weights = fit_tf_idf(texts, "text", partial(count_ngrams, hash_bits=hash_bits))
-    sample = distinct_sample(texts, max_texts_per_language, per="lang")
+    sample = distinct_sample(texts, max_texts_per_language, "lang")
     model = LanguageModel(weights, *_cluster(sample, weights, centroids_per_language))
     return replace(model, radii=_radii(texts, model, least_share_of_typical, least_deviations))
 
@@ -134,9 +134,8 @@ def _cluster(sample: DataFrame, weights: TfIdf, most: int) -> tuple[tuple[str, .
         return pa.table({"lang": languages, "number": range(len(centroids)), "centroid": list(centroids)})
 
     vectors = sample.select("lang", F.xxhash64("text").alias("order"), sparse_vector(weights, "text").alias("vector"))
-    centroids, counts = materialize_counting(
-        vectors.groupBy("lang").applyInArrow(centroids_of, "lang string, number bigint, centroid array<float>")
-    )
+    clustered = vectors.groupBy("lang").applyInArrow(centroids_of, "lang string, number bigint, centroid array<float>")
+    centroids, counts = materialize_counting(clustered.coalesce(SAMPLE_TASKS))
     if counts["rows"] * weights.idf.nbytes > MAX_MODEL_BYTES:
         raise LakeError(f"{counts['rows']} centroids are too many to broadcast; ask for fewer, or fewer hash bits")
     found = centroids.toArrow().sort_by([("lang", "ascending"), ("number", "ascending")])

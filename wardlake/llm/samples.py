@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.operators.frames import top_per_group
 from wardlake.operators.lookup import Lookup
 
+# Work on a sample does not grow with the corpus, and so needs few tasks.
+SAMPLE_TASKS = 16
 
-def distinct_sample(rows: DataFrame, limit: int, per: str | None = None) -> DataFrame:
-    """The ``limit`` distinct rows with the smallest hashes, in all or ``per`` value of a column.
 
-    Only hashes are shuffled and ranked, and the chosen rows are fetched by a second scan. A heap of copies
-    takes one place, and the choice does not depend on partitioning.
+def distinct_sample(rows: DataFrame, limit: int, *per: str) -> DataFrame:
+    """At most ``limit`` distinct rows, in all or ``per`` value of some columns.
+
+    Rows are dealt by their hash into that many lanes, and the smallest hash of each lane is chosen. That
+    is one aggregation of hashes, after which a second scan fetches the rows. A heap of copies takes one
+    place, and the choice does not depend on partitioning.
     """
     hashed = rows.withColumn("_draw", F.xxhash64(*rows.columns))
-    if per:
-        chosen = top_per_group(hashed.select(per, "_draw").distinct(), per, [F.col("_draw")], limit, "_rank")
-    else:
-        chosen = hashed.select("_draw").distinct().orderBy("_draw").limit(limit)
-    return Lookup(chosen.select("_draw")).join(hashed, ["_draw"], "left_semi").select(*rows.columns).distinct()
+    lanes = hashed.groupBy(*per, F.pmod("_draw", F.lit(limit))).agg(F.min("_draw").alias("_draw"))
+    chosen = Lookup(lanes.select("_draw").coalesce(SAMPLE_TASKS))
+    return chosen.join(hashed, ["_draw"], "left_semi").select(*rows.columns).distinct()
