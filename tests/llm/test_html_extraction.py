@@ -21,6 +21,7 @@ ARTICLE = TITLE + FIRST + SECOND
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 8, "bb")}</a>' for n in range(9)) + "</ul>"
 NOISE = f"<p>{prose(4, 14, 'bb')}</p>"
 REMARKS = "".join(f"<article><p>{prose(n, 150, 'bb')}</p></article>" for n in range(8))
+POSTS = "".join(f"<div><a href='/{n}'>someone</a><p>{prose(n, 90, 'bb')}</p></div>" for n in range(8))
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{NOISE}</header><nav>{LINKS}</nav><main><article>{ARTICLE}</article>"
@@ -33,6 +34,11 @@ LAYOUTS = {
     "clutter_inside": f'<article>{TITLE}<div class="share">{NOISE}</div>{FIRST}<div class="ad-slot">{NOISE}</div>'
     f'<p hidden>x</p>{SECOND}{LINKS}<form>{NOISE}<input></form><div class="comments">{REMARKS}</div></article>',
     "own_header": f"<article><header>{TITLE}<p>By someone</p></header><div>{FIRST}{SECOND}</div></article>{NOISE}",
+    "named_header": f'<div class="post"><div class="entry-header">{TITLE}</div><div>{FIRST}{SECOND}</div></div>',
+    "title_before": f"<main>{TITLE}<article>{FIRST}{SECOND}</article>{NOISE}</main>",
+    "site_title": f"<h1>Site</h1><div>{LINKS}</div><div>{ARTICLE}</div><div>{NOISE}</div>",
+    "nested_comments": f'<article class="comments-enabled">{ARTICLE}<section>{REMARKS}</section></article>',
+    "unnamed_comments": f"<div><div>{ARTICLE}</div><div>{POSTS}</div></div>",
     "sections": f"<article>{TITLE}<section>{FIRST}</section><section>{SECOND}</section></article>",
     "siblings": f'<div>{TITLE}<div class="x">{FIRST}</div><div class="ad">{NOISE}</div>'
     f'<div class="x">{SECOND}</div></div>',
@@ -52,6 +58,16 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"{head}<body><!-- <p>old</p> -->{LAYOUTS[layout]}").split("\n") == LINES
 
 
+def test_a_short_article_outscores_unmarked_notices():
+    notices = [f"<div>{prose(seed, 14, 'bb')}</div>" for seed in range(3)]
+    page = f"{notices[0]}<div>{NOISE}</div><div>{TITLE}<p>{prose(1, 25)}</p></div>{notices[1]}{notices[2]}"
+    assert main_text(page) == f"{LINES[0]}\n{prose(1, 25)}"
+
+
+def test_a_thread_is_kept_where_it_is_the_page():
+    assert prose(7, 90, "bb") in main_text(f"{TITLE}<div>{POSTS}</div>")
+
+
 def test_nothing_of_the_article_is_dropped():
     page = (
         "<article><p> One\n\t<b>bo</b>ld &amp;lt; &#233;&#x41;&nbsp;<span class='ad'>Buy</span>word.</p>"

@@ -8,23 +8,26 @@ The best container is kept, with those of its siblings that continue it.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.batches import per_text
 from wardlake.llm.columns import with_fields
-from wardlake.llm.html_hints import CLUTTER_HEADING, HEADINGS, TABLE_TAGS, TEXT_TAGS, Hint
-from wardlake.llm.html_tree import Block, Element, parse_page
+from wardlake.llm.html_clutter import find_clutter
+from wardlake.llm.html_hints import TABLE_TAGS, TEXT_TAGS, Hint
+from wardlake.llm.html_tree import Block, Element, Totals, parse_page
 
 # The share of a paragraph's points that reaches each container, from the nearest upwards.
 _SHARES = (1, 1 / 2, 1 / 3, 1 / 6, 1 / 9)
 _HINT_FACTORS = {Hint.CONTENT: 1.5, Hint.MAIN: 1.5, Hint.ARTICLE: 3.0}
+# A container gains by holding a title. A run of text alone in a box earns less, as notices are often such.
+_TITLE_FACTOR, _LONE_TEXT_FACTOR = 2.0, 0.4
 _CHARS_PER_POINT = 100
 _PARAGRAPH_CHARS = 25
-_SIBLING_SHARE = 0.2
+# A sibling needs this share of the best score and, unless it is marked up alike, these many points.
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 8
 # Above the first share of links a sibling is not prose, and above the second a container is a list of links.
 _PROSE_LINKS, _MENU_LINKS = 0.33, 0.7
 _WRAPPER_CHARS = 200
@@ -54,24 +57,15 @@ def main_text(html: str) -> str:
     return "\n".join(block.text for block in page.blocks_around(page.whole_of(best), scores))
 
 
-class _Totals:
-    """Sums of a value of each block over any element, in constant time."""
-
-    def __init__(self, values: Iterable[int]) -> None:
-        self._before = list(accumulate(values, initial=0))
-
-    def __getitem__(self, element: Element) -> int:
-        return self._before[element.end] - self._before[element.first]
-
-
 class _Page:
     """A page's tree, in which the blocks within clutter count for nothing."""
 
     def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
         self.elements, self.blocks = elements, blocks
-        self._clutter = _find_clutter(elements, blocks)
-        self._chars = _Totals(len(block.text) * (block.owner not in self._clutter) for block in blocks)
-        self._link_chars = _Totals(block.link_chars * (block.owner not in self._clutter) for block in blocks)
+        self._clutter = find_clutter(elements, blocks)
+        self._titles = Totals(block.owner.tag == "h1" and block.owner not in self._clutter for block in blocks)
+        self._chars = Totals(len(block.text) * (block.owner not in self._clutter) for block in blocks)
+        self._link_chars = Totals(block.link_chars * (block.owner not in self._clutter) for block in blocks)
 
     def link_density(self, element: Element) -> float:
         return self._link_chars[element] / max(1, self._chars[element])
@@ -89,6 +83,8 @@ class _Page:
                     if container:
                         points[container] += earned * share
                         container = nearest[container.parent]
+        for titled in {nearest[title] for title in self.elements if title.tag == "h1" and self._titles[title]}:
+            points[titled] *= _TITLE_FACTOR if titled.parent else 1
         return {
             element: points[element] * _HINT_FACTORS.get(element.hint, 1) * (1 - self.link_density(element))
             for element in self.elements
@@ -116,10 +112,13 @@ class _Page:
         return (block for block in self.blocks if block.owner in kept and block.owner not in self._clutter)
 
     def _continues(self, sibling: Element, best: Element, scores: dict[Element, float]) -> bool:
-        if self.link_density(sibling) > _PROSE_LINKS:
+        precedes_the_title = self._titles[best] and not self._titles[sibling] and sibling.first < best.first
+        if precedes_the_title or self.link_density(sibling) > _PROSE_LINKS:
             return False
         is_alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
-        scores_well = scores[sibling] >= _SIBLING_SHARE * scores[best]
+        scores_well = scores[sibling] >= max(_SIBLING_SHARE * scores[best], 0 if is_alike else _SIBLING_POINTS)
+        if (sibling.tag == "h1" or sibling.hint is Hint.HEADER) and self._titles[sibling]:
+            return not self._titles[best]
         if best.hint in (Hint.ARTICLE, Hint.MAIN):
             return is_alike and scores_well
         is_text = sibling.tag in TEXT_TAGS or sibling.tag == "table"
@@ -140,36 +139,5 @@ def _points(block: Block) -> float:
     """Scraps and links earn next to nothing, so that they decide only on a page that has nothing else."""
     prose = len(block.text) - block.link_chars
     commas = sum(map(block.text.count, ",，、،"))
-    return (1 + commas + prose / _CHARS_PER_POINT) * min(1, prose / _PARAGRAPH_CHARS) ** 2
-
-
-def _find_clutter(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that are marked as clutter or lie within such, but for two cases in which the mark misleads."""
-    prose = _Totals((len(block.text) - block.link_chars) * (block.owner.tag not in HEADINGS) for block in blocks)
-    titles = _Totals(block.owner.tag == "h1" for block in blocks)
-    around_main: set[Element | None] = set()
-    for element in reversed(elements):
-        if element.hint is Hint.MAIN or element in around_main:
-            around_main.add(element.parent)
-
-    def is_marked(element: Element) -> bool:
-        opener = blocks[element.first] if element.parent and element.first < element.end else None
-        opens_clutter = opener and opener.owner.parent is element and opener.owner.tag in HEADINGS - {"h1"}
-        return element.hint is Hint.CLUTTER or bool(opens_clutter and CLUTTER_HEADING.fullmatch(opener.text))
-
-    def wraps_the_page(element: Element) -> bool:
-        """Some sites put everything in one form, and a menu that is never closed holds all that follows."""
-        holds_most = prose[element] >= max(_WRAPPER_CHARS, prose[elements[0]] / 2)
-        return element in around_main or (holds_most and (element.tag == "form" or titles[element] > 0))
-
-    clutter, in_article, in_own_header = set(), set(), set()
-    for element in elements:
-        if element.parent in clutter or (is_marked(element) and not wraps_the_page(element)):
-            # The header of an article, unlike that of the site, holds its title.
-            if element.parent in in_own_header or (element.tag == "header" and element.parent in in_article):
-                in_own_header.add(element)
-            if not (element in in_own_header and element.tag in HEADINGS):
-                clutter.add(element)
-        elif element.hint is Hint.ARTICLE or element.parent in in_article:
-            in_article.add(element)
-    return clutter
+    points = (1 + commas + prose / _CHARS_PER_POINT) * min(1, prose / _PARAGRAPH_CHARS) ** 2
+    return points if block.owner.tag in TEXT_TAGS or _is_container(block.owner) else points * _LONE_TEXT_FACTOR

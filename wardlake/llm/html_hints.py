@@ -38,23 +38,18 @@ _CLUTTER_WORDS = _words(
     "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 )
 _CONTENT_WORDS = _words("article body content entry main post story text")
-# Class names such as "has-sidebar" and "tag-social" describe an element without naming it.
-_DESCRIPTION = re.compile(r"(?i)(?<!\S)(?:\S*[-_])?(?:has|with|without|no|tag|category)[-_]\S*")
+# Class names such as "has-sidebar", "tag-social" and "ad-free" describe an element without naming it.
+_DESCRIBING_WORDS = _words("allowed category disabled enabled free has no tag with without")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
-# Headings that open a section of readers' comments or of links to other pages.
-CLUTTER_HEADING = re.compile(
-    r"(?i)(\d+ |reader )?(comments|replies|responses)( \(\d+\))?|leave a (comment|reply)"
-    r"|related (articles|posts|stories)"
-)
-
 
 class Hint(Enum):
     """``ARTICLE`` and ``MAIN`` are declared by the markup; ``CONTENT`` is only suggested by a name."""
 
     HIDDEN = auto()
     CLUTTER = auto()
+    HEADER = auto()
     NONE = auto()
     CONTENT = auto()
     MAIN = auto()
@@ -72,9 +67,11 @@ def hint_of(tag: str, attributes: Mapping[str, str], in_code: bool) -> Hint:
         return Hint.MAIN
 
     names = "" if in_code or tag in HEADINGS or tag in ("tr", "th") else _names(tag, attributes)
-    words = {word.lower() for word in _WORD.findall(_DESCRIPTION.sub("", names))}
-    if tag in _CLUTTER_TAGS or role in _CLUTTER_ROLES or words & _CLUTTER_WORDS:
-        return Hint.CLUTTER
+    parts = ({word.lower() for word in _WORD.findall(name)} for name in names.split())
+    words = set().union(*filter(_DESCRIBING_WORDS.isdisjoint, parts))
+    marks = ({tag} & _CLUTTER_TAGS) | ({role} & _CLUTTER_ROLES) | (words & _CLUTTER_WORDS)
+    if marks:
+        return Hint.HEADER if marks == {"header"} else Hint.CLUTTER
     if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
         return Hint.ARTICLE
     return Hint.CONTENT if words & _CONTENT_WORDS else Hint.NONE

@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 from wardlake.llm.html_hints import BLOCK_TAGS, HEADINGS, UNSEEN_TAGS, VOID_TAGS, Hint, hint_of
 
@@ -43,6 +44,20 @@ class Block:
     owner: Element
 
 
+class Totals:
+    """Sums of a value of each block over any element, in constant time."""
+
+    def __init__(self, values: Iterable[int]) -> None:
+        self._before = list(accumulate(values, initial=0))
+
+    def __getitem__(self, element: Element) -> int:
+        return self._before[element.end] - self._before[element.first]
+
+    def before(self, element: Element) -> int:
+        """The sum over all blocks that precede the element."""
+        return self._before[element.first]
+
+
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The block-level elements, beginning with a root, and the visible blocks, both in page order."""
     parser = _TreeBuilder()
@@ -86,7 +101,7 @@ class _TreeBuilder(HTMLParser):
         hint = hint_of(tag, attributes, in_code=bool(self._innermost(["pre", "code"])))
         is_seen = is_seen and tag not in UNSEEN_TAGS and hint is not Hint.HIDDEN
         if tag not in BLOCK_TAGS:
-            is_seen = is_seen and hint is not Hint.CLUTTER
+            is_seen = is_seen and hint not in (Hint.CLUTTER, Hint.HEADER)
         elif is_seen:
             element = Element(tag, attributes.get("class", ""), hint, owner, len(self.blocks))
             self.elements.append(element)
