@@ -56,6 +56,12 @@ def test_unknown_languages_are_rejected_but_a_foreign_passage_is_not(spark, mode
     assert {name for name, _ in found} <= {"one", "two"}
 
 
+def test_a_small_language_does_not_win_a_text_of_which_it_is_the_smaller_part(spark):
+    rows = [(n, prose(n, 200, name), name, "web") for n, name in enumerate(["aa"] * 200 + ["bb"] * 10)]
+    lopsided = fit_language_model(literal_rows(spark, rows, DOCUMENT_SCHEMA))
+    assert lopsided.predict(f"{prose(900, 200, 'aa')} {prose(901, 70, 'bb')}")[0] == "aa"
+
+
 def test_the_centroids_do_not_depend_on_partitioning(training, model):
     again = fit_language_model(training.repartition(7), max_texts_per_language=150)
     assert again.languages == model.languages and np.array_equal(again.centroids, model.centroids)

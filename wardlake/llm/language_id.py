@@ -22,7 +22,7 @@ from wardlake.llm.columns import with_fields
 from wardlake.llm.samples import SAMPLE_TASKS, distinct_sample
 from wardlake.llm.term_vectors import TfIdf, dense_rows, fit_tf_idf, sparse_vector
 from wardlake.llm.tokens import FOLDED, all_characters, look_up, pieces
-from wardlake.session import materialize_counting
+from wardlake.operators.lookup import Lookup
 
 UNDETERMINED = "und"
 MAX_MODEL_BYTES = 256 * 1024 * 1024
@@ -95,10 +95,18 @@ def fit_language_model(
     ``least_deviations`` standard deviations below it. The first spares texts with a foreign passage, and
     the second very short ones.
     """
-    texts = documents.select(
+    labelled = documents.select(
         F.col(language_column).cast("string").alias("lang"), F.col(text_column).cast("string").alias("text")
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    weights = fit_tf_idf(texts, "text", partial(count_ngrams, hash_bits=hash_bits))
+    ).dropna(subset="lang")
+    languages = Lookup(labelled.groupBy("lang").count().coalesce(SAMPLE_TASKS), largest=F.max("count"))
+    if languages.count * centroids_per_language * (4 << hash_bits) > MAX_MODEL_BYTES:
+        raise LakeError(f"the centroids of {languages.count} languages are too many to broadcast; use fewer hash bits")
+
+    texts = labelled.where(F.col("text").rlike(r"\p{L}"))
+    # Were each document to weigh the same, the n-grams of small languages would look rare and win mixed texts.
+    equal_say = F.round(100 * (languages.figures["largest"] or 1) / F.col("count"))
+    count_terms = partial(count_ngrams, hash_bits=hash_bits)
+    weights = fit_tf_idf(languages.join(texts, ["lang"]), "text", count_terms, equal_say)
     sample = distinct_sample(texts, max_texts_per_language, "lang")
     model = LanguageModel(weights, *_cluster(sample, weights, centroids_per_language))
     return replace(model, radii=_radii(texts, model, least_share_of_typical, least_deviations))
@@ -135,10 +143,7 @@ def _cluster(sample: DataFrame, weights: TfIdf, most: int) -> tuple[tuple[str, .
 
     vectors = sample.select("lang", F.xxhash64("text").alias("order"), sparse_vector(weights, "text").alias("vector"))
     clustered = vectors.groupBy("lang").applyInArrow(centroids_of, "lang string, number bigint, centroid array<float>")
-    centroids, counts = materialize_counting(clustered.coalesce(SAMPLE_TASKS))
-    if counts["rows"] * weights.idf.nbytes > MAX_MODEL_BYTES:
-        raise LakeError(f"{counts['rows']} centroids are too many to broadcast; ask for fewer, or fewer hash bits")
-    found = centroids.toArrow().sort_by([("lang", "ascending"), ("number", "ascending")])
+    found = clustered.toArrow().sort_by([("lang", "ascending"), ("number", "ascending")])
     matrix = found["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, size)
     return tuple(found["lang"].to_pylist()), np.ascontiguousarray(matrix.T)
 

@@ -16,6 +16,9 @@ from wardlake.llm.batches import as_bytes, decoded, per_text
 
 TermCounter = Callable[[str], np.ndarray]
 
+# Added to each share of documents. Adding one document instead would let unseen terms gain weight as the corpus grows.
+_SMOOTHING = 0.05
+
 
 @dataclass(frozen=True)
 class TfIdf:
@@ -31,27 +34,30 @@ class TfIdf:
         return slots, unit_rows(np.sqrt(frequencies[slots].astype(np.float32)) * self.idf[slots])
 
 
-def fit_tf_idf(documents: DataFrame, text_column: str, count_terms: TermCounter) -> TfIdf:
-    """Count in how many of all the documents each slot is filled. Each task sends one row per slot at most."""
+def fit_tf_idf(documents: DataFrame, text_column: str, count_terms: TermCounter, weight: Column | int = 1) -> TfIdf:
+    """Find the share of all documents, each by its whole-number ``weight``, that fill each slot.
+
+    Each task sends one row per slot at most.
+    """
     size = len(count_terms(""))
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One more slot, which every document fills, counts the documents.
+        # One more slot holds the weight of all documents.
         filled = np.zeros(size + 1, np.int64)
         for batch in batches:
-            filled[size] += batch.num_rows
-            for text in decoded(batch.column(0)):
-                filled[:size] += count_terms(text) > 0
+            weights = batch["weight"].to_numpy()
+            filled[size] += weights.sum()
+            for text, own_weight in zip(decoded(batch["text"]), weights, strict=True):
+                filled[np.flatnonzero(count_terms(text) > 0)] += own_weight
         slots = np.flatnonzero(filled)
-        yield pa.record_batch({"slot": slots, "documents": filled[slots]})
+        yield pa.record_batch({"slot": slots, "filled": filled[slots]})
 
-    partial_counts = documents.select(as_bytes(text_column).alias("text")).mapInArrow(
-        count_partition, "slot bigint, documents bigint"
-    )
-    counts = partial_counts.groupBy("slot").agg(F.sum("documents").alias("documents")).toArrow()
+    weighted = documents.select(as_bytes(text_column).alias("text"), F.lit(weight).cast("bigint").alias("weight"))
+    counts = weighted.mapInArrow(count_partition, "slot bigint, filled bigint").groupBy("slot").sum("filled").toArrow()
     filled = np.zeros(size + 1)
-    filled[counts["slot"].to_numpy()] = counts["documents"].to_numpy()
-    return TfIdf(count_terms, (1 + np.log((1 + filled[size]) / (1 + filled[:size]))).astype(np.float32))
+    filled[counts[0].to_numpy()] = counts[1].to_numpy()
+    shares = filled[:size] / max(1, filled[size])
+    return TfIdf(count_terms, (1 + np.log((1 + _SMOOTHING) / (shares + _SMOOTHING))).astype(np.float32))
 
 
 def sparse_vector(weights: TfIdf, text_column: str) -> Column:
