@@ -120,7 +120,8 @@ def near_links(prints: DataFrame, count: int, max_distance: int, cell_rows: int)
         finer = F.map_from_arrays(_masks(coarse), F.array(*(_masks(_finer_cells(c, max_distance)) for c in coarse)))
         masks = F.when(F.col("count").isNull(), F.array("mask")).otherwise(finer[F.col("mask")])
         entries = in_cells(crowded.join(entries, cell, "left"), masks)
-    by_cell = sized_for(entries.repartition(*cell), count * len(coarse)).sortWithinPartitions(*cell)
+    # The full order makes a task that is run again after a lost executor choose the same forest.
+    by_cell = sized_for(entries.repartition(*cell), count * len(coarse)).sortWithinPartitions(*cell, "node")
     return by_cell.mapInArrow(partial(_link_cells, max_distance=max_distance), "a bigint, b bigint")
 
 
