@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import DOCUMENT_SCHEMA, assert_extras_untouched, odd_rows
-from tests.support import in_order, plan_of, rows_of
+from tests.support import in_order, plan_of
 from wardlake.errors import LakeError
 from wardlake.llm import mixing
 from wardlake.llm.mixing import list_sources, mix_sources, plan_mix, share_out

@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.samples import distinct_sample
+from wardlake.llm.columns import constant_table
+from wardlake.llm.samples import SAMPLE_TASKS, distinct_sample
 
 # The characters of keys and identifiers, by class. One more symbol and class stands for all others.
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-", "\0")
@@ -67,19 +68,27 @@ def fit_secret_model(samples: DataFrame) -> SecretModel:
 
 
 def labelled_samples(
-    documents: DataFrame, text_column: str = "text", *, max_documents: int = 200, random_strings: int = 4_000
+    documents: DataFrame,
+    text_column: str = "text",
+    *,
+    max_documents: int = 1_000,
+    max_word_triples: int = 12_000,
+    random_strings: int = 4_000,
 ) -> DataFrame:
     """Samples (``token``, ``is_random``) for a corpus that has none labelled by hand.
 
-    The ordinary ones are identifiers in the common styles, made of the words of at most ``max_documents``
-    texts drawn by hash. The random ones are ``random_strings`` digests in each of the usual key alphabets.
+    The ordinary ones are identifiers in the common styles, made of at most ``max_word_triples`` runs of
+    three words from at most ``max_documents`` texts, both drawn by hash. The random ones are
+    ``random_strings`` digests in each of the usual key alphabets.
     """
     spark = documents.sparkSession
     texts = distinct_sample(documents.select(F.col(text_column).cast("string").alias("text")).dropna(), max_documents)
-    texts = texts.union(spark.range(1, numPartitions=1).select(F.lit(_CODE_WORDS)))
-    triples = F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\S)[a-z]{2,20}\s[a-z]{2,20}\s[a-z]{2,20}(?!\S)"), 0)
-    words = texts.select(F.explode(triples).alias("triple")).select(F.split("triple", r"\s").alias("words"))
-    ordinary = words.select(F.explode(_identifiers(F.col("words"))).alias("token"), F.lit(False).alias("is_random"))
+    pattern = F.lit(r"(?<!\S)[a-z]{2,20}\s[a-z]{2,20}\s[a-z]{2,20}(?!\S)")
+    triple = F.explode(F.regexp_extract_all(F.lower("text"), pattern, 0)).alias("triple")
+    from_corpus = texts.select(triple).orderBy(F.xxhash64("triple")).limit(max_word_triples).repartition(SAMPLE_TASKS)
+    from_code = constant_table(spark, [{"text": _CODE_WORDS}], "text string").select(triple)
+    identifier = F.explode(_identifiers(F.split("triple", r"\s"))).alias("token")
+    ordinary = from_corpus.union(from_code).select(identifier, F.lit(False).alias("is_random"))
     return ordinary.union(spark.range(random_strings).select(F.explode(_keys(F.col("id"))), F.lit(True)))
 
 
