@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_extras_untouched, documents, odd_rows, prose
 from tests.support import in_order, plan_of, rows_of
@@ -37,6 +38,13 @@ def test_the_texts_are_shuffled_once_and_not_into_one_task(spark, tables):
     assert plan.count("Exchange") == 1 and "SinglePartition" not in plan
 
 
+def test_an_id_that_most_rows_share_is_spread_over_partitions(spark):
+    crowded = documents(spark, TEXTS).withColumn("doc_id", F.when(F.col("doc_id") < 50, F.col("doc_id")))
+    rows = assign_shards(crowded, 1, partition_bytes=10_000).select("slot", F.spark_partition_id()).collect()
+    assert sorted(slot for slot, _ in rows) == list(range(len(TEXTS)))
+    assert max(Counter(partition for _, partition in rows).values()) < 0.2 * len(TEXTS)
+
+
 def test_the_files_of_a_shard_hold_its_texts_in_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, TEXTS), 3, partition_bytes=9_000), str(tmp_path / "shards"))
     files = sorted((tmp_path / "shards").glob("shard=*/*.parquet"))

@@ -8,6 +8,7 @@ all bytes. No step sorts the whole corpus in one place, and the texts are shuffl
 from __future__ import annotations
 
 import math
+from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +23,7 @@ from wardlake.session import materialize_counting, sized_for
 MAX_PARTITIONS = 65_536
 MAX_SHARDS = 1_000_000
 
-_LOWEST_ID = -(2**63)
+_LOWEST = -(2**63)
 
 
 def assign_shards(
@@ -41,16 +42,16 @@ def assign_shards(
     document. Shards stay empty if there are too few documents, or next to one that exceeds a share.
 
     The id is any whole number; a hash gives shuffled shards. Null ids come first. Rows that share an id
-    stay in one partition, in order of size and text, and each gets its own slot. Columns named like the
-    new ones are replaced. ``partition_bytes`` changes no result.
+    are ordered, and if need be partitioned, by a hash of their text, and each gets its own slot. Columns
+    named like the new ones are replaced. ``partition_bytes`` changes no result. The input is read twice.
     """
     if not 1 <= shards <= MAX_SHARDS or record_overhead < 1:
         raise ValueError(f"there must be 1 to {MAX_SHARDS} shards, and an overhead of at least one byte")
     text = as_bytes(text_column)
     entry = record(
-        id=F.coalesce(F.col(id_column).cast("bigint"), F.lit(_LOWEST_ID)),
-        size=F.octet_length(text).cast("bigint") + record_overhead,
+        id=F.coalesce(F.col(id_column).cast("bigint"), F.lit(_LOWEST)),
         text=F.xxhash64(text),
+        size=F.octet_length(text).cast("bigint") + record_overhead,
     )
     entries, figures = materialize_counting(documents.select(entry.alias("entry")), size=F.sum("entry.size"))
     entries, all_bytes = sized_for(entries, figures["rows"]), figures["size"] or 1
@@ -86,9 +87,14 @@ class _Layout:
     def __init__(self, entries: DataFrame, partitions: int) -> None:
         shares = constant([number / partitions for number in range(partitions)], "array<double>")
         quantiles = entries.agg(F.percentile_approx("entry.id", shares, max(1_000, 4 * partitions))).first()[0]
-        self._cuts = sorted(set((quantiles or [])[1:]))
-
-        totals = self._numbered(entries, F.col("entry.id"), "number").groupBy("number")
+        # An id that takes several quantiles is cut that often, at equal steps of the texts' hashes.
+        self._cuts = [
+            {"id": cut, "text": _LOWEST + 2**64 * step // times}
+            for cut, times in sorted(Counter(quantiles or []).items())
+            for step in range(times)
+        ][1:]
+
+        totals = self._numbered(entries, F.col("entry"), "number").groupBy("number")
         found = {number: rest for number, *rest in totals.agg(F.count("*"), F.sum("entry.size")).collect()}
         in_order = (found.get(number, (0, 0)) for number in range(len(self._cuts) + 1))
         self._rows_before, self._bytes_before = (
@@ -98,7 +104,7 @@ class _Layout:
     def place(self, rows: DataFrame, entry: Column, name: str) -> DataFrame:
         """Add the struct ``name``: each row's ``size``, and its global ``row`` number and ``end`` in bytes."""
         number = unused_name(rows, "number")
-        numbered = self._numbered(rows.withColumn(name, entry), F.col(name)["id"], number)
+        numbered = self._numbered(rows.withColumn(name, entry), F.col(name), number)
         so_far = Window.partitionBy(number).orderBy(name).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         size = F.col(name)["size"]
         place = record(
@@ -108,12 +114,13 @@ class _Layout:
         )
         return numbered.repartitionById(len(self._cuts) + 1, number).withColumn(name, place).drop(number)
 
-    def _numbered(self, rows: DataFrame, row_id: Column, name: str) -> DataFrame:
-        """Add the number of each row's range, by binary search for the cuts up to its id."""
-        cuts = constant(self._cuts, "array<bigint>")
+    def _numbered(self, rows: DataFrame, entry: Column, name: str) -> DataFrame:
+        """Add the number of each row's range, by binary search for the cuts up to its entry."""
+        cuts = constant(self._cuts, "array<struct<id bigint, text bigint>>")
+        position = record(id=entry["id"], text=entry["text"])
         steps = constant([1 << bit for bit in reversed(range(len(self._cuts).bit_length()))], "array<int>")
 
         def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= row_id, passed + step).otherwise(passed)
+            return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
 
         return rows.withColumn(name, F.aggregate(steps, F.lit(0), advance))
