@@ -30,7 +30,10 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def constant(value: Any, data_type: str) -> Column:
-    """A list, however long, as one literal of the SQL type ``data_type``. Structs are given as dicts."""
+    """A list, however long, as one literal of the SQL type ``data_type``. Structs are given as dicts.
+
+    Name any column that is made from it, or Spark will spell out the whole list as its name.
+    """
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 

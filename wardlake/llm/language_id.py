@@ -33,7 +33,7 @@ _LETTERS = np.where(np.char.isalpha(all_characters()), FOLDED, _SPACE).astype(np
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 _TEXTS_PER_CENTROID = 25
-_CLUSTERING_ROUNDS = 10
+_CLUSTERING_STEPS = 10
 _LEAST_TEXTS_PER_SIZE = 5
 
 
@@ -151,7 +151,7 @@ def _cluster(sample: DataFrame, weights: TfIdf, most: int) -> tuple[tuple[str, .
 def _spherical_k_means(vectors: np.ndarray, most: int) -> np.ndarray:
     """Up to ``most`` unit centroids of rows that come in random order. Clusters that run empty are given up."""
     clusters = np.arange(len(vectors)) % np.clip(len(vectors) // _TEXTS_PER_CENTROID, 1, most)
-    for _ in range(_CLUSTERING_ROUNDS):
+    for _ in range(_CLUSTERING_STEPS):
         members = (np.unique(clusters)[:, None] == clusters).astype(vectors.dtype)
         centroids = unit_rows(members @ vectors)
         clusters = (vectors @ centroids.T).argmax(axis=1)

@@ -74,7 +74,8 @@ def plan_mix(
     by at most half its longest document, and reruns agree whatever the partitioning. Null is a source like
     any other. Sources without a weight count as one source of weight zero, of which nothing is taken. Null
     and empty texts have size 0 and, in a source with weight, one copy. Repeated rows and rows with a null id
-    each count as a document. Columns named like the new ones are replaced.
+    each count as a document. Columns named like the new ones are replaced. The input is counted and read
+    twice, so pass stored rows.
     """
     name = unused_name(documents, "plan")
     planned = _planned(documents, name, weights, scale, max_copies, id_column, text_column, source_column)
@@ -198,7 +199,8 @@ def _solve_dual(strata: DataFrame, sizes: list[int], targets: list[float], max_c
             tilts[number] = search.tilt
         words = F.col("documents") * F.col("size") * _rate(tilts, max_copies)
         can_move = constant(tilts, "array<double>")[F.col("source")] * F.col("size") <= highest
-        sums = strata.groupBy("source").agg(F.sum(words), F.sum(F.when(can_move, words * F.col("size"))))
+        derivative = F.when(can_move, words * F.col("size"))
+        sums = strata.groupBy("source").agg(F.sum(words).alias("words"), F.sum(derivative).alias("slope"))
         searches = {
             number: searches[number]
             for number, total, slope in sums.collect()

@@ -42,7 +42,7 @@ def label_pages(
     spam_words: Sequence[str] = SPAM_WORDS,
     max_symbol_share: float = 0.1,
 ) -> DataFrame:
-    """Outcomes (``url``, ``is_bad``) for a crawl that nobody has reviewed.
+    """Outcomes (``url``, ``is_bad``) for a crawl that has no labels made by hand.
 
     A page is bad if its URL holds a spam word, or if more than ``max_symbol_share`` of its text is symbols
     that prose does without. Any other page without text, such as a null one, has no label. Single labels
