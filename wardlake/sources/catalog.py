@@ -14,7 +14,7 @@ from wardlake.functions.text import quoted_name
 from wardlake.operators.frames import literal_rows
 from wardlake.schemas import INPUT_SCHEMAS, text_schema
 from wardlake.session import concurrently, scratch_folder
-from wardlake.sources.csv_files import CSV_OPTIONS, survey_csv
+from wardlake.sources.csv_files import CSV_OPTIONS, measure_csv
 from wardlake.sources.location import Location
 
 _RAW_OPTIONS = {**CSV_OPTIONS, "multiLine": True, "recursiveFileLookup": True}
@@ -36,7 +36,7 @@ def register_csv_tables(spark: SparkSession, folder: str, database: str) -> dict
     if taken := {name for name in names if known.get(name, mark) != mark or names.count(name) > 1}:
         raise LakeError(f"these names are already in use in {database}: {sorted(taken)}")
 
-    shapes = concurrently(spark, *(partial(survey_csv, spark, table.path, **_RAW_OPTIONS) for table in folders))
+    shapes = concurrently(spark, *(partial(measure_csv, spark, table.path, **_RAW_OPTIONS) for table in folders))
     for name in (name for name, description in known.items() if description == mark):
         # The tables are external, so that their files stay.
         spark.sql(f"DROP TABLE {database}.{quoted_name(name)}")

@@ -16,7 +16,7 @@ CSV_OPTIONS = {"header": True, "escape": '"'}
 _MISFIT = "_misfit_record"
 
 
-def survey_csv(spark: SparkSession, path: str, **options: str | bool) -> tuple[list[str], int]:
+def measure_csv(spark: SparkSession, path: str, **options: str | bool) -> tuple[list[str], int]:
     """The header of the files at ``path``, and the number of fields in their widest record or header.
 
     Spark cuts each record to the schema that it is given and assigns fields by position. This one pass

@@ -14,7 +14,7 @@ from wardlake.errors import SchemaError
 from wardlake.operators.access_log import LOG_FILE_SUFFIX
 from wardlake.operators.patient_rows import as_text, overflow_columns, well_formed_rows
 from wardlake.schemas import INPUT_SCHEMAS, PATIENT_COLUMNS, overflow_names, text_schema
-from wardlake.sources.csv_files import CSV_OPTIONS, survey_csv
+from wardlake.sources.csv_files import CSV_OPTIONS, measure_csv
 from wardlake.sources.location import Location
 from wardlake.sources.table import Table
 
@@ -85,7 +85,7 @@ def _read_csv(spark: SparkSession, path: str, multi_line: bool, with_overflow: b
     reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line)
     if not with_overflow:
         return reader.schema(text_schema(reader.csv(path).columns)).csv(path, enforceSchema=False)
-    header, width = survey_csv(spark, path, multiLine=multi_line)
+    header, width = measure_csv(spark, path, multiLine=multi_line)
     padded = list(dict.fromkeys([*map(str.lower, header), *overflow_names(width)]))
     return reader.schema(text_schema(padded[:width])).csv(path)
 
