@@ -8,8 +8,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_extras_untouched, documents, odd_rows, prose
-from tests.support import plan_of, rows_of
-from wardlake.llm.decontamination import drop_contaminated, find_contamination
+from tests.support import plan_of, rows_of, settings
+from wardlake.llm.decontamination import BLOCK_BYTES_SETTING, drop_contaminated, find_contamination
 from wardlake.llm.queries import benchmark_leaks
 from wardlake.llm.tiling import greedy_tiles
 from wardlake.operators.frames import literal_rows
@@ -57,14 +57,17 @@ def test_leaks_are_caught_in_any_order_and_scraps_are_not(spark, block_bytes):
         ITEM.replace("word9 ", "other ").replace("word29 ", ""): [0.95],
         " ".join(WORDS[:20]): [0.5],
         f"{' '.join(WORDS[10:])} {prose(7, 30, 'bb')}": [1.0, 0.75],
+        "So what is the capital of Atlantis?": [1.0],
+        "So what is the capital of Utopia?": [],
         " ".join(WORDS[:19]): [],
         f"{fifths[0]} " * 50: [],
         " ".join(reversed(WORDS)): [],
         prose(4, 2_000, "bb"): [],
     }
-    items = [(1, ITEM), (1, ITEM), (2, None), (3, ""), (4, "word1 word2")]
+    items = [(1, ITEM), (1, ITEM), (2, None), (3, ""), (4, "word1 word2"), (5, "What is the capital of Atlantis")]
     benchmark = literal_rows(spark, items + [(n, prose(n, 30, "bb")) for n in (7, 8, 9)], ITEM_SCHEMA)
-    rows = sorted(find_contamination(documents(spark, coverages), benchmark, block_bytes=block_bytes).collect())
+    with settings(spark, {BLOCK_BYTES_SETTING: block_bytes}):
+        rows = sorted(find_contamination(documents(spark, coverages), benchmark).collect())
     assert {row.text: [found.coverage for found in row.overlaps] for row in rows} == coverages
     assert [row.contaminated for row in rows] == [bool(expected) for expected in coverages.values()]
     assert [rows[0].text[start:end] for start, end in rows[0].overlaps[0].tiles] == [ITEM]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,29 @@ from wardlake.session import materialize, materialize_counting
 
 OVERLAPS_TYPE = "array<struct<item_id bigint, coverage double, tiles array<struct<start int, end int>>>>"
 
+# The benchmark text in one broadcast, give or take one item. It changes no result.
+BLOCK_BYTES_SETTING = "spark.wardlake.benchmark.blockBytes"
+DEFAULT_BLOCK_BYTES = 32 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class OverlapRule:
+    """A document overlaps an item if tiles of ``min_tile_words`` or more cover ``min_coverage`` of its words.
+
+    They must also cover ``min_words``, or all of a shorter item, since half of a short one is a mere phrase.
+    """
+
+    min_tile_words: int = 4
+    min_coverage: float = 0.5
+    min_words: int = 8
+
+    def __post_init__(self) -> None:
+        if self.min_tile_words < 1 or not 0 < self.min_coverage <= 1:
+            raise ValueError("tiles need at least one word, and the coverage must be above 0 and at most 1")
+
+    def is_met(self, covered: np.ndarray | int, words: np.ndarray | int) -> np.ndarray:
+        return (covered / words >= self.min_coverage) & (covered >= np.minimum(self.min_words, words))
+
 
 class _Items(NamedTuple):
     """A block of items: their ``tokens`` end to end between ``bounds``, and their sorted ``seeds`` with ``owners``."""
@@ -38,59 +62,35 @@ class _Items(NamedTuple):
 
 
 def find_contamination(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    *,
-    text_column: str = "text",
-    min_tile_words: int = 4,
-    min_coverage: float = 0.5,
-    block_bytes: int = 32 * 1024 * 1024,
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), text_column: str = "text"
 ) -> DataFrame:
     """Add ``contaminated`` and ``overlaps`` with the items of ``benchmark`` (``item_id``, ``text``).
 
-    Words are runs of letters and digits in any case. An overlap is an item of whose words at least
-    ``min_coverage`` lie in tiles of ``min_tile_words`` or more. It has the ``item_id``, that ``coverage``
-    and the ``tiles`` as spans of the document's code points. The best coverage comes first, and among
-    ties the smallest id. ``block_bytes`` bounds the benchmark text in one broadcast and changes no result.
+    Words are runs of letters and digits in any case. An overlap has the ``item_id``, the ``coverage`` of
+    the item's words, and the ``tiles`` as spans of the document's code points. The best coverage comes
+    first, and among ties the smallest id.
 
     Null and empty documents are clean. Items shorter than a tile, null ones included, match nothing, and
     a repeated item counts once. Every document row is kept, repeated ones included, and columns named
     like the new ones are replaced.
     """
     name = unused_name(documents, "overlaps")
-    rows = _with_overlaps(documents, name, benchmark, text_column, min_tile_words, min_coverage, block_bytes)
+    rows = _with_overlaps(documents, name, benchmark, rule, text_column)
     ranked = F.array_sort(F.transform(name, lambda found: F.struct(-found["coverage"], found.alias("overlap"))))
     return rows.withColumns({"contaminated": F.size(name) > 0, "overlaps": ranked["overlap"]}).drop(name)
 
 
 def drop_contaminated(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    *,
-    text_column: str = "text",
-    min_tile_words: int = 4,
-    min_coverage: float = 0.5,
-    block_bytes: int = 32 * 1024 * 1024,
+    documents: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule(), text_column: str = "text"
 ) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with their columns untouched."""
     name = unused_name(documents, "overlaps")
-    rows = _with_overlaps(documents, name, benchmark, text_column, min_tile_words, min_coverage, block_bytes)
-    return rows.where(F.size(name) == 0).drop(name)
-
-
-def _with_overlaps(
-    rows: DataFrame,
-    name: str,
-    benchmark: DataFrame,
-    text_column: str,
-    seed_words: int,
-    min_coverage: float,
-    block_bytes: int,
-) -> DataFrame:
-    if seed_words < 1 or not 0 < min_coverage <= 1:
-        raise ValueError("tiles need at least one word, and the coverage must be above 0 and at most 1")
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        found = _overlaps(block, text_column, seed_words, min_coverage)
+    return _with_overlaps(documents, name, benchmark, rule, text_column).where(F.size(name) == 0).drop(name)
+
+
+def _with_overlaps(rows: DataFrame, name: str, benchmark: DataFrame, rule: OverlapRule, text_column: str) -> DataFrame:
+    for number, block in enumerate(_blocks(benchmark)):
+        found = _overlaps(block, rule, text_column)
         if number:
             # Finishing the previous pass first keeps one block at a time in the executors' memory.
             rows, found = materialize(rows), F.concat(name, found)
@@ -98,7 +98,8 @@ def _with_overlaps(
     return rows
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
+    block_bytes = int(benchmark.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
     items, figures = materialize_counting(
         benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct(),
         size=F.zeroifnull(F.sum(F.octet_length("text"))),
@@ -124,32 +125,32 @@ def _index(block: DataFrame, seed_words: int) -> _Items:
     return _Items(items["item_id"].to_pylist(), tokens, np.cumsum([0, *lengths]), seeds[order], owners[order])
 
 
-def _overlaps(block: DataFrame, text_column: str, seed_words: int, min_coverage: float) -> Column:
-    shared = block.sparkSession.sparkContext.broadcast(tuple(_index(block, seed_words)))
+def _overlaps(block: DataFrame, rule: OverlapRule, text_column: str) -> Column:
+    shared = block.sparkSession.sparkContext.broadcast(tuple(_index(block, rule.min_tile_words)))
 
     def overlaps(texts: Iterator[str]) -> Iterator[list[tuple]]:
         items = _Items(*shared.value)
-        return (list(_covered_items(text, items, seed_words, min_coverage)) for text in texts)
+        return (list(_covered_items(text, items, rule)) for text in texts)
 
     return over_texts(overlaps, text_column, OVERLAPS_TYPE)
 
 
-def _covered_items(text: str, items: _Items, seed_words: int, min_coverage: float) -> Iterator[tuple]:
+def _covered_items(text: str, items: _Items, rule: OverlapRule) -> Iterator[tuple]:
     words = words_of(text)
-    for item in _join_seeds(words.hashes, items, seed_words, min_coverage):
+    for item in _join_seeds(words.hashes, items, rule):
         tokens = items.tokens[items.bounds[item] : items.bounds[item + 1]]
-        tiles = greedy_tiles(tokens, words.hashes, seed_words)
-        if (coverage := sum(tile.length for tile in tiles) / len(tokens)) >= min_coverage:
+        tiles = greedy_tiles(tokens, words.hashes, rule.min_tile_words)
+        if rule.is_met(covered := sum(tile.length for tile in tiles), len(tokens)):
             spans = sorted((int(words.starts[at]), int(words.ends[at + length - 1])) for _, at, length in tiles)
-            yield items.ids[item], coverage, spans
+            yield items.ids[item], covered / len(tokens), spans
 
 
-def _join_seeds(tokens: np.ndarray, items: _Items, seed_words: int, min_coverage: float) -> np.ndarray:
+def _join_seeds(tokens: np.ndarray, items: _Items, rule: OverlapRule) -> np.ndarray:
     """The items that share enough seeds with a document. No tiling covers more words than those seeds hold."""
-    seeds = np.sort(RollingHash(tokens).windows(seed_words))
+    seeds = np.sort(RollingHash(tokens).windows(rule.min_tile_words))
     firsts, ends = (np.searchsorted(items.seeds, seeds, side=side) for side in ("left", "right"))
     if not (shared := firsts < ends).any():
         return firsts[:0]
     _, entries = expand_ranges(np.unique(firsts[shared]), np.unique(ends[shared]))
     owners, counts = np.unique(items.owners[entries], return_counts=True)
-    return owners[counts * seed_words / (items.bounds[owners + 1] - items.bounds[owners]) >= min_coverage]
+    return owners[rule.is_met(counts * rule.min_tile_words, items.bounds[owners + 1] - items.bounds[owners])]
