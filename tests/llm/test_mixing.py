@@ -12,7 +12,7 @@ from tests.llm.corpus import DOCUMENT_SCHEMA, assert_extras_untouched, odd_rows
 from tests.support import in_order, plan_of
 from wardlake.errors import LakeError
 from wardlake.llm import mixing
-from wardlake.llm.mixing import list_sources, mix_sources, plan_mix, share_out
+from wardlake.llm.mixing import Mix, list_sources, mix_sources, plan_mix, share_out
 from wardlake.llm.queries import source_mix
 from wardlake.operators.frames import literal_rows
 from wardlake.sources.inputs import load
@@ -60,7 +60,7 @@ def test_targets_equal_repeated_resharing(sources, scale):
 
 
 def test_rates_are_exponential_tilts_that_meet_the_targets(corpus):
-    groups = by_source(plan_mix(corpus, WEIGHTS, scale=0.9).collect())
+    groups = by_source(plan_mix(corpus, Mix(WEIGHTS, scale=0.9)).collect())
     assert {row.copies for row in groups.pop("unlisted")} == {0} and {row.copies for row in groups["capped"]} == {2}
     for rows in groups.values():
         assert sum(row.rate * row.size for row in rows) == pytest.approx(rows[0].target, rel=1e-6)
@@ -73,8 +73,8 @@ def test_rates_are_exponential_tilts_that_meet_the_targets(corpus):
 
 @pytest.mark.parametrize(("scale", "max_copies"), [(0.001, 2), (0.5, 1), (3.0, 7)])
 def test_the_mix_holds_the_planned_copies_whatever_the_partitioning(corpus, scale, max_copies):
-    planned = plan_mix(corpus, WEIGHTS, scale=scale, max_copies=max_copies).collect()
-    mixed = mix_sources(corpus.repartition(3), WEIGHTS, scale=scale, max_copies=max_copies)
+    planned = plan_mix(corpus, Mix(WEIGHTS, scale, max_copies)).collect()
+    mixed = mix_sources(corpus.repartition(3), Mix(WEIGHTS, scale, max_copies))
     assert mixed.columns == corpus.columns and max(row.copies for row in planned) <= max_copies
     assert Counter(row.doc_id for row in mixed.collect()) == Counter({row.doc_id: row.copies for row in planned})
     for rows in by_source(planned).values():
@@ -84,15 +84,15 @@ def test_the_mix_holds_the_planned_copies_whatever_the_partitioning(corpus, scal
 def test_odd_rows_each_count_as_a_document(odd_documents, no_documents):
     assert list_sources(odd_documents) == ["s0", "s1", "s2", None]
     weights = dict.fromkeys(list_sources(odd_documents), 1.0)
-    found = plan_mix(odd_documents.withColumnRenamed("lang", "size"), weights, scale=1.5)
+    found = plan_mix(odd_documents.withColumnRenamed("lang", "size"), Mix(weights, scale=1.5))
     rows = found.drop("text").collect()
     expected = in_order((n, len((text or "").split())) for n, text, *_ in odd_rows())
     assert in_order((row.doc_id, row.size) for row in rows) == expected
     assert {row.copies for row in rows if not row.size} == {1}
     for group in by_source(rows).values():
         assert_near_target(group)
-    assert_extras_untouched(mix_sources(odd_documents, weights))
-    assert mix_sources(no_documents, {}).count() == 0
+    assert_extras_untouched(mix_sources(odd_documents, Mix(weights)))
+    assert mix_sources(no_documents, Mix({})).count() == 0
 
 
 def test_too_many_sources_are_refused(corpus, monkeypatch):

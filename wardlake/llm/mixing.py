@@ -38,6 +38,22 @@ _LOWEST_TILT = -1_000.0
 Source = str | None
 
 
+@dataclass(frozen=True)
+class Mix:
+    """The sources share ``scale`` times all words by their ``weights``, as :func:`share_out` says."""
+
+    weights: Mapping[Source, float]
+    scale: float = 1.0
+    max_copies: int = 2
+    id_column: str = "doc_id"
+    text_column: str = "text"
+    source_column: str = "source"
+
+    def __post_init__(self) -> None:
+        if len(self.weights) > MAX_SOURCES or min([self.scale, *self.weights.values()]) < 0 or self.max_copies < 1:
+            raise ValueError(f"a mix needs at most {MAX_SOURCES} weights, nothing negative, and a cap of 1 or more")
+
+
 def list_sources(documents: DataFrame, source_column: str = "source") -> list[Source]:
     """The distinct sources by code point, with null last. More than ``MAX_SOURCES`` are refused."""
     found = documents.select(F.col(source_column).cast("string").alias("source")).distinct()
@@ -58,72 +74,41 @@ def share_out(sizes: list[int], weights: list[float], budget: float, max_copies:
     return targets
 
 
-def plan_mix(
-    documents: DataFrame,
-    weights: Mapping[Source, float],
-    *,
-    scale: float = 1.0,
-    max_copies: int = 2,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    source_column: str = "source",
-) -> DataFrame:
+def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     """Add each document's ``size`` in words, its source's ``source_size`` and ``target``, ``rate`` and ``copies``.
 
-    The sources share ``scale`` times all words as :func:`share_out` says. A source's copies miss its target
-    by at most half its longest document, and reruns agree whatever the partitioning. Null is a source like
-    any other. Sources without a weight count as one source of weight zero, of which nothing is taken. Null
-    and empty texts have size 0 and, in a source with weight, one copy. Repeated rows and rows with a null id
-    each count as a document. Columns named like the new ones are replaced. The input is counted and read
-    twice, so pass stored rows.
+    A source's copies miss its target by at most half its longest document, and reruns agree whatever the
+    partitioning. Null is a source like any other. Sources without a weight count as one source of weight
+    zero, of which nothing is taken. Null and empty texts have size 0 and, in a source with weight, one copy.
+    Repeated rows and rows with a null id each count as a document. Columns named like the new ones are
+    replaced. The input is counted and read twice, so pass stored rows.
     """
     name = unused_name(documents, "plan")
-    planned = _planned(documents, name, weights, scale, max_copies, id_column, text_column, source_column)
+    planned = _planned(documents, mix, name)
     return planned.withColumns({field: F.col(name)[field] for field in planned.schema[name].dataType.names}).drop(name)
 
 
-def mix_sources(
-    documents: DataFrame,
-    weights: Mapping[Source, float],
-    *,
-    scale: float = 1.0,
-    max_copies: int = 2,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    source_column: str = "source",
-) -> DataFrame:
+def mix_sources(documents: DataFrame, mix: Mix) -> DataFrame:
     """Each row as many times as :func:`plan_mix` gives it copies, with its columns untouched."""
     name = unused_name(documents, "plan")
-    planned = _planned(documents, name, weights, scale, max_copies, id_column, text_column, source_column)
-    return planned.withColumn(name, F.explode(F.array_repeat(F.lit(0), F.col(name)["copies"]))).drop(name)
-
-
-def _planned(
-    documents: DataFrame,
-    name: str,
-    weights: Mapping[Source, float],
-    scale: float,
-    max_copies: int,
-    id_column: str,
-    text_column: str,
-    source_column: str,
-) -> DataFrame:
+    copies = F.explode(F.array_repeat(F.lit(0), F.col(name)["copies"]))
+    return _planned(documents, mix, name).withColumn(name, copies).drop(name)
+
+
+def _planned(documents: DataFrame, mix: Mix, name: str) -> DataFrame:
     """Add the plan of each row as the struct ``name``."""
-    if len(weights) > MAX_SOURCES or min(weights.values(), default=0) < 0 or scale < 0 or max_copies < 1:
-        raise ValueError(f"a mix needs at most {MAX_SOURCES} weights, nothing negative, and a cap of 1 or more")
-    lane, draw = unused_name(documents, "lane"), unused_name(documents, "draw")
+    lane, draw, max_copies = unused_name(documents, "lane"), unused_name(documents, "draw"), mix.max_copies
     # Drawn before the shuffle, so that the texts stay behind unless the caller wants them.
-    rows = documents.withColumn(draw, F.xxhash64(id_column, text_column))
-    rows = _in_lanes(rows, lane, list(weights), F.col(source_column), F.col(text_column), F.col(draw))
+    rows = _in_lanes(documents.withColumn(draw, F.xxhash64(mix.id_column, mix.text_column)), mix, F.col(draw), lane)
     lanes, count = rows.groupBy(F.col(lane).alias("key")).agg(F.count("*").alias("documents")), documents.count()
     lanes = materialize_narrow(sized_for(lanes, count))
     strata = materialize_narrow(lanes.groupBy("key.source", "key.size").agg(F.sum("documents").alias("documents")))
 
     # The sources are numbered in the order of their weights, and one more number stands for all others.
-    shares = [*weights.values(), 0.0]
+    shares = [*mix.weights.values(), 0.0]
     totals = dict(strata.groupBy("source").agg(F.sum(F.col("size") * F.col("documents"))).collect())
     sizes = [totals.get(number, 0) for number in range(len(shares))]
-    targets = share_out(sizes, shares, scale * sum(sizes), max_copies)
+    targets = share_out(sizes, shares, mix.scale * sum(sizes), max_copies)
     tilts = _solve_dual(strata, sizes, targets, max_copies)
     rate = F.when(constant(shares, "array<double>")[F.col("source")] > 0, _rate(tilts, max_copies)).otherwise(0.0)
 
@@ -142,16 +127,14 @@ def _planned(
     return planned.coalesce(1 + count // NARROW_ROWS_PER_TASK + sum(sizes) // _WORDS_PER_TASK)
 
 
-def _in_lanes(
-    documents: DataFrame, name: str, sources: list[Source], source: Column, text: Column, draw: Column
-) -> DataFrame:
+def _in_lanes(documents: DataFrame, mix: Mix, draw: Column, name: str) -> DataFrame:
     """Add the struct ``name`` with the number of each row's ``source``, its ``size`` and its ``lane``."""
-    listed = [{"source": source, "number": number} for number, source in enumerate(sources)]
+    listed = [{"source": source, "number": number} for number, source in enumerate(mix.weights)]
     numbers = constant_table(documents.sparkSession, listed, "source string, number int")
-    is_listed = source.cast("string").eqNullSafe(F.col(name)["source"])
+    is_listed = F.col(mix.source_column).cast("string").eqNullSafe(F.col(name)["source"])
     key = record(
-        source=F.coalesce(F.col(name)["number"], F.lit(len(sources))),
-        size=F.zeroifnull(F.regexp_count(text.cast("string"), F.lit(WORD_PATTERN))).cast("bigint"),
+        source=F.coalesce(F.col(name)["number"], F.lit(len(listed))),
+        size=F.zeroifnull(F.regexp_count(F.col(mix.text_column).cast("string"), F.lit(WORD_PATTERN))).cast("bigint"),
         lane=F.pmod(draw, F.lit(_LANES)),
     )
     numbered = documents.join(F.broadcast(numbers.select(F.struct("*").alias(name))), is_listed, "left")

@@ -52,7 +52,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document, beside the size and the target of its source."""
     documents = load(spark, data_dir, "documents")
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    planned = plan_mix(documents, recipe.source_weights(documents), **recipe.MIX)
+    planned = plan_mix(documents, recipe.mix_of(documents))
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
 
 

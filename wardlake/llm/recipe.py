@@ -6,19 +6,18 @@ from itertools import cycle
 
 from pyspark.sql import DataFrame
 
-from wardlake.llm.mixing import Source, list_sources
+from wardlake.llm.mixing import Mix, list_sources
 from wardlake.llm.url_filter import ALLOW, BLOCK
 
 MIN_COSINE = 0.93
 MIN_QUALITY = 0.3
 SHARDS = 24
 SIMHASH = {"shingle_words": 3, "max_distance": 2}
-MIX = {"scale": 1.5, "max_copies": 2}
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
 _WEIGHT_CYCLE = (5.0, 2.0, 1.0)
 
 
-def source_weights(documents: DataFrame) -> dict[Source, float]:
-    """The sources, by code point and with null last, weigh 5, 2 and 1 in turn."""
-    return dict(zip(list_sources(documents), cycle(_WEIGHT_CYCLE)))
+def mix_of(documents: DataFrame) -> Mix:
+    """The sources, by code point and with null last, weigh 5, 2 and 1 in turn, and share 150% of all words."""
+    return Mix(dict(zip(list_sources(documents), cycle(_WEIGHT_CYCLE))), scale=1.5, max_copies=2)
