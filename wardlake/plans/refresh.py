@@ -84,21 +84,21 @@ class Refresh:
         return union_all(figure.unpivot([], None, "metric", "total") for figure in figures).fillna(0)
 
     def _silver(self) -> None:
-        inspect, requests = None if self.warn_only else self._check_candidate, self.erasure_requests
+        inspect, requests = None if self.warn_only else self._check, self.erasure_requests
         publish_patients(self.patients, self.lake, erasure_requests=requests, inspect=inspect, run_id=self.run_id)
 
-    def _check_candidate(self, rows: DataFrame) -> None:
-        """A resumed run may have been given mended inputs, so each attempt gets reports of its own."""
-        attempts = (f"{self.run_id}_{number}" if number > 1 else self.run_id for number in count(1))
-        audits = [self.lake.audit(suite) for suite in _SUITES]
-        self._check(rows, next(name for name in attempts if not any(audit.committed(name) for audit in audits)))
-
     def _checks(self) -> None:
         silver = self.lake.silver("patients")
-        if not silver.committed(self.run_id).change.summary.get("inspected"):
-            self._check_candidate(silver.read())
-
-    def _check(self, rows: DataFrame, attempt: str) -> None:
+        published = silver.committed(self.run_id)
+        if not published.change.summary.get("inspected"):
+            self._check(silver.read(), published.committed_at)
+
+    def _check(self, rows: DataFrame, written_at: datetime | None = None) -> None:
+        """Reports from before the rows were written belong to a failed attempt, so these get new ones."""
+        audits, written_at = [self.lake.audit(suite) for suite in _SUITES], written_at or datetime.now(UTC)
+        taken = {v.change.key for audit in audits for v in audit.history() if v.committed_at < written_at}
+        names = (f"{self.run_id}_{number}" if number > 1 else self.run_id for number in count(1))
+        attempt = next(name for name in names if name not in taken)
         source = self.lake.silver("patients").location.path
         check = partial(check_table, rows, lake=self.lake, source=source, run_id=attempt)
         suites = (partial(check, checks, suite=suite) for suite, checks in _SUITES.items())

@@ -10,6 +10,7 @@ from __future__ import annotations
 import dataclasses
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,7 +24,7 @@ from wardlake.sources.table import Verifier
 
 # Parquet readers pass over names that begin with an underscore.
 _RECEIPT, _ASIDE = "_commit.json", "_aside"
-_REPLACED = "replaced-"
+_NEXT, _REPLACED = "next", "replaced-"
 
 
 class PlainTable:
@@ -39,8 +40,7 @@ class PlainTable:
 
     def current(self) -> Version | None:
         """What the last replacement recorded. One that was stopped between its two renames is finished first."""
-        if not self.location.exists() and (self._aside / "next").exists():
-            (self._aside / "next").move_to(self.location)
+        self._finish_swap()
         receipt = self.location / _RECEIPT
         return Version.from_json(receipt.read_json()) if receipt.exists() else None
 
@@ -99,16 +99,22 @@ class PlainTable:
         return [(self._aside / name).path for name in released]
 
     def _swap_in(self, draft: Location, previous: Version | None) -> None:
-        ready, replaced = self._aside / "next", self._aside / _replaced_at(datetime.now(UTC))
+        ready, replaced = self._aside / _NEXT, self._aside / _replaced_at(datetime.now(UTC))
         if ready.exists():
             ready.move_to(self._aside / f"abandoned-{uuid.uuid4()}")
         draft.move_to(ready)
         if self.location.exists():
             self.location.move_to(replaced)
-        ready.move_to(self.location)
+        self._finish_swap()
         if previous and previous.number in self._own_numbers:
             replaced.remove()
 
+    def _finish_swap(self) -> None:
+        if not self.location.exists() and (self._aside / _NEXT).exists():
+            # A reader that comes by at this moment may do it first.
+            with suppress(FileExistsError):
+                (self._aside / _NEXT).move_to(self.location)
+
     def _rows_in(self, folder: Location, layout: Layout) -> DataFrame:
         schema = ", ".join(f"{quoted_name(field.name)} {field.type}" for field in layout.fields)
         return self.spark.read.schema(schema).parquet(folder.path).select(*(field.name for field in layout.fields))
