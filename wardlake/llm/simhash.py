@@ -22,19 +22,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.llm.arrays import expand_ranges, join_trees
-from wardlake.llm.batches import per_text
+from wardlake.llm.batches import as_bytes, per_text
 from wardlake.llm.columns import unused_name
 from wardlake.llm.components import spread_first
 from wardlake.llm.tokens import pieces
-from wardlake.operators.frames import record
+from wardlake.operators.frames import named, record
 from wardlake.operators.lookup import Lookup
-from wardlake.session import materialize_counting, materialize_narrow, sized_for
+from wardlake.session import materialize_counting, sized_for
 
 SHINGLE_SEED = 42
 MAX_DISTANCE = 4
 
 _POSITIONS = range(8)
 _ENTRIES_PER_STEP = 1 << 20
+_TEXT_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 def fingerprint(text: str, shingle_words: int) -> int:
@@ -71,7 +72,7 @@ def simhash_groups(
     other. Repeated rows are all returned. Rows with a null id take part, but name no component. Other
     columns are not read. Cells of more than ``cell_rows`` fingerprints are split, which changes no result.
     """
-    prints = _fingerprints(documents, id_column, text_column, shingle_words)
+    prints, _ = _fingerprints(documents, id_column, text_column, shingle_words)
     groups = Lookup(_groups(prints, max_distance, cell_rows).select("node", F.col("first.id").alias("component_id")))
     return groups.join(prints.select("row.id", "node"), ["node"]).select(
         F.col("id").alias(id_column), F.lpad(F.lower(F.hex("node")), 16, "0").alias("fingerprint"), "component_id"
@@ -92,12 +93,13 @@ def drop_near_duplicates(
     The smallest id stays, and a null id only if the group has no other. Of rows that are equal in id and
     text, any one stays. Rows that merely share an id are judged each by its own text.
     """
-    prints = _fingerprints(documents, id_column, text_column, shingle_words)
+    prints, text_bytes = _fingerprints(documents, id_column, text_column, shingle_words)
     row = unused_name(documents, "row")
     staying = _groups(prints, max_distance, cell_rows).select(F.col("first").alias(row)).distinct()
-    # Repeats are combined before the one shuffle of the texts, whose partitioning then serves the join.
+    # Repeats are combined before the one shuffle of the texts, whose partitioning and order then serve the join.
     distinct_rows = documents.withColumn(row, _row_key(id_column, text_column)).dropDuplicates([row])
-    return distinct_rows.join(staying.hint("shuffle_hash"), row, "left_semi").drop(row)
+    kept = distinct_rows.join(staying, row, "left_semi").drop(row)
+    return kept.coalesce(1 + text_bytes // _TEXT_BYTES_PER_TASK)
 
 
 def near_links(prints: DataFrame, count: int, max_distance: int, cell_rows: int) -> DataFrame:
@@ -130,9 +132,12 @@ def _row_key(id_column: str, text_column: str) -> Column:
     return record(lacks_id=F.col(id_column).isNull(), id=F.col(id_column), text=F.xxhash64(text_column))
 
 
-def _fingerprints(documents: DataFrame, id_column: str, text_column: str, shingle_words: int) -> DataFrame:
+def _fingerprints(documents: DataFrame, id_column: str, text_column: str, shingle_words: int) -> tuple[DataFrame, int]:
+    """Each document's key ``row`` and fingerprint ``node``, stored, and the bytes of all texts."""
     node = per_text(partial(fingerprint, shingle_words=shingle_words), text_column, "bigint")
-    return materialize_narrow(documents.select(_row_key(id_column, text_column).alias("row"), node.alias("node")))
+    columns = {"row": _row_key(id_column, text_column), "node": node, "size": F.octet_length(as_bytes(text_column))}
+    prints, figures = materialize_counting(documents.select(*named(columns)), size=F.zeroifnull(F.sum("size")))
+    return sized_for(prints, figures["rows"]), figures["size"]
 
 
 def _groups(prints: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
