@@ -23,7 +23,7 @@ from wardlake.llm.columns import unused_name, with_fields
 from wardlake.llm.sharding import assign_shards
 from wardlake.llm.tiling import greedy_tiles
 from wardlake.llm.tokens import RollingHash, words_of
-from wardlake.session import materialize, materialize_counting
+from wardlake.session import materialize, materialize_counting, sized_for
 
 OVERLAPS_TYPE = "array<struct<item_id bigint, coverage double, tiles array<struct<start int, end int>>>>"
 
@@ -100,10 +100,9 @@ def _with_overlaps(rows: DataFrame, name: str, benchmark: DataFrame, rule: Overl
 
 def _blocks(benchmark: DataFrame) -> list[DataFrame]:
     block_bytes = int(benchmark.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))
-    items, figures = materialize_counting(
-        benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct(),
-        size=F.zeroifnull(F.sum(F.octet_length("text"))),
-    )
+    distinct = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct()
+    size = F.zeroifnull(F.sum(F.octet_length("text")))
+    items, figures = materialize_counting(sized_for(distinct, benchmark.count()), size=size)
     count = math.ceil(figures["size"] / block_bytes)
     if count <= 1:
         return [items]
