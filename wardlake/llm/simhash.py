@@ -12,6 +12,7 @@ meets in some cell. The tally of a pair starts at the positions that its cell fi
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, repeat
 
@@ -38,6 +39,15 @@ _ENTRIES_PER_STEP = 1 << 20
 _TEXT_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
+@dataclass(frozen=True)
+class _Prints:
+    """The stored key ``row`` and fingerprint ``node`` of each of ``count`` documents."""
+
+    rows: DataFrame
+    count: int
+    text_bytes: int
+
+
 def fingerprint(text: str, shingle_words: int) -> int:
     """The signed 64-bit SimHash of a text: each bit is set if it is in over half of the shingles' XXH64.
 
@@ -72,9 +82,9 @@ def simhash_groups(
     other. Repeated rows are all returned. Rows with a null id take part, but name no component. Other
     columns are not read. Cells of more than ``cell_rows`` fingerprints are split, which changes no result.
     """
-    prints, _ = _fingerprints(documents, id_column, text_column, shingle_words)
+    prints = _fingerprints(documents, id_column, text_column, shingle_words)
     groups = Lookup(_groups(prints, max_distance, cell_rows).select("node", F.col("first.id").alias("component_id")))
-    return groups.join(prints.select("row.id", "node"), ["node"]).select(
+    return groups.join(prints.rows.select("row.id", "node"), ["node"]).select(
         F.col("id").alias(id_column), F.lpad(F.lower(F.hex("node")), 16, "0").alias("fingerprint"), "component_id"
     )
 
@@ -93,13 +103,13 @@ def drop_near_duplicates(
     The smallest id stays, and a null id only if the group has no other. Of rows that are equal in id and
     text, any one stays. Rows that merely share an id are judged each by its own text.
     """
-    prints, text_bytes = _fingerprints(documents, id_column, text_column, shingle_words)
+    prints = _fingerprints(documents, id_column, text_column, shingle_words)
     row = unused_name(documents, "row")
     staying = _groups(prints, max_distance, cell_rows).select(F.col("first").alias(row)).distinct()
     # Repeats are combined before the one shuffle of the texts, whose partitioning and order then serve the join.
     distinct_rows = documents.withColumn(row, _row_key(id_column, text_column)).dropDuplicates([row])
     kept = distinct_rows.join(staying, row, "left_semi").drop(row)
-    return kept.coalesce(1 + text_bytes // _TEXT_BYTES_PER_TASK)
+    return kept.coalesce(1 + prints.text_bytes // _TEXT_BYTES_PER_TASK)
 
 
 def near_links(prints: DataFrame, count: int, max_distance: int, cell_rows: int) -> DataFrame:
@@ -132,17 +142,17 @@ def _row_key(id_column: str, text_column: str) -> Column:
     return record(lacks_id=F.col(id_column).isNull(), id=F.col(id_column), text=F.xxhash64(text_column))
 
 
-def _fingerprints(documents: DataFrame, id_column: str, text_column: str, shingle_words: int) -> tuple[DataFrame, int]:
-    """Each document's key ``row`` and fingerprint ``node``, stored, and the bytes of all texts."""
+def _fingerprints(documents: DataFrame, id_column: str, text_column: str, shingle_words: int) -> _Prints:
     node = per_text(partial(fingerprint, shingle_words=shingle_words), text_column, "bigint")
     columns = {"row": _row_key(id_column, text_column), "node": node, "size": F.octet_length(as_bytes(text_column))}
     prints, figures = materialize_counting(documents.select(*named(columns)), size=F.zeroifnull(F.sum("size")))
-    return sized_for(prints, figures["rows"]), figures["size"]
+    return _Prints(sized_for(prints, figures["rows"]), figures["rows"], figures["size"])
 
 
-def _groups(prints: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
+def _groups(prints: _Prints, max_distance: int, cell_rows: int) -> DataFrame:
     """Each distinct fingerprint ``node`` with the ``first`` row of its group. Copies collapse before the shuffle."""
-    nodes, counts = materialize_counting(prints.groupBy("node").agg(F.min("row").alias("first")))
+    distinct = prints.rows.groupBy("node").agg(F.min("row").alias("first"))
+    nodes, counts = materialize_counting(sized_for(distinct, prints.count))
     return spread_first(nodes, near_links(nodes, counts["rows"], max_distance, cell_rows))
 
 
