@@ -8,6 +8,7 @@ import pytest
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tests.support import LARGE_DATA_SETTINGS, in_order, rows_of, settings
 from wardlake.llm import embedding_dedup
+from wardlake.llm.arrays import unit_rows
 from wardlake.llm.embedding_dedup import embedding_groups
 from wardlake.llm.queries import embedding_duplicates
 from wardlake.operators.frames import literal_rows
@@ -46,6 +47,27 @@ def test_links_and_groups_equal_brute_force(spark, dimensions, min_cosine, per_p
     assert rows_of(found) == brute_force(rows, min_cosine)
 
 
+def test_long_vectors_make_short_strips(spark, monkeypatch):
+    tiles, in_tiles = [], embedding_dedup._in_tiles
+    monkeypatch.setattr(embedding_dedup, "_in_tiles", lambda rows: tiles.append(in_tiles(rows)) or tiles[0])
+    monkeypatch.setattr(embedding_dedup, "MAX_STRIP_BYTES", 50 * 32 * 8)
+    rows = scattered(32)
+    found = embedding_groups(literal_rows(spark, rows, SCHEMA), 0.93, block_column="label")
+    assert rows_of(found) == brute_force(rows, 0.93)
+    # A tile is two strips, which are dealt by hash and so vary around 50 rows.
+    assert max(row["count"] for row in tiles[0].groupBy(*embedding_dedup._TILE).count().collect()) < 150
+
+
+@pytest.mark.parametrize(("probes", "first_partner"), [(60, 0), (45, 10), (20, 20), (0, 0), (60, 60)])
+def test_a_tile_gives_the_same_pairs_in_small_steps(monkeypatch, probes, first_partner):
+    monkeypatch.setattr(embedding_dedup, "_COSINES_PER_STEP", 7 * 60)
+    vectors = unit_rows(np.random.default_rng(0).standard_normal((60, 3)))
+    near = np.argwhere(np.triu(vectors @ vectors.T >= 0.8, 1)).tolist()
+    steps = embedding_dedup._near_pairs(vectors, probes, first_partner, 0.8)
+    found = [pair for step in steps for pair in np.transpose(step).tolist()]
+    assert found == [[left, right] for left, right in near if left < probes and right >= first_partner]
+
+
 def test_the_result_is_the_same_without_any_broadcast_join(spark):
     rows = scattered(16)
     with settings(spark, LARGE_DATA_SETTINGS):

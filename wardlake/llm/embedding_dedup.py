@@ -7,8 +7,9 @@ visits each cell whose boundary is that close, and all cells are joined independ
 
 The vectors within half the radius of their pivot are its core. By the same inequality they are all linked,
 so they are counted instead of compared, and a huge group of near copies costs linear work. Large cells are
-cut into tiles of bounded size. The join is exact whatever the pivots; how much they save depends on how
-clustered the vectors are.
+cut into tiles of bounded size. A tile is multiplied in small steps, so it can be large, and a vector is
+copied into few of them. The join is exact whatever the pivots; how much they save depends on how clustered
+the vectors are.
 """
 
 from __future__ import annotations
@@ -30,12 +31,14 @@ from wardlake.operators.skew import HotKeys, salted_join
 from wardlake.session import materialize, materialize_counting
 
 MAX_PIVOT_BYTES = 16 * 1024 * 1024
+MAX_STRIP_BYTES = 32 * 1024 * 1024
 
 _CORE, _RIM, _VISITOR = _ROLES = range(3)
 _CELL = ["block", "dimensions", "cell"]
 _TILE = [*_CELL, "low", "high"]
 # Room for rounding in the geometric bounds, always on the side of comparing more pairs.
 _SLACK = 1e-7
+_COSINES_PER_STEP = 1 << 21
 
 
 def embedding_groups(
@@ -46,7 +49,7 @@ def embedding_groups(
     vector_column: str = "embedding",
     block_column: str | None = None,
     vectors_per_pivot: int = 2_048,
-    tile_rows: int = 2_048,
+    tile_rows: int = 16_384,
 ) -> DataFrame:
     """Link all vectors with a cosine of at least ``min_cosine``, within equal values of any ``block_column``.
 
@@ -160,11 +163,12 @@ def _join_cells(placed: DataFrame, min_cosine: float, tile_rows: int) -> DataFra
         "role", F.when(F.col("cell") == F.col("home"), at_home).otherwise(_VISITOR)
     )
     is_core = F.col("role") == _CORE
+    strip_rows = F.least(F.lit(tile_rows), F.ceil(MAX_STRIP_BYTES / 8 / F.col("dimensions")))
     cells = Lookup(
         members.groupBy(*_CELL)
         .agg(
-            F.array(*(F.ceil(F.count_if(F.col("role") == role) / tile_rows) for role in _ROLES)).alias("strips"),
-            (F.count("*") > tile_rows).alias("is_large"),
+            F.array(*(F.ceil(F.count_if(F.col("role") == role) / strip_rows) for role in _ROLES)).alias("strips"),
+            (F.count("*") > strip_rows).alias("is_large"),
             F.min(F.when(is_core, F.col("node"))).alias("core_root"),
             F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
         )
@@ -202,24 +206,37 @@ def _in_tiles(members: DataFrame) -> DataFrame:
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     """Compare the two strips of a tile, and return for each linked node its number of links and its local root."""
+    tile = tile.sort_by([(name, "ascending") for name in ("strip", "role", "node")])
     strips, roles, homes = (tile[name].to_numpy() for name in ("strip", "role", "home"))
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
     vectors = _unit_vectors(tile["vector"].combine_chunks())
-    rows, columns = np.flatnonzero(strips == low), np.flatnonzero(strips == high)
-    near = vectors[rows] @ vectors[columns].T >= min_cosine
-    left, right = np.nonzero(np.triu(near, 1) if low == high else near)
-    left, right = rows[left], columns[right]
-    left, right = np.where(roles[left] <= roles[right], (left, right), (right, left))
-
-    # Two vectors that visit each other's cells meet twice, and count in the lower cell.
     visits = tile["visits"].combine_chunks()
     journeys = visits.value_parent_indices().to_numpy().astype(np.int64) << 32 | visits.flatten().to_numpy()
-    met_before = (roles[right] == _VISITOR) & (homes[right] < cell) & np.isin(left << 32 | homes[right], journeys)
-    counted = ((roles[left] != roles[right]) | (roles[left] == _RIM)) & ~met_before
-    left, right = left[counted], right[counted]
-
-    links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
-    roots = np.arange(len(nodes))
-    join_trees(roots, left, right)
-    return pa.table({"node": nodes, "links": links.astype(np.int64), "root": nodes[roots]}).filter(links > 0)
+
+    # In this order no pair starts with a visitor or ends in the core, so neither is compared with its own kind.
+    probes = np.count_nonzero((strips == low) & (roles != _VISITOR))
+    first_partner = np.count_nonzero((strips != high) | (roles == _CORE))
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for left, right in _near_pairs(vectors, probes, first_partner, min_cosine):
+        # Two vectors that visit each other's cells meet twice, and count in the lower cell.
+        met_before = (homes[right] < cell) & np.isin(left << 32 | homes[right], journeys)
+        left, right = left[~met_before], right[~met_before]
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        join_trees(roots, left, right)
+    return pa.table({"node": nodes, "links": links, "root": nodes[roots]}).filter(links > 0)
+
+
+def _near_pairs(
+    vectors: np.ndarray, probes: int, first_partner: int, min_cosine: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The links from the first ``probes`` rows to later rows from ``first_partner`` on, in steps of bounded size."""
+    step = max(1, _COSINES_PER_STEP // len(vectors))
+    for start in range(0, probes, step):
+        offset = max(start + 1, first_partner)
+        cosines = vectors[start : min(start + step, probes)] @ vectors[offset:].T
+        left, right = np.nonzero(cosines >= min_cosine)
+        left, right = left + start, right + offset
+        if (ordered := left < right).any():
+            yield left[ordered], right[ordered]
