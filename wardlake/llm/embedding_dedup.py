@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.arrays import join_trees, unit_rows
 from wardlake.llm.components import spread_first
 from wardlake.operators.lookup import Lookup
-from wardlake.operators.skew import HotKeys, salted_join
+from wardlake.operators.skew import HotKeys
 from wardlake.session import materialize, materialize_counting
 
 MAX_PIVOT_BYTES = 16 * 1024 * 1024
@@ -68,8 +68,8 @@ def embedding_groups(
     # Exact copies collapse before the shuffle. The numbers of the nodes are fixed by storing them.
     points, figures = materialize_counting(
         usable.groupBy("block", "vector")
-        .agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-        .withColumns({"node": F.monotonically_increasing_id(), "dimensions": F.size("vector")}),
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        .withColumns({"first": F.col("id"), "node": F.monotonically_increasing_id(), "dimensions": F.size("vector")}),
         longest=F.max("dimensions"),
     )
     radius = math.sqrt(2 - 2 * min_cosine)
@@ -79,10 +79,8 @@ def embedding_groups(
 
     nodes = spread_first(points, found.selectExpr("node AS a", "root AS b"))
     degrees = Lookup(found.groupBy("node").agg(F.sum("links").alias("links")))
-    outcomes = degrees.join(nodes, ["node"], "left", HotKeys.none("node")).select(
-        "block", "vector", (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"), "first"
-    )
-    linked = salted_join(usable, outcomes, ["block", "vector"]).select("id", "n_links", "first")
+    outcomes = degrees.join(nodes, ["node"], "left", HotKeys.none("node"))
+    linked = _for_each_row(outcomes.withColumn("n_links", F.zeroifnull("links") + F.col("copies") - 1), usable)
     alone = rows.where(~_is_usable()).select("id", F.lit(0).cast("bigint"), "id")
     return linked.union(alone).select(
         F.col("id").alias(id_column),
@@ -92,6 +90,14 @@ def embedding_groups(
     )
 
 
+def _for_each_row(outcomes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give the outcome of each point to its rows. Only points with copies need a join to find them."""
+    is_single = F.col("copies") == 1
+    copied = Lookup(outcomes.where(~is_single).select("block", "vector", "n_links", "first"))
+    columns = "id", "n_links", "first"
+    return outcomes.where(is_single).select(*columns).union(copied.join(rows, ["block", "vector"]).select(*columns))
+
+
 def _is_usable() -> Column:
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     return F.coalesce(F.col("block").isNotNull() & finite & F.exists("vector", lambda value: value != 0), F.lit(False))
@@ -142,7 +148,7 @@ def _place(points: DataFrame, pivots: Broadcast, radius: float) -> DataFrame:
         return pa.array(found, result_type)
 
     place = F.arrow_udf(places, "home int, in_core boolean, visits array<int>")(F.xxhash64("block"), "vector")
-    return materialize(points.drop("first").select("*", F.inline(F.array(place))))
+    return materialize(points.drop("id", "first").select("*", F.inline(F.array(place))))
 
 
 def _places(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> Iterator[tuple[int, bool, list[int]]]:
