@@ -42,6 +42,11 @@ LAYOUTS = {
     "sections": f"<article>{TITLE}<section>{FIRST}</section><section>{SECOND}</section></article>",
     "siblings": f'<div>{TITLE}<div class="x">{FIRST}</div><div class="ad">{NOISE}</div>'
     f'<div class="x">{SECOND}</div></div>',
+    "boxed_sections": f"<div>{TITLE}<section><div>{FIRST}</div></section><section>{SECOND}</section></div>",
+    "long_site_header": f"<header><h1>Site</h1>{NOISE * 20}</header><div>{ARTICLE}</div>",
+    "titled_comments": f'<div>{ARTICLE}</div><section class="comments"><h1>Comments</h1>{NOISE * 40}</section>',
+    "long_form": f"<div>{ARTICLE}</div><form>{NOISE * 40}<input></form>",
+    "site_title_and_one_form": f"<h1>Site</h1>{NOISE}<form><div>{LINKS}</div><div>{ARTICLE}</div></form>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<tr><td>© Us</table>",
     "one_form": f"<form><div>{LINKS}</div><div>{ARTICLE}</div></form>",
     "open_menu": f"<nav>{LINKS}<div>{ARTICLE}</div>",
@@ -64,6 +69,16 @@ def test_a_short_article_outscores_unmarked_notices():
     assert main_text(page) == f"{LINES[0]}\n{prose(1, 25)}"
 
 
+def test_a_short_declared_article_is_not_displaced_by_a_long_form():
+    assert main_text(f"<article>{TITLE}<p>Short.</p></article><form>{NOISE * 40}</form>") == f"{LINES[0]}\nShort."
+
+
+def test_the_sections_before_the_longest_one_are_kept():
+    lines = ["One", prose(1, 20), prose(2, 20), "Two", prose(3, 300), prose(4, 300)]
+    sections = ("<section><h2>{}</h2><div><p>{}</p><p>{}</p></div></section>" * 2).format(*lines)
+    assert main_text(f"<div>{LINKS}</div><div>{TITLE}{sections}</div>").split("\n") == [LINES[0], *lines]
+
+
 def test_a_thread_is_kept_where_it_is_the_page():
     assert prose(7, 90, "bb") in main_text(f"{TITLE}<div>{POSTS}</div>")
 

@@ -38,9 +38,12 @@ def find_clutter(elements: list[Element], blocks: list[Block]) -> set[Element]:
     def wraps_the_page(element: Element) -> bool:
         """Some sites put everything in one form, and a menu that is never closed holds all that follows."""
         holds_most = prose[element] >= max(_WRAPPER_CHARS, prose[elements[0]] / 2)
-        return element in around_main or (holds_most and (element.tag == "form" or titles[element] > 0))
+        return holds_most and (element.tag == "form" or titles[element] > 0)
 
-    marked = {element for element in elements[1:] if is_marked(element) and not wraps_the_page(element)}
+    marked = {element for element in elements[1:] if is_marked(element)} - around_main
+    wrappers = set(filter(wraps_the_page, marked))
+    if wrappers and not _has_article_outside(_within(elements, marked), elements, blocks):
+        marked -= wrappers
     # The header of an article, unlike that of the site, holds its title.
     contents = _within(elements, {e for e in elements if e.hint in (Hint.CONTENT, Hint.MAIN, Hint.ARTICLE)})
     own_headers = {element for element in marked if element.hint is Hint.HEADER and element.parent in contents}
@@ -48,6 +51,21 @@ def find_clutter(elements: list[Element], blocks: list[Block]) -> set[Element]:
     return _within(elements, marked - own_headers) | around_titles
 
 
+def _has_article_outside(clutter: set[Element], elements: list[Element], blocks: list[Block]) -> bool:
+    """Whether prose outside the clutter has two of three signs: a title, a declared article, and some length."""
+    tags = [None if block.owner in clutter else block.owner.tag for block in blocks]
+    titles = Totals(tag == "h1" for tag in tags)
+    prose = Totals(
+        (len(block.text) - block.link_chars) * (tag is not None and tag not in HEADINGS)
+        for tag, block in zip(tags, blocks, strict=True)
+    )
+    return any(
+        (titles[element] > 0) + (element.hint is Hint.ARTICLE) + (prose[element] >= _WRAPPER_CHARS) >= 2
+        for element in elements
+        if prose[element]
+    )
+
+
 def _has_clutter_heading(element: Element, blocks: list[Block]) -> bool:
     opener = blocks[element.first] if element.first < element.end else None
     is_own_heading = opener and opener.owner.parent is element and opener.owner.tag in HEADINGS - {"h1"}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wardlake.llm.batches import per_text
 from wardlake.llm.columns import with_fields
 from wardlake.llm.html_clutter import find_clutter
-from wardlake.llm.html_hints import TABLE_TAGS, TEXT_TAGS, Hint
+from wardlake.llm.html_hints import HEADINGS, TABLE_TAGS, TEXT_TAGS, Hint
 from wardlake.llm.html_tree import Block, Element, Totals, parse_page
 
 # The share of a paragraph's points that reaches each container, from the nearest upwards.
@@ -30,7 +30,6 @@ _PARAGRAPH_CHARS = 25
 _SIBLING_SHARE, _SIBLING_POINTS = 0.2, 8
 # Above the first share of links a sibling is not prose, and above the second a container is a list of links.
 _PROSE_LINKS, _MENU_LINKS = 0.33, 0.7
-_WRAPPER_CHARS = 200
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", text_column: str = "text") -> DataFrame:
@@ -97,7 +96,7 @@ class _Page:
             above = above.parent
         if above:
             return above
-        while best.parent and best.hint is not Hint.MAIN and self._chars[best.parent] == self._chars[best]:
+        while best.parent and best.hint is not Hint.MAIN and self._fills_its_parent(best):
             best = best.parent
         return best
 
@@ -111,6 +110,12 @@ class _Page:
                 kept.add(element)
         return (block for block in self.blocks if block.owner in kept and block.owner not in self._clutter)
 
+    def _fills_its_parent(self, element: Element) -> bool:
+        """Whether the parent holds no other text, or is a section that adds only its subheading."""
+        parent, opener = element.parent, element.parent.children[0]
+        is_subheading = parent.tag == "section" and opener.tag in HEADINGS and not self._titles[parent]
+        return self._chars[parent] <= self._chars[element] + is_subheading * self._chars[opener]
+
     def _continues(self, sibling: Element, best: Element, scores: dict[Element, float]) -> bool:
         precedes_the_title = self._titles[best] and not self._titles[sibling] and sibling.first < best.first
         if precedes_the_title or self.link_density(sibling) > _PROSE_LINKS:
