@@ -62,6 +62,11 @@ def test_a_small_language_does_not_win_a_text_of_which_it_is_the_smaller_part(sp
     assert lopsided.predict(f"{prose(900, 200, 'aa')} {prose(901, 70, 'bb')}")[0] == "aa"
 
 
+def test_a_phrase_that_is_repeated_many_times_does_not_outweigh_the_prose(spark, model):
+    texts = [f"{prose(2_000 + n, 150, 'bb')} {(prose(n, 3, 'aa') + ' ') * 500}" for n in range(10)]
+    assert verdicts(spark, model, texts) == [("one", False)] * 10
+
+
 def test_the_centroids_do_not_depend_on_partitioning(training, model):
     again = fit_language_model(training.repartition(7), max_texts_per_language=150)
     assert again.languages == model.languages and np.array_equal(again.centroids, model.centroids)

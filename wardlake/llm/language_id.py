@@ -62,10 +62,14 @@ class LanguageModel:
 
 
 def count_ngrams(text: str, hash_bits: int) -> np.ndarray:
-    """Hashed counts of the runs of one to four lower-cased letters, with one space for all that parts words."""
+    """Hashed counts of the runs of one to four lower-cased letters, with one space for all that parts words.
+
+    A word counts once however often it recurs in a piece, so that a repeated phrase cannot outweigh the prose.
+    """
     counts = 0
     for piece in pieces(text):
-        codes = look_up(_LETTERS, f" {piece} ")
+        words = " ".join(dict.fromkeys(piece.split()))
+        codes = look_up(_LETTERS, f" {words} ")
         codes = codes[1:][(codes[1:] != _SPACE) | (codes[:-1] != _SPACE)]
         # Each word is now followed by one space. The last of them also opens the text, if it has a word at all.
         codes = np.concatenate([codes[-1:], codes])
