@@ -96,3 +96,18 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, tables):
     expected = [(row.doc_id, bool(runs(row.text) & quoted)) for row in load(spark, tables, "documents").collect()]
     assert rows_of(benchmark_leaks(spark, tables).select("doc_id", "contaminated")) == sorted(expected)
     assert any(leaks for _, leaks in expected)
+
+
+def test_a_document_that_holds_a_whole_benchmark_shows_every_item(spark):
+    items = [prose(n, 30) for n in range(2_000)]
+    benchmark = literal_rows(spark, list(enumerate(items)), ITEM_SCHEMA)
+    dump = "\n".join(reversed(items))
+    overlaps = find_contamination(documents(spark, [dump]), benchmark).first().overlaps
+    found = [(overlap.item_id, [dump[start:end] for start, end in overlap.tiles]) for overlap in overlaps]
+    assert found == [(n, [item.rstrip(",.")]) for n, item in enumerate(items)]
+
+
+def test_no_tile_bridges_the_words_between_two_shared_passages(spark):
+    benchmark = literal_rows(spark, [(1, "a b c d e f g h")], ITEM_SCHEMA)
+    (overlap,) = find_contamination(documents(spark, ["x a b c d y z e f g h"]), benchmark).first().overlaps
+    assert [tuple(tile) for tile in overlap.tiles] == [(2, 9), (14, 21)]

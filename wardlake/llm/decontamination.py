@@ -21,7 +21,7 @@ from wardlake.llm.arrays import expand_ranges
 from wardlake.llm.batches import over_texts, per_text
 from wardlake.llm.columns import unused_name, with_fields
 from wardlake.llm.sharding import assign_shards
-from wardlake.llm.tiling import greedy_tiles
+from wardlake.llm.tiling import Tile, greedy_tiles
 from wardlake.llm.tokens import RollingHash, words_of
 from wardlake.session import materialize, materialize_counting, sized_for
 
@@ -31,6 +31,9 @@ OVERLAPS_TYPE = "array<struct<item_id bigint, coverage double, tiles array<struc
 BLOCK_BYTES_SETTING = "spark.wardlake.benchmark.blockBytes"
 DEFAULT_BLOCK_BYTES = 32 * 1024 * 1024
 
+# The hash of the empty word, which no item holds.
+_GAP = np.uint64(0)
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -136,18 +139,36 @@ def _overlaps(block: DataFrame, rule: OverlapRule, text_column: str) -> Column:
 
 def _covered_items(text: str, items: _Items, rule: OverlapRule) -> Iterator[tuple]:
     words = words_of(text)
-    for item in _join_seeds(words.hashes, items, rule):
+    windows = RollingHash(words.hashes).windows(rule.min_tile_words)
+    starts = np.argsort(windows)
+    seeds = windows[starts]
+    for item in _join_seeds(seeds, items, rule):
         tokens = items.tokens[items.bounds[item] : items.bounds[item + 1]]
-        tiles = greedy_tiles(tokens, words.hashes, rule.min_tile_words)
+        _, shared = expand_ranges(*_equal_ranges(seeds, np.unique(RollingHash(tokens).windows(rule.min_tile_words))))
+        tiles = _tile_around(starts[shared], tokens, words.hashes, rule.min_tile_words)
         if rule.is_met(covered := sum(tile.length for tile in tiles), len(tokens)):
             spans = sorted((int(words.starts[at]), int(words.ends[at + length - 1])) for _, at, length in tiles)
             yield items.ids[item], covered / len(tokens), spans
 
 
-def _join_seeds(tokens: np.ndarray, items: _Items, rule: OverlapRule) -> np.ndarray:
-    """The items that share enough seeds with a document. No tiling covers more words than those seeds hold."""
-    seeds = np.sort(RollingHash(tokens).windows(rule.min_tile_words))
-    firsts, ends = (np.searchsorted(items.seeds, seeds, side=side) for side in ("left", "right"))
+def _tile_around(seed_starts: np.ndarray, item: np.ndarray, document: np.ndarray, seed_words: int) -> list[Tile]:
+    """Tile an item by the document's words within shared seeds, outside of which no tile can lie.
+
+    A document that holds a whole benchmark is thus not searched from end to end for each item.
+    """
+    within = np.unique(seed_starts[:, None] + np.arange(seed_words))
+    breaks = np.flatnonzero(np.diff(within) > 1) + 1
+    positions, excerpt = np.insert(within, breaks, -1), np.insert(document[within], breaks, _GAP)
+    return [Tile(start, int(positions[at]), length) for start, at, length in greedy_tiles(item, excerpt, seed_words)]
+
+
+def _equal_ranges(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.searchsorted(ordered, values, side="left"), np.searchsorted(ordered, values, side="right")
+
+
+def _join_seeds(seeds: np.ndarray, items: _Items, rule: OverlapRule) -> np.ndarray:
+    """The items that share enough of a document's seeds. No tiling covers more words than those seeds hold."""
+    firsts, ends = _equal_ranges(items.seeds, seeds)
     if not (shared := firsts < ends).any():
         return firsts[:0]
     _, entries = expand_ranges(np.unique(firsts[shared]), np.unique(ends[shared]))
