@@ -92,6 +92,12 @@ def test_masking_removes_each_secret_once_and_nothing_else(spark, model):
     assert [row.text for row in sorted(masked.collect())] == ['😀 token="*" and *', f"{filler} *!", "", None]
 
 
+def test_a_long_list_of_keys_is_masked_whole(spark, model):
+    text = "".join(f"é {made_up_key(n, HEX)}\n" for n in range(30_000))
+    masked = mask_secrets(scan_secrets(documents(spark, [text]), model), mask="*")
+    assert masked.first().text == "é *\n" * 30_000
+
+
 def test_odd_rows_hold_no_secret(odd_documents, no_documents):
     rows = odd_documents.withColumnRenamed("lang", "secrets")
     found = scan_secrets(rows, fit_secret_model(labelled_samples(rows, max_documents=5, random_strings=300)))

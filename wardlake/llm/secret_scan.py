@@ -7,10 +7,11 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlake.llm.batches import per_text
+from wardlake.llm.batches import as_bytes, decoded, per_text
 from wardlake.llm.columns import with_fields
 from wardlake.llm.secret_model import SecretModel
 
@@ -78,18 +79,23 @@ def scan_secrets(
 
 def mask_secrets(scanned: DataFrame, text_column: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """Replace the spans that :func:`scan_secrets` found by ``mask``, once for spans that overlap. Null stays null."""
-    text = F.col(text_column)
 
-    def after(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        parts = F.when(span["start"] >= done["end"], F.array_append(done["parts"], before)).otherwise(done["parts"])
-        return F.struct(parts.alias("parts"), F.greatest(done["end"], span["end"]).alias("end"))
+    def masked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
+        pairs = zip(decoded(texts), secrets, strict=True)
+        return pa.array([mask.join(_between(text, spans.as_py() or [])) for text, spans in pairs], pa.string())
 
-    def joined(done: Column) -> Column:
-        return F.array_join(F.array_append(done["parts"], F.substr(text, done["end"] + 1)), mask)
+    rewritten = F.arrow_udf(masked, "string")(as_bytes(text_column), "secrets")
+    return scanned.withColumn(text_column, F.when(F.size("secrets") > 0, rewritten).otherwise(F.col(text_column)))
 
-    start = F.struct(F.array().cast("array<string>").alias("parts"), F.lit(0).alias("end"))
-    return scanned.withColumn(text_column, F.when(text.isNotNull(), F.aggregate("secrets", start, after, joined)))
+
+def _between(text: str, spans: list[dict]) -> Iterator[str]:
+    """The parts of a text around its ordered spans. Spark's own substring would scan from the start for each."""
+    end = 0
+    for span in spans:
+        if span["start"] >= end:
+            yield text[end : span["start"]]
+        end = max(end, span["end"])
+    yield text[end:]
 
 
 def _covered(spans: list[Span], length: int) -> bytearray:
