@@ -103,6 +103,15 @@ def test_a_page_may_be_cut_off_deep_or_long():
     assert main_text("<p>Again, and again." * 30_000).count("\n") == 29_999
 
 
+def test_a_character_reference_may_have_any_number_of_digits():
+    endless = "&#" + "9" * 5_000 + ";"
+    assert main_text(f'<p title="{endless}">&#{"0" * 5_000}65;{endless}</p>') == "A\N{REPLACEMENT CHARACTER}"
+
+
+def test_the_title_of_the_window_holds_no_markup():
+    assert main_text(f"<head><title>Why a<b holds</title></head><div>{ARTICLE}</div>").split("\n") == LINES
+
+
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a href=x> </a> <![ <!-- < > & &# x , <nav>".split())))
 def test_broken_markup_gives_trimmed_blocks(parts):
     text = main_text(" ".join(parts))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -20,6 +21,8 @@ _IMPLIED_ENDS = {
     "tr": ({"tr", "td", "th"}, {"table"}),
     "a": ({"a"}, set()),
 }
+# Python refuses to read thousands of digits as a number. Eight already lie beyond the last code point.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -62,7 +65,7 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The block-level elements, beginning with a root, and the visible blocks, both in page order."""
     parser = _TreeBuilder()
     # The parser fails on unknown marked sections, which browsers read as comments.
-    parser.feed(html.replace("<![", "<!-["))
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-[")))
     parser.finish()
     return parser.elements, parser.blocks
 
@@ -70,7 +73,7 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
 class _TreeBuilder(HTMLParser):
     """Works without recursion and in constant time per tag, so that neither depth nor stray tags hurt."""
 
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea")
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
 
     def __init__(self) -> None:
         super().__init__()
