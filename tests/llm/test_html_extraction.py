@@ -28,6 +28,10 @@ LAYOUTS = {
     f"<aside>{NOISE * 9}</aside></main><footer>{NOISE}</footer>",
     "named": f'<div id="cookieBanner">{NOISE}</div><div class="page has-sidebar"><div class="post tag-social">'
     f'{ARTICLE}</div><div class="sidebar">{NOISE * 9}</div></div><div class="site_footer">{NOISE}</div>',
+    "names_run_together": f'<div id="cookiebanner">{NOISE * 9}</div><div>{ARTICLE}</div>'
+    f'<div class="usercomments">{NOISE * 40}</div><div id="sitefooter">{NOISE * 9}</div>',
+    "labelled_advert": f"<article>{TITLE}{FIRST}<div>Advertisement</div>{SECOND}"
+    f"<div><div>Sponsored</div>{NOISE}</div></article>",
     "unnamed": f"<div>{LINKS}</div><div><div><div>{ARTICLE}</div></div><div>{LINKS}{NOISE}</div></div><div>© Us</div>",
     "long_comments": f'<div>{ARTICLE}</div><section id="comments">{REMARKS}</section>',
     "comments_by_heading": f"<div>{ARTICLE}</div><div><h3>8 Comments</h3>{REMARKS}</div>",
@@ -63,6 +67,23 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"{head}<body><!-- <p>old</p> -->{LAYOUTS[layout]}").split("\n") == LINES
 
 
+@pytest.mark.parametrize(
+    "names", ["layout sidebar-right", "content-sidebar-wrap", "post comments-open", "post-body social", "commentary"]
+)
+def test_an_untitled_article_survives_a_frame_whose_name_mentions_clutter(names):
+    page = f'<div class="{names}"><div>{FIRST}{SECOND}</div><div class="sidebar">{NOISE}</div></div>'
+    assert main_text(page).split("\n") == LINES[1:]
+
+
+def test_a_doubtful_name_counts_as_clutter_beside_an_article():
+    assert main_text(f'<div>{ARTICLE}</div><div class="text widget">{NOISE * 40}</div>').split("\n") == LINES
+
+
+def test_an_article_that_opens_with_the_label_of_an_advert_is_kept():
+    assert main_text(f"<div><div>Advertisement</div>{FIRST}{SECOND}</div>").split("\n") == LINES[1:]
+    assert main_text(f"<div><div>Advertisement</div>{TITLE}<p>Short.</p></div>") == f"{LINES[0]}\nShort."
+
+
 def test_a_short_article_outscores_unmarked_notices():
     notices = [f"<div>{prose(seed, 14, 'bb')}</div>" for seed in range(3)]
     page = f"{notices[0]}<div>{NOISE}</div><div>{TITLE}<p>{prose(1, 25)}</p></div>{notices[1]}{notices[2]}"
@@ -97,6 +118,11 @@ def test_a_page_without_an_article_is_empty(page):
     assert main_text(page) == ""
 
 
+@pytest.mark.parametrize("name", ["comments", "post-comments", "sidebar-content", "sitefooter"])
+def test_named_clutter_does_not_stand_in_for_a_missing_article(name):
+    assert main_text(f'<div class="{name}">{NOISE * 40}</div>') == ""
+
+
 def test_a_page_may_be_cut_off_deep_or_long():
     assert main_text('<p>Kept.</p><div class="cut') == main_text("<p>Kept.</p><!-- cut") == "Kept."
     assert main_text("<div>" * 20_000 + "Deep." + "</span>" * 20_000) == "Deep."

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Container
 
-from wardlake.llm.html_hints import HEADINGS, TABLE_TAGS, Hint
+from wardlake.llm.html_hints import HEADINGS, SUSPECT_HINTS, TABLE_TAGS, Hint
 from wardlake.llm.html_tree import Block, Element, Totals
 
 # Headings that open a section of readers' comments or of links to other pages.
@@ -13,6 +13,7 @@ _CLUTTER_HEADING = re.compile(
     r"(?i)(\d+ |reader )?(comments|replies|responses)( \(\d+\))?|leave a (comment|reply)"
     r"|related (articles|posts|stories)"
 )
+_ADVERT_LABEL = re.compile(r"(?i)advertisements?|sponsored( content| links)?")
 _DATE = re.compile(r"\d{1,4}[-./]\d\d?[-./]\d{2,4}|\d\d?,? (\w+ )?\d{4}\b|\d \w+ ago\b")
 _BYLINE_CHARS, _ARTICLE_CHARS, _WRAPPER_CHARS = 60, 100, 200
 
@@ -28,7 +29,9 @@ def find_clutter(elements: list[Element], blocks: list[Block]) -> set[Element]:
             around_main.add(element.parent)
 
     def is_marked(element: Element) -> bool:
-        if element.hint in (Hint.CLUTTER, Hint.HEADER) or _has_clutter_heading(element, blocks):
+        if element.hint in SUSPECT_HINTS or _has_clutter_heading(element, blocks):
+            return True
+        if prose[element] < _WRAPPER_CHARS and not titles[element] and _has_advert_label(element, blocks):
             return True
         # An article within another is a comment on it. So is a thread, unless it is all that the page has.
         if element.parent in in_article:
@@ -38,7 +41,7 @@ def find_clutter(elements: list[Element], blocks: list[Block]) -> set[Element]:
     def wraps_the_page(element: Element) -> bool:
         """Some sites put everything in one form, and a menu that is never closed holds all that follows."""
         holds_most = prose[element] >= max(_WRAPPER_CHARS, prose[elements[0]] / 2)
-        return holds_most and (element.tag == "form" or titles[element] > 0)
+        return holds_most and (element.tag == "form" or element.hint is Hint.DOUBTFUL or titles[element] > 0)
 
     marked = {element for element in elements[1:] if is_marked(element)} - around_main
     wrappers = set(filter(wraps_the_page, marked))
@@ -72,6 +75,15 @@ def _has_clutter_heading(element: Element, blocks: list[Block]) -> bool:
     return bool(is_own_heading and _CLUTTER_HEADING.fullmatch(opener.text))
 
 
+def _has_advert_label(element: Element, blocks: list[Block]) -> bool:
+    """Whether a plain box opens with a line that declares it an advert."""
+    if element.tag != "div" or element.hint is not Hint.NONE or element.first == element.end:
+        return False
+    opener = blocks[element.first]
+    is_own_line = opener.owner.tag == "div" and element in (opener.owner, opener.owner.parent)
+    return is_own_line and bool(_ADVERT_LABEL.fullmatch(opener.text))
+
+
 def _is_thread(element: Element, blocks: list[Block]) -> bool:
     """Whether an element consists of posts that are built alike, each of which opens or ends with a byline."""
     posts = [child for child in element.children if child.tag not in HEADINGS and child.hint is not Hint.CLUTTER]

@@ -38,17 +38,27 @@ _CLUTTER_WORDS = _words(
     "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 )
 _CONTENT_WORDS = _words("article body content entry main post story text")
+_FRAME_WORDS = _CONTENT_WORDS | _words("layout page")
 # Class names such as "has-sidebar", "tag-social" and "ad-free" describe an element without naming it.
-_DESCRIBING_WORDS = _words("allowed category disabled enabled free has no tag with without")
+_DESCRIBING_WORDS = _words("allowed category closed disabled enabled free has no offset open tag with without")
+# Names such as "mainnav" and "usercomments" run two words together.
+_JOINED_WORDS = _CLUTTER_WORDS | _FRAME_WORDS | _words(
+    "area bar block bottom box container left links list posts reader right section site slot sub top user wrap wrapper"
+)
+_LONGEST_JOINED = max(map(len, _JOINED_WORDS))
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Hint(Enum):
-    """``ARTICLE`` and ``MAIN`` are declared by the markup; ``CONTENT`` is only suggested by a name."""
+    """``ARTICLE`` and ``MAIN`` are declared by the markup; ``CONTENT`` is only suggested by a name.
+
+    ``DOUBTFUL`` names, such as "layout sidebar-right", could mean clutter or the frame around the article.
+    """
 
     HIDDEN = auto()
     CLUTTER = auto()
+    DOUBTFUL = auto()
     HEADER = auto()
     NONE = auto()
     CONTENT = auto()
@@ -56,6 +66,9 @@ class Hint(Enum):
     ARTICLE = auto()
 
 
+SUSPECT_HINTS = (Hint.CLUTTER, Hint.DOUBTFUL, Hint.HEADER)
+
+
 def hint_of(tag: str, attributes: Mapping[str, str], in_code: bool) -> Hint:
     """Names are not trusted within code, where they colour syntax, nor on headings, where they repeat the title."""
     role = attributes.get("role", "").lower()
@@ -67,16 +80,35 @@ def hint_of(tag: str, attributes: Mapping[str, str], in_code: bool) -> Hint:
         return Hint.MAIN
 
     names = "" if in_code or tag in HEADINGS or tag in ("tr", "th") else _names(tag, attributes)
-    parts = ({word.lower() for word in _WORD.findall(name)} for name in names.split())
-    words = set().union(*filter(_DESCRIBING_WORDS.isdisjoint, parts))
-    marks = ({tag} & _CLUTTER_TAGS) | ({role} & _CLUTTER_ROLES) | (words & _CLUTTER_WORDS)
-    if marks:
-        return Hint.HEADER if marks == {"header"} else Hint.CLUTTER
+    parts = list(filter(_DESCRIBING_WORDS.isdisjoint, map(_words_in, names.split())))
+    words = set().union(*parts)
+    declared = ({tag} & _CLUTTER_TAGS) | ({role} & _CLUTTER_ROLES)
+    if marks := declared | (words & _CLUTTER_WORDS):
+        if marks == {"header"}:
+            return Hint.HEADER
+        return Hint.DOUBTFUL if not declared and any(map(_names_a_frame, parts)) else Hint.CLUTTER
     if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
         return Hint.ARTICLE
     return Hint.CONTENT if words & _CONTENT_WORDS else Hint.NONE
 
 
+def _words_in(name: str) -> list[str]:
+    return [part for word in map(str.lower, _WORD.findall(name)) for part in _halves(word)]
+
+
+def _halves(word: str) -> tuple[str, ...]:
+    """The two known words that make up a compound, or else the word itself."""
+    for cut in range(2, min(len(word), _LONGEST_JOINED + 1)):
+        if word[:cut] in _JOINED_WORDS and word[cut:] in _JOINED_WORDS:
+            return word[:cut], word[cut:]
+    return (word,)
+
+
+def _names_a_frame(words: list[str]) -> bool:
+    """True of "content-sidebar-wrap", but neither of "post-comments" nor of "sidebar-content"."""
+    return bool(words) and words[0] in _FRAME_WORDS and words[-1] not in _CLUTTER_WORDS
+
+
 def _names(tag: str, attributes: Mapping[str, str]) -> str:
     custom_tag = tag if "-" in tag else ""
     return f"{attributes.get('class', '')} {attributes.get('id', '')} {custom_tag}"

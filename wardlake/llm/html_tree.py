@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import accumulate
 
-from wardlake.llm.html_hints import BLOCK_TAGS, HEADINGS, UNSEEN_TAGS, VOID_TAGS, Hint, hint_of
+from wardlake.llm.html_hints import BLOCK_TAGS, HEADINGS, SUSPECT_HINTS, UNSEEN_TAGS, VOID_TAGS, Hint, hint_of
 
 # A start tag ends the outermost open element of the first set that lies within the innermost of the second.
 _IMPLIED_ENDS = {
@@ -104,7 +104,7 @@ class _TreeBuilder(HTMLParser):
         hint = hint_of(tag, attributes, in_code=bool(self._innermost(["pre", "code"])))
         is_seen = is_seen and tag not in UNSEEN_TAGS and hint is not Hint.HIDDEN
         if tag not in BLOCK_TAGS:
-            is_seen = is_seen and hint not in (Hint.CLUTTER, Hint.HEADER)
+            is_seen = is_seen and hint not in SUSPECT_HINTS
         elif is_seen:
             element = Element(tag, attributes.get("class", ""), hint, owner, len(self.blocks))
             self.elements.append(element)
