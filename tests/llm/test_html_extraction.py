@@ -138,6 +138,13 @@ def test_the_title_of_the_window_holds_no_markup():
     assert main_text(f"<head><title>Why a<b holds</title></head><div>{ARTICLE}</div>").split("\n") == LINES
 
 
+@pytest.mark.parametrize(
+    "opening", ["<script>a</script defer>", "<!-- a --!>", "<!-->", "<!--->", "<head><noscript><link></head>"]
+)
+def test_an_unusual_ending_of_hidden_markup_does_not_swallow_the_page(opening):
+    assert main_text(f"{opening}<p>One,</br>two.</p>") == "One,\ntwo."
+
+
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a href=x> </a> <![ <!-- < > & &# x , <nav>".split())))
 def test_broken_markup_gives_trimmed_blocks(parts):
     text = main_text(" ".join(parts))

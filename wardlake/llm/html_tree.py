@@ -21,8 +21,15 @@ _IMPLIED_ENDS = {
     "tr": ({"tr", "td", "th"}, {"table"}),
     "a": ({"a"}, set()),
 }
-# Python refuses to read thousands of digits as a number. Eight already lie beyond the last code point.
-_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# Markup that browsers read but Python's parser fails on or never sees the end of, with a spelling that it knows.
+_RESPELLINGS = {
+    re.compile(r"<!\["): "<!-[",
+    re.compile(r"<!---?>"): "<!---->",
+    re.compile(r"--!>"): "-->",
+    re.compile(r"</(?i:(script|style|textarea|title))[\s/][^<>]*>"): r"</\1>",
+    # Eight digits already lie beyond the last code point.
+    re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*"): r"&#\1",
+}
 
 
 @dataclass(eq=False)
@@ -63,9 +70,10 @@ class Totals:
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The block-level elements, beginning with a root, and the visible blocks, both in page order."""
+    for unusual, usual in _RESPELLINGS.items():
+        html = unusual.sub(usual, html)
     parser = _TreeBuilder()
-    # The parser fails on unknown marked sections, which browsers read as comments.
-    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<!-[")))
+    parser.feed(html)
     parser.finish()
     return parser.elements, parser.blocks
 
@@ -114,8 +122,10 @@ class _TreeBuilder(HTMLParser):
         self._open.append((tag, owner, is_seen))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "p" and self._open[-1][2]:
+        if tag in ("p", "br") and self._open[-1][2]:
             self._end_block()
+        if tag == "head" and len(self.elements) == 1:
+            self._close_from(1)
         self._close_from(self._innermost(HEADINGS if tag in HEADINGS else [tag]))
 
     def handle_data(self, data: str) -> None:
