@@ -29,6 +29,7 @@ IDENTIFIERS = """
 AbstractSingletonProxyFactoryBean getElementsByClassName MAXIMUM_RETRY_ATTEMPTS internationalization
 src/main/java/org/example/widgets customer_shipping_address_2 state-of-the-art-results 2024-03-15-release-notes
 Donaudampfschifffahrtsgesellschaft XMLHttpRequestUpload 4000-1234-5678-9010 convertUtf8ToUtf16String
+x86_64-unknown-linux-gnu TLS_ECDHE_RSA_WITH_AES_128_GCM_SHA256 photos/2024/IMG_20240115_103000 utf8mb4_0900_ai_ci
 """.split()
 
 
@@ -73,6 +74,28 @@ def test_unseen_random_strings_are_found_without_any_keyword(spark, model, alpha
     assert np.mean([spans == [("random", 2, 2 + length)] for spans in found]) >= 0.95
 
 
+@pytest.mark.parametrize(
+    "form",
+    [
+        "https://hooks.example.com/services/incoming/{0}",
+        "MY_SERVICE_PRODUCTION_CREDENTIAL_{0}",
+        "example.org/download/attachments/{0}/original/document/signature/{1}/preview",
+    ],
+    ids=["path", "prefix", "two_in_one_path"],
+)
+def test_ordinary_words_around_a_key_do_not_hide_it(spark, model, form):
+    pairs = [(made_up_key(seed, length=40), made_up_key(-seed - 1, length=24)) for seed in range(200)]
+    masked = mask_secrets(scan_secrets(documents(spark, [form.format(*keys) for keys in pairs]), model), mask="*")
+    texts = [row.text for row in sorted(masked.collect())]
+    assert np.mean([any(key in text for key in keys) for keys, text in zip(pairs, texts, strict=True)]) <= 0.02
+
+
+def test_only_the_key_of_a_long_path_is_reported(spark, model):
+    before, key = "é example.org/settings/" + "account/database/session/" * 3, made_up_key(1)
+    found = spans_of(spark, model, [f"{before}{key}/content/list", f"{before}{key}== x", before * 20_000])
+    assert found == [[("random", len(before), len(before) + length)] for length in (32, 34)] + [[]]
+
+
 def test_unseen_identifiers_are_left_alone(spark, model):
     assert spans_of(spark, model, IDENTIFIERS) == [[]] * len(IDENTIFIERS)
 

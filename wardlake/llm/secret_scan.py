@@ -20,6 +20,9 @@ SPANS_TYPE = "array<struct<kind string, start int, end int>>"
 
 Span = tuple[str, int, int]
 
+# What lies between the separators of a path or a name.
+_PART = re.compile(r"[^/_-]+")
+
 
 @dataclass(frozen=True)
 class SecretRule:
@@ -58,8 +61,9 @@ def scan_secrets(
     """Add ``secrets``: the spans (``kind``, ``start``, ``end``) of each whole text in code points, in one scan.
 
     Every span of the ``rules`` is reported. Each other run of ``min_length`` or more key characters is of
-    kind ``random`` if the model's log-likelihood ratio reaches both thresholds. Spans may overlap. They
-    are ordered by start, and ties in the order of the rules, with ``random`` last.
+    kind ``random`` if the model's log-likelihood ratio reaches both thresholds. Where a run fails as a
+    whole, as a path with one key in it does, its most random stretches are judged alike. Spans may
+    overlap. They are ordered by start, and ties in the order of the rules, with ``random`` last.
 
     Null and empty texts have no span. Every row is kept, repeated ones included, and a column named
     ``secrets`` is replaced.
@@ -67,11 +71,20 @@ def scan_secrets(
     candidates = re.compile(rf"([A-Za-z0-9+/_-]{{{min_length},}})(?:={{1,2}}(?![A-Za-z0-9+/_=-]))?")
 
     def looks_random(token: str) -> bool:
-        return model.log_ratio(token) >= max(min_bits, min_bits_per_character * len(token))
+        return len(token) >= min_length and model.log_ratio(token) >= max(min_bits, min_bits_per_character * len(token))
+
+    def random_spans(match: re.Match) -> Iterator[Span]:
+        run, offset = match[1], match.start()
+        if looks_random(run):
+            yield RANDOM, *match.span()
+            return
+        for start, end in _peaks(run, model, min_bits):
+            if looks_random(run[start:end]):
+                yield RANDOM, offset + start, match.end() if end == len(run) else offset + end
 
     def spans(text: str) -> list[Span]:
         known = [span for rule in rules for span in rule.spans(text)]
-        found = [(RANDOM, *match.span()) for match in candidates.finditer(text) if looks_random(match[1])]
+        found = [span for match in candidates.finditer(text) for span in random_spans(match)]
         return sorted([*known, *filter(partial(_is_new, _covered(known, len(text))), found)], key=lambda span: span[1])
 
     return with_fields(documents, F.struct(per_text(spans, text_column, SPANS_TYPE).alias("secrets")))
@@ -88,6 +101,24 @@ def mask_secrets(scanned: DataFrame, text_column: str = "text", mask: str = "[SE
     return scanned.withColumn(text_column, F.when(F.size("secrets") > 0, rewritten).otherwise(F.col(text_column)))
 
 
+def _peaks(run: str, model: SecretModel, drop: float) -> Iterator[tuple[int, int]]:
+    """The stretches of a run's parts over which the summed ratio climbs, until it falls to zero or by ``drop`` bits."""
+    start = end = 0
+    total = best = 0.0
+    for part in _PART.finditer(run):
+        if not best:
+            start = part.start()
+        total += model.log_ratio(part[0])
+        if total > best:
+            best, end = total, part.end()
+        elif total <= max(0.0, best - drop):
+            if best:
+                yield start, end
+            total = best = 0.0
+    if best:
+        yield start, end
+
+
 def _between(text: str, spans: list[dict]) -> Iterator[str]:
     """The parts of a text around its ordered spans. Spark's own substring would scan from the start for each."""
     end = 0
