@@ -2,6 +2,7 @@
 
 import random
 import string
+import unicodedata
 import zlib
 
 import numpy as np
@@ -42,6 +43,12 @@ def test_unseen_texts_of_any_length_and_case_are_recognised(spark, model, writte
     assert verdicts(spark, model, [*texts, texts[2].upper()]) == [(name, False)] * 6
 
 
+def test_accents_written_apart_from_their_letters_change_nothing(model):
+    text = prose(1_000, 80, "bb")
+    apart = unicodedata.normalize("NFD", text)
+    assert apart != text and model.predict(apart) == model.predict(text)
+
+
 def test_each_script_of_a_language_gets_its_own_centroid(training, model):
     single = fit_language_model(training, centroids_per_language=1)
     text = prose(1_000, 500, "dd")

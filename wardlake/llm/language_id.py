@@ -7,6 +7,7 @@ the text lies much farther from it than that language's own texts of the same si
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -68,7 +69,7 @@ def count_ngrams(text: str, hash_bits: int) -> np.ndarray:
     """
     counts = 0
     for piece in pieces(text):
-        words = " ".join(dict.fromkeys(piece.split()))
+        words = " ".join(dict.fromkeys(unicodedata.normalize("NFC", piece).split()))
         codes = look_up(_LETTERS, f" {words} ")
         codes = codes[1:][(codes[1:] != _SPACE) | (codes[:-1] != _SPACE)]
         # Each word is now followed by one space. The last of them also opens the text, if it has a word at all.
