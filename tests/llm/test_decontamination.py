@@ -1,6 +1,7 @@
 """Tiling must equal its textbook form, catch reordered items, and leave clean documents alone."""
 
 import re
+import unicodedata
 
 import numpy as np
 import pytest
@@ -74,6 +75,19 @@ def test_leaks_are_caught_in_any_order_and_scraps_are_not(spark, block_bytes):
     assert [rows[2].text[start:end] for start, end in rows[2].overlaps[0].tiles] == fifths[::-1]
 
 
+def test_an_item_is_caught_however_its_letters_are_encoded(spark):
+    item = "Quel élève a déjà visité le musée près du château cet été"
+    copies = [
+        unicodedata.normalize("NFD", item),
+        "Quel eleve a deja visite le musee pres du chateau cet ete",
+        item.replace("s", "\N{SOFT HYPHEN}s").replace("lè", "\N{WORD JOINER}lè"),
+        item.replace("e", "\N{FULLWIDTH LATIN SMALL LETTER E}"),
+    ]
+    texts = documents(spark, [f"\N{COMBINING ACUTE ACCENT} So: {copy}?" for copy in copies])
+    rows = sorted(find_contamination(texts, literal_rows(spark, [(1, item)], ITEM_SCHEMA)).collect())
+    assert [row.text[start:end] for row in rows for found in row.overlaps for start, end in found.tiles] == copies
+
+
 def test_odd_rows_are_judged_by_their_whole_text(spark, odd_documents, no_documents):
     rows = odd_rows()
     benchmark = literal_rows(spark, [(None, rows[-1][1][-300:]), (1, rows[3][1])], ITEM_SCHEMA)

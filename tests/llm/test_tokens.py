@@ -27,6 +27,11 @@ def test_each_ideograph_is_a_word():
     assert words_of("ab天气cd 好").starts.tolist() == [0, 2, 3, 4, 7]
 
 
+def test_vowel_signs_belong_to_their_word():
+    words = words_of("दिन दान")
+    assert (words.starts.tolist(), words.ends.tolist()) == ([0, 4], [3, 7]) and len(set(words.hashes)) == 2
+
+
 def test_pieces_change_no_word(monkeypatch):
     text = prose(1, 300)
     whole = words_of(text)

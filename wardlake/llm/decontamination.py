@@ -69,9 +69,9 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``contaminated`` and ``overlaps`` with the items of ``benchmark`` (``item_id``, ``text``).
 
-    Words are runs of letters and digits in any case. An overlap has the ``item_id``, the ``coverage`` of
-    the item's words, and the ``tiles`` as spans of the document's code points. The best coverage comes
-    first, and among ties the smallest id.
+    Words are runs of letters and digits, in any case and with any accents. An overlap has the ``item_id``,
+    the ``coverage`` of the item's words, and the ``tiles`` as spans of the document's code points. The best
+    coverage comes first, and among ties the smallest id.
 
     Null and empty documents are clean. Items shorter than a tile, null ones included, match nothing, and
     a repeated item counts once. Every document row is kept, repeated ones included, and columns named

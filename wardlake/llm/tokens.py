@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,6 +15,9 @@ PIECE_CHARS = 1 << 18
 _TABLE_SIZE = 0x34000
 # Kana and ideographs are written without spaces, so each counts as a word.
 _UNSPACED_FIRST, _UNSPACED_LAST = 0x3040, 0x9FFF
+# Accents written apart from their letter, variation selectors, the soft hyphen, and joiners without width.
+_ORNAMENTS = frozenset([*range(0x300, 0x370), *range(0xFE00, 0xFE10), 0xAD, 0x200C, 0x200D, 0x2060, 0xFEFF])
+_SKIPPED = 1
 # Odd 64-bit multipliers: the base of the polynomial hash, and one that scrambles its result.
 _BASE, _SCRAMBLE = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
@@ -38,6 +42,23 @@ def _folded() -> np.ndarray:
 FOLDED = _folded()
 
 
+def _word_codes() -> np.ndarray:
+    """Like ``FOLDED``, but letters lose their accents and widths, and vowel signs count as letters."""
+    table = FOLDED.copy()
+    for code, character in enumerate(map(chr, range(_TABLE_SIZE))):
+        if unicodedata.category(character) in ("Mn", "Mc"):
+            table[code] = code
+        elif unicodedata.decomposition(character) and table[code]:
+            base, *rest = map(ord, unicodedata.normalize("NFKD", character))
+            if FOLDED[base] and _ORNAMENTS.issuperset(rest):
+                table[code] = FOLDED[base]
+    table[list(_ORNAMENTS)] = _SKIPPED
+    return table
+
+
+_WORD_CODES = _word_codes()
+
+
 def pieces(text: str) -> Iterator[str]:
     """All of a text, cut before white space into pieces, so that working arrays stay small however long it is."""
     start = 0
@@ -78,16 +99,18 @@ class Words(NamedTuple):
 
 
 def words_of(text: str) -> Words:
-    """Words are runs of letters and digits. Case is ignored, and so is whatever lies between them."""
+    """Words are runs of letters and digits. Case, accents and width are ignored, and so is what lies between them."""
     found, offset = [], 0
     for piece in pieces(text):
-        codes = look_up(FOLDED, f" {piece} ")
+        codes = look_up(_WORD_CODES, f" {piece} ")
+        seen = np.flatnonzero(codes != _SKIPPED)
+        codes = codes.take(seen)
         joins = (codes > 0) & ((codes < _UNSPACED_FIRST) | (codes > _UNSPACED_LAST))
         gaps = np.flatnonzero(~(joins[:-1] & joins[1:]))
         starts, ends = gaps[codes[gaps + 1] > 0], gaps[codes[gaps] > 0]
         hashes = RollingHash(codes[1:-1]).runs(starts, ends)
         # Unscrambled, a hash over several words would not notice letters that move from one to the next.
         hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(_SCRAMBLE)
-        found.append((hashes, starts + offset, ends + offset))
+        found.append((hashes, seen[starts + 1] + (offset - 1), seen[ends + 1] + (offset - 1)))
         offset += len(piece)
     return Words(*map(np.concatenate, zip(*found, strict=True)))
