@@ -86,7 +86,8 @@ def test_redaction_equals_a_search_in_plain_python(on_all_data):
                false FROM patients
         UNION ALL
         SELECT id, trim(unnest([prefix, "first", middle, "last", suffix, maiden, lat, lon]), ' '), true FROM patients"""
-    lookalikes = re.compile(r"\d{3}-\d{2,3}-\d{4}|D\d{8}|\d{4}-\d\d-\d\d|[\w.-]+@[A-Za-z\d-]+\.[A-Za-z]+", re.ASCII)
+    email = r"([\w.-]|\[\*\*\*\])+@([A-Za-z\d-]|\[\*\*\*\])+\.[A-Za-z]+"
+    lookalikes = re.compile(r"\d{3}-\d{2,3}-\d{4}|D\d{8}|\d{4}-\d\d-\d\d|" + email, re.ASCII)
 
     def check(data):
         own = defaultdict(list)

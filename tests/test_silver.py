@@ -171,6 +171,7 @@ def test_own_values_are_counted_and_masked(spark, namesakes):
         ("r", "Mrs. Quill, born Zorn, passport X12345678X"): "[***] [***], born [***], passport [***]",
         ("r", "Quill, Ann"): "[***], [***]",
         ("r", "Ann Bea Quill: annual heartbeat check"): "[***] [***] [***]: annual heartbeat check",
+        ("r", "Mail a77.quill@example.org or [kin@zorn.example]"): "Mail [***] or [[***]]",
         (None, "Mail a.b@example.org or 555-000-0000 by 2020-01-01"): "Mail [***] or [***] by [***]",
     }
     extract = input_rows(spark, "raw_patients", patients)

@@ -5,6 +5,7 @@ Dropping the identifying columns is of no use while staff type names and numbers
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,10 @@ MAX_LISTED_RECORDS = 20
 
 MASK = "[***]"
 
+# A mail address is still one after the patient's name within it has been masked.
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._-])(?<!{0}))(?:[A-Za-z0-9._-]|{0})++@(?:[A-Za-z0-9-]|{0})++\.[A-Za-z]+"
+_LOOKALIKES = "|".join({**IDENTIFIER_PATTERNS, "email": _EMAIL.format(re.escape(MASK))}.values())
+
 
 def own_value_leaks(patients: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count the rows whose description contains an identifier of their own patient, by kind."""
@@ -54,7 +59,7 @@ def redact_descriptions(rows: DataFrame, patients: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.transform(found, lambda entry: F.struct(entry["value"], _pattern(entry))), asc=False)
     any_value = F.concat(F.lit("(?iu)"), F.array_join(ordered["pattern"], "|"))
     without_values = F.when(F.size(found) > 0, F.regexp_replace(original, any_value, F.lit(MASK))).otherwise(original)
-    masked = F.regexp_replace(without_values, "|".join(IDENTIFIER_PATTERNS.values()), MASK)
+    masked = F.regexp_replace(without_values, _LOOKALIKES, MASK)
     return (
         compute_once(with_own_values(rows, patients, REDACTED_KINDS), _masked=masked)
         .withColumns({"description": F.col("_masked"), "redacted": ~F.col("_masked").eqNullSafe(original)})
