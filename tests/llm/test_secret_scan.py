@@ -42,9 +42,9 @@ def made_up_key(seed: int, alphabet: str = BASE62, length: int = 32) -> str:
     return "".join(random.Random(seed).choices(alphabet, k=length))
 
 
-def known_spans(text: str) -> list[tuple]:
+def known_spans(text: str, whole_match: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in PATTERNS
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -131,7 +131,7 @@ def test_odd_rows_hold_no_secret(odd_documents, no_documents):
 
 def test_the_query_reports_the_known_forms_and_little_else(spark, tables):
     def digest(row) -> tuple:
-        spans = known_spans(row.text)
+        spans = known_spans(row.text, whole_match=True)
         counts = (sum(span[0] == kind for span in spans) for kind, *_ in PATTERNS)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         return row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
@@ -139,3 +139,19 @@ def test_the_query_reports_the_known_forms_and_little_else(spark, tables):
     rows = rows_of(secret_spans(spark, tables))
     assert [row[:5] for row in rows] == sorted(map(digest, load(spark, tables, "documents").collect()))
     assert sum("random" in row[5] for row in rows) <= 0.01 * len(rows)
+
+
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        ('😀 PassWord = "aaaaaaaa"', 1, 0, 0, "assign:2:22"),
+        ("password = aaaaaaa", 0, 0, 0, ""),
+        (f"token={'a' * 32}", 1, 0, 1, "assign:0:38,hex:6:38"),
+        (f"api_key: AKIA{'A' * 12} AKIA{'A' * 11}", 1, 1, 0, "assign:0:25,access:9:25"),
+        (None, 0, 0, 0, ""),
+    ]
+    documents(spark, [text for text, *_ in cases]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(secret_spans(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, *counts, spans) in enumerate(cases)
+    ]

@@ -14,7 +14,7 @@ from wardlake.llm.language_id import fit_language_model, identify_languages
 from wardlake.llm.mixing import plan_mix
 from wardlake.llm.quality import fit_quality_model, score_quality
 from wardlake.llm.secret_model import fit_secret_model, labelled_samples
-from wardlake.llm.secret_scan import KNOWN_FORMS, RANDOM, scan_secrets
+from wardlake.llm.secret_scan import RANDOM, scan_secrets
 from wardlake.llm.sharding import assign_shards, write_shards
 from wardlake.llm.simhash import simhash_groups
 from wardlake.llm.url_filter import judge_urls, label_pages, rule_table
@@ -84,16 +84,17 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All secrets of every document, with counts and a digest of those that have a known form."""
+    """All secrets of every document, with counts and a digest of the whole matches of the known forms."""
     documents = load(spark, data_dir, "documents")
 
     def count_of(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     known = F.filter("secrets", lambda span: span["kind"] != RANDOM)
-    return scan_secrets(documents, fit_secret_model(labelled_samples(documents))).select(
+    model = fit_secret_model(labelled_samples(documents))
+    return scan_secrets(documents, model, rules=recipe.REPORTED_SECRETS).select(
         "doc_id",
-        *(count_of(rule.kind) for rule in KNOWN_FORMS),
+        *(count_of(rule.kind) for rule in recipe.REPORTED_SECRETS),
         F.sha2(_listed(known, "kind", "start", "end"), 256).alias("base_sha256"),
         _listed(F.col("secrets"), "kind", "start", "end").alias("spans"),
     )

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import cycle
 
 from pyspark.sql import DataFrame
 
 from wardlake.llm.mixing import Mix, list_sources
+from wardlake.llm.secret_scan import KNOWN_FORMS
 from wardlake.llm.url_filter import ALLOW, BLOCK
 
 MIN_COSINE = 0.93
 MIN_QUALITY = 0.3
+# A report shows an assignment from its keyword on, whereas a mask hides only the value.
+REPORTED_SECRETS = tuple(replace(rule, whole_match=True) for rule in KNOWN_FORMS)
 SHARDS = 24
 SIMHASH = {"shingle_words": 3, "max_distance": 2}
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}

@@ -26,16 +26,21 @@ _PART = re.compile(r"[^/_-]+")
 
 @dataclass(frozen=True)
 class SecretRule:
-    """The leftmost non-overlapping matches of ``pattern`` whose ``group`` has ``min_length`` characters or more."""
+    """The leftmost non-overlapping matches of ``pattern`` whose ``group`` has ``min_length`` characters or more.
+
+    A span covers that group, which is the part to mask, or else the ``whole_match``.
+    """
 
     kind: str
     pattern: str
     min_length: int = 1
     group: int = 0
+    whole_match: bool = False
 
     def spans(self, text: str) -> Iterator[Span]:
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((self.kind, start, end) for start, end in found if end - start >= self.min_length)
+        for match in re.finditer(self.pattern, text, re.ASCII):
+            if match.end(self.group) - match.start(self.group) >= self.min_length:
+                yield self.kind, *match.span(0 if self.whole_match else self.group)
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
