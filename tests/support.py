@@ -143,6 +143,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def joins_of(spark, monkeypatch, build: Callable[[], DataFrame]) -> set[str]:
+    """The kinds of join in a result and its checkpoints, if all tables measure large but Spark guesses them small."""
+    frame, plans = type(spark.range(0)), []
+
+    def checkpoint(rows: DataFrame, store: Callable = frame.checkpoint) -> DataFrame:
+        plans.append(plan_of(rows))
+        return store(rows)
+
+    misjudged = {MAX_BROADCAST_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": "1g"}
+    with settings(spark, misjudged), monkeypatch.context() as patch:
+        patch.setattr(frame, "checkpoint", checkpoint)
+        plans.append(plan_of(build()))
+    return set(re.findall(r"\w+Join", " ".join(plans)))
+
+
 @contextmanager
 def rows_moved(spark):
     """Counts the rows that all tasks within the block ``read`` from storage and ``shuffled``."""

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import DataSet, input_rows, rows_of
+from tests.support import DataSet, input_rows, joins_of, rows_moved, rows_of
 from wardlake.models.access_anomalies import score_days
 from wardlake.models.expenses import estimate_expenses
 from wardlake.models.linkage import FIELD_KEYS, comparison_keys, link_patients, pattern_counts
@@ -232,6 +232,37 @@ def test_pattern_counts_equal_those_of_comparing_all_pairs(spark):
     assert (counts == expected).all()
 
 
+def test_pattern_counts_stay_exact_with_a_common_birthdate_and_last_name(spark, both_ways):
+    people = made_up_people(80)
+    for person in people[:30]:
+        person.update(birthdate="1900-01-01")
+    for person in people[20:50]:
+        person.update(last="Unknown")
+    people += [{**person, "first": None} for person in people[::4]]
+    people += [{**person, "id": f"copy{person['id']}", "birthdate": None} for person in people[::5]]
+    keyed = comparison_keys(input_rows(spark, "raw_patients", people))
+    counts = pattern_counts(keyed)
+
+    expected = np.zeros_like(counts)
+    for one, other in combinations(keyed.collect(), 2):
+        levels = (sum(one[key] is not None and one[key] == other[key] for key in keys) for keys in FIELD_KEYS.values())
+        expected[tuple(levels)] += one.id != other.id
+    assert (counts == expected).all()
+
+
+def test_a_record_is_not_shuffled_once_for_every_pattern(spark):
+    keyed = comparison_keys(input_rows(spark, "raw_patients", made_up_people(500)))
+    with rows_moved(spark) as moved:
+        pattern_counts(keyed)
+    assert moved["shuffled"] < 12 * 500
+
+
+def test_linkage_broadcasts_nothing_by_a_guessed_size(spark, monkeypatch):
+    people = made_up_people(200)
+    records = input_rows(spark, "raw_patients", people + [{**p, "id": f"{p['id']}-again"} for p in people[:30]])
+    assert joins_of(spark, monkeypatch, lambda: link_patients(records)) == {"SortMergeJoin"}
+
+
 def test_linkage_puts_every_id_in_one_consistent_cluster(on_all_data):
     ids = f"WITH {PATIENTS} FROM (SELECT id FROM patients UNION SELECT id FROM patient_updates) WHERE id IS NOT NULL"
     inconsistent = """FROM result WINDOW person AS (PARTITION BY person_id)

@@ -8,6 +8,7 @@ and the records that match under a convincing pattern are simply those that shar
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from functools import reduce
 from itertools import chain
@@ -17,10 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.functions.parsing import read_date
-from wardlake.operators.frames import compute_once
+from wardlake.operators.frames import compute_once, union_all
 from wardlake.operators.identity import cluster_by_shared_keys, with_singletons
 from wardlake.operators.key_set import KeySet
-from wardlake.operators.skew import HotKeys, salted_join
+from wardlake.operators.skew import HotKeys, never_broadcast, salted_join
 from wardlake.session import materialize, materialize_counting
 
 # Each field's keys from weakest to strongest. Agreeing in a key implies agreeing in those before it.
@@ -37,6 +38,10 @@ _PATTERN_SHAPE = tuple(len(keys) + 1 for keys in FIELD_KEYS.values())
 _PATTERN_KEY = ("pattern", *FIELD_KEYS)
 _EM_STEPS = 200
 
+# Fields with enough different values to deal the records out to tasks by.
+_VARIED_FIELDS = ("birth", "last_name")
+_GROUPS_PER_TASK = 500_000
+
 
 def link_patients(records: DataFrame, min_probability: float = 0.9) -> DataFrame:
     """Every ``id`` with its ``person_id``, ``cluster_size`` and the ``match_probability`` of its best link.
@@ -60,9 +65,9 @@ def link_patients(records: DataFrame, min_probability: float = 0.9) -> DataFrame
     several_ids = F.min(F.xxhash64("id")) != F.max(F.xxhash64("id"))
     shared = candidates.groupBy(*_PATTERN_KEY).agg(several_ids.alias("shared")).where("shared")
     hot = HotKeys.find(candidates, _PATTERN_KEY, counts["rows"])
-    links = salted_join(candidates, shared, _PATTERN_KEY, "left_semi", hot)
+    links = salted_join(candidates, never_broadcast(shared), _PATTERN_KEY, "left_semi", hot)
     evidence = links.groupBy("id").agg(F.max("probability").alias("match_probability"))
-    return with_singletons(clusters, keyed).join(evidence, "id", "left")
+    return with_singletons(clusters, keyed).join(never_broadcast(evidence), "id", "left")
 
 
 def convincing_patterns(probability: np.ndarray, min_probability: float) -> dict[Pattern, float]:
@@ -129,15 +134,21 @@ def pattern_counts(keyed: DataFrame) -> np.ndarray:
     # The records of an id that has several enter once more, grouped within the id, to be subtracted.
     versions = KeySet(keyed.groupBy("id").count().where(F.col("count") > 1).select("id")).matching(keyed)
     everyone = keyed.withColumns({"sign": F.lit(1), "group": F.lit(0).cast("bigint")})
-    groups = everyone.union(versions.withColumns({"sign": F.lit(-1), "group": F.xxhash64("id")}))
-    groups = groups.withColumn("pattern", F.lit(0))
-    for keys in FIELD_KEYS.values():
-        levels = F.posexplode(F.array(F.lit(0), *keys)).alias("level", "key")
-        extended = {"pattern": F.col("pattern") * (len(keys) + 1) + F.col("level"), "group": F.xxhash64("group", "key")}
-        groups = groups.select("*", levels).dropna(subset="key").withColumns(extended).drop("level", "key")
-    size = F.col("count").cast("decimal(18, 0)")
-    sizes = groups.groupBy("sign", "pattern", "group").count().where(F.col("count") > 1)
-    ordered_pairs = sizes.groupBy("sign", "pattern").agg(F.sum(size * (size - 1)))
+    records = everyone.union(versions.withColumns({"sign": F.lit(-1), "group": F.xxhash64("id")}))
+
+    # Records that agree in a field share its weakest key. One shuffle by that key thus serves all patterns
+    # with the field, and only the records of hot keys need to be shuffled once for every pattern.
+    parts, count = [], keyed.count()
+    levels = {field: range(len(keys) + 1) for field, keys in FIELD_KEYS.items()}
+    for field in _VARIED_FIELDS:
+        key, agreeing = FIELD_KEYS[field][0], {**levels, field: levels[field][1:]}
+        known, hot = records.dropna(subset=key), HotKeys.find(keyed.dropna(subset=key), [key], count)
+        tasks = 1 + count * math.prod(map(len, agreeing.values())) // _GROUPS_PER_TASK
+        parts.append(_ordered_pairs(known.where(~hot.is_hot).repartition(tasks, key), agreeing, key))
+        if hot.sizes:
+            parts.append(_ordered_pairs(known.where(hot.is_hot), agreeing))
+        levels[field] = range(1)
+    ordered_pairs = union_all([*parts, _ordered_pairs(records, levels)])
 
     counts = np.zeros(_PATTERN_SHAPE, dtype=object)
     for sign, pattern, pairs in ordered_pairs.collect():
@@ -148,6 +159,23 @@ def pattern_counts(keyed: DataFrame) -> np.ndarray:
     return counts.astype(float)
 
 
+def _ordered_pairs(records: DataFrame, levels: Mapping[str, range], *partitioned_by: str) -> DataFrame:
+    """By ``sign``, the ordered ``pairs`` that agree at least as well as each ``pattern`` within ``levels``."""
+    groups = records.withColumn("pattern", F.lit(0))
+    for field, keys in FIELD_KEYS.items():
+        choices = F.array(*(keys[level - 1] if level else F.lit(0) for level in levels[field]))
+        pattern = F.col("pattern") * (len(keys) + 1) + levels[field].start + F.col("choice")
+        groups = (
+            groups.select("*", F.posexplode(choices).alias("choice", "key"))
+            .dropna(subset="key")
+            .withColumns({"pattern": pattern, "group": F.xxhash64("group", "key")})
+            .drop("choice", "key")
+        )
+    size = F.col("count").cast("decimal(18, 0)")
+    sizes = groups.groupBy(*partitioned_by, "sign", "pattern", "group").count().where(F.col("count") > 1)
+    return sizes.groupBy("sign", "pattern").agg(F.sum(size * (size - 1)).alias("pairs"))
+
+
 def match_probabilities(counts: np.ndarray) -> np.ndarray:
     """For each agreement pattern, the probability that a pair with it is one person.
 

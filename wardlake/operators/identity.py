@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlake.operators.graph import connected_components
-from wardlake.operators.skew import HotKeys, salted_join
+from wardlake.operators.skew import HotKeys, never_broadcast, salted_join
 from wardlake.session import materialize_counting
 
 IDENTITY_NUMBERS = ("ssn", "drivers", "passport")
@@ -36,7 +36,7 @@ def identity_clusters(patients: DataFrame) -> DataFrame:
 def with_singletons(clusters: DataFrame, patients: DataFrame) -> DataFrame:
     """Complete ``clusters`` with a cluster of its own for every other patient id."""
     ids = patients.select("id").dropna().distinct()
-    return ids.join(clusters, "id", "left").select(
+    return ids.join(never_broadcast(clusters), "id", "left").select(
         "id",
         F.coalesce("person_id", "id").alias("person_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
@@ -54,8 +54,9 @@ def cluster_by_shared_keys(keyed_ids: DataFrame, key: Sequence[str]) -> DataFram
         .agg(F.min("id").alias("hub"), F.max("id").alias("other"))
         .where(F.col("hub") != F.col("other"))
     )
-    edges = salted_join(keyed_ids, hubs.drop("other"), key).selectExpr("id AS a", "hub AS b")
+    edges = salted_join(keyed_ids, never_broadcast(hubs.drop("other")), key).selectExpr("id AS a", "hub AS b")
     members, counts = materialize_counting(connected_components(edges))
     clusters = members.groupBy("component").agg(F.min("node").alias("person_id"), F.count("*").alias("cluster_size"))
     hot = HotKeys.find(members, ["component"], counts["rows"])
-    return salted_join(members, clusters, ["component"], hot=hot).selectExpr("node AS id", "person_id", "cluster_size")
+    clustered = salted_join(members, never_broadcast(clusters), ["component"], hot=hot)
+    return clustered.selectExpr("node AS id", "person_id", "cluster_size")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from wardlake.operators.skew import HotKeys, salted_join
+from wardlake.operators.skew import HotKeys, never_broadcast, salted_join
 from wardlake.session import materialize_counting, sized_for
 
 MAX_BROADCAST_SETTING = "spark.wardlake.lookup.maxBroadcastBytes"
@@ -37,7 +37,7 @@ class Lookup:
         lookup = self.rows.toDF(*on, *self.rows.columns[len(on) :])
         if self.is_small:
             return facts.join(F.broadcast(sized_for(lookup, self.count)), list(on), how)
-        return salted_join(facts, lookup, on, how, hot)
+        return salted_join(facts, never_broadcast(lookup), on, how, hot)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -90,6 +90,15 @@ def salt(rows: DataFrame, pieces: int, from_storage: bool = False) -> Column:
     return F.pmod(F.xxhash64(*stable), F.lit(pieces)).cast("int")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """``rows`` for a join in which both sides grow with the data, so that neither passes through the driver.
+
+    Spark guesses sizes from the compressed files, also across a checkpoint, and overlooks what exploding
+    and collecting add. It can thus take a gigabyte for a few megabytes, and try to broadcast it.
+    """
+    return rows.hint("merge")
+
+
 def salted_join(
     facts: DataFrame,
     lookup: DataFrame,
