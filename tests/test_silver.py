@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import Crash, crash_before_commit, input_rows, is_token, rows_of, stored_text
+from tests.support import Crash, crash_before_commit, input_rows, is_token, joins_of, rows_of, stored_text
 from wardlake.errors import QualityError, VerificationError
 from wardlake.operators.frames import literal_rows
 from wardlake.operators.free_text import MAX_LISTED_RECORDS, own_value_leaks, redact_descriptions
@@ -186,3 +186,10 @@ def test_own_values_are_counted_and_masked(spark, namesakes):
     assert [row[2:] for row in rows_of(redact_descriptions(texts, extract))] == [
         (masked, masked != text) for (_, text), masked in expected.items()
     ]
+
+
+@pytest.mark.parametrize("records", [1, MAX_LISTED_RECORDS + 1], ids=["listed", "crowded"])
+def test_redaction_broadcasts_nothing_by_a_guessed_size(spark, monkeypatch, both_ways, records):
+    extract = input_rows(spark, "raw_patients", [{"id": "p", "drivers": f"made-up-{n:02d}"} for n in range(records)])
+    texts = literal_rows(spark, [("p", f"{n}: made-up-00") for n in range(9)], "patient string, description string")
+    assert joins_of(spark, monkeypatch, lambda: redact_descriptions(texts, extract)) == {"SortMergeJoin"}

@@ -15,7 +15,7 @@ from wardlake.functions.text import folded
 from wardlake.operators.frames import compute_once, record, union_all
 from wardlake.operators.key_set import KeySet
 from wardlake.operators.phi_scan import IDENTIFIER_PATTERNS
-from wardlake.operators.skew import HotKeys, salted_join
+from wardlake.operators.skew import HotKeys, never_broadcast, salted_join
 from wardlake.schemas import DIRECT_IDENTIFIERS
 from wardlake.session import materialize, materialize_counting
 
@@ -100,8 +100,9 @@ def _search_each_value(rows: DataFrame, records: DataFrame, hot: HotKeys) -> Dat
         return (entry["value"] != "") & F.col("_text").contains(entry["value"])
 
     listed = records.groupBy("patient").agg(F.flatten(F.collect_set("values")).alias("_values"))
-    joined = compute_once(salted_join(rows, listed, ["patient"], "left", hot), _text=F.lower("description"))
-    return joined.select(*rows.columns, F.filter("_values", occurs).alias("found"))
+    joined = salted_join(rows, never_broadcast(listed), ["patient"], "left", hot)
+    lowered = compute_once(joined, _text=F.lower("description"))
+    return lowered.select(*rows.columns, F.filter("_values", occurs).alias("found"))
 
 
 def _look_up_substrings(rows: DataFrame, records: DataFrame, hot: HotKeys) -> DataFrame:
@@ -117,7 +118,7 @@ def _look_up_substrings(rows: DataFrame, records: DataFrame, hot: HotKeys) -> Da
     keyed = rows.withColumn("_digest", F.sha2("description", 256))
     contents = keyed.select(*text, F.lower("description").cast("binary").alias("content")).distinct()
     pieces = (
-        salted_join(contents, lengths, ["patient"], hot=hot)
+        salted_join(contents, never_broadcast(lengths), ["patient"], hot=hot)
         .withColumn("length", F.explode("lengths"))
         .where(length <= F.octet_length(content))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.octet_length(content) - length + 1)))
@@ -126,8 +127,8 @@ def _look_up_substrings(rows: DataFrame, records: DataFrame, hot: HotKeys) -> Da
     entry = ["patient", "piece"]
     hits, counts = materialize_counting(KeySet(wanted.select(*entry)).matching(pieces).distinct())
     found = (
-        salted_join(hits, wanted, entry, hot=HotKeys.find(hits, entry, counts["rows"]))
+        salted_join(hits, never_broadcast(wanted), entry, hot=HotKeys.find(hits, entry, counts["rows"]))
         .groupBy(*text)
         .agg(F.collect_set(F.struct("kind", "value")).alias("found"))
     )
-    return salted_join(keyed, found, text, "left").select(*rows.columns, "found")
+    return salted_join(keyed, never_broadcast(found), text, "left").select(*rows.columns, "found")
