@@ -11,7 +11,6 @@ from datetime import UTC, datetime
 from itertools import takewhile
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +60,9 @@ class DataSet:
     """A folder of input tables with a Spark session of its own. DuckDB sees them under their names."""
 
     def __init__(self, spark: SparkSession, path: Path, session_settings: dict | None = None) -> None:
+        # Imported here, so that a process that only needs a Spark session can do without DuckDB.
+        import duckdb
+
         self.path = str(path)
         self.spark = spark.newSession()
         for name, value in (session_settings or {}).items():
